@@ -1,11 +1,11 @@
 """Encounters with their periods read, and the visits that make an adult eligible for a measure."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.ages import age_in_days, age_in_months, age_in_years
 from cohortflow.functions.concepts import ConceptList
-from cohortflow.functions.moments import Span
+from cohortflow.functions.moments import MeasurementPeriod, Span
 from cohortflow.operators.times import with_moment, with_period
 from cohortflow.plans.definitions import BIRTH, Evidence, Exists
 from cohortflow.sources.store import ClinicalStore
@@ -31,9 +31,12 @@ def finished_outpatient_visits(store: ClinicalStore) -> DataFrame:
     return encounters(store, *OUTPATIENT_SETS).where("status = 'finished'")
 
 
-qualifying_visits = Evidence(
-    finished_outpatient_visits, lambda period: period.days.contains(VISIT.days)
-)
+def _starts_and_ends_in(period: MeasurementPeriod) -> Column:
+    # Each bound is tested alone: with different offsets, the start's day can follow the end's.
+    return period.days.contains(VISIT.start.day) & period.days.contains(VISIT.end.day)
+
+
+qualifying_visits = Evidence(finished_outpatient_visits, _starts_and_ends_in)
 
 HAS_VISIT = Exists("has_visit", qualifying_visits)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.choices import alternatives, chosen_form
+from cohortflow.functions.choices import Choice
 from cohortflow.functions.moments import Moment, Span
 from cohortflow.operators.times import with_interval, with_moment
 from cohortflow.sources.store import IDENTITY, ClinicalStore
@@ -17,7 +17,7 @@ def with_life_intervals(
     store: ClinicalStore, resources: DataFrame, *choices: str, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Each resource once, with a span for each of the choices and the columns in `keep`."""
-    written = [f"{choice}_{form}" for choice in choices for form in alternatives(resources, choice)]
+    written = [column for choice in choices for column in Choice.of(resources, choice).columns]
     dated = store.with_birth_date(store.once(resources, *keep, *written))
     for choice in choices:
         dated = with_interval(dated, choice)
@@ -39,7 +39,7 @@ def prevalence_periods(store: ClinicalStore) -> DataFrame:
     conditions = with_life_intervals(
         store, store.retrieve("Condition"), "onset", "abatement", keep=("recorded_date",)
     )
-    only_flagged = chosen_form(conditions, "abatement") == "boolean"
+    only_flagged = Choice.of(conditions, "abatement").form == "boolean"
     before_recording = Moment.column("recorded").plus(-1).earliest
     bounds = with_moment(conditions, "recorded", "recorded_date").select(
         *IDENTITY,

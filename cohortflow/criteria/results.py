@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.criteria.encounters import VISIT
-from cohortflow.functions.choices import chosen_form, when_chosen
+from cohortflow.functions.choices import Choice
 from cohortflow.functions.concepts import first_coding
 from cohortflow.functions.moments import Moment, Span
 from cohortflow.operators.range_join import Within, aggregate_within
@@ -28,10 +28,8 @@ def ldl_results(store: ClinicalStore) -> DataFrame:
 def normalized_observations(store: ClinicalStore) -> DataFrame:
     """Every observation as one flat row of typed times, codes and values."""
     observations = with_issued(with_interval(store.retrieve("Observation"), "effective"))
-    start = EFFECTIVE.start
-    value_text = when_chosen(
-        observations,
-        "value",
+    start, value = EFFECTIVE.start, Choice.of(observations, "value")
+    value_text = value.when(
         concept="get(value_concept.coding, 0).code",
         string="value_string",
         boolean="string(value_boolean)",
@@ -43,10 +41,10 @@ def normalized_observations(store: ClinicalStore) -> DataFrame:
         *EFFECTIVE.timestamps(),
         F.when(start.earliest.isNotNull(), F.expr(start.offset)).alias("offset_minutes"),
         ISSUED.earliest.alias("issued_at"),
-        chosen_form(observations, "value").alias("value_kind"),
+        value.form.alias("value_kind"),
         F.expr("value_quantity.value AS amount"),
         F.expr("value_quantity.unit AS unit"),
-        value_text.alias("value_text"),
+        F.expr(value_text).alias("value_text"),
     )
 
 

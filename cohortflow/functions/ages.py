@@ -28,14 +28,14 @@ def day_of_age(birth_day: str, age: str) -> str:
 
     It is null for a missing or negative age and for a unit that isn't a calendar unit.
     """
-    count = f"int({age}.value)"
-    return f"""CASE
-        WHEN {age}.value NOT BETWEEN 0 AND {_AGE_LIMIT} THEN NULL
-        WHEN {age}.unit IN ('a', 'year', 'years') THEN add_months({birth_day}, 12 * {count})
-        WHEN {age}.unit IN ('mo', 'month', 'months') THEN add_months({birth_day}, {count})
-        WHEN {age}.unit IN ('wk', 'week', 'weeks') THEN date_add({birth_day}, 7 * {count})
-        WHEN {age}.unit IN ('d', 'day', 'days') THEN date_add({birth_day}, {count})
+    one_unit = f"""CASE
+        WHEN {age}.unit IN ('a', 'year', 'years') THEN make_interval(1)
+        WHEN {age}.unit IN ('mo', 'month', 'months') THEN make_interval(0, 1)
+        WHEN {age}.unit IN ('wk', 'week', 'weeks') THEN make_interval(0, 0, 1)
+        WHEN {age}.unit IN ('d', 'day', 'days') THEN make_interval(0, 0, 0, 1)
     END"""
+    usable = f"{age}.value >= 0 AND {age}.value < {_AGE_LIMIT}"
+    return f"IF({usable}, {birth_day} + {one_unit} * int({age}.value), NULL)"
 
 
 def _completed(birth: Moment, on: Moment, months: int) -> Uncertain:

@@ -1,30 +1,43 @@
 """Choice elements such as `onset[x]`, stored as one column per alternative."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def alternatives(df: DataFrame, choice: str) -> list[str]:
-    """The forms that a choice can take, in column order: `date_time`, `period` and so on."""
-    prefix = f"{choice}_"
-    return [name.removeprefix(prefix) for name in df.columns if name.startswith(prefix)]
+@dataclass(frozen=True)
+class Choice:
+    """The columns `<name>_<form>`, of which the first that isn't null is the one chosen."""
 
+    name: str
+    forms: tuple[str, ...]
 
-def chosen_form(df: DataFrame, choice: str) -> Column:
-    """The name of the first alternative that isn't null, or "none"."""
-    cases = (f"WHEN {choice}_{form} IS NOT NULL THEN '{form}'" for form in alternatives(df, choice))
-    return F.expr(f"CASE {' '.join(cases)} ELSE 'none' END")
+    @classmethod
+    def of(cls, df: DataFrame, name: str) -> Choice:
+        prefix = f"{name}_"
+        return cls(name, tuple(c.removeprefix(prefix) for c in df.columns if c.startswith(prefix)))
 
+    @property
+    def columns(self) -> list[str]:
+        return [f"{self.name}_{form}" for form in self.forms]
 
-def when_chosen(df: DataFrame, choice: str, **by_form: str) -> Column:
-    """The SQL expression given for the first alternative that isn't null; null if it has none."""
-    cases = (
-        f"WHEN {choice}_{form} IS NOT NULL THEN {by_form.get(form, 'NULL')}"
-        for form in alternatives(df, choice)
-    )
-    return F.expr(f"CASE {' '.join(cases)} END")
+    @property
+    def form(self) -> Column:
+        """The chosen form, such as "date_time" or "period"; "none" if every column is null."""
+        return F.expr(f"coalesce({self.when(**{form: repr(form) for form in self.forms})}, 'none')")
 
+    @property
+    def is_present(self) -> Column:
+        """Whether any alternative has a value. False and empty text are values."""
+        return F.expr(" OR ".join(f"{column} IS NOT NULL" for column in self.columns))
 
-def is_present(df: DataFrame, choice: str) -> Column:
-    """Whether any alternative has a value. False and empty text are values."""
-    return F.expr(" OR ".join(f"{choice}_{form} IS NOT NULL" for form in alternatives(df, choice)))
+    def when(self, **by_form: str) -> str:
+        """SQL that picks the expression given for the chosen form; null if none is given."""
+        cases = (
+            f"WHEN {column} IS NOT NULL THEN {by_form.get(form, 'NULL')}"
+            for form, column in zip(self.forms, self.columns)
+        )
+        return f"CASE {' '.join(cases)} END"

@@ -13,8 +13,9 @@ The classes here name columns and build expressions; they hold no data::
 
 from __future__ import annotations
 
+from calendar import monthrange
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ DAY = 24 * HOUR
 # direction, so ordinary comparisons treat it as "before, or after, every time".
 UNBOUNDED = 3_125_000 * DAY
 
+_EPOCH = date(1970, 1, 1)
+
 
 def _three_valued(always: str, never: str) -> Column:
     return F.expr(f"CASE WHEN {always} THEN true WHEN {never} THEN false END")
@@ -87,9 +90,9 @@ class Moment(Uncertain):
         return cls(f"{name}.lo", f"{name}.hi", f"{name}.offset")
 
     @classmethod
-    def at(cls, millis: int | str) -> Moment:
-        """An exact instant in UTC, given as a number or a SQL expression of epoch milliseconds."""
-        return cls(f"bigint({millis})", f"bigint({millis})")
+    def at(cls, millis: str) -> Moment:
+        """An exact instant in UTC, given as a SQL expression of epoch milliseconds."""
+        return cls(f"({millis})", f"({millis})")
 
     @classmethod
     def of_timestamp(cls, timestamp: str) -> Moment:
@@ -156,6 +159,32 @@ class Moment(Uncertain):
         return f"IF({names_day}, {self._day_of(self.lo)}, NULL)"
 
 
+class Instant(Moment):
+    """An exact instant in UTC that is known in advance, so arithmetic on it stays out of the plan."""
+
+    def __init__(self, millis: int):
+        super().__init__(f"{millis}L", f"{millis}L")
+        self.millis = millis
+
+    @classmethod
+    def start_of(cls, day: date) -> Instant:
+        return cls((day - _EPOCH).days * DAY)
+
+    @property
+    def day(self) -> Uncertain:
+        return _uncertain(self.millis // DAY)
+
+    def plus(self, millis: int) -> Instant:
+        return Instant(self.millis + millis)
+
+    def plus_months(self, months: int) -> Instant:
+        days, clock = divmod(self.millis, DAY)
+        today = _EPOCH + timedelta(days=days)
+        year, month = divmod(today.year * 12 + today.month - 1 + months, 12)
+        moved = date(year, month + 1, min(today.day, monthrange(year, month + 1)[1]))
+        return Instant.start_of(moved).plus(clock)
+
+
 def _timestamp(instant: str) -> Column:
     return F.expr(f"IF(abs({instant}) < {UNBOUNDED}, timestamp_millis({instant}), NULL)")
 
@@ -236,10 +265,8 @@ class MeasurementPeriod(Span):
     def of_days(cls, first_day: date, last_day: date) -> MeasurementPeriod:
         if first_day > last_day:
             raise ValueError(f"the period starts on {first_day}, after its last day {last_day}")
-        epoch = date(1970, 1, 1)
-        start = (first_day - epoch).days * DAY
-        end = ((last_day - epoch).days + 1) * DAY - 1
-        return cls(Moment.at(start), Moment.at(end), first_day, last_day)
+        end = Instant.start_of(last_day).plus(DAY - 1)
+        return cls(Instant.start_of(first_day), end, first_day, last_day)
 
     @classmethod
     def of_year(cls, year: int) -> MeasurementPeriod:

@@ -1,61 +1,61 @@
 """SQL expressions that read FHIR date and dateTime text.
 
-Spark's own cast is too lenient for this: it pads coarse dates, accepts other layouts and forgets
-the written offset. Each function takes and returns SQL text.
+Spark's cast alone is too lenient for this: it accepts other layouts, and forgets both the precision
+and the written offset. Each function takes and returns SQL text. Readable text is ASCII, so lengths
+are taken in bytes, which needs no scan.
 """
 
-from cohortflow.functions.moments import DAY, HOUR, MINUTE
+from cohortflow.functions.moments import DAY
 
-_CLOCK = r"T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
-_OFFSET = r"(Z|[+-](0\d|1[0-3]):[0-5]\d|[+-]14:00)"
-_TIME_PATTERN = rf"^(?!0000)\d{{4}}(-\d\d(-\d\d({_CLOCK}{_OFFSET}?)?)?)?\z"
+_OFFSET = r"Z|[+-](?:0\d|1[0-3]):[0-5]\d|[+-]14:00"
+_FULL = rf"-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?+(?:{_OFFSET}|)"
+_COARSE = r"(?:-\d\d){0,2}"
+_LAYOUT = rf"^(?!0000)\d\d\d\d(?:{_FULL}|{_COARSE})\z"
 
+_DAYS_FROM_YEAR_1_TO_1970 = 719_162
 
-def first_date(text: str) -> str:
-    """The first date that the text can stand for; null if it is unreadable."""
-    return f"IF({text} RLIKE r'{_TIME_PATTERN}', try_cast(left({text}, 10) AS DATE), NULL)"
+
+def local_start(text: str) -> str:
+    """The first clock reading that the text can stand for, offset aside; null if it is unreadable."""
+    without_offset = f"left({text}, octet_length({text}) - IF({_has_hours_offset(text)}, 6, 0))"
+    reading = f"try_cast(rtrim('Z', {without_offset}) AS TIMESTAMP_NTZ)"
+    return f"IF({text} RLIKE r'{_LAYOUT}', {reading}, NULL)"
 
 
 def offset_minutes(text: str) -> str:
     """The offset of readable text, east positive; 0 if none is written."""
-    size = f"int(substr({text}, -5, 2)) * 60 + int(substr({text}, -2))"
-    sign = f"IF(substr({text}, -6, 1) = '-', -1, 1)"
-    return f"IF({_has_numeric_offset(text)}, {sign} * ({size}), 0)"
-
-
-def earliest_instant(text: str) -> str:
-    """The first millisecond that the text can stand for; null if it is unreadable."""
-    millis = f"int(rpad(regexp_extract({text}, '[.]([0-9]+)', 1), 3, '0'))"
-    clock = (
-        f"int(substr({text}, 12, 2)) * {HOUR} + int(substr({text}, 15, 2)) * {MINUTE}"
-        f" + int(substr({text}, 18, 2)) * 1000 + IF(substr({text}, 20, 1) = '.', {millis}, 0)"
-        f" - {offset_minutes(text)} * {MINUTE}"
-    )
-    midnight = f"unix_date(try_cast(left({text}, 10) AS DATE)) * {DAY}L"
-    instant = f"{midnight} + IF(length({text}) > 10, {clock}, 0)"
-    return f"IF({text} RLIKE r'{_TIME_PATTERN}', {instant}, NULL)"
+    hours = f"try_cast(substr({text}, -6, 3) AS INT)"
+    minutes = f"try_cast(overlay(substr({text}, -6) PLACING '' FROM 2 FOR 3) AS INT)"
+    return f"IF({_has_hours_offset(text)}, {hours} * 60 + {minutes}, 0)"
 
 
-def latest_instant(text: str, earliest: str) -> str:
-    """The last millisecond that the text can stand for, given its `earliest_instant`."""
-    first_day = f"date_from_unix_date({earliest} div {DAY})"
-    next_day = f"add_months({first_day}, IF(length({text}) = 4, 12, 1))"
-    return (
-        f"CASE WHEN length({text}) > 10 THEN {earliest}"
-        f" WHEN length({text}) = 10 THEN {earliest} + {DAY - 1}"
-        f" ELSE unix_date({next_day}) * {DAY}L - 1 END"
-    )
+def epoch_millis(local: str) -> str:
+    """A clock reading as milliseconds since 1970. Counting from year 1 makes the cut a floor."""
+    since_year_1 = f"({local} - TIMESTAMP_NTZ '0001-01-01') div INTERVAL 1 MILLISECOND"
+    return f"({since_year_1} - {_DAYS_FROM_YEAR_1_TO_1970 * DAY})"
 
 
-def written_form(text: str, earliest: str) -> str:
-    """How the time is written: missing, unreadable, year, month, day, local or zoned."""
+def extent(text: str, local: str) -> str:
+    """The milliseconds from the earliest to the latest instant that readable text stands for."""
+    days = f"datediff(add_months({local}, IF(octet_length({text}) = 4, 12, 1)), {local})"
     return (
-        f"CASE WHEN {text} IS NULL THEN 'missing' WHEN {earliest} IS NULL THEN 'unreadable'"
-        f" WHEN length({text}) = 4 THEN 'year' WHEN length({text}) = 7 THEN 'month'"
-        f" WHEN length({text}) = 10 THEN 'day'"
-        f" WHEN endswith({text}, 'Z') OR {_has_numeric_offset(text)} THEN 'zoned' ELSE 'local' END"
+        f"CASE WHEN octet_length({text}) > 10 THEN 0L WHEN octet_length({text}) = 10 THEN {DAY - 1}L"
+        f" ELSE {days} * {DAY}L - 1 END"
     )
 
 
-def _has_numeric_offset(text: str) -> str:
-    return f"(length({text}) > 19 AND substr({text}, -6, 1) IN ('+', '-'))"
+def written_form(text: str, parsed: str) -> str:
+    """How the time is written: missing, unreadable, year, month, day, local or zoned."""
+    return f"""CASE
+        WHEN {text} IS NULL THEN 'missing'
+        WHEN {parsed} IS NULL THEN 'unreadable'
+        WHEN octet_length({text}) = 4 THEN 'year'
+        WHEN octet_length({text}) = 7 THEN 'month'
+        WHEN octet_length({text}) = 10 THEN 'day'
+        WHEN endswith({text}, 'Z') OR {_has_hours_offset(text)} THEN 'zoned'
+        ELSE 'local'
+    END"""
+
+
+def _has_hours_offset(text: str) -> str:
+    return f"contains(substr({text}, 20), ':')"

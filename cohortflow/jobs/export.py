@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortflow.operators.ranking import with_row_index
 from cohortflow.operators.relational import join_summary, union_all
 from cohortflow.session import run_together
-from cohortflow.sources.bundles import bundle_json
+from cohortflow.sources.bundles import bundle_text, entry_text
 from cohortflow.sources.resources import RESOURCE_TABLES, resource_json
 from cohortflow.sources.store import ClinicalStore
 from cohortflow.storage import materialize, publish
@@ -62,8 +62,8 @@ def _pages(store: ClinicalStore, keys: DataFrame, page_size: int) -> DataFrame:
     )
     patients = store.patients.select("subject_key", resource_json("patients", "subject_key").alias("json"))
     names = "transform(resources, r -> concat(r.resource_type, '/', r.resource_id))"
-    entries = """transform(concat(array(json), coalesce(resources.json, array())),
-        resource -> concat('{"resource":', resource, '}'))"""
+    texts = "concat(array(json), coalesce(resources.json, array()))"
+    entries = f"transform({texts}, resource -> {entry_text('resource')})"
     return (
         patients.join(pages, "subject_key", "left")
         .selectExpr("subject_key", "page", f"{names} AS names", f"{entries} AS entries")
@@ -73,6 +73,6 @@ def _pages(store: ClinicalStore, keys: DataFrame, page_size: int) -> DataFrame:
             F.expr("bigint(array_size(entries)) AS entry_count"),
             F.expr("try_element_at(names, 1) AS first_entry"),
             F.expr("try_element_at(names, -1) AS last_entry"),
-            bundle_json("collection", "entries").alias("bundle_json"),
+            bundle_text("collection", "entries").alias("bundle_json"),
         )
     )

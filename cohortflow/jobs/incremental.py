@@ -90,7 +90,7 @@ class ResourceStore:
         if load in self.table.loads():
             return
         rows = section_rows(spread(documents), Selection(json_types=tuple(RESOURCE_TYPES)))
-        parsed = materialize(rows.drop("resource"))
+        parsed = materialize(rows.drop("entry"))
         resources = parsed.where("in_chart AND patient_id IS NOT NULL")
         nameless = resources.where("resource_id IS NULL").selectExpr(
             *FILE_COLUMNS, "'no_resource_id' AS reason", "resource_json AS json_text"

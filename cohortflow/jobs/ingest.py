@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from cohortflow.session import run_together
 from cohortflow.sources.bundles import (
     REJECTED,
-    bundle_json,
-    entry_json,
+    bundle_text,
+    entry_text,
     explode_resources,
     parse_documents,
     parse_patient_files,
+    resource_text,
 )
 from cohortflow.sources.charts import LandedCharts, land_charts
 from cohortflow.sources.documents import read_documents, read_patient_files
 from cohortflow.sources.valuesets import valueset_entries
 from cohortflow.storage import OutputTable, materialize, publish
+from cohortflow.validation.elements import built_in_elements, read_elements
+from cohortflow.validation.resources import schema_problems
 
 log = logging.getLogger(__name__)
 
@@ -54,9 +57,21 @@ def validate_files(spark: SparkSession, patient_files: str, output: str) -> Data
     return files
 
 
+def validate_schemas(
+    spark: SparkSession, patient_files: str, output: str, definitions: str | None = None
+) -> DataFrame:
+    """Write the members and values that break the R4 schema to `schema_problems`.
+
+    `definitions` names StructureDefinition files to check against, in place of the built-in ones.
+    """
+    elements = read_elements(spark, definitions) if definitions else built_in_elements(spark)
+    problems = schema_problems(read_patient_files(spark, patient_files), elements)
+    return publish(problems, f"{output}/schema_problems")
+
+
 def normalize_files(spark: SparkSession, patient_files: str, output: str) -> DataFrame:
     """Rewrite each readable file as one flat document Bundle in `bundles`, beside its path."""
-    entries = F.transform("resources", lambda r: entry_json(r.full_url, r.resource))
+    entries = F.expr(f"transform(resources, r -> {entry_text(resource_text('r.entry'), 'r.full_url')})")
     keys = "transform(resources, r -> concat(r.resource_type, '/', coalesce(r.resource_id, '')))"
     flat = materialize(
         parse_documents(read_patient_files(spark, patient_files)).select(
@@ -67,7 +82,7 @@ def normalize_files(spark: SparkSession, patient_files: str, output: str) -> Dat
             F.expr("IF(root_type IS NULL, json_text, NULL) AS json_text"),
             F.expr("bigint(array_size(resources)) AS entry_count"),
             F.expr(f"array_join({keys}, ',') AS entry_keys"),
-            bundle_json("document", entries).alias("bundle_json"),
+            bundle_text("document", entries).alias("bundle_json"),
         )
     )
     OutputTable(spark, f"{output}/quarantine").commit(rejected_files(flat))
@@ -118,9 +133,9 @@ def load_valuesets(
 
 def _collection_bundles(parsed: DataFrame, max_bytes: int) -> DataFrame:
     entries = explode_resources(parsed, "file_path").select(
-        "file_path", "position", entry_json(F.col("full_url"), F.col("resource")).alias("json")
+        "file_path", "position", F.expr(entry_text(resource_text(), "full_url")).alias("json")
     )
     total_bytes = entries.selectExpr("sum(octet_length(json))").first()[0] or 0
     part = F.pmod(F.xxhash64("file_path", "position"), total_bytes // max_bytes + 1)
     in_order = F.expr("sort_array(collect_list(struct(file_path, position, json))).json")
-    return entries.groupBy(part).agg(bundle_json("collection", in_order).alias("value")).select("value")
+    return entries.groupBy(part).agg(bundle_text("collection", in_order).alias("value")).select("value")

@@ -14,7 +14,7 @@ from cohortflow.criteria.encounters import HAS_VISIT, OUTPATIENT_SETS
 from cohortflow.criteria.history import ONSET, PERFORMED, completed_procedures
 from cohortflow.criteria.results import EFFECTIVE
 from cohortflow.functions.ages import age_in_years
-from cohortflow.functions.choices import is_present
+from cohortflow.functions.choices import Choice
 from cohortflow.functions.moments import DAY, MeasurementPeriod
 from cohortflow.operators.asof import flag_nearby
 from cohortflow.operators.terminology import Terminology
@@ -31,7 +31,7 @@ def tests_with_results(observations: DataFrame, terminology: Terminology) -> Dat
     """The Pap and HPV tests that have a result, flagged `is_pap` and `is_hpv`, batch or stream."""
     tests = terminology.filter(observations, "code", "pap-test", "hpv-test")
     reported = tests.where("status IN ('final', 'amended', 'corrected', 'preliminary')")
-    valued = reported.where(is_present(observations, "value"))
+    valued = reported.where(Choice.of(observations, "value").is_present)
     flagged = terminology.flag(valued, "code", is_pap="pap-test", is_hpv="hpv-test")
     return with_interval(flagged, "effective").select(*IDENTITY, "effective", "is_pap", "is_hpv")
 
@@ -90,6 +90,7 @@ def hysterectomies(store: ClinicalStore) -> DataFrame:
 absent_cervix = Evidence(congenital_absences, lambda period: ONSET.start < period.end)
 removed_cervix = Evidence(hysterectomies, lambda period: PERFORMED.end < period.end)
 any_pap_test = Evidence(paired_pap_tests)
+pap_before_end = Evidence(paired_pap_tests, lambda period: EFFECTIVE.end < period.end)
 pap_in_3_years = Evidence(paired_pap_tests, within_3_years)
 pap_in_5_years = Evidence(paired_pap_tests, within_5_years)
 

@@ -1,29 +1,32 @@
 """Small relational building blocks."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_computed(df: DataFrame, **columns: Column | str) -> DataFrame:
-    """Add new columns, given as columns or SQL text, that are computed exactly once per row.
+def with_computed(df: DataFrame, dropping: Sequence[str] = (), **columns: str) -> DataFrame:
+    """Add new columns, given as SQL, that are computed exactly once per row.
 
     After `withColumns`, Spark copies a column's expression into each filter and lambda that uses
     it, so a parsed time would be parsed again for every comparison. It never does so with the
     output of a generator, while filters on the other columns still reach the scan.
     """
-    fields = [
-        (F.expr(value) if isinstance(value, str) else value).alias(name)
-        for name, value in columns.items()
-    ]
-    return df.select("*", F.inline(F.array(F.struct(*fields))))
+    fields = ", ".join(f"'{name}', {sql}" for name, sql in columns.items())
+    kept = f"* EXCEPT ({', '.join(dropping)})" if dropping else "*"
+    return df.selectExpr(kept, f"inline(array(named_struct({fields})))")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Columns that a frame lacks read as null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    first, *others = frames = list(frames)
+    if not others:
+        return first
+    # Spark analyzes both inputs of every union again, so halves are cheaper than one by one.
+    middle = len(frames) // 2
+    left, right = union_all(frames[:middle]), union_all(frames[middle:])
+    return left.unionByName(right, allowMissingColumns=True)
 
 
 def join_summary(

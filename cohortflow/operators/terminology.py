@@ -76,6 +76,8 @@ class Terminology:
 
     def filter(self, df: DataFrame, concept: Concept | str, *names: str) -> DataFrame:
         """Keep the rows whose concept is in any of the named sets. No row is multiplied."""
+        if (codes := self._inline_codes(self._urls(names))) is not None:
+            return df.where(Concept.of(concept).has_any(codes))
         return self.flag(df, concept, _in_set=names).where("_in_set").drop("_in_set")
 
     def tag(self, df: DataFrame, concept: Concept | str, *names: str) -> DataFrame:

@@ -1,20 +1,20 @@
 """Turn time text, periods and choice elements into `Moment` and `Span` columns."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cohortflow.functions import time_text
 from cohortflow.functions.ages import day_of_age
-from cohortflow.functions.choices import alternatives, when_chosen
-from cohortflow.functions.moments import DAY, UNBOUNDED
+from cohortflow.functions.choices import Choice
+from cohortflow.functions.moments import DAY, MINUTE, UNBOUNDED
 from cohortflow.operators.relational import with_computed
 
+# Intermediate values by name, as SQL. Each may use those before it.
+Steps = dict[str, str]
+
 
 def with_moment(df: DataFrame, name: str, text: str) -> DataFrame:
     """Add the time in column `text` as `name`; null if it is missing or unreadable."""
-    staged = df.withColumn("_lo", F.expr(time_text.earliest_instant(text)))
-    moment = f"IF(_lo IS NULL, NULL, {_moment(text, '_lo')})"
-    return with_computed(staged, **{name: moment}).drop("_lo")
+    return _with_result(df, _reading("_time", text), name, "_time")
 
 
 def with_period(df: DataFrame, name: str, period: str) -> DataFrame:
@@ -23,10 +23,11 @@ def with_period(df: DataFrame, name: str, period: str) -> DataFrame:
     A missing or unreadable bound is unbounded. The span is null if both are, or if the start lies
     wholly after the end.
     """
-    return _with_span(df, name, F.expr(f"{period}.start"), F.expr(f"{period}.end"))
+    steps = _reading("_start", f"{period}.start") | _reading("_end", f"{period}.end")
+    return _with_result(df, steps, name, _period("_start", "_end"))
 
 
-def with_interval(df: DataFrame, choice: str) -> DataFrame:
+def with_interval(df: DataFrame, name: str) -> DataFrame:
     """Add the span that a choice such as `onset` stands for, as a column of that name.
 
     The first alternative that isn't null decides. A time gives the span from itself to itself and
@@ -34,59 +35,60 @@ def with_interval(df: DataFrame, choice: str) -> DataFrame:
     runs from its low age's start to its high age's end; these two need a `birth_date` column.
     Any other alternative gives null.
     """
-    lone_times = {form: f"{choice}_{form}" for form in ("date_time", "instant")}
-    start = when_chosen(df, choice, **lone_times, period=f"{choice}_period.start")
-    end = when_chosen(df, choice, **lone_times, period=f"{choice}_period.end")
-    if "age" not in alternatives(df, choice):
-        return _with_span(df, choice, start, end)
-
-    birth_day = f"IF(length(birth_date) >= 10, {time_text.first_date('birth_date')}, NULL)"
-    ages = {
-        "_low": when_chosen(df, choice, age=f"{choice}_age", range=f"{choice}_range.low"),
-        "_high": when_chosen(df, choice, age=f"{choice}_age", range=f"{choice}_range.high"),
-        "_born": when_chosen(df, choice, age=birth_day, range=birth_day),
+    choice = Choice.of(df, name)
+    times = {form: f"{name}_{form}" for form in ("date_time", "instant")}
+    steps = {
+        "_start_text": choice.when(**times, period=f"{name}_period.start"),
+        **_reading("_start", "_start_text"),
+        **_reading("_end", f"{name}_period.end"),
     }
-    days = {
-        "_first_day": F.expr(day_of_age("_born", "_low")),
-        "_last_day": F.expr(f"date_sub(add_months({day_of_age('_born', '_high')}, 12), 1)"),
+    spans = dict.fromkeys(times, f"IF(_start IS NULL, NULL, {_span('_start', '_start')})")
+    spans["period"] = _period("_start", "_end")
+    if "age" in choice.forms:
+        steps |= _age_steps(choice)
+        spans |= {"age": "_aged", "range": "_aged"}
+    return _with_result(df, steps, name, choice.when(**spans))
+
+
+def _with_result(df: DataFrame, steps: Steps, name: str, result: str) -> DataFrame:
+    staged = df.selectExpr("*", *(f"{sql} AS {step}" for step, sql in steps.items()))
+    return with_computed(staged, dropping=list(steps), **{name: result})
+
+
+def _reading(name: str, text: str) -> Steps:
+    local, offset, lo = f"{name}_local", f"{name}_offset", f"{name}_lo"
+    moment = _moment(lo, f"{lo} + {time_text.extent(text, local)}", offset)
+    return {
+        local: time_text.local_start(text),
+        offset: time_text.offset_minutes(text),
+        lo: f"{time_text.epoch_millis(local)} - {offset} * {MINUTE}",
+        name: f"IF({lo} IS NULL, NULL, {moment})",
     }
-    whole_days = _span(
-        _instant(f"unix_date(_first_day) * {DAY}L"),
-        _instant(f"(unix_date(_last_day) + 1) * {DAY}L - 1"),
-    )
-    from_ages = f"IF(_last_day BETWEEN _first_day AND DATE '9999-12-31', {whole_days}, NULL)"
-    staged = df.withColumns(ages).withColumns(days)
-    return _with_span(staged, choice, start, end, otherwise=from_ages).drop(*ages, *days)
-
-
-def _with_span(
-    df: DataFrame, name: str, start: Column, end: Column, otherwise: str = "NULL"
-) -> DataFrame:
-    end_lo = f"IF(_end = _start, _start_lo, {time_text.earliest_instant('_end')})"
-    staged = (
-        df.withColumns({"_start": start, "_end": end})
-        .withColumn("_start_lo", F.expr(time_text.earliest_instant("_start")))
-        .withColumn("_end_lo", F.expr(end_lo))
-    )
-    bounds = _span(
-        f"IF(_start_lo IS NULL, {_instant(str(-UNBOUNDED))}, {_moment('_start', '_start_lo')})",
-        f"IF(_end_lo IS NULL, {_instant(str(UNBOUNDED))}, {_moment('_end', '_end_lo')})",
-    )
-    span = f"""CASE
-        WHEN _start_lo IS NULL AND _end_lo IS NULL THEN {otherwise}
-        WHEN _start_lo > {time_text.latest_instant("_end", "_end_lo")} THEN NULL
-        ELSE {bounds}
-    END"""
-    return with_computed(staged, **{name: span}).drop("_start", "_end", "_start_lo", "_end_lo")
-
-
-def _moment(text: str, lo: str) -> str:
-    hi, offset = time_text.latest_instant(text, lo), time_text.offset_minutes(text)
-    return f"named_struct('lo', {lo}, 'hi', {hi}, 'offset', {offset})"
 
 
-def _instant(millis: str) -> str:
-    return f"named_struct('lo', {millis}, 'hi', {millis}, 'offset', 0)"
+def _age_steps(choice: Choice) -> Steps:
+    age, limits = f"{choice.name}_age", f"{choice.name}_range"
+    birth_day = f"date({time_text.local_start('birth_date')})"
+    whole_days = _span(_moment("_from", "_from"), _moment("_to", "_to"))
+    return {
+        "_low": f"coalesce({age}, {limits}.low)",
+        "_high": f"coalesce({age}, {limits}.high)",
+        "_born": f"IF(_low IS NOT NULL AND octet_length(birth_date) >= 10, {birth_day}, NULL)",
+        "_year_later": f"add_months({day_of_age('_born', '_high')}, 12)",
+        "_from": f"unix_date({day_of_age('_born', '_low')}) * {DAY}L",
+        "_to": f"IF(year(_year_later - 1) <= 9999, unix_date(_year_later) * {DAY}L - 1, NULL)",
+        "_aged": f"IF(_from <= _to, {whole_days}, NULL)",
+    }
+
+
+def _period(start: str, end: str) -> str:
+    long_ago, forever = (_moment(str(limit), str(limit)) for limit in (-UNBOUNDED, UNBOUNDED))
+    bounds = _span(f"coalesce({start}, {long_ago})", f"coalesce({end}, {forever})")
+    return f"IF({start} IS NULL AND {end} IS NULL OR {start}.lo > {end}.hi, NULL, {bounds})"
+
+
+def _moment(lo: str, hi: str, offset: str = "0") -> str:
+    return f"named_struct('lo', {lo}, 'hi', {hi}, 'offset', {offset})"
 
 
 def _span(start: str, end: str) -> str:

@@ -70,13 +70,15 @@ def evaluate_periods(
     by_period = [_period_row(summaries, n, period, with_items) for n, period in enumerate(periods)]
     results = patients.selectExpr("*", f"inline(array({', '.join(by_period)}))")
 
-    for definition in definitions:
-        if isinstance(definition, Value):
-            *earlier, value = (_column(definition.expression, store, period) for period in periods)
-            for number, own in enumerate(earlier):
-                value = F.when(F.expr(f"_period = {number}"), own).otherwise(value)
-            results = results.withColumn(definition.name, value)
-    return results.selectExpr(*keep, "period_start", "period_end", *names)
+    values = [_value(d, store, periods) for d in definitions if isinstance(d, Value)]
+    return results.select("*", *values).selectExpr(*keep, "period_start", "period_end", *names)
+
+
+def _value(definition: Value, store: ClinicalStore, periods: Sequence[MeasurementPeriod]) -> Column:
+    *earlier, value = (_column(definition.expression, store, period) for period in periods)
+    for number, own in enumerate(earlier if callable(definition.expression) else []):
+        value = F.when(F.expr(f"_period = {number}"), own).otherwise(value)
+    return value.alias(definition.name)
 
 
 @dataclass

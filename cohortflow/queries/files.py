@@ -9,7 +9,7 @@ from cohortflow.jobs.incremental import ResourceStore, loads_by_arrival
 from cohortflow.operators.relational import union_all
 from cohortflow.operators.times import with_interval, with_moment, with_period
 from cohortflow.queries.layout import output_folder, patient_files_in, valuesets_in
-from cohortflow.sources.bundles import explode_resources, parse_patient_files
+from cohortflow.sources.bundles import explode_resources, parse_patient_files, resource_text
 from cohortflow.sources.documents import read_documents, read_patient_files
 from cohortflow.sources.resources import types_in
 
@@ -25,6 +25,13 @@ def validate_bundles(spark: SparkSession, data_dir: str, output: str | None = No
     return files.drop("sender", "modified_at", "json_text")
 
 
+def validate_resource_schemas(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Every member and value in the patient files that the R4 schema doesn't allow."""
+    return ingest.validate_schemas(spark, patient_files_in(data_dir), output_folder(spark, output))
+
+
 def flatten_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every resource of every readable file, in document order, tagged with the file's patient."""
     parsed = parse_patient_files(read_patient_files(spark, patient_files_in(data_dir)))
@@ -37,7 +44,7 @@ def flatten_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
         "full_url",
         "patient_id",
         "in_chart",
-        "to_json(resource) AS resource_json",
+        f"{resource_text()} AS resource_json",
     )
 
 

@@ -7,7 +7,7 @@ from cohortflow.criteria import demographics, diagnoses, history, results
 from cohortflow.criteria.encounters import ages_at_encounters
 from cohortflow.criteria.provenance import with_provenance
 from cohortflow.criteria.requests import prescribed_drugs
-from cohortflow.functions.choices import chosen_form
+from cohortflow.functions.choices import Choice
 from cohortflow.functions.concepts import first_coding
 from cohortflow.functions.extensions import Extensions
 from cohortflow.functions.moments import CALENDAR_2019, MeasurementPeriod, Moment
@@ -70,7 +70,7 @@ def procedure_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     procedures = history.with_life_intervals(store, store.retrieve("Procedure"), "performed")
     return procedures.select(
         *RESOURCE,
-        chosen_form(procedures, "performed").alias("form"),
+        Choice.of(procedures, "performed").form.alias("form"),
         F.expr("performed IS NOT NULL AS has_interval"),
         *history.PERFORMED.timestamps(),
     )

@@ -13,11 +13,10 @@ from cohortflow.plans.evaluation import evaluate
 from cohortflow.sources.store import ClinicalStore
 from cohortflow.storage import materialize
 
-_earlier_tests = Evidence(screening.paired_pap_tests, lambda period: EFFECTIVE.end < period.end)
 _later_tests = Evidence(screening.paired_pap_tests, lambda period: EFFECTIVE.start > period.end)
 
 _LAST_CONTACT = (
-    Aggregate("last_pap", _earlier_tests, F.max, EFFECTIVE.end.hi),
+    Aggregate("last_pap", screening.pap_before_end, F.max, EFFECTIVE.end.hi),
     Exists("tested_since", _later_tests),
     Aggregate(
         "last_visit", qualifying_visits, F.max, f"struct({VISIT.start.lo} AS start, resource_id)"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortflow.criteria.diagnoses import has_several_principal_diagnoses
 from cohortflow.criteria.stays import hospitalizations
 from cohortflow.functions import time_text
-from cohortflow.functions.choices import when_chosen
+from cohortflow.functions.choices import Choice
 from cohortflow.functions.moments import MeasurementPeriod
 from cohortflow.functions.references import named_id, written_style
 from cohortflow.operators.relational import union_all
@@ -106,12 +106,10 @@ def evaluation_errors(store: ClinicalStore, period: MeasurementPeriod) -> DataFr
             *IDENTITY, F.lit(table).alias("source_table"), "resource_type", F.inline(F.array(*structs))
         )
 
-    def choice_check(table: str, choice: str) -> tuple[Column, Column]:
-        rows = store.table(table)
-        return (
-            when_chosen(rows, choice, timing="'timing_value'", string="'string_value'"),
-            when_chosen(rows, choice, period=f"{choice}_period"),
-        )
+    def choice_check(table: str, name: str) -> tuple[Column, Column]:
+        choice = Choice.of(store.table(table), name)
+        plain = choice.when(timing="'timing_value'", string="'string_value'")
+        return F.expr(plain), F.expr(choice.when(period=f"{name}_period"))
 
     several = F.when(has_several_principal_diagnoses(), "several_principal_diagnoses")
     checked = union_all(

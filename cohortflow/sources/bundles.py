@@ -2,6 +2,9 @@
 
 Everything about a file is decided inside its own row, before its resources become rows. Each file
 is therefore parsed once, nothing is shuffled, and the same code serves batches and streams.
+
+A resource travels as the variant of its Bundle `entry`. Taking a variant out of another rebuilds
+it, which costs as much as parsing, whereas reading a path inside one doesn't.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +17,13 @@ from cohortflow.sources.resources import RESOURCE_TYPES
 
 REJECTED = "outcome IN ('unreadable', 'no_patient')"
 
-_PATIENT_LINKS = {name: t.patient_link for name, t in RESOURCE_TYPES.items() if t.patient_link}
-_SHARED_TYPES = [name for name in RESOURCE_TYPES if name not in (*_PATIENT_LINKS, "Patient")]
-_HEADER = Record(resourceType=STRING, id=STRING, **dict.fromkeys(_PATIENT_LINKS.values(), REFERENCE))
-
+_LINKS = {name: t.patient_link for name, t in RESOURCE_TYPES.items() if t.patient_link}
+_UNLINKED_TYPES = [name for name in RESOURCE_TYPES if name not in (*_LINKS, "Patient")]
+_HEADER = Record(
+    fullUrl=STRING,
+    resource=Record(resourceType=STRING, id=STRING, **dict.fromkeys(_LINKS.values(), REFERENCE)),
+)
 _END_MARKER = "end-of-document-7c1f4e0a"
-_SHORTEST_NESTING = len('{"resourceType":"Bundle","entry":[{"resource":}]}')
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
@@ -27,22 +31,25 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
     A document is readable if it is one JSON object with a string `resourceType`. Its resources are
     listed depth first, with every Bundle replaced by what it holds, as structs of `position`,
-    `depth`, `resource_type`, `resource_id`, `full_url`, `patient_link` and the `resource` variant.
+    `depth`, `resource_type`, `resource_id`, `full_url`, `patient_link` and `entry`.
     """
-    # The parser stops after the first JSON value. Only if it reaches a marker placed after the
-    # text was there nothing else in it.
-    wrapped = documents.withColumn(
-        "_wrapped", F.expr(f"""try_parse_json(concat('[', json_text, ',"{_END_MARKER}"]'))""")
-    )
-    complete = f"try_variant_get(_wrapped, '$[1]', 'string') = '{_END_MARKER}'"
-    rooted = with_computed(wrapped, _root=f"IF({complete}, variant_get(_wrapped, '$[0]'), NULL)")
-    parsed = with_computed(
-        rooted,
-        root_type=STRING.read("variant_get(_root, '$.resourceType')"),
-        _resources=_described(_flattened("_root")),
+    # The parser stops after the first JSON value. Only if it finds a marker placed right after
+    # the text was there nothing else in it.
+    marked = f"""try_parse_json(concat('[', json_text, ',"{_END_MARKER}"]'))"""
+    complete = f"try_variant_get(_marked, '$[1]', 'string') = '{_END_MARKER}'"
+    root_type = STRING.read("variant_get(_marked, '$[0].resourceType')")
+    rooted = documents.selectExpr(
+        "*", f"{marked} AS _marked", f"IF({complete}, {root_type}, NULL) AS root_type"
     )
-    resources = F.expr("IF(root_type IS NULL, NULL, _resources)")
-    return parsed.withColumn("resources", resources).drop("_wrapped", "_root", "_resources")
+    entries = """CASE
+        WHEN root_type = 'Bundle'
+        THEN coalesce(try_variant_get(_marked, '$[0].entry', 'array<variant>'), array())
+        WHEN root_type IS NOT NULL
+        THEN array(parse_json(concat('{"resource":', json_text, '}')))
+    END"""
+    top_level = _nodes(entries, depth="IF(root_type = 'Bundle', 1, 0)")
+    opened = with_computed(rooted, dropping=["_marked"], nodes=top_level)
+    return with_computed(opened, dropping=["nodes"], resources=_described(_leaves()))
 
 
 def parse_patient_files(documents: DataFrame) -> DataFrame:
@@ -60,7 +67,7 @@ def parse_patient_files(documents: DataFrame) -> DataFrame:
 
     belongs = f"""_patient IS NOT NULL AND (
         r.position = _patient.position
-        OR r.resource_type IN {quoted_list(_SHARED_TYPES)}
+        OR r.resource_type IN {quoted_list(_UNLINKED_TYPES)}
         OR substring_index(r.patient_link, '/', -1) = _patient.resource_id
         OR r.patient_link = _patient.full_url)"""
     identity = "concat(r.resource_type, coalesce(concat('/', r.resource_id), string(r.position)))"
@@ -72,7 +79,7 @@ def parse_patient_files(documents: DataFrame) -> DataFrame:
     charted = with_computed(
         by_identity,
         _charted=f"""zip_with(resources, {firsts}, (r, k) -> struct(
-            r.position, r.depth, r.resource_type, r.resource_id, r.full_url, k.in_chart, r.resource
+            r.position, r.depth, r.resource_type, r.resource_id, r.full_url, k.in_chart, r.entry
         ))""",
     )
     return charted.selectExpr(
@@ -93,61 +100,61 @@ def explode_resources(parsed: DataFrame, *file_columns: str) -> DataFrame:
     return parsed.select(*file_columns, F.inline("resources"))
 
 
-def entry_json(full_url: Column, resource: Column) -> Column:
-    """A Bundle entry as JSON text, from a resource variant and its optional url."""
-    entry = F.struct(full_url.alias("fullUrl"), resource.alias("resource"))
-    return F.to_json(entry, {"ignoreNullFields": "true"})
+def resource_text(entry: str = "entry") -> str:
+    """SQL for the JSON text of an entry's resource."""
+    return f"variant_get({entry}, '$.resource', 'string')"
 
 
-def bundle_json(bundle_type: str, entries: Column | str) -> Column:
-    """A flat Bundle as JSON text, from a list of entries that are JSON text."""
+def entry_text(resource: str, full_url: str | None = None) -> str:
+    """SQL for the JSON text of a Bundle entry, from that of its resource and an optional url."""
+    opening = """'{"resource":'"""
+    if full_url:
+        url_member = f"rtrim('}}', to_json(named_struct('fullUrl', {full_url})))"
+        opening = f"""IF({full_url} IS NULL, {opening}, concat({url_member}, ',"resource":'))"""
+    return f"concat({opening}, {resource}, '}}')"
+
+
+def bundle_text(bundle_type: str, entries: Column | str) -> Column:
+    """The JSON text of a flat Bundle, from a list of entry texts."""
     opening = f'{{"resourceType":"Bundle","type":"{bundle_type}","entry":['
     return F.concat(F.lit(opening), F.array_join(entries, ","), F.lit("]}"))
 
 
-def _flattened(root: str) -> str:
-    """SQL for a document's leaf entries. Each step of the fold opens one level of Bundles."""
-
-    def entry(depth: str, full_url: str, resource: str) -> str:
-        is_bundle = f"try_variant_get({resource}, '$.resourceType', 'string') <=> 'Bundle'"
-        return (
-            f"named_struct('depth', {depth}, 'full_url', {full_url},"
-            f" 'is_bundle', {is_bundle}, 'resource', {resource})"
-        )
-
-    inner = "try_variant_get(e.resource, '$.entry', 'array<struct<fullUrl variant, resource variant>>')"
-    child = entry("e.depth + 1", STRING.read("c.fullUrl"), "c.resource")
-    opened = f"IF(e.is_bundle, transform(coalesce({inner}, array()), c -> {child}), array(e))"
-    # The length of the text bounds its depth. Steps after the deepest level do nothing.
-    return f"""aggregate(
-        sequence(0, octet_length(json_text) div {_SHORTEST_NESTING}),
-        named_struct('flat', false, 'entries', array({entry("0", "string(NULL)", root)})),
-        (state, level) -> CASE
-            WHEN state.flat THEN state
-            WHEN exists(state.entries, e -> e.is_bundle) THEN named_struct(
-                'flat', false, 'entries', flatten(transform(state.entries, e -> {opened})))
-            ELSE named_struct('flat', true, 'entries', state.entries)
-        END,
-        state -> state.entries)"""
-
-
-def _described(entries: str) -> str:
-    """SQL that keeps the entries that hold a resource, numbers them and reads their headers."""
-    headed = f"struct(e AS entry, try_cast(e.resource AS {_HEADER.json_type}) AS header)"
-    is_resource = "schema_of_variant(e.header.resourceType) = 'STRING'"
+def _nodes(entries: str, depth: str) -> str:
+    """SQL that pairs each of a list of entries with its depth, its header and its resource type."""
+    headed = f"transform({entries}, e -> struct(e AS entry, try_cast(e AS {_HEADER.json_type}) AS header))"
+    resource_type = STRING.read("h.header.resource.resourceType")
+    return f"""transform({headed}, h -> named_struct(
+        'depth', {depth}, 'type', {resource_type}, 'header', h.header, 'entry', h.entry))"""
+
+
+def _leaves() -> str:
+    """SQL that replaces the Bundles among `nodes` by their entries until none is left.
+
+    The parser accepts 1,000 levels of JSON, which is 333 of Bundles. A fold can't stop early, so
+    three folds of seven steps are nested: they reach that depth, yet are soon over when it is less.
+    """
+    entries = "coalesce(try_variant_get(n.entry, '$.resource.entry', 'array<variant>'), array())"
+    children = _nodes(entries, depth="n.depth + 1")
+    has_bundle = "array_contains(nodes.type, 'Bundle')"
+    step = f"flatten(transform(nodes, n -> IF(n.type = 'Bundle', {children}, array(n))))"
+    for _ in range(3):
+        step = f"aggregate(sequence(1, 7), nodes, (nodes, _) -> IF({has_bundle}, {step}, nodes))"
+    return f"IF({has_bundle}, {step}, nodes)"
+
+
+def _described(nodes: str) -> str:
+    """SQL that keeps the nodes that hold a resource, numbers them and reads their headers."""
     links = " ".join(
-        f"WHEN string(e.header.resourceType) IN"
-        f" {quoted_list(name for name, link in _PATIENT_LINKS.items() if link == member)}"
-        f" THEN {REFERENCE.read(f'e.header.{member}')}"
-        for member in dict.fromkeys(_PATIENT_LINKS.values())
+        f"WHEN n.type IN {quoted_list(name for name, link in _LINKS.items() if link == member)}"
+        f" THEN {REFERENCE.read(f'n.header.resource.{member}')}"
+        for member in dict.fromkeys(_LINKS.values())
     )
-    return f"""transform(
-        filter(transform({entries}, e -> {headed}), e -> {is_resource}),
-        (e, position) -> named_struct(
-            'position', position,
-            'depth', e.entry.depth,
-            'resource_type', string(e.header.resourceType),
-            'resource_id', {STRING.read("e.header.id")},
-            'full_url', e.entry.full_url,
-            'patient_link', CASE {links} END,
-            'resource', e.entry.resource))"""
+    return f"""transform(filter({nodes}, n -> n.type IS NOT NULL), (n, position) -> named_struct(
+        'position', position,
+        'depth', n.depth,
+        'resource_type', n.type,
+        'resource_id', {STRING.read("n.header.resource.id")},
+        'full_url', {STRING.read("n.header.fullUrl")},
+        'patient_link', CASE {links} END,
+        'entry', n.entry))"""

@@ -18,7 +18,7 @@ from cohortflow.functions.concepts import Concept
 from cohortflow.functions.literals import quoted_list
 from cohortflow.functions.references import named_id
 from cohortflow.operators.terminology import Terminology
-from cohortflow.sources.bundles import REJECTED, parse_patient_files
+from cohortflow.sources.bundles import REJECTED, parse_patient_files, resource_text
 from cohortflow.sources.datatypes import STRING
 from cohortflow.sources.resources import RESOURCE_TYPES, columns_of, types_in, with_typed_columns
 from cohortflow.sources.store import ClinicalStore
@@ -76,8 +76,8 @@ def section_rows(documents: DataFrame, selection: Selection) -> DataFrame:
     section = "CASE WHEN in_chart THEN resource_type WHEN NOT in_chart THEN 'outside_chart' END"
     return rows.selectExpr("* EXCEPT (resources)", "inline_outer(resources)").withColumns(
         {
-            "status": F.expr(STRING.read("variant_get(resource, '$.status')")),
-            "resource_json": F.when(keeps_json, F.to_json("resource")),
+            "status": F.expr(STRING.read(STRING.in_entry(".status"))),
+            "resource_json": F.when(keeps_json, F.expr(resource_text())),
             "section": F.expr(f"coalesce({section}, 'files')"),
         }
     )
@@ -90,14 +90,14 @@ def landing_rows(
     rows = section_rows(documents, selection)
     if selection.observation_sets is not None:
         rows = _narrow_observations(rows, selection.observation_sets, terminology)
-    return with_typed_columns(rows, selection.resource_types).drop("resource", "in_chart", "depth")
+    return with_typed_columns(rows, selection.resource_types).drop("entry", "in_chart", "depth")
 
 
 def _narrow_observations(
     rows: DataFrame, valuesets: Iterable[str], terminology: Terminology
 ) -> DataFrame:
     concept_type = "struct<coding array<struct<system string, code string>>>"
-    code = f"try_variant_get(resource, '$.code', '{concept_type}')"
+    code = f"try_variant_get(entry, '$.resource.code', '{concept_type}')"
     coded = rows.withColumn("_code", F.expr(f"IF(resource_type = 'Observation', {code}, NULL)"))
     flagged = terminology.flag(coded, Concept("_code"), _needed=valuesets)
     return flagged.where("NOT resource_type <=> 'Observation' OR _needed").drop("_code", "_needed")

@@ -21,6 +21,10 @@ class Datatype(ABC):
     def write(self, value: str) -> str:
         """SQL that gives a value of `sql_type` its JSON member names, ready for `to_json`."""
 
+    def in_entry(self, path: str = "") -> str:
+        """SQL for the resource in the variant `entry`, or a path in it, as a value of `json_type`."""
+        return f"try_variant_get(entry, '$.resource{path}', '{self.json_type}')"
+
     def write_element(self, value: str) -> str:
         """As `write`, inside a list, where a null struct becomes an empty object."""
         return self.write(value)

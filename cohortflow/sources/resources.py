@@ -224,7 +224,7 @@ def columns_of(resource_types: Iterable[str]) -> dict[str, Datatype]:
 
 
 def with_typed_columns(resources: DataFrame, resource_types: Iterable[str]) -> DataFrame:
-    """Add the clinical columns of the given types, read from `resource` by `resource_type`.
+    """Add the clinical columns of the given types, read from `entry` by `resource_type`.
 
     Each resource is cast once, to its own type's schema. Columns of other types and members of
     the wrong JSON type are null. Columns that are already there stay as they are.
@@ -238,7 +238,7 @@ def with_typed_columns(resources: DataFrame, resource_types: Iterable[str]) -> D
         return f"coalesce({', '.join(sources)}) AS {column}"
 
     casts = (
-        f"IF(resource_type = '{name}', try_cast(resource AS {schema.json_type}), NULL) AS _{name}"
+        f"IF(resource_type = '{name}', {schema.in_entry()}, NULL) AS _{name}"
         for name, schema in schemas.items()
     )
     members = resources.selectExpr(*kept, *casts).selectExpr(*kept, *map(member, columns))

@@ -25,7 +25,7 @@ def valueset_entries(parsed: DataFrame) -> DataFrame:
     return (
         explode_resources(parsed, "file_path")
         .where("resource_type = 'ValueSet'")
-        .selectExpr("file_path", f"try_cast(resource AS {_VALUESET.json_type}) AS valueset")
+        .selectExpr("file_path", f"{_VALUESET.in_entry()} AS valueset")
         .selectExpr(
             "file_path",
             f"{STRING.read('valueset.url')} AS valueset_url",

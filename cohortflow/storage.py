@@ -66,12 +66,16 @@ class OutputTable:
         """The folder of the last finished commit with this label."""
         return {commit.label: commit.path for commit in self.commits()}.get(label)
 
-    def commit(self, df: DataFrame, label: str = "run", partition_by: Sequence[str] = ()) -> str:
-        """Write the rows as a new commit and return its folder."""
+    def next_folder(self, label: str) -> str:
+        """A path numbered after every commit that was begun, finished or not."""
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold letters, digits, '.', '_' and '-' only: {label!r}")
         begun = _as_commits(matching_paths(self.spark, f"{self.path}/*"))
-        path = f"{self.path}/{begun[-1].number + 1 if begun else 1:06d}-{label}"
+        return f"{self.path}/{begun[-1].number + 1 if begun else 1:06d}-{label}"
+
+    def commit(self, df: DataFrame, label: str = "run", partition_by: Sequence[str] = ()) -> str:
+        """Write the rows as a new commit and return its folder."""
+        path = self.next_folder(label)
         (
             df.write.format(self.file_format)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
