@@ -56,7 +56,7 @@ def arrivals(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
 
 def first_icu_stays(store: ClinicalStore, *encounter_sets: str) -> DataFrame:
     """For each encounter that has one, the earliest intensive-care entry within its period."""
-    entries = _location_entries(store.retrieve("Encounter", *encounter_sets), "posexplode")
+    entries = location_entries(store.retrieve("Encounter", *encounter_sets))
     located = store.resolve(entries, "entry.reference", store.retrieve("Location", "icu"), "unit")
     intensive = with_period(located.where("unit IS NOT NULL"), "in_icu", "entry.period")
     inside = with_period(intensive, "visit", "visit_period").where(VISIT.contains(IN_ICU))
@@ -108,7 +108,7 @@ def facilities(store: ClinicalStore) -> DataFrame:
 
 def encounter_facilities(store: ClinicalStore, *encounter_sets: str) -> DataFrame:
     """Each encounter's first entry that names a Location, and the facility above that."""
-    entries = _location_entries(store.retrieve("Encounter", *encounter_sets), "posexplode_outer")
+    entries = location_entries(store.retrieve("Encounter", *encounter_sets))
     located = store.resolve(
         entries, "entry.reference", facilities(store), "place", "facility_id", "hops"
     )
@@ -120,5 +120,6 @@ def encounter_facilities(store: ClinicalStore, *encounter_sets: str) -> DataFram
     )
 
 
-def _location_entries(encounters: DataFrame, generator: str) -> DataFrame:
-    return encounters.selectExpr("*", f"{generator}(locations) AS (position, entry)")
+def location_entries(encounters: DataFrame) -> DataFrame:
+    """One row per location `entry` and its `position`; a row of nulls for an encounter without."""
+    return encounters.selectExpr("*", "posexplode_outer(locations) AS (position, entry)")

@@ -27,13 +27,13 @@ def with_period(df: DataFrame, name: str, period: str) -> DataFrame:
     return _with_result(df, steps, name, _period("_start", "_end"))
 
 
-def with_interval(df: DataFrame, name: str) -> DataFrame:
+def with_interval(df: DataFrame, name: str, strict: bool = False) -> DataFrame:
     """Add the span that a choice such as `onset` stands for, as a column of that name.
 
     The first alternative that isn't null decides. A time gives the span from itself to itself and
     a period gives itself. An age covers the year that begins on the day it is reached, and a range
     runs from its low age's start to its high age's end; these two need a `birth_date` column.
-    Any other alternative gives null.
+    Any other alternative gives null; if `strict`, a timing or free text fails the job instead.
     """
     choice = Choice.of(df, name)
     times = {form: f"{name}_{form}" for form in ("date_time", "instant")}
@@ -47,6 +47,8 @@ def with_interval(df: DataFrame, name: str) -> DataFrame:
     if "age" in choice.forms:
         steps |= _age_steps(choice)
         spans |= {"age": "_aged", "range": "_aged"}
+    if strict:
+        spans |= {form: f"raise_error('{name} is a {form}')" for form in ("timing", "string")}
     return _with_result(df, steps, name, choice.when(**spans))
 
 

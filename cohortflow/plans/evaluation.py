@@ -5,13 +5,17 @@ to the patients once. The number of shuffles therefore doesn't grow with the num
 or periods, and a huge record shrinks to one row per task before it is shuffled.
 """
 
+from __future__ import annotations
+
 from collections import Counter
 from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass, field
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.functions.literals import quoted
 from cohortflow.functions.moments import CALENDAR_2019, MeasurementPeriod
 from cohortflow.operators.relational import union_all
 from cohortflow.operators.times import with_moment
@@ -26,7 +30,7 @@ from cohortflow.plans.definitions import (
     Value,
 )
 from cohortflow.sources.charts import ChartStore
-from cohortflow.sources.store import ClinicalStore
+from cohortflow.sources.store import IDENTITY, ClinicalStore
 
 
 def evaluate(
@@ -40,7 +44,7 @@ def evaluate(
     """One row per patient: the patient columns in `keep`, then each definition's columns.
 
     Lists are collected only if `with_items`, and only from patient files, where a list can't be
-    longer than its file. In typed tables, use the definition's source to get its rows.
+    longer than its file. In typed tables, use `list_items` to get them as rows.
     """
     results = evaluate_periods(store, definitions, [period], keep=keep, with_items=with_items)
     return results.drop("period_start", "period_end")
@@ -81,13 +85,35 @@ def _value(definition: Value, store: ClinicalStore, periods: Sequence[Measuremen
     return value.alias(definition.name)
 
 
+def list_items(
+    store: ClinicalStore,
+    definitions: Sequence[Definition],
+    period: MeasurementPeriod = CALENDAR_2019,
+) -> DataFrame:
+    """The lists among the definitions as rows of `subject_key`, `definition` and `resource_id`."""
+    lists = [definition for definition in definitions if isinstance(definition, Items)]
+    titles = {_slot(items, 0): quoted(items.title or items.name) for items in lists}
+
+    def members(scan: _Scan) -> DataFrame:
+        listed_in = ", ".join(f"IF({slot}, {titles[slot]}, NULL)" for slot in scan.values)
+        definition = f"explode(array_compact(array({listed_in}))) AS definition"
+        return scan.rows.withColumns(scan.values).selectExpr(*IDENTITY, definition)
+
+    rows = store.distinct(union_all(map(members, _scans(store, lists, [period]))))
+    return rows.select("subject_key", "definition", "resource_id")
+
+
 @dataclass
 class _Scan:
     """One source's rows, and the value that each of its definitions takes from them per period."""
 
     rows: DataFrame
     values: dict[str, Column] = field(default_factory=dict)
-    repeats_matter: bool = False
+    only_tested: bool = True
+
+    @property
+    def repeats_matter(self) -> bool:
+        return not self.only_tested and "resource_key" in self.rows.columns
 
     def facts(self, number: int) -> DataFrame:
         identity = ["resource_key", F.expr(f"{number} AS _scan")] if self.repeats_matter else []
@@ -96,12 +122,10 @@ class _Scan:
         return facts.where(" OR ".join(f"{slot} IS NOT NULL" for slot in self.values))
 
 
-def _totals(
-    store: ClinicalStore,
-    summaries: list[Summary],
-    periods: Sequence[MeasurementPeriod],
-    with_items: bool,
-) -> DataFrame:
+def _scans(
+    store: ClinicalStore, summaries: Sequence[Summary], periods: Sequence[MeasurementPeriod]
+) -> list[_Scan]:
+    """Build each source once, however many definitions and periods use it."""
     scans: dict[Hashable, _Scan] = {}
 
     def scan_of(rows: Callable[..., DataFrame], *arguments: Hashable) -> _Scan:
@@ -109,25 +133,34 @@ def _totals(
             scans[rows, arguments] = _Scan(rows(store, *arguments))
         return scans[rows, arguments]
 
-    aggregates = []
-    for number, period in enumerate(periods):
-        for summary in summaries:
-            source, slot = summary.source, _slot(summary, number)
-            value = _column(summary.value if isinstance(summary, Aggregate) else "true", store, period)
-            if summary.where:
-                value = F.when(F.expr(summary.where), value)
-            if isinstance(source, Evidence) and source.test:
-                value = F.when(source.test(period), value)
-            scan = scan_of(source.rows) if isinstance(source, Evidence) else scan_of(source, period)
-            scan.values[slot] = value
-            scan.repeats_matter |= not isinstance(summary, Exists) and _lists_resources(scan.rows)
-            aggregates += _aggregates(summary, slot, with_items)
-
-    numbered = list(enumerate(scans.values()))
-    counted = [scan.facts(number) for number, scan in numbered if scan.repeats_matter]
-    facts = [scan.facts(number) for number, scan in numbered if not scan.repeats_matter]
-    if counted:
+    for (number, period), summary in product(enumerate(periods), summaries):
+        source = summary.source
+        value = _column(summary.value if isinstance(summary, Aggregate) else "true", store, period)
+        if summary.where:
+            value = F.when(F.expr(summary.where), value)
+        if isinstance(source, Evidence) and source.test:
+            value = F.when(source.test(period), value)
+        scan = scan_of(source.rows) if isinstance(source, Evidence) else scan_of(source, period)
+        scan.values[_slot(summary, number)] = value
+        scan.only_tested &= isinstance(summary, Exists)
+    return list(scans.values())
+
+
+def _totals(
+    store: ClinicalStore,
+    summaries: list[Summary],
+    periods: Sequence[MeasurementPeriod],
+    with_items: bool,
+) -> DataFrame:
+    scans = list(enumerate(_scans(store, summaries, periods)))
+    facts = [scan.facts(number) for number, scan in scans if not scan.repeats_matter]
+    if counted := [scan.facts(number) for number, scan in scans if scan.repeats_matter]:
         facts.append(store.distinct(union_all(counted)))
+    aggregates = (
+        aggregate
+        for number, summary in product(range(len(periods)), summaries)
+        for aggregate in _aggregates(summary, _slot(summary, number), with_items)
+    )
     return union_all(facts).groupBy("subject_key").agg(*aggregates)
 
 

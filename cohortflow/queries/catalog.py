@@ -1,4 +1,4 @@
-"""All queries by name, for the command line."""
+"""All queries and recipes by name, for the command line."""
 
 import inspect
 from collections.abc import Callable
@@ -17,6 +17,8 @@ from cohortflow.queries import (
     streams,
     stroke,
 )
+from cohortflow.recipes import files as file_recipes
+from cohortflow.recipes import filters, joins, summaries, times
 
 _MODULES = (
     files,
@@ -29,6 +31,11 @@ _MODULES = (
     audits,
     streams,
     predictions,
+    file_recipes,
+    filters,
+    times,
+    joins,
+    summaries,
 )
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {

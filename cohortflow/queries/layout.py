@@ -1,6 +1,6 @@
-"""Where things are in a data folder."""
+"""Where things are in a data folder, and the shape that lists of resources share."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cohortflow.operators.terminology import Terminology
 from cohortflow.sources.valuesets import read_terminology
@@ -9,6 +9,11 @@ from cohortflow.storage import scratch_folder
 RESOURCE = ("subject_key", "resource_id")
 
 
+def listing(resources: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each resource once, however often it was delivered: its subject, its id and these columns."""
+    return resources.select(*RESOURCE, *columns).distinct()
+
+
 def patient_files_in(data_dir: str) -> str:
     return f"{data_dir}/bundle_files.parquet"
 

@@ -9,7 +9,7 @@ from cohortflow.functions.moments import CALENDAR_2019, MeasurementPeriod
 from cohortflow.measures import cholesterol
 from cohortflow.plans.definitions import Measure
 from cohortflow.plans.evaluation import evaluate
-from cohortflow.queries.layout import RESOURCE
+from cohortflow.queries.layout import RESOURCE, listing
 from cohortflow.sources.store import open_store
 
 FISCAL_2019 = MeasurementPeriod.of_days(date(2018, 7, 1), date(2019, 6, 30))
@@ -27,10 +27,8 @@ def dementia_dispenses(
     spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
 ) -> DataFrame:
     """The dementia medication handed over in the period or the year before."""
-    store = open_store(spark, data_dir)
-    dispenses = frailty.recent_dementia_dispenses(store, period)
-    handed_over_at = frailty.HANDED_OVER.earliest.alias("handed_over_at")
-    return store.distinct(dispenses.select(*RESOURCE, handed_over_at))
+    dispenses = frailty.recent_dementia_dispenses(open_store(spark, data_dir), period)
+    return listing(dispenses, frailty.HANDED_OVER.earliest.alias("handed_over_at"))
 
 
 def frailty_flags(

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.criteria import hospice
 from cohortflow.criteria.encounters import VISIT, qualifying_visits
+from cohortflow.criteria.history import ONSET, PERFORMED
 from cohortflow.criteria.results import EFFECTIVE
 from cohortflow.functions.moments import CALENDAR_2019, MeasurementPeriod
 from cohortflow.jobs.linkage import link_records
 from cohortflow.jobs.restatement import restate_screening
 from cohortflow.measures import screening
-from cohortflow.plans.evaluation import evaluate
-from cohortflow.queries.layout import RESOURCE, output_folder
+from cohortflow.plans.evaluation import evaluate, list_items
+from cohortflow.queries.layout import RESOURCE, listing, output_folder
 from cohortflow.reports import coding, outreach, rates
 from cohortflow.sources.store import open_store
 from cohortflow.storage import publish
@@ -38,8 +39,7 @@ def qualifying_encounters(
     spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
 ) -> DataFrame:
     """The finished outpatient visits that start and end on days of the period."""
-    store = open_store(spark, data_dir)
-    return store.distinct(qualifying_visits(store, period).select(*RESOURCE, *VISIT.timestamps()))
+    return listing(qualifying_visits(open_store(spark, data_dir), period), *VISIT.timestamps())
 
 
 def hospice_flags(
@@ -76,6 +76,22 @@ def pap_hpv_cotests(
     return tests.select(*RESOURCE, EFFECTIVE.start.earliest.alias("start_at"))
 
 
+def absence_of_cervix(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
+    """The active conditions of a congenitally absent cervix that start before the period's end."""
+    conditions = screening.absent_cervix(open_store(spark, data_dir), period)
+    return listing(conditions, ONSET.start.earliest.alias("onset_start"))
+
+
+def surgical_absence_of_cervix(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
+    """The completed hysterectomies that end before the period's end."""
+    procedures = screening.removed_cervix(open_store(spark, data_dir), period)
+    return listing(procedures, PERFORMED.end.latest.alias("end_at"))
+
+
 def screening_exclusions(
     spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
 ) -> DataFrame:
@@ -100,6 +116,13 @@ def screening_measure(
     return publish(results.select("subject_key", *SCREENING_COLUMNS), output)
 
 
+def screening_evidence(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
+    """The resources behind each of the screening measure's counts, to trace a result to its source."""
+    return list_items(open_store(spark, data_dir), screening.MEASURE.published, period)
+
+
 def screening_rate_summary(
     spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
 ) -> DataFrame:

@@ -9,12 +9,28 @@ from cohortflow.criteria.history import ONSET
 from cohortflow.criteria.requests import AUTHORED
 from cohortflow.functions.moments import CALENDAR_2019, MeasurementPeriod
 from cohortflow.measures import statin
-from cohortflow.queries.layout import RESOURCE
+from cohortflow.plans.evaluation import evaluate, list_items
+from cohortflow.queries.layout import RESOURCE, listing
 from cohortflow.reports import rates
 from cohortflow.sources.store import open_store
 from cohortflow.storage import publish
 
 
+def non_elective_encounters(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
+    """The non-elective stays of at most 120 days that end in the period, whatever their status."""
+    stays = stroke.non_elective_stays(open_store(spark, data_dir), period)
+    return listing(stays, "status", VISIT.length_days.alias("length_days"))
+
+
+def statin_population(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
+    """Whether each patient is an adult when the period starts, or had a stroke stay as an adult."""
+    return evaluate(open_store(spark, data_dir), statin.POPULATION, period)
+
+
 def stroke_encounters(
     spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
 ) -> DataFrame:
@@ -32,29 +48,25 @@ def stroke_encounters(
 
 def comfort_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered and performed comfort care, as one list of mixed resource types."""
-    store = open_store(spark, data_dir)
     occurred_at = stroke.OCCURRED.earliest.alias("occurred_at")
-    measures = stroke.comfort_measures(store)
-    return store.distinct(measures.select("subject_key", "resource_type", "resource_id", occurred_at))
+    measures = stroke.comfort_measures(open_store(spark, data_dir))
+    return measures.select("subject_key", "resource_type", "resource_id", occurred_at).distinct()
 
 
 def statin_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statin prescriptions for discharge, marked if they record a reason for not giving it."""
-    store = open_store(spark, data_dir)
-    authored_at = AUTHORED.earliest.alias("authored_at")
-    return store.distinct(statin.discharge_orders(store).select(*RESOURCE, authored_at, "not_given"))
+    orders = statin.discharge_orders(open_store(spark, data_dir))
+    return listing(orders, AUTHORED.earliest.alias("authored_at"), "not_given")
 
 
 def statin_allergies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statin allergies that are current and not refuted."""
-    store = open_store(spark, data_dir)
-    allergies = statin.statin_allergies(store).select(
-        *RESOURCE,
+    return listing(
+        statin.statin_allergies(open_store(spark, data_dir)),
         "confirmed",
         F.expr("onset IS NOT NULL AS has_onset"),
         ONSET.start.earliest.alias("onset_start"),
     )
-    return store.distinct(allergies)
 
 
 def stroke_max_ldl(
@@ -94,6 +106,13 @@ def statin_measure(
     return publish(stays, output)
 
 
+def statin_evidence(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
+    """The resources in each of the statin measure's lists, to trace a result to its source."""
+    return list_items(open_store(spark, data_dir), statin.MEASURE.published, period)
+
+
 def statin_rate_by_facility(
     spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
 ) -> DataFrame:

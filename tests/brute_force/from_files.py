@@ -2,16 +2,10 @@
 
 from collections import defaultdict
 
+from tests.brute_force.expected import whole
 from tests.brute_force.from_tables import screening_measure
 from tests.brute_force.values import bounds, chosen, earliest, first_coding, read_time
 
-EXPECTED = {}
-
-
-def whole(rows):
-    EXPECTED[rows.__name__] = rows
-    return rows
-
 
 def _newest(files):
     return max(files, key=lambda file: (file.modified_at, file.file_path))
@@ -87,13 +81,7 @@ def screening_measure_job(data):
 
 @whole
 def statin_measure_job(data):
-    for f in data.charts:
-        r = f.record
-        stays, orders = r.statin_stays(), r.statin_orders()
-        flags = ("numerator", "excluded", "excepted", "low_ldl")
-        counts = [len(stays), *(sum(getattr(stay, flag) for stay in stays) for flag in flags)]
-        counts += [len(orders), sum(order.not_given for order in orders), len(r.statin_allergies())]
-        yield f.file_path, f.patient_id, r.statin_population(), *counts, *r.supplemental()
+    return [(f.file_path, f.patient_id, *f.record.statin_counts()) for f in data.charts]
 
 
 @whole

@@ -6,6 +6,7 @@ import string
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
+from tests.brute_force.expected import per_patient, per_subject, whole
 from tests.brute_force.record import YEAR_2019, Record, visit
 from tests.brute_force.values import (
     DAY,
@@ -30,28 +31,9 @@ from tests.brute_force.values import (
     tail,
 )
 
-EXPECTED = {}
 MILLISECOND = timedelta(milliseconds=1)
 
 
-def whole(rows):
-    """Register a function of the data set."""
-    EXPECTED[rows.__name__] = rows
-    return rows
-
-
-def per_subject(rows):
-    """Register a function that lists one subject's rows, without the leading key."""
-    EXPECTED[rows.__name__] = lambda data: [(r.key, *row) for r in data.subjects for row in rows(r)]
-    return rows
-
-
-def per_patient(row):
-    """Register a function that gives one patient's row, without the leading key."""
-    EXPECTED[row.__name__] = lambda data: [(r.key, *row(r)) for r in data.patients]
-    return row
-
-
 def _id(resource):
     return resource and resource["resource_id"]
 
@@ -86,6 +68,36 @@ def pap_hpv_cotests(r):
     return [(_id(t.resource), bounds(t.taken)[0]) for t in r.pap_tests() if t.in_5 and t.cotested]
 
 
+@per_subject
+def absence_of_cervix(r):
+    return [(_id(c), bounds(r.interval(c, "onset"))[0]) for c in r.screening().absent]
+
+
+@per_subject
+def surgical_absence_of_cervix(r):
+    return [(_id(p), bounds(r.interval(p, "performed"))[1]) for p in r.screening().removed]
+
+
+@per_subject
+def screening_evidence(r):
+    return [(title, _id(item)) for title, items in r.screening_lists().items() for item in items]
+
+
+@per_subject
+def statin_evidence(r):
+    return [(title, _id(item)) for title, items in r.statin_lists().items() for item in items]
+
+
+@per_subject
+def non_elective_encounters(r):
+    return [(_id(e), e["status"], visit(e).length) for e in r.short_stays("non-elective-inpatient")]
+
+
+@per_patient
+def statin_population(r):
+    return any(stay.adult for stay in r.strokes()), r.statin_population()
+
+
 @per_patient
 def screening_exclusions(r):
     s = r.screening()
@@ -130,7 +142,7 @@ def statin_exclusions(r):
 
 @per_subject
 def statin_orders(r):
-    return [(order.id, earliest(order.time), order.not_given) for order in r.statin_orders()]
+    return [(_id(order.resource), earliest(order.time), order.not_given) for order in r.statin_orders()]
 
 
 @per_subject
@@ -549,17 +561,18 @@ def late_data_restatement(r):
     return len(relevant) - len(on_time), *before, *after, before != after
 
 
+def style(reference):
+    styles = {
+        "versioned": "/_history/" in reference,
+        "urn": reference.startswith("urn:"),
+        "absolute": "://" in reference,
+        "relative": "/" in reference,
+    }
+    return next((name for name, applies in styles.items() if applies), "bare")
+
+
 @whole
 def reference_integrity(data):
-    def style(text):
-        styles = {
-            "versioned": "/_history/" in text,
-            "urn": text.startswith("urn:"),
-            "absolute": "://" in text,
-            "relative": "/" in text,
-        }
-        return next((name for name, applies in styles.items() if applies), "bare")
-
     groups = defaultdict(list)
     for r in data.subjects:
         for x in r.resources:

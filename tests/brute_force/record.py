@@ -35,6 +35,18 @@ def visit(encounter):
     return read_period(encounter.get("visit_period"))
 
 
+def merged(periods, days):
+    """The (start, end, number of periods) of each unbroken spell within a measurement period."""
+    clipped = [(max(p.start.lo, days.start), min(p.end.hi, days.end)) for p in periods if days.overlaps(p)]
+    spells = []
+    for start, end in sorted(clipped):
+        if spells and start <= spells[-1][1] + 1:
+            spells[-1] = (spells[-1][0], max(end, spells[-1][1]), spells[-1][2] + 1)
+        else:
+            spells.append((start, end, 1))
+    return spells
+
+
 class Record:
     """Resources are dicts of their table's columns, plus `resource_type` and a tie-break `order`."""
 
@@ -80,15 +92,14 @@ class Record:
             if visit(e) and days.has_day(visit(e).start) and days.has_day(visit(e).end)
         ]
 
+    def to_hospice(self):
+        codes = [(SYSTEM + "clinical-ext", code) for code in ("K7002", "K7003")]
+        stays = self.find("Encounter", "inpatient", status="finished")
+        return [e for e in stays if first_coding(e.get("discharge_disposition")) in codes]
+
     def hospice(self, days=YEAR_2019):
-        to_hospice = [(SYSTEM + "clinical-ext", code) for code in ("K7002", "K7003")]
         return (
-            any(
-                visit(e)
-                and days.has_day(visit(e).end)
-                and first_coding(e.get("discharge_disposition")) in to_hospice
-                for e in self.find("Encounter", "inpatient", status="finished")
-            ),
+            any(visit(e) and days.has_day(visit(e).end) for e in self.to_hospice()),
             any(
                 days.has_day(read_time(r.get("authored_on")))
                 for r in self.find("ServiceRequest", "hospice-care", intent="order")
@@ -258,7 +269,7 @@ class Record:
     def statin_orders(self):
         return [
             SimpleNamespace(
-                id=r["resource_id"],
+                resource=r,
                 time=read_time(r.get("authored_on")),
                 not_given=r.get("do_not_perform") is True
                 and r["status"] == "completed"
@@ -322,6 +333,36 @@ class Record:
             stay.excepted = stay.by_not_given or stay.by_allergy or stay.low_ldl
         return stays
 
+    def screening_lists(self):
+        titles = (
+            "Pap Test with Results",
+            "Pap Test Within 3 Years",
+            "PapTest Within 5 Years",
+            "Pap Test With HPV Within 5 Years",
+            "Absence of Cervix",
+            "Surgical Absence of Cervix",
+        )
+        payers = [coverage for coverage, _ in self.payers()]
+        return dict(zip(titles, self.screening().lists)) | {"SDE Payer": payers}
+
+    def statin_lists(self):
+        stays, orders = self.statin_stays(), self.statin_orders()
+        return {
+            "Denominator": [s.encounter for s in stays],
+            "Numerator": [s.encounter for s in stays if s.numerator],
+            "Denominator Exclusion": [s.encounter for s in stays if s.excluded],
+            "Denominator Exception": [s.encounter for s in stays if s.excepted],
+            "Encounter with Max LDL less than 70 mg per dL": [s.encounter for s in stays if s.low_ldl],
+            "Statin at Discharge": [order.resource for order in orders],
+            "Statin Not Given at Discharge": [order.resource for order in orders if order.not_given],
+            "Statin Allergy": self.statin_allergies(),
+            "SDE Payer": [coverage for coverage, _ in self.payers()],
+        }
+
+    def statin_counts(self):
+        *counts, _ = map(len, self.statin_lists().values())
+        return self.statin_population(), *counts, *self.supplemental()
+
     def illness_encounters(self):
         ids = {c["resource_id"] for c in self.find("Condition", "advanced-illness")} - {None}
         found = []
@@ -377,19 +418,7 @@ class Record:
         return outpatient, inpatient, dispenses, frail, ill, over_80, under_80
 
     def care_spells(self, days=YEAR_2019):
-        stays = [visit(e) for e in self.find("Encounter", "residential-care nursing-facility")]
-        clipped = [
-            (max(stay.start.lo, days.start), min(stay.end.hi, days.end))
-            for stay in stays
-            if days.overlaps(stay)
-        ]
-        spells = []
-        for start, end in sorted(clipped):
-            if spells and start <= spells[-1][1] + 1:
-                spells[-1] = (spells[-1][0], max(end, spells[-1][1]), spells[-1][2] + 1)
-            else:
-                spells.append((start, end, 1))
-        return spells
+        return merged(map(visit, self.find("Encounter", "residential-care nursing-facility")), days)
 
     def care_days(self, days=YEAR_2019):
         spells = self.care_spells(days)

@@ -153,16 +153,18 @@ def _reached(born, age):
     raise ValueError("not a calendar unit")
 
 
-def aged(birth, time, low, high=math.inf):
-    """Whether every possible age is in the range (True), none is (False), or some are (None)."""
-    if not (birth and time):
-        return None
-
+def possible_ages(birth, time):
     def years(born, day):
         return day.year - born.year - ((day.month, day.day) < (born.month, born.day))
 
-    youngest, oldest = years(birth.last_day, time.first_day), years(birth.first_day, time.last_day)
-    answers = {low <= age <= high for age in range(youngest, oldest + 1)}
+    if not (birth and time):
+        return []
+    return range(years(birth.last_day, time.first_day), years(birth.first_day, time.last_day) + 1)
+
+
+def aged(birth, time, low, high=math.inf):
+    """Whether every possible age is in the range (True), none is (False), or some are (None)."""
+    answers = {low <= age <= high for age in possible_ages(birth, time)}
     return answers.pop() if len(answers) == 1 else None
 
 

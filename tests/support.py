@@ -1,9 +1,11 @@
 """Helpers for comparing results."""
 
 import json
+import re
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
+from io import StringIO
 
 JSON_COLUMNS = ("resource_json", "bundle_json")
 
@@ -37,6 +39,18 @@ def assert_same_rows(df, expected):
     assert not missing and not extra, f"{df.columns}\nmissing: {missing}\nunexpected: {extra}"
 
 
+def plan_of(df):
+    with redirect_stdout(StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def assert_scalable_plan(df):
+    """No row goes through Python, meets every other row, or is gathered into a single task."""
+    slow = r"Python|Pandas|InArrow|Cartesian|NestedLoop|SinglePartition"
+    assert not re.findall(slow, plan_of(df))
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

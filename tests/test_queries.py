@@ -1,12 +1,27 @@
-"""Every query with an exact result, against the same rules in plain Python."""
+"""Every query and recipe with an exact result, against the same rules in plain Python."""
 
 import pytest
 
 from cohortflow.queries.catalog import QUERIES
-from tests.brute_force import from_files, from_tables
-from tests.support import assert_same_rows
+from tests.brute_force import EXPECTED
+from tests.support import assert_same_rows, assert_scalable_plan
 
-EXPECTED = from_tables.EXPECTED | from_files.EXPECTED
+# These have no single right answer as rows, and have tests of their own.
+TESTED_ELSEWHERE = {
+    "approx_patients_per_valueset",
+    "approx_result_percentiles",
+    "export_patient_bundles",
+    "length_of_stay_model",
+    "screening_gap_model",
+    "screening_text_report",
+    "statin_text_report",
+    "user_supplied_measures",
+    "validate_resource_schemas",
+}
+
+
+def test_no_query_is_left_untested():
+    assert set(QUERIES) == set(EXPECTED) | TESTED_ELSEWHERE
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
@@ -15,4 +30,6 @@ def test_query_matches_brute_force(spark, brute_force, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     expected = list(EXPECTED[name](brute_force(data_dir)))
     assert expected, "the data gives this query nothing to find"
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    result = QUERIES[name](spark, data_dir)
+    assert_same_rows(result, expected)
+    assert_scalable_plan(result)
