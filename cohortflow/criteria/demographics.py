@@ -46,6 +46,8 @@ def payers(store: ClinicalStore) -> DataFrame:
     )
 
 
+any_payer = Evidence(payers, distinct=True)
+
 SEX = Value("sex", "CASE gender WHEN 'male' THEN 'M' WHEN 'female' THEN 'F' END", title="SDE Sex")
 RACE = Value("race", lambda store, _: race_codings(store), title="SDE Race")
 ETHNICITY = Value("ethnicity", lambda store, _: ethnicity_codings(store), title="SDE Ethnicity")
@@ -56,5 +58,5 @@ DEFINITIONS = (
     ETHNICITY,
     Value("race_codes", f"array_join({distinct_codes('race')}, ',')"),
     Value("ethnicity_codes", f"array_join({distinct_codes('ethnicity')}, ',')"),
-    Items("payer", Evidence(payers), title="SDE Payer"),
+    Items("payer", any_payer, title="SDE Payer"),
 )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.ages import age_in_days, age_in_months, age_in_years
 from cohortflow.functions.concepts import ConceptList
 from cohortflow.functions.moments import MeasurementPeriod, Span
+from cohortflow.operators.terminology import SetNames
 from cohortflow.operators.times import with_moment, with_period
 from cohortflow.plans.definitions import BIRTH, Evidence, Exists
 from cohortflow.sources.store import ClinicalStore
@@ -22,9 +23,9 @@ OUTPATIENT_SETS = (
 )
 
 
-def encounters(store: ClinicalStore, *valuesets: str) -> DataFrame:
+def encounters(store: ClinicalStore, *valuesets: str, **flags: SetNames) -> DataFrame:
     """The encounters in any of the sets, or all of them, with their period as `visit`."""
-    return with_period(store.retrieve("Encounter", *valuesets), "visit", "visit_period")
+    return with_period(store.retrieve("Encounter", *valuesets, **flags), "visit", "visit_period")
 
 
 def finished_outpatient_visits(store: ClinicalStore) -> DataFrame:

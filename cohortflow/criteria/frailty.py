@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.criteria.encounters import ENCOUNTER_TYPE, VISIT, encounters
+from cohortflow.criteria.encounters import VISIT, encounters
 from cohortflow.criteria.requests import AUTHORED, requests
 from cohortflow.functions.moments import MeasurementPeriod, Moment, Span
 from cohortflow.functions.references import named_id
@@ -33,12 +33,7 @@ def illness_encounters(store: ClinicalStore) -> DataFrame:
     A diagnosis refers to a condition if its text ends with the condition's id, so Condition/112
     also matches the id 12. `exact_match` marks the encounters that don't depend on that.
     """
-    candidates = store.terminology.flag(
-        encounters(store, *_OUTPATIENT_SETS, "acute-inpatient"),
-        ENCOUNTER_TYPE,
-        outpatient=_OUTPATIENT_SETS,
-        inpatient="acute-inpatient",
-    )
+    candidates = encounters(store, outpatient=_OUTPATIENT_SETS, inpatient="acute-inpatient")
     described = [*IDENTITY, "visit", "outpatient", "inpatient"]
     diagnoses = candidates.select(*described, F.explode("diagnoses.reference").alias("reference"))
     illnesses = store.retrieve("Condition", "advanced-illness").selectExpr(
@@ -68,7 +63,7 @@ def _device_orders(store: ClinicalStore) -> DataFrame:
 
 
 def _device_uses(store: ClinicalStore) -> DataFrame:
-    devices = store.terminology.flag(store.retrieve("Device"), "code", for_frailty="frailty-device")
+    devices = store.targets("Device", for_frailty="frailty-device")
     uses = store.retrieve("DeviceUseStatement")
     resolved = store.resolve(uses, "device_reference", devices, "device", "for_frailty")
     return _with_sign_times(resolved.where("device.for_frailty"), "performed")

@@ -57,8 +57,9 @@ def arrivals(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
 def first_icu_stays(store: ClinicalStore, *encounter_sets: str) -> DataFrame:
     """For each encounter that has one, the earliest intensive-care entry within its period."""
     entries = location_entries(store.retrieve("Encounter", *encounter_sets))
-    located = store.resolve(entries, "entry.reference", store.retrieve("Location", "icu"), "unit")
-    intensive = with_period(located.where("unit IS NOT NULL"), "in_icu", "entry.period")
+    units = store.targets("Location", intensive="icu")
+    located = store.resolve(entries, "entry.reference", units, "unit", "intensive")
+    intensive = with_period(located.where("unit.intensive"), "in_icu", "entry.period")
     inside = with_period(intensive, "visit", "visit_period").where(VISIT.contains(IN_ICU))
     entry = F.expr("struct(in_icu.start.lo, position, unit.resource_id AS location_id, in_icu)")
     return (

@@ -9,7 +9,7 @@ from cohortflow.functions.concepts import first_coding
 from cohortflow.functions.moments import Moment, Span
 from cohortflow.operators.range_join import Within, aggregate_within
 from cohortflow.operators.times import with_interval, with_moment
-from cohortflow.sources.store import ClinicalStore
+from cohortflow.sources.store import IDENTITY, ClinicalStore
 from cohortflow.storage import materialize
 
 EFFECTIVE = Span.column("effective")
@@ -53,16 +53,18 @@ def latest_results(store: ClinicalStore, valuesets: tuple[str, ...], as_of: Mome
     numeric = store.retrieve("Observation").where(
         "status IN ('final', 'amended', 'corrected') AND value_quantity.value IS NOT NULL"
     )
-    tagged = with_interval(store.terminology.tag(numeric, "code", *valuesets), "effective")
-    candidates = store.once(
-        tagged.where(EFFECTIVE.end <= as_of),
+    tagged = store.terminology.tag(numeric, "code", *valuesets, may_repeat=True)
+    ended = with_interval(tagged, "effective").where(EFFECTIVE.end <= as_of)
+    candidates = ended.select(
+        *IDENTITY,
         "set_name",
         EFFECTIVE.end.latest.alias("end_at"),
         F.expr("value_quantity.value AS amount"),
         F.expr("value_quantity.unit AS unit"),
     )
     return (
-        candidates.groupBy("subject_key", "set_name")
+        candidates.distinct()
+        .groupBy("subject_key", "set_name")
         .agg(
             F.expr("count(*) AS result_count"),
             F.expr("max(struct(end_at, resource_key, resource_id, amount, unit)) AS latest"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.criteria.encounters import ENCOUNTER_TYPE, VISIT, encounters
+from cohortflow.criteria.encounters import VISIT, encounters
 from cohortflow.functions.moments import HOUR, MeasurementPeriod, Moment, Span
 from cohortflow.operators.asof import look_back
 from cohortflow.operators.graphs import trace_roots
@@ -69,9 +69,7 @@ def extend_stays(store: ClinicalStore, stays: DataFrame) -> DataFrame:
     Adds `observation` and `ed`, each null without a hand-over, and the `hospitalization` that
     results. Visits of any status count; of those that end together, the greatest key wins.
     """
-    visits = encounters(store, *_EARLIER_VISITS.values())
-    flagged = store.terminology.flag(visits, ENCOUNTER_TYPE, **_EARLIER_VISITS)
-    earlier = store.once(flagged, "visit", *_EARLIER_VISITS)
+    earlier = store.once(encounters(store, **_EARLIER_VISITS), "visit", *_EARLIER_VISITS)
     return _extend(union_all([stays.withColumn("is_stay", F.lit(True)), earlier]))
 
 
@@ -82,8 +80,7 @@ def _stays_and_visits(
     store: ClinicalStore, period: MeasurementPeriod, *columns: str, **roles: str
 ) -> DataFrame:
     """Inpatient stays, flagged `is_stay`, together with the visits in each role's set."""
-    candidates = encounters(store, "inpatient", *roles.values())
-    flagged = store.terminology.flag(candidates, ENCOUNTER_TYPE, inpatient="inpatient", **roles)
+    flagged = encounters(store, inpatient="inpatient", **roles)
     is_stay = F.expr("inpatient AND status = 'finished'") & is_short_stay_ending_in(period)
     needed = flagged.withColumn("is_stay", is_stay).where(" OR ".join(["is_stay", *roles]))
     return store.once(needed, "visit", "is_stay", *roles, *columns)

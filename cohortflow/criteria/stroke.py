@@ -51,7 +51,7 @@ def stroke_stays(store: ClinicalStore, period: MeasurementPeriod, *columns: str)
     """Non-elective stays whose principal diagnosis is a stroke, with the cohorts each is in."""
     stays = store.once(non_elective_stays(store, period), "visit", principal_reference(), *columns)
     kinds = {"ischemic": "ischemic-stroke", "hemorrhagic": "hemorrhagic-stroke"}
-    conditions = store.terminology.flag(store.retrieve("Condition"), "code", **kinds)
+    conditions = store.targets("Condition", **kinds)
     diagnosed = store.resolve(stays, "principal_reference", conditions, "stroke", *kinds)
     strokes = store.with_birth_date(diagnosed.where("stroke.ischemic OR stroke.hemorrhagic"))
     adult = F.coalesce(age_in_years(BIRTH, VISIT.start) >= ADULT_AGE, F.lit(False))

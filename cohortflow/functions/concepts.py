@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.literals import quoted, quoted_list
@@ -20,7 +20,10 @@ class Code(NamedTuple):
 
 @dataclass(frozen=True)
 class Concept:
-    """All the codings of one CodeableConcept column."""
+    """All the codings of one CodeableConcept column.
+
+    Systems and codes are named as two lists, outside any lambda, so that a scan skips the rest.
+    """
 
     column: str
 
@@ -29,15 +32,23 @@ class Concept:
         return Concept(concept) if isinstance(concept, str) else concept
 
     @property
-    def codings(self) -> Column:
-        return F.expr(f"{self.column}.coding")
+    def codings(self) -> str:
+        """SQL for the codings as a list of `struct<system, code>`."""
+        return f"arrays_zip({self.column}.coding.system, {self.column}.coding.code)"
+
+    def has_any(self, codes: Iterable[Code]) -> str:
+        """SQL for whether some coding is one of the codes. Never null."""
+        return f"coalesce({self._any_coding(list(codes))}, false)"
+
+    def explode(self, df: DataFrame, name: str) -> DataFrame:
+        """One row per coding, with its system and code in the struct `name`."""
+        return df.selectExpr("*", f"explode({self.codings}) AS {name}")
 
-    def has_any(self, codes: Iterable[Code]) -> Column:
-        """Whether some coding is one of the codes. Never null."""
-        return F.expr(f"coalesce({self._any_coding(list(codes))}, false)")
+    def copied(self, df: DataFrame, name: str) -> tuple[DataFrame, Concept]:
+        """Add a copy to test more than once. Passing on the original would make the scan read it all."""
+        return df.selectExpr("*", f"struct({self.codings} AS coding) AS {name}"), Concept(name)
 
     def _any_coding(self, codes: list[Code]) -> str:
-        # Naming the two fields outside the lambda lets the scan skip version and display.
         fields = f"{self.column}.coding.system, {self.column}.coding.code"
         return f"array_contains(zip_with({fields}, (s, c) -> {_is_listed('s', 'c', codes)}), true)"
 
@@ -46,8 +57,16 @@ class ConceptList(Concept):
     """All the codings of a column that holds a list of concepts."""
 
     @property
-    def codings(self) -> Column:
-        return F.expr(f"flatten(array_compact({self.column}.coding))")
+    def codings(self) -> str:
+        flat = f"flatten(array_compact({self.column}.coding))"
+        return f"transform({flat}, c -> struct(c.system, c.code))"
+
+    def explode(self, df: DataFrame, name: str) -> DataFrame:
+        concepts = df.selectExpr("*", f"explode({self.column}.coding) AS _codings")
+        return concepts.selectExpr("* EXCEPT (_codings)", f"explode(_codings) AS {name}")
+
+    def copied(self, df: DataFrame, name: str) -> tuple[DataFrame, Concept]:
+        return df.selectExpr("*", f"arrays_zip({self.column}.coding) AS {name}"), ConceptList(name)
 
     def _any_coding(self, codes: list[Code]) -> str:
         listed = _is_listed("c.system", "c.code", codes)
@@ -58,8 +77,8 @@ class Coding(Concept):
     """A lone coding."""
 
     @property
-    def codings(self) -> Column:
-        return F.expr(f"array({self.column})")
+    def codings(self) -> str:
+        return f"array(struct({self.column}.system, {self.column}.code))"
 
     def fields(self) -> list[Column]:
         """The coding as the two columns `code_system` and `code`."""

@@ -1,15 +1,15 @@
 """Regroup typed tables into FHIR Bundles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.operators.ranking import with_row_index
-from cohortflow.operators.relational import join_summary, union_all
+from cohortflow.operators.relational import union_all
 from cohortflow.session import run_together
 from cohortflow.sources.bundles import bundle_text, entry_text
 from cohortflow.sources.resources import RESOURCE_TABLES, resource_json
 from cohortflow.sources.store import ClinicalStore
-from cohortflow.storage import materialize, publish
+from cohortflow.storage import OutputTable, materialize
 
 PAGE_SIZE = 1000
 
@@ -18,61 +18,66 @@ _KEY = ["subject_key", *_ORDER]
 
 
 def export_bundles(store: ClinicalStore, output: str, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Write each patient's record to `bundles` as JSON, in collection Bundles of bounded size.
+    """Write each patient's record as collection Bundles of bounded size, and return them by page.
 
-    Every page starts with the Patient, followed by resources in order of type and id. Resources
-    whose subject has no patient row are listed in `orphans` instead.
+    Every page starts with the Patient, followed by resources in order of type and id. `bundles`
+    has one Bundle per line of JSON. Resources whose subject has no patient row go to `orphans`.
     """
-    keys = materialize(_resources(store, with_json=False).distinct())
-    orphans = keys.join(store.patients, "subject_key", "anti")
-    bundles, _ = run_together(
-        keys.sparkSession,
-        [
-            lambda: publish(_pages(store, keys, page_size), f"{output}/bundles", "json"),
-            lambda: publish(orphans, f"{output}/orphans"),
-        ],
-    )
-    return bundles
+    spark = store.spark
+    keys = _resources(store).select(*_KEY)
+    pages = materialize(_pages(store, _later_pages(keys, page_size)))
+    patientless = keys.select("subject_key").distinct().join(store.patients, "subject_key", "anti")
+    orphans = keys.join(materialize(patientless), "subject_key", "semi").distinct()
+    writes = [
+        lambda: OutputTable(spark, f"{output}/bundles", "text").commit(pages.select("bundle_json")),
+        lambda: OutputTable(spark, f"{output}/orphans").commit(orphans),
+    ]
+    run_together(spark, writes)
+    return pages
 
 
-def _resources(store: ClinicalStore, with_json: bool) -> DataFrame:
+def _resources(store: ClinicalStore) -> DataFrame:
     return union_all(
-        store.table(table)
-        .withColumn("source_table", F.lit(table))
-        .select(*_KEY, *([resource_json(table, "subject_key").alias("json")] if with_json else []))
+        store.table(table).withColumn("source_table", F.lit(table)).selectExpr(*_KEY, _entry(table))
         for table in RESOURCE_TABLES
     )
 
 
+def _entry(table: str) -> str:
+    return f"{entry_text(resource_json(table, 'subject_key'))} AS entry"
+
+
 def _later_pages(keys: DataFrame, page_size: int) -> DataFrame:
     """The page of each resource that isn't on the first. Only long records have to be sorted."""
-    long_records = keys.groupBy("subject_key").count().where(f"count > {page_size}")
-    theirs = join_summary(keys, long_records, ["subject_key"], "semi")
+    long_records = materialize(keys.groupBy("subject_key").count().where(f"count > {page_size}"))
+    theirs = keys.join(long_records, "subject_key", "semi").distinct()
     numbered = with_row_index(theirs, "place", "subject_key", _ORDER)
-    return numbered.selectExpr(*_KEY, f"int(place div {page_size}) AS page").where("page > 0")
+    pages = numbered.selectExpr(*_KEY, f"int(place div {page_size}) AS page")
+    return materialize(pages.where("page > 0"))
 
 
-def _pages(store: ClinicalStore, keys: DataFrame, page_size: int) -> DataFrame:
-    resources = F.expr(f"sort_array(collect_set(struct({', '.join(_ORDER)}, json))) AS resources")
-    pages = (
-        _resources(store, with_json=True)
-        .join(_later_pages(keys, page_size), _KEY, "left")
-        .groupBy("subject_key", F.expr("coalesce(page, 0) AS page"))
-        .agg(resources)
-    )
-    patients = store.patients.select("subject_key", resource_json("patients", "subject_key").alias("json"))
-    names = "transform(resources, r -> concat(r.resource_type, '/', r.resource_id))"
-    texts = "concat(array(json), coalesce(resources.json, array()))"
-    entries = f"transform({texts}, resource -> {entry_text('resource')})"
+def _pages(store: ClinicalStore, later_pages: DataFrame) -> DataFrame:
+    """The Patient joins each page as one more row, so whole pages are never shuffled by subject."""
+    resources = _resources(store).join(later_pages, _KEY, "left").fillna(0, ["page"])
+    patients = store.patients.selectExpr("subject_key", _entry("patients"))
+    continued = patients.join(later_pages.select("subject_key", "page").distinct(), "subject_key")
+    rows = union_all([resources, patients.withColumn("page", F.lit(0)), continued])
+
+    def named(place: int) -> Column:
+        item = f"element_at(items, {place})"
+        return F.expr(f"IF(size(items) > 1, {item}.resource_type || '/' || {item}.resource_id, NULL)")
+
+    # The Patient has no type here, which sorts it first and shows whether the page has one.
     return (
-        patients.join(pages, "subject_key", "left")
-        .selectExpr("subject_key", "page", f"{names} AS names", f"{entries} AS entries")
+        rows.groupBy("subject_key", "page")
+        .agg(F.expr(f"sort_array(collect_set(struct({', '.join(_ORDER)}, entry))) AS items"))
+        .where("items[0].resource_type IS NULL")
         .select(
             "subject_key",
-            F.expr("coalesce(page, 0) AS page"),
-            F.expr("bigint(array_size(entries)) AS entry_count"),
-            F.expr("try_element_at(names, 1) AS first_entry"),
-            F.expr("try_element_at(names, -1) AS last_entry"),
-            bundle_text("collection", "entries").alias("bundle_json"),
+            "page",
+            F.expr("bigint(size(items)) AS entry_count"),
+            named(2).alias("first_entry"),
+            named(-1).alias("last_entry"),
+            bundle_text("collection", "items.entry").alias("bundle_json"),
         )
     )

@@ -5,6 +5,7 @@ has a name; once it has finished, applying it again does nothing, so a stopped b
 be started over.
 """
 
+from abc import ABC, abstractmethod
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,9 @@ from cohortflow.measures import screening
 from cohortflow.operators.relational import union_all
 from cohortflow.operators.terminology import Terminology
 from cohortflow.operators.upsert import KeyedTable
-from cohortflow.sources.charts import FILE_COLUMNS, LandedCharts, Selection, section_rows
+from cohortflow.sources.charts import FILE_COLUMNS, WHOLE_CHARTS, LandedCharts, section_rows
 from cohortflow.sources.documents import spread
-from cohortflow.sources.resources import RESOURCE_TYPES
-from cohortflow.storage import OutputTable, materialize
-
-_NEWEST_FILE = ("modified_at", "file_path")
+from cohortflow.storage import OutputTable, materialize, scratch_scope
 
 
 def loads_by_arrival(documents: DataFrame, count: int) -> dict[str, DataFrame]:
@@ -39,7 +37,30 @@ def loads_by_arrival(documents: DataFrame, count: int) -> dict[str, DataFrame]:
     }
 
 
-class CurrentScreeningResults:
+class LoadedTable(ABC):
+    """A keyed table that is fed with loads of patient files."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: tuple[str, ...]):
+        self.table = KeyedTable(spark, path, schema, key, newest_by=("modified_at", "file_path"))
+
+    def apply(self, load: str, documents: DataFrame) -> None:
+        """Process the files of one load, and merge what they give into the table."""
+        if load not in self.table.loads():
+            with scratch_scope(documents.sparkSession):
+                self.table.upsert(self._updates(load, spread(documents)), load)
+
+    def backfill(self, documents: DataFrame, loads: int) -> DataFrame:
+        """Take in a backlog in several loads, and return the table."""
+        for name, load in loads_by_arrival(documents, loads).items():
+            self.apply(name, load)
+        return self.table.read()
+
+    @abstractmethod
+    def _updates(self, load: str, documents: DataFrame) -> DataFrame:
+        """Set aside what can't be used, and return the rows to merge."""
+
+
+class CurrentScreeningResults(LoadedTable):
     """Each sender's patients in `results`, with the screening result of their newest file."""
 
     SCHEMA = (
@@ -55,24 +76,19 @@ class CurrentScreeningResults:
         terminology: Terminology,
         period: MeasurementPeriod = CALENDAR_2019,
     ):
-        key = ("sender", "patient_id")
-        self.table = KeyedTable(spark, f"{output}/results", self.SCHEMA, key, _NEWEST_FILE)
+        super().__init__(spark, f"{output}/results", self.SCHEMA, ("sender", "patient_id"))
         self.quarantine = OutputTable(spark, f"{output}/quarantine")
         self.terminology = terminology
         self.period = period
 
-    def apply(self, load: str, documents: DataFrame) -> None:
-        """Evaluate the files of one load, and merge their results into the table."""
-        if load in self.table.loads():
-            return
-        files, results = evaluate_files(
-            spread(documents), screening.OUTCOME_ONLY, self.terminology, self.period
-        )
+    def _updates(self, load: str, documents: DataFrame) -> DataFrame:
+        measure = screening.OUTCOME_ONLY
+        files, results = evaluate_files(documents, measure, self.terminology, self.period)
         self.quarantine.append_once(_unusable_files(files), load)
-        self.table.upsert(results.where("patient_id IS NOT NULL"), load)
+        return results.where("patient_id IS NOT NULL")
 
 
-class ResourceStore:
+class ResourceStore(LoadedTable):
     """The newest copy of each chart resource in `resources`. One that a newer file lacks stays."""
 
     SCHEMA = (
@@ -82,22 +98,18 @@ class ResourceStore:
 
     def __init__(self, spark: SparkSession, output: str):
         key = ("sender", "patient_id", "resource_type", "resource_id")
-        self.table = KeyedTable(spark, f"{output}/resources", self.SCHEMA, key, _NEWEST_FILE)
+        super().__init__(spark, f"{output}/resources", self.SCHEMA, key)
         self.set_aside = OutputTable(spark, f"{output}/set_aside")
 
-    def apply(self, load: str, documents: DataFrame) -> None:
-        """Parse the files of one load, and merge their resources into the store."""
-        if load in self.table.loads():
-            return
-        rows = section_rows(spread(documents), Selection(json_types=tuple(RESOURCE_TYPES)))
-        parsed = materialize(rows.drop("entry"))
+    def _updates(self, load: str, documents: DataFrame) -> DataFrame:
+        parsed = materialize(section_rows(documents, WHOLE_CHARTS).drop("entry"))
         resources = parsed.where("in_chart AND patient_id IS NOT NULL")
         nameless = resources.where("resource_id IS NULL").selectExpr(
             *FILE_COLUMNS, "'no_resource_id' AS reason", "resource_json AS json_text"
         )
         unusable = _unusable_files(LandedCharts(parsed).files)
         self.set_aside.append_once(union_all([unusable, nameless]), load)
-        self.table.upsert(resources.where("resource_id IS NOT NULL"), load)
+        return resources.where("resource_id IS NOT NULL")
 
 
 def _unusable_files(files: DataFrame) -> DataFrame:

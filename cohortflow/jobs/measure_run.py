@@ -62,8 +62,9 @@ class MeasureRun:
         selection = reduce(operator.or_, (measure.selection for measure in pending))
         documents = read_patient_files(self.spark, self.patient_files)
         landed = land_charts(documents, selection, terminology)
-        report_files(landed.files, self.output)
         store = landed.as_store(terminology)
+        # The file reports come first: once a measure's results exist, a resumed run may skip all this.
+        report_files(landed.files, self.output)
         written = run_together(self.spark, [partial(self._write, store, m) for m in pending])
         return results | {measure.name: rows for measure, rows in zip(pending, written)}
 

@@ -33,8 +33,7 @@ def restate_screening(
     run then evaluates again just the patients who have more late resources than the table knows
     of, and merges their results in.
     """
-    spark = store.patients.sparkSession
-    table = KeyedTable(spark, f"{output}/{period}", _SCHEMA, ["subject_key"], ["late_count"])
+    table = KeyedTable(store.spark, f"{output}/{period}", _SCHEMA, ["subject_key"], ["late_count"])
     closing = period.end.plus(1)
     if not table.loads():
         on_time = evaluate(store.stored_before(closing), screening.OUTCOME, period)

@@ -17,23 +17,22 @@ from cohortflow.functions.ages import age_in_years
 from cohortflow.functions.choices import Choice
 from cohortflow.functions.moments import DAY, MeasurementPeriod
 from cohortflow.operators.asof import flag_nearby
-from cohortflow.operators.terminology import Terminology
 from cohortflow.operators.times import with_interval, with_moment
 from cohortflow.plans.definitions import BIRTH, Evidence, Items, Measure, Value, age_at_start
 from cohortflow.sources.charts import Selection
 from cohortflow.sources.store import IDENTITY, ClinicalStore
 
+TEST_KINDS = {"is_pap": "pap-test", "is_hpv": "hpv-test"}
+TEST_SETS = tuple(TEST_KINDS.values())
 COTEST_TOLERANCE = DAY
 COTEST_FROM_AGE = 30
 
 
-def tests_with_results(observations: DataFrame, terminology: Terminology) -> DataFrame:
-    """The Pap and HPV tests that have a result, flagged `is_pap` and `is_hpv`, batch or stream."""
-    tests = terminology.filter(observations, "code", "pap-test", "hpv-test")
+def tests_with_results(tests: DataFrame) -> DataFrame:
+    """Of observations flagged with `TEST_KINDS`, those that have a result, with their interval."""
     reported = tests.where("status IN ('final', 'amended', 'corrected', 'preliminary')")
-    valued = reported.where(Choice.of(observations, "value").is_present)
-    flagged = terminology.flag(valued, "code", is_pap="pap-test", is_hpv="hpv-test")
-    return with_interval(flagged, "effective").select(*IDENTITY, "effective", "is_pap", "is_hpv")
+    valued = reported.where(Choice.of(tests, "value").is_present)
+    return with_interval(valued, "effective").select(*IDENTITY, "effective", *TEST_KINDS)
 
 
 def pair_with_hpv(tests: DataFrame) -> DataFrame:
@@ -49,21 +48,24 @@ def pair_with_hpv(tests: DataFrame) -> DataFrame:
 
 
 def pap_tests(store: ClinicalStore) -> DataFrame:
-    """Each Pap test with a result once, with its `effective` interval and the patient's `birth`."""
-    return _with_birth(store, _distinct_tests(store).where("is_pap"))
+    """Each Pap test with a result once, with its `effective` interval and `of_cotest_age`."""
+    return _with_age_test(store, reported_tests(store).where("is_pap"))
 
 
 def paired_pap_tests(store: ClinicalStore) -> DataFrame:
     """`pap_tests`, with `cotested`."""
-    return _with_birth(store, pair_with_hpv(_distinct_tests(store)))
+    return _with_age_test(store, pair_with_hpv(reported_tests(store)))
 
 
-def _distinct_tests(store: ClinicalStore) -> DataFrame:
-    return store.distinct(tests_with_results(store.retrieve("Observation"), store.terminology))
+def reported_tests(store: ClinicalStore) -> DataFrame:
+    """Each of the store's Pap and HPV tests with a result, once."""
+    return store.distinct(tests_with_results(store.retrieve("Observation", **TEST_KINDS)))
 
 
-def _with_birth(store: ClinicalStore, tests: DataFrame) -> DataFrame:
-    return with_moment(store.with_birth_date(tests), "birth", "birth_date")
+def _with_age_test(store: ClinicalStore, tests: DataFrame) -> DataFrame:
+    born = with_moment(store.with_birth_date(tests), "birth", "birth_date")
+    least_age = age_in_years(BIRTH, EFFECTIVE.start).lo
+    return with_computed(born, of_cotest_age=f"{least_age} >= {COTEST_FROM_AGE}")
 
 
 def within_3_years(period: MeasurementPeriod) -> Column:
@@ -71,16 +73,14 @@ def within_3_years(period: MeasurementPeriod) -> Column:
 
 
 def within_5_years(period: MeasurementPeriod) -> Column:
-    old_enough = age_in_years(BIRTH, EFFECTIVE.start) >= COTEST_FROM_AGE
-    return EFFECTIVE.end.in_years_before(5, period.end) & old_enough
+    return EFFECTIVE.end.in_years_before(5, period.end) & F.col("of_cotest_age")
 
 
 def congenital_absences(store: ClinicalStore) -> DataFrame:
     """Active conditions that record a congenital absence of the cervix, with their `onset`."""
-    absent = store.terminology.has_code("code", "absent-cervix")
-    active = store.terminology.has_code("clinical_status", "condition-active")
-    conditions = store.retrieve("Condition").where(absent & active)
-    return with_interval(store.with_birth_date(conditions), "onset")
+    absent = store.with_code(store.retrieve("Condition"), "code", "absent-cervix")
+    active = store.with_code(absent, "clinical_status", "condition-active")
+    return with_interval(store.with_birth_date(active), "onset")
 
 
 def hysterectomies(store: ClinicalStore) -> DataFrame:
@@ -89,10 +89,10 @@ def hysterectomies(store: ClinicalStore) -> DataFrame:
 
 absent_cervix = Evidence(congenital_absences, lambda period: ONSET.start < period.end)
 removed_cervix = Evidence(hysterectomies, lambda period: PERFORMED.end < period.end)
-any_pap_test = Evidence(paired_pap_tests)
-pap_before_end = Evidence(paired_pap_tests, lambda period: EFFECTIVE.end < period.end)
-pap_in_3_years = Evidence(paired_pap_tests, within_3_years)
-pap_in_5_years = Evidence(paired_pap_tests, within_5_years)
+any_pap_test = Evidence(paired_pap_tests, distinct=True)
+pap_before_end = any_pap_test.where(lambda period: EFFECTIVE.end < period.end)
+pap_in_3_years = any_pap_test.where(within_3_years)
+pap_in_5_years = any_pap_test.where(within_5_years)
 
 POPULATION = (
     Value("is_female", "gender = 'female'"),
@@ -132,7 +132,7 @@ OUTCOME = (
     ),
 )
 
-_OUTCOME_SETS = (*OUTPATIENT_SETS, *hospice.VALUESETS, "hysterectomy", "pap-test", "hpv-test")
+_OUTCOME_SETS = (*OUTPATIENT_SETS, *hospice.VALUESETS, "hysterectomy", *TEST_SETS)
 _OUTCOME_TYPES = ("Patient", "Encounter", "Observation", "Condition", "Procedure", "ServiceRequest")
 
 MEASURE = Measure(
@@ -142,7 +142,7 @@ MEASURE = Measure(
     valuesets=(*_OUTCOME_SETS, *demographics.VALUESETS),
     selection=Selection(
         resource_types=(*_OUTCOME_TYPES, "Coverage"),
-        observation_sets=("pap-test", "hpv-test"),
+        observation_sets=TEST_SETS,
         json_types=("Observation", "Condition", "Procedure", "Coverage"),
     ),
 )
@@ -153,5 +153,5 @@ OUTCOME_ONLY = Measure(
     MEASURE.version,
     definitions=OUTCOME,
     valuesets=_OUTCOME_SETS,
-    selection=Selection(resource_types=_OUTCOME_TYPES, observation_sets=("pap-test", "hpv-test")),
+    selection=Selection(resource_types=_OUTCOME_TYPES, observation_sets=TEST_SETS),
 )

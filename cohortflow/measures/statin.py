@@ -32,15 +32,12 @@ LDL_UNIT = "mg/dL"
 
 def discharge_orders(store: ClinicalStore) -> DataFrame:
     """Statin prescriptions for discharge; `not_given` marks those withheld for a stated reason."""
-    terminology = store.terminology
-    for_discharge = terminology.has_code(
-        ConceptList("category"), "request-community", "request-discharge"
-    )
     statins = orders(store, "MedicationRequest", "statin").where("status IN ('active', 'completed')")
-    reasoned = terminology.flag(
-        statins.where(for_discharge),
-        ConceptList("reason_code"),
-        has_reason=("medical-reason", "patient-refusal"),
+    for_discharge = store.with_code(
+        statins, ConceptList("category"), "request-community", "request-discharge"
+    )
+    reasoned = store.terminology.flag(
+        for_discharge, ConceptList("reason_code"), has_reason=("medical-reason", "patient-refusal")
     )
     not_given = F.expr("do_not_perform IS TRUE AND status = 'completed' AND has_reason")
     return reasoned.withColumn("not_given", not_given)

@@ -10,6 +10,7 @@ from cohortflow.criteria.diagnoses import principal_reference
 from cohortflow.criteria.encounters import ENCOUNTER_TYPE, VISIT
 from cohortflow.criteria.stays import MAX_STAY_DAYS, inpatient_stays
 from cohortflow.functions.ages import age_in_years
+from cohortflow.functions.concepts import Concept
 from cohortflow.functions.moments import UNBOUNDED, Instant, MeasurementPeriod, Span
 from cohortflow.models.training import ModelRun, fit_and_save
 from cohortflow.operators.relational import union_all
@@ -65,10 +66,11 @@ def run_length_of_stay_model(
 def _case_mix(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
     """Each stay's age in `decades`, and as `traits` its gender and its type's and diagnosis's sets."""
     until_end = Span(Instant(-UNBOUNDED), period.end)
-    type_codings = ENCOUNTER_TYPE.codings.alias("type_codings")
+    type_codings = F.expr(ENCOUNTER_TYPE.codings).alias("type_codings")
     stays = inpatient_stays(store, until_end, type_codings, principal_reference())
     diagnosed = store.resolve(stays, "principal_reference", store.retrieve("Condition"), "cause", "code")
     patients = store.patients.select("subject_key", "gender", "birth_date")
+    cause_codings = f"coalesce({Concept('cause.code').codings}, array())"
     described = materialize(
         with_moment(diagnosed.join(patients, "subject_key", "left"), "birth", "birth_date").select(
             *IDENTITY,
@@ -77,7 +79,7 @@ def _case_mix(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
             VISIT.length_days.alias("length_days"),
             (VISIT.end < period.start).alias("ends_before"),
             period.contains(VISIT.end).alias("ends_in_period"),
-            F.expr("struct(concat(type_codings, coalesce(cause.code.coding, array())) AS coding) mix"),
+            F.expr(f"struct(concat(type_codings, {cause_codings}) AS coding) AS mix"),
         )
     )
     valuesets = (

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import copy
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.concepts import Code, Concept
-from cohortflow.operators.relational import join_summary
+from cohortflow.functions.concepts import Code, Coding, Concept
+from cohortflow.functions.literals import quoted
+from cohortflow.operators.relational import join_summary, with_computed
 from cohortflow.storage import materialize
 from cohortflow.vocabulary import EXAMPLE, Vocabulary
 
+INLINE_LIMIT = 20_000
 ANY_SET = None
 
 SetNames = str | Iterable[str] | None
@@ -26,28 +28,32 @@ class UndefinedValueSetError(LookupError):
     """A needed value set is in none of the files. It is never taken to be empty."""
 
 
-@dataclass(frozen=True, eq=False)
 class Terminology:
     """Value sets, and the tests of coded columns against them.
 
     `entries` has `valueset_url`, `code_system` and `code`; a row without a code defines an empty
     set. Sets of up to `inline_limit` entries become literals in the plan, so that rows are tested
     as they are scanned and no fact table is shuffled for it. Larger ones are matched by a join.
-
-    `system_aliases` maps other names of a code system to the name it goes by. They apply to
-    records, value sets and named codes alike.
     """
 
-    entries: DataFrame
-    vocabulary: Vocabulary = EXAMPLE
-    system_aliases: Mapping[str, str] = field(default_factory=dict)
-    inline_limit: int = 20_000
+    def __init__(
+        self, entries: DataFrame, vocabulary: Vocabulary = EXAMPLE, inline_limit: int = INLINE_LIMIT
+    ):
+        self.vocabulary = vocabulary
+        self.inline_limit = inline_limit
+        self.system_aliases: Mapping[str, str] = {}
+        self.entries = entries.select(*_COLUMNS)
+        self._all_sets = self._collect_if_small(self.entries)
+        if self._all_sets is None:
+            self.entries = materialize(self.entries.distinct())
 
     def with_aliases(self, system_aliases: Mapping[str, str]) -> Terminology:
-        chained = set(system_aliases) & set(system_aliases.values())
-        if chained:
+        """Map other names of code systems to their own, in records, sets and named codes alike."""
+        if chained := set(system_aliases) & set(system_aliases.values()):
             raise ValueError(f"a system can't both be an alias and have one: {sorted(chained)}")
-        return replace(self, system_aliases=system_aliases)
+        aliased = copy.copy(self)
+        aliased.system_aliases = system_aliases
+        return aliased
 
     def require(self, *names: str) -> None:
         """Fail unless every named set is defined."""
@@ -62,7 +68,7 @@ class Terminology:
     def has_code(self, concept: Concept | str, *codes: str | Code) -> Column:
         """Whether the concept has one of the codes, given as such or by their vocabulary name."""
         wanted = (self.vocabulary.codes[code] if isinstance(code, str) else code for code in codes)
-        return Concept.of(concept).has_any(self._under_all_names(wanted))
+        return F.expr(Concept.of(concept).has_any(self._under_all_names(wanted)))
 
     def flag(self, df: DataFrame, concept: Concept | str, **flags: SetNames) -> DataFrame:
         """Add columns, never null, that say whether the concept is in any of each one's sets."""
@@ -71,38 +77,55 @@ class Terminology:
         codes = {name: self._inline_codes(urls[name]) for name in flags}
         small = {name: concept.has_any(codes[name]) for name in flags if codes[name] is not None}
         large = {name: urls[name] for name in flags if codes[name] is None}
-        flagged = df.withColumns(small)
+        flagged = with_computed(df, **small) if small else df
         return self._flag_by_join(flagged, concept, large) if large else flagged
 
-    def filter(self, df: DataFrame, concept: Concept | str, *names: str) -> DataFrame:
-        """Keep the rows whose concept is in any of the named sets. No row is multiplied."""
+    def filter(
+        self, df: DataFrame, concept: Concept | str, *names: str, **flags: SetNames
+    ) -> DataFrame:
+        """Keep the rows whose concept is in a named or flagged set, and add the `flag` columns."""
+        names = _all_names(names, flags)
         if (codes := self._inline_codes(self._urls(names))) is not None:
-            return df.where(Concept.of(concept).has_any(codes))
-        return self.flag(df, concept, _in_set=names).where("_in_set").drop("_in_set")
+            return self.flag(df.where(Concept.of(concept).has_any(codes)), concept, **flags)
+        return self.flag(df, concept, _in_set=names, **flags).where("_in_set").drop("_in_set")
 
-    def tag(self, df: DataFrame, concept: Concept | str, *names: str) -> DataFrame:
+    def matches(
+        self, df: DataFrame, concept: Concept | str, *names: str, **flags: SetNames
+    ) -> DataFrame:
+        """As `filter`, but a row comes back once for each of its codings that matches.
+
+        Use it where repeats are dropped later anyway. It needs no lambda, so the whole scan stays
+        in generated code, and rows that don't match are never assembled.
+        """
+        if flags:
+            extended, copied = Concept.of(concept).copied(df, "_copy")
+            matching = self.matches(extended, copied, *_all_names(names, flags))
+            return self.flag(matching, copied, **flags).drop("_copy")
+        urls = self._urls(names)
+        codings = Concept.of(concept).explode(df, "_coding")
+        if (codes := self._inline_codes(urls)) is not None:
+            return codings.where(Coding("_coding").has_any(codes)).drop("_coding")
+        return self._join_codes(codings, self.codes.where(_is_among(urls)), "semi")
+
+    def tag(
+        self, df: DataFrame, concept: Concept | str, *names: str, may_repeat: bool = False
+    ) -> DataFrame:
         """One row for each row and named set that its concept is in, with `set_name`."""
         flags = {f"_in_set_{number}": name for number, name in enumerate(names)}
-        matches = F.array(*(F.when(F.col(flag), name) for flag, name in flags.items()))
-        flagged = self.flag(self.filter(df, concept, *names), concept, **flags)
-        tagged = flagged.withColumn("set_name", F.explode(matches))
+        flagged = (self.matches if may_repeat else self.filter)(df, concept, **flags)
+        tags = ", ".join(f"IF({flag}, {quoted(name)}, NULL)" for flag, name in flags.items())
+        tagged = flagged.selectExpr("*", f"explode(array({tags})) AS set_name")
         return tagged.where("set_name IS NOT NULL").drop(*flags)
 
     def join_sets(self, df: DataFrame, concept: Concept | str) -> DataFrame:
         """One row for each coding of a row and each set that lists it, with `valueset_url`."""
-        listed = self.codes.select(
-            "valueset_url", self._canonical("code_system").alias("_system"), F.expr("code AS _code")
-        )
-        codings = df.withColumn("_coding", F.explode(Concept.of(concept).codings)).withColumns(
-            {"_system": self._canonical("_coding.system"), "_code": F.col("_coding.code")}
-        )
-        return codings.join(listed, ["_system", "_code"]).drop("_coding", "_system", "_code")
+        return self._join_codes(Concept.of(concept).explode(df, "_coding"), self.codes, "inner")
 
     @cached_property
     def codes(self) -> DataFrame:
         """The distinct entries. Spark knows their size, and broadcasts them only if it is small."""
         if self._all_sets is None:
-            return self._stored_entries.where("code_system IS NOT NULL AND code IS NOT NULL")
+            return self.entries.where("code_system IS NOT NULL AND code IS NOT NULL")
         rows = [
             dict(zip(_COLUMNS, (url, *code)))
             for url, codes in self._all_sets.items()
@@ -111,17 +134,8 @@ class Terminology:
         schema = pa.schema([(name, pa.string()) for name in _COLUMNS])
         return self.entries.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema))
 
-    @cached_property
-    def _all_sets(self) -> dict[str, set[Code]] | None:
-        return self._collect_if_small(self.entries.select(*_COLUMNS))
-
-    @cached_property
-    def _stored_entries(self) -> DataFrame:
-        return materialize(self.entries.select(*_COLUMNS).distinct())
-
     def _entries_of(self, urls: set[str] | None) -> DataFrame:
-        entries = self._stored_entries
-        return entries if urls is ANY_SET else entries.where(_is_among(urls))
+        return self.entries.where(_is_among(urls))
 
     def _collect_if_small(self, entries: DataFrame) -> dict[str, set[Code]] | None:
         rows = entries.limit(self.inline_limit + 1).collect()
@@ -135,7 +149,7 @@ class Terminology:
     def _urls(self, names: SetNames) -> set[str] | None:
         if names is ANY_SET:
             return ANY_SET
-        names = [names] if isinstance(names, str) else list(names)
+        names = _as_list(names)
         self.require(*names)
         return {self.vocabulary.valueset_url(name) for name in names}
 
@@ -158,6 +172,13 @@ class Terminology:
             if system == name
         }
 
+    def _join_codes(self, codings: DataFrame, codes: DataFrame, how: str) -> DataFrame:
+        listed = codes.select(
+            "valueset_url", self._canonical("code_system").alias("_system"), F.expr("code AS _code")
+        )
+        keys = {"_system": self._canonical("_coding.system"), "_code": F.col("_coding.code")}
+        return codings.withColumns(keys).join(listed, list(keys), how).drop("_coding", *keys)
+
     def _canonical(self, system: str) -> Column:
         canonical = F.col(system)
         for alias, name in self.system_aliases.items():
@@ -170,7 +191,7 @@ class Terminology:
         """Decide each distinct list of codings once, and join the answers back."""
         if df.isStreaming:
             raise ValueError("a stream needs its value sets inlined; raise inline_limit")
-        keyed = df.withColumn("_concept", F.struct(concept.codings.alias("coding")))
+        keyed = df.withColumn("_concept", F.expr(f"struct({concept.codings} AS coding)"))
         answers = (
             self.join_sets(keyed.select("_concept").distinct(), "_concept")
             .groupBy("_concept")
@@ -180,5 +201,13 @@ class Terminology:
         return flagged.select(*df.columns, *flags)
 
 
+def _as_list(names: str | Iterable[str]) -> list[str]:
+    return [names] if isinstance(names, str) else list(names)
+
+
+def _all_names(names: Iterable[str], flags: Mapping[str, SetNames]) -> list[str]:
+    return [*names, *(name for sets in flags.values() for name in _as_list(sets))]
+
+
 def _is_among(urls: set[str] | None) -> Column:
     return F.lit(True) if urls is ANY_SET else F.col("valueset_url").isin(sorted(urls))

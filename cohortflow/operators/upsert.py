@@ -1,6 +1,5 @@
 """A stored table that keeps the newest row for each key."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortflow.operators.relational import last_by
-from cohortflow.storage import OutputTable, matching_paths, materialize
+from cohortflow.storage import Commit, OutputTable, matching_paths, materialize
+
+_PARTITION_PREFIX = "bucket_of_"
 
 
 class KeyedTable:
@@ -47,7 +48,7 @@ class KeyedTable:
         if self.table.find(load):
             return
         count, folders = self._layout()
-        partition = f"bucket_of_{count}"
+        partition = f"{_PARTITION_PREFIX}{count}"
         bucket = F.pmod(F.xxhash64(*self.key), count).alias(partition)
         updates = last_by(rows.to(self.schema), self.key, self.newest_by)
         if folders:
@@ -59,11 +60,22 @@ class KeyedTable:
         merged = last_by(bucketed, [partition, *self.key], self.newest_by)
         self.table.commit(merged, load, partition_by=[partition])
 
+    def superseded(self) -> list[str]:
+        """The bucket folders that later loads have replaced, and that retention may remove."""
+        current = set(self._layout()[1].values())
+        written = (folder for commit in self.table.commits() for folder in self._buckets_in(commit))
+        return [folder for folder in written if folder not in current]
+
     def _layout(self) -> tuple[int, dict[int, str]]:
         """The number of buckets, and the current folder of each one that has rows."""
-        order = {commit.path: commit.number for commit in self.table.commits()}
-        written = matching_paths(self.table.spark, f"{self.table.path}/*/bucket_of_*")
-        parts = (re.fullmatch(r"(.*)/bucket_of_(\d+)=(\d+)", folder) for folder in written)
-        finished = sorted((part for part in parts if part[1] in order), key=lambda p: order[p[1]])
-        count = int(finished[0][2]) if finished else self.buckets
-        return count, {int(part[3]): part[0] for part in finished}
+        count, folders = self.buckets, {}
+        for commit in reversed(self.table.commits()):
+            for folder in self._buckets_in(commit):
+                count, number = map(int, folder.rpartition(_PARTITION_PREFIX)[2].split("="))
+                folders.setdefault(number, folder)
+            if len(folders) == count:
+                break
+        return count, folders
+
+    def _buckets_in(self, commit: Commit) -> list[str]:
+        return matching_paths(self.table.spark, f"{commit.path}/{_PARTITION_PREFIX}*")

@@ -9,13 +9,13 @@ A definition with a title is published; one without is a step towards others.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import KW_ONLY, dataclass, field
+from dataclasses import KW_ONLY, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 
 from cohortflow.functions.ages import age_in_years
 from cohortflow.functions.moments import MeasurementPeriod, Moment, Uncertain
-from cohortflow.sources.charts import Selection
+from cohortflow.sources.charts import WHOLE_CHARTS, Selection
 from cohortflow.sources.store import ClinicalStore
 
 Source = Callable[[ClinicalStore, MeasurementPeriod], DataFrame]
@@ -33,11 +33,17 @@ def age_at_start(period: MeasurementPeriod) -> Uncertain:
 class Evidence:
     """A source in two parts: rows that hold for any period, and a test of them against one.
 
-    Definitions and periods that use the same `rows` function share one scan.
+    Definitions and periods that use the same `rows` function share one scan. Set `distinct` if
+    the rows hold each resource only once, which saves a shuffle.
     """
 
     rows: Callable[[ClinicalStore], DataFrame]
     test: Callable[[MeasurementPeriod], Column] | None = None
+    distinct: bool = False
+
+    def where(self, test: Callable[[MeasurementPeriod], Column]) -> Evidence:
+        """The same rows with another test."""
+        return replace(self, test=test)
 
     def __call__(self, store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
         rows = self.rows(store)
@@ -105,7 +111,7 @@ class Measure:
     version: str
     definitions: tuple[Definition, ...]
     valuesets: tuple[str, ...] = ()
-    selection: Selection = Selection(json_types=Selection().resource_types)
+    selection: Selection = WHOLE_CHARTS
     checks: Mapping[str, Source] = field(default_factory=dict)
 
     @property

@@ -8,8 +8,9 @@ or periods, and a huge record shrinks to one row per task before it is shuffled.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -26,9 +27,11 @@ from cohortflow.plans.definitions import (
     Exists,
     Expression,
     Items,
+    Source,
     Summary,
     Value,
 )
+from cohortflow.session import run_together
 from cohortflow.sources.charts import ChartStore
 from cohortflow.sources.store import IDENTITY, ClinicalStore
 
@@ -109,11 +112,7 @@ class _Scan:
 
     rows: DataFrame
     values: dict[str, Column] = field(default_factory=dict)
-    only_tested: bool = True
-
-    @property
-    def repeats_matter(self) -> bool:
-        return not self.only_tested and "resource_key" in self.rows.columns
+    repeats_matter: bool = False
 
     def facts(self, number: int) -> DataFrame:
         identity = ["resource_key", F.expr(f"{number} AS _scan")] if self.repeats_matter else []
@@ -126,12 +125,13 @@ def _scans(
     store: ClinicalStore, summaries: Sequence[Summary], periods: Sequence[MeasurementPeriod]
 ) -> list[_Scan]:
     """Build each source once, however many definitions and periods use it."""
-    scans: dict[Hashable, _Scan] = {}
 
-    def scan_of(rows: Callable[..., DataFrame], *arguments: Hashable) -> _Scan:
-        if (rows, arguments) not in scans:
-            scans[rows, arguments] = _Scan(rows(store, *arguments))
-        return scans[rows, arguments]
+    def recipe(source: Source, period: MeasurementPeriod) -> tuple:
+        return (source.rows, store) if isinstance(source, Evidence) else (source, store, period)
+
+    recipes = dict.fromkeys(recipe(s.source, period) for period in periods for s in summaries)
+    built = run_together(store.spark, [partial(*arguments) for arguments in recipes])
+    scans = dict(zip(recipes, map(_Scan, built)))
 
     for (number, period), summary in product(enumerate(periods), summaries):
         source = summary.source
@@ -140,9 +140,10 @@ def _scans(
             value = F.when(F.expr(summary.where), value)
         if isinstance(source, Evidence) and source.test:
             value = F.when(source.test(period), value)
-        scan = scan_of(source.rows) if isinstance(source, Evidence) else scan_of(source, period)
+        scan = scans[recipe(source, period)]
         scan.values[_slot(summary, number)] = value
-        scan.only_tested &= isinstance(summary, Exists)
+        if not isinstance(summary, Exists) and not (isinstance(source, Evidence) and source.distinct):
+            scan.repeats_matter = "resource_key" in scan.rows.columns
     return list(scans.values())
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.moments import CALENDAR_2019, MeasurementPeriod
-from cohortflow.jobs.incremental import CurrentScreeningResults, loads_by_arrival
+from cohortflow.jobs.incremental import CurrentScreeningResults
 from cohortflow.jobs.measure_run import MeasureRun, evaluate_files
 from cohortflow.measures import frailty, screening, statin
 from cohortflow.measures.registry import MeasureRegistry
@@ -108,10 +108,7 @@ def upsert_screening_results(
     """Each patient's current screening result, after taking in the files load by load."""
     terminology = terminology_in(spark, data_dir)
     current = CurrentScreeningResults(spark, output_folder(spark, output), terminology, period)
-    documents = read_documents(spark, patient_files_in(data_dir))
-    for name, load in loads_by_arrival(documents, loads).items():
-        current.apply(name, load)
-    return current.table.read()
+    return current.backfill(read_documents(spark, patient_files_in(data_dir)), loads)
 
 
 def _run(

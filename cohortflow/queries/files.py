@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.moments import Moment
 from cohortflow.jobs import ingest
-from cohortflow.jobs.incremental import ResourceStore, loads_by_arrival
+from cohortflow.jobs.incremental import ResourceStore
 from cohortflow.operators.relational import union_all
 from cohortflow.operators.times import with_interval, with_moment, with_period
 from cohortflow.queries.layout import output_folder, patient_files_in, valuesets_in
@@ -91,7 +91,4 @@ def upsert_resource_store(
 ) -> DataFrame:
     """The newest copy of every resource, after taking in the files load by load."""
     store = ResourceStore(spark, output_folder(spark, output))
-    documents = read_documents(spark, patient_files_in(data_dir))
-    for name, load in loads_by_arrival(documents, loads).items():
-        store.apply(name, load)
-    return store.table.read()
+    return store.backfill(read_documents(spark, patient_files_in(data_dir)), loads)

@@ -31,14 +31,13 @@ def refused_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prescriptions with a patient's refusal among their reasons."""
     store = open_store(spark, data_dir)
     prescriptions, reasons = store.retrieve("MedicationRequest"), ConceptList("reason_code")
-    return listing(store.terminology.filter(prescriptions, reasons, "patient-refusal"))
+    return listing(store.in_sets(prescriptions, reasons, "patient-refusal"))
 
 
 def absent_cervix_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conditions that carry the code for a congenitally absent cervix, active or not."""
     store = open_store(spark, data_dir)
-    coded = store.terminology.has_code("code", "absent-cervix")
-    return listing(store.retrieve("Condition").where(coded))
+    return listing(store.with_code(store.retrieve("Condition"), "code", "absent-cervix"))
 
 
 def problem_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,9 +53,8 @@ def statin_orders_despite_allergy(spark: SparkSession, data_dir: str) -> DataFra
 
 def hpv_tests_with_pap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each HPV test with a result, and whether a Pap test starts within a day of it."""
-    store = open_store(spark, data_dir)
     flagged = flag_nearby(
-        screening.tests_with_results(store.retrieve("Observation"), store.terminology).distinct(),
+        screening.reported_tests(open_store(spark, data_dir)),
         "with_pap",
         keep=F.col("is_hpv"),
         partner=F.col("is_pap"),

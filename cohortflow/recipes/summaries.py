@@ -118,6 +118,6 @@ def patients_by_birth_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_type_codings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter's type codings as one numbered list, across all of its type concepts."""
-    codings = F.posexplode(ENCOUNTER_TYPE.codings).alias("position", "coding")
+    codings = F.expr(f"posexplode({ENCOUNTER_TYPE.codings}) AS (position, coding)")
     typed = open_store(spark, data_dir).retrieve("Encounter").select(*RESOURCE, codings)
     return listing(typed, "position", F.expr("coding.system AS code_system"), "coding.code")

@@ -1,11 +1,12 @@
 """How resources are coded: the value sets they fall in, the codes that miss, and cohort sizes."""
 
 import string
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.functions.concepts import Coding, Concept
 from cohortflow.functions.moments import MeasurementPeriod, Moment
 from cohortflow.measures import screening
 from cohortflow.operators.relational import union_all
@@ -20,29 +21,42 @@ _SKETCH_BITS = 14
 _PERCENTILE_ACCURACY = 1000
 
 
-def coded_resources(store: ClinicalStore) -> DataFrame:
-    """All coded resources in one frame, with their `source_table` and main `concept`."""
+def _from_all_tables(
+    store: ClinicalStore, name: str, add: Callable[[Concept, DataFrame], DataFrame]
+) -> DataFrame:
+    """All coded resources with their `source_table`, and a column made from their main concept."""
     return union_all(
-        store.table(table).select(
-            *IDENTITY,
-            F.lit(table).alias("source_table"),
-            "resource_type",
-            "last_updated",
-            F.struct(main_concept_of(table).codings.alias("coding")).alias("concept"),
+        add(main_concept_of(table), store.table(table)).selectExpr(
+            *IDENTITY, f"'{table}' AS source_table", "resource_type", "last_updated", name
         )
         for table in CODED_TABLES
     )
 
 
+def _set_matches(store: ClinicalStore) -> DataFrame:
+    """A row for every delivery of a resource, coding of it, and set that lists the coding."""
+
+    def codings(concept: Concept, resources: DataFrame) -> DataFrame:
+        pair = F.struct("coding.system", "coding.code")
+        return concept.explode(resources, "coding").withColumn("coding", pair)
+
+    return store.terminology.join_sets(_from_all_tables(store, "coding", codings), Coding("coding"))
+
+
 def memberships(store: ClinicalStore) -> DataFrame:
     """One row per resource and value set that its main concept is in."""
-    matches = store.terminology.join_sets(coded_resources(store), "concept")
-    return matches.select(*IDENTITY, "source_table", "resource_type", "valueset_url").distinct()
+    columns = [*IDENTITY, "source_table", "resource_type", "valueset_url"]
+    return _set_matches(store).select(columns).distinct()
 
 
 def unmapped_codes(store: ClinicalStore) -> DataFrame:
     """The codes on resources that are in no set, and whether only case or spaces keep them out."""
-    flagged = store.terminology.flag(coded_resources(store), "concept", mapped=ANY_SET)
+
+    def concepts(concept: Concept, resources: DataFrame) -> DataFrame:
+        return resources.selectExpr("*", f"struct({concept.codings} AS coding) AS concept")
+
+    resources = _from_all_tables(store, "concept", concepts)
+    flagged = store.terminology.flag(resources, "concept", mapped=ANY_SET)
     codings = (
         flagged.where("NOT mapped")
         .selectExpr("*", "inline(concept.coding)")
@@ -91,7 +105,7 @@ def estimated_cohort_sizes(store: ClinicalStore) -> DataFrame:
     """
     stored_year = F.year(Moment.of_timestamp("last_updated").date).alias("year")
     return (
-        store.terminology.join_sets(coded_resources(store), "concept")
+        _set_matches(store)
         .groupBy("valueset_url", stored_year)
         .agg(F.hll_sketch_agg("subject_key", _SKETCH_BITS).alias("sketch"))
         .withColumn("stored_year", F.expr("explode(array(year, 0))"))

@@ -8,12 +8,12 @@ from cohortflow.criteria.results import EFFECTIVE
 from cohortflow.functions.moments import MeasurementPeriod
 from cohortflow.measures import screening
 from cohortflow.operators.relational import join_summary
-from cohortflow.plans.definitions import Aggregate, Evidence, Exists
+from cohortflow.plans.definitions import Aggregate, Exists
 from cohortflow.plans.evaluation import evaluate
 from cohortflow.sources.store import ClinicalStore
 from cohortflow.storage import materialize
 
-_later_tests = Evidence(screening.paired_pap_tests, lambda period: EFFECTIVE.start > period.end)
+_later_tests = screening.any_pap_test.where(lambda period: EFFECTIVE.start > period.end)
 
 _LAST_CONTACT = (
     Aggregate("last_pap", screening.pap_before_end, F.max, EFFECTIVE.end.hi),

@@ -11,7 +11,7 @@ from cohortflow.criteria.locations import encounter_facilities
 from cohortflow.functions.moments import MeasurementPeriod, Moment
 from cohortflow.measures import screening, statin
 from cohortflow.operators.relational import last_by, union_all
-from cohortflow.plans.definitions import Aggregate, Evidence
+from cohortflow.plans.definitions import Aggregate
 from cohortflow.plans.evaluation import evaluate, evaluate_periods
 from cohortflow.sources.bundles import REJECTED
 from cohortflow.sources.store import ClinicalStore
@@ -32,7 +32,7 @@ def screening_by_stratum(store: ClinicalStore, period: MeasurementPeriod) -> Dat
     A patient counts once in each stratum they have, or under "(none)" in a dimension they lack.
     """
     # A patient's payer codes are a subset of the payer value set, however many coverages there are.
-    payer_codes = Aggregate("payer_codes", Evidence(demographics.payers), F.collect_set, "payer_code")
+    payer_codes = Aggregate("payer_codes", demographics.any_payer, F.collect_set, "payer_code")
     attributes = (demographics.SEX, demographics.RACE, demographics.ETHNICITY, payer_codes)
     dimensions = f"""map(
         'all', array('all'),

@@ -2,6 +2,9 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,5 +39,17 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     They keep the caller's job group and scheduler pool. If one fails, the others still finish.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [action.result() for action in running]
+
+
+def computed_once(compute: Callable[[], T]) -> Callable[[], T]:
+    """Cache a costly value. Threads that ask while it is being computed wait for it."""
+    lock, cached = Lock(), cache(compute)
+
+    def get() -> T:
+        with lock:
+            return cached()
+
+    return get

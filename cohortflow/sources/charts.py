@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.concepts import Concept
 from cohortflow.functions.literals import quoted_list
 from cohortflow.functions.references import named_id
-from cohortflow.operators.terminology import Terminology
+from cohortflow.operators.terminology import SetNames, Terminology
 from cohortflow.sources.bundles import REJECTED, parse_patient_files, resource_text
 from cohortflow.sources.datatypes import STRING
 from cohortflow.sources.resources import RESOURCE_TYPES, columns_of, types_in, with_typed_columns
@@ -57,6 +57,9 @@ def _united(first: tuple[str, ...], second: tuple[str, ...]) -> tuple[str, ...]:
     return tuple(dict.fromkeys(first + second))
 
 
+# Every resource of a chart, with its JSON.
+WHOLE_CHARTS = Selection(json_types=tuple(RESOURCE_TYPES))
+# Every resource of a chart as columns, and the rest of the file as JSON.
 WHOLE_FILES = Selection(outside_chart=True)
 
 
@@ -159,19 +162,33 @@ class LandedCharts:
                 *columns,
             )
 
-        return ChartStore(cache(table), lambda: terminology, terminology.vocabulary)
+        spark = self.rows.sparkSession
+        return ChartStore(spark, cache(table), lambda: terminology, terminology.vocabulary)
 
     def _sections(self, resource_types: Iterable[str]) -> DataFrame:
         return self.rows.where(f"section IN {quoted_list(resource_types)}")
 
 
 class ChartStore(ClinicalStore):
-    """A store of landed patient files. Nothing in it is shared between two files."""
+    """A store of landed patient files. Nothing in it is shared between files, or repeated."""
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Repeats were left out of the charts at landing, so no shuffle is needed."""
         return rows
 
+    def in_sets(
+        self, resources: DataFrame, concept: Concept | str, *valuesets: str, **flags: SetNames
+    ) -> DataFrame:
+        return self.terminology.filter(resources, concept, *valuesets, **flags)
+
+    def with_code(self, resources: DataFrame, concept: Concept | str, *codes: str) -> DataFrame:
+        return resources.where(self.terminology.has_code(concept, *codes))
+
+    def targets(self, resource_type: str, **flags: str) -> DataFrame:
+        """A resource outside the sets is kept, since it may be the first that a reference fits."""
+        concept = RESOURCE_TYPES[resource_type].main_concept
+        return self.terminology.flag(self.retrieve(resource_type), concept, **flags)
+
     def resolve(
         self, rows: DataFrame, reference: Column | str, targets: DataFrame, name: str, *columns: str
     ) -> DataFrame:

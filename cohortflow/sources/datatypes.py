@@ -60,6 +60,8 @@ class ListOf(Datatype):
         return f"transform({member}, item -> {self.element.read('item')})"
 
     def write(self, value: str) -> str:
+        if isinstance(self.element, Primitive):
+            return f"array_compact({value})"
         return f"transform({value}, item -> {self.element.write_element('item')})"
 
 

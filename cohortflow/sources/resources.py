@@ -3,8 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cohortflow.functions.concepts import Concept, ConceptList
 from cohortflow.sources.datatypes import (
@@ -246,8 +245,8 @@ def with_typed_columns(resources: DataFrame, resource_types: Iterable[str]) -> D
     return members.selectExpr(*kept, *values)
 
 
-def resource_json(table: str, patient_id: str) -> Column:
-    """A table row as a JSON resource without nulls, linked to the patient with this SQL id."""
+def resource_json(table: str, patient_id: str) -> str:
+    """SQL for a table row as a JSON resource without nulls, linked to the patient with this id."""
 
     def as_json(definition: ResourceType) -> str:
         members = ["'resourceType', resource_type, 'id', resource_id"]
@@ -258,8 +257,7 @@ def resource_json(table: str, patient_id: str) -> Column:
         return f"to_json(named_struct({', '.join(members)}), map('ignoreNullFields', 'true'))"
 
     usual, *others = types_in(table)
-    json = F.expr(as_json(RESOURCE_TYPES[usual]))
+    json = as_json(RESOURCE_TYPES[usual])
     for name in others:
-        own = F.expr(as_json(RESOURCE_TYPES[name]))
-        json = F.when(F.col("resource_type") == name, own).otherwise(json)
+        json = f"IF(resource_type = '{name}', {as_json(RESOURCE_TYPES[name])}, {json})"
     return json

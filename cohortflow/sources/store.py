@@ -9,9 +9,11 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.functions.concepts import Coding, Concept
 from cohortflow.functions.moments import Moment
 from cohortflow.functions.references import named_id
-from cohortflow.operators.terminology import Terminology
+from cohortflow.operators.terminology import SetNames, Terminology
+from cohortflow.session import computed_once
 from cohortflow.sources.resources import RESOURCE_TABLES, RESOURCE_TYPES, columns_of, types_in
 from cohortflow.sources.valuesets import read_terminology
 from cohortflow.vocabulary import EXAMPLE, Vocabulary
@@ -28,6 +30,7 @@ class ClinicalStore:
     Rows may be delivered more than once. Plans filter and narrow first, and then call `once`.
     """
 
+    spark: SparkSession
     table: Callable[[str], DataFrame]
     load_terminology: Callable[[], Terminology]
     vocabulary: Vocabulary = EXAMPLE
@@ -40,17 +43,35 @@ class ClinicalStore:
     def patients(self) -> DataFrame:
         return self.table("patients")
 
-    def retrieve(self, resource_type: str, *valuesets: str) -> DataFrame:
-        """The resources of one type; if sets are named, those whose main concept is in any."""
+    def retrieve(self, resource_type: str, *valuesets: str, **flags: SetNames) -> DataFrame:
+        """The resources of one type; if sets are named, those whose main concept is in any.
+
+        Sets given by keyword count too, and add a Boolean column of that name.
+        """
         definition = RESOURCE_TYPES[resource_type]
         resources = self.table(definition.table)
         if len(types_in(definition.table)) > 1:
             resources = resources.where(f"resource_type = '{resource_type}'")
-        if not valuesets:
+        if not valuesets and not flags:
             return resources
         if definition.main_concept is None:
             raise ValueError(f"{resource_type} has no code to match against a value set")
-        return self.terminology.filter(resources, definition.main_concept, *valuesets)
+        return self.in_sets(resources, definition.main_concept, *valuesets, **flags)
+
+    def in_sets(
+        self, resources: DataFrame, concept: Concept | str, *valuesets: str, **flags: SetNames
+    ) -> DataFrame:
+        """As `retrieve`, by any concept of the resources. This may repeat a resource."""
+        return self.terminology.matches(resources, concept, *valuesets, **flags)
+
+    def with_code(self, resources: DataFrame, concept: Concept | str, *codes: str) -> DataFrame:
+        """The resources whose concept has one of the named codes. This may repeat a resource."""
+        codings = Concept.of(concept).explode(resources, "_coding")
+        return codings.where(self.terminology.has_code(Coding("_coding"), *codes)).drop("_coding")
+
+    def targets(self, resource_type: str, **flags: str) -> DataFrame:
+        """What to `resolve` against if only resources in some sets matter, with a flag per set."""
+        return self.retrieve(resource_type, **flags)
 
     def once(self, resources: DataFrame, *columns: Column | str) -> DataFrame:
         """The identity and the given columns of each resource, however often it was delivered."""
@@ -129,7 +150,7 @@ def open_store(
     def terminology() -> Terminology:
         return read_terminology(spark, valuesets or f"{folder}/valueset_files.parquet", vocabulary)
 
-    return ClinicalStore(cache(table), cache(terminology), vocabulary)
+    return ClinicalStore(spark, cache(table), computed_once(terminology), vocabulary)
 
 
 def table_schema(table: str) -> str:

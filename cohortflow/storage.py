@@ -10,7 +10,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +20,37 @@ from pyspark.sql.types import StructType
 
 _LABEL = r"[A-Za-z0-9][A-Za-z0-9._-]*"
 
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under `spark.checkpoint.dir` that is removed when the application ends."""
     filesystem, folder = _hadoop_path(spark, f"{_shared_root(spark)}/work-{uuid.uuid4().hex}")
     filesystem.mkdirs(folder)
     filesystem.deleteOnExit(folder)
+    _scoped_folders.get([]).append(folder.toString())
     return folder.toString()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block as soon as it ends.
+
+    It keeps a stream or a long backfill from piling them up. Frames that read them must not be
+    used after the block.
+    """
+    made: list[str] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for path in made:
+            filesystem, folder = _hadoop_path(spark, path)
+            filesystem.delete(folder, True)
+            filesystem.cancelDeleteOnExit(folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once into shared storage, where it outlives the loss of any executor.
 
@@ -97,19 +121,23 @@ class OutputTable:
         return self.read([commit.path for commit in self.commits()[-1:]], schema)
 
     def everything(self, schema: StructType | str | None = None) -> DataFrame:
-        return self.read([commit.path for commit in self.commits()], schema)
+        """The rows of all commits, without any column that they are partitioned by."""
+        paths = [commit.path for commit in self.commits()]
+        return self.read(paths, schema, recursiveFileLookup=True)
 
-    def partitions(self, column: str, values: Sequence[object], schema: StructType) -> DataFrame:
+    def partitions(self, column: str, values: Sequence[int], schema: StructType | str) -> DataFrame:
         """The log's rows with these values of its partition column. No other folder is opened."""
         finished = {commit.path for commit in self.commits()}
         found = matching_paths(self.spark, f"{self.path}/*/{column}={{{','.join(map(str, values))}}}")
         return self.read([path for path in found if path.rpartition("/")[0] in finished], schema)
 
-    def read(self, paths: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
+    def read(
+        self, paths: Sequence[str], schema: StructType | str | None = None, **options: bool
+    ) -> DataFrame:
         """Read some of the table's folders. Without any, the schema gives an empty frame."""
         if not paths and schema is None:
             raise FileNotFoundError(f"{self.path} has no finished commit")
-        reader = self.spark.read.format(self.file_format)
+        reader = self.spark.read.format(self.file_format).options(**options)
         return (reader if schema is None else reader.schema(schema)).load(list(paths))
 
 

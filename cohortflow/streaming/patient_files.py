@@ -12,9 +12,8 @@ from cohortflow.measures import screening
 from cohortflow.operators.terminology import Terminology
 from cohortflow.session import run_together
 from cohortflow.sources.bundles import REJECTED
-from cohortflow.sources.charts import FILE_COLUMNS, Selection, section_rows
+from cohortflow.sources.charts import FILE_COLUMNS, WHOLE_CHARTS, section_rows
 from cohortflow.sources.documents import spread, stream_documents
-from cohortflow.sources.resources import RESOURCE_TYPES
 from cohortflow.storage import OutputTable
 from cohortflow.streaming.runner import CATCH_UP, Pace, batch_label
 
@@ -37,7 +36,7 @@ class BundleIngest:
 
     def start(self, patient_files: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         documents = stream_documents(self.spark, patient_files, pace.files_per_batch)
-        rows = section_rows(spread(documents), Selection(json_types=tuple(RESOURCE_TYPES)))
+        rows = section_rows(spread(documents), WHOLE_CHARTS)
         landed = rows.where(f"in_chart OR {REJECTED}").selectExpr(
             *FILE_COLUMNS,
             "position",

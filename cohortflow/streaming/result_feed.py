@@ -1,12 +1,14 @@
 """Streams over a live feed of observations. Only the few tests that matter reach their state."""
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import ABC, abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.criteria.results import EFFECTIVE, ISSUED, with_issued
 from cohortflow.functions.moments import DAY, Moment
-from cohortflow.measures.screening import COTEST_TOLERANCE, pair_with_hpv, tests_with_results
+from cohortflow.measures import screening
 from cohortflow.operators.relational import union_all
 from cohortflow.operators.terminology import Terminology
 from cohortflow.operators.upsert import KeyedTable
@@ -27,6 +29,11 @@ def stream_observations(spark: SparkSession, path: str, pace: Pace) -> DataFrame
     return with_identity(rows, "observations")
 
 
+def _reported_tests(observations: DataFrame, terminology: Terminology) -> DataFrame:
+    tests = terminology.matches(observations, "code", **screening.TEST_KINDS)
+    return screening.tests_with_results(tests)
+
+
 class CotestDetector:
     """Append each Pap test to `cotests` once an HPV test within a day of it is known too.
 
@@ -47,7 +54,7 @@ class CotestDetector:
     def start(
         self, observations: str, terminology: Terminology, pace: Pace = CATCH_UP
     ) -> StreamingQuery:
-        tests = tests_with_results(stream_observations(self.spark, observations, pace), terminology)
+        tests = _reported_tests(stream_observations(self.spark, observations, pace), terminology)
         dated = tests.where(EFFECTIVE.start.earliest.isNotNull())
         return pace.for_each_batch(dated, self.output, self._match)
 
@@ -55,25 +62,25 @@ class CotestDetector:
         return self.cotests.everything(self.SCHEMA)
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        own, *neighbours = (
-            f"floor(({EFFECTIVE.start.lo} + {distance}) / {self.PARTITION_WIDTH})"
-            for distance in (0, -COTEST_TOLERANCE, COTEST_TOLERANCE)
-        )
-        folder = self.tests.append_once(
-            batch.withColumn("taken", F.expr(own)).hint("rebalance", "taken"), label, ["taken"]
-        )
-        arrived = self.tests.read([folder], batch.schema)
-        touched = arrived.selectExpr(f"explode(array({', '.join(neighbours)}))").distinct().collect()
-        nearby = self.tests.partitions("taken", [row[0] for row in touched], batch.schema)
+        def partition(distance: int = 0) -> Column:
+            return F.expr(f"floor(({EFFECTIVE.start.lo} + {distance}) / {self.PARTITION_WIDTH})")
+
+        def append(table: OutputTable, rows: DataFrame, *columns: Column | str) -> str:
+            dated = rows.select(*columns, partition().alias("taken")).hint("rebalance", "taken")
+            return table.append_once(dated, batch_label(batch_id), partition_by=["taken"])
+
+        arrived = self.tests.read([append(self.tests, batch, "*")], batch.schema)
+        reach = F.array(partition(-screening.COTEST_TOLERANCE), partition(screening.COTEST_TOLERANCE))
+        touched = [row[0] for row in arrived.select(F.explode(reach)).distinct().collect()]
+        nearby = self.tests.partitions("taken", touched, batch.schema)
         theirs = nearby.join(arrived.select("subject_key"), "subject_key", "semi").distinct()
-        matched = pair_with_hpv(theirs).where("cotested")
-        fresh = matched.join(self.results(), _OBSERVATION_KEY, "anti")
-        start_at = EFFECTIVE.start.earliest.alias("start_at")
-        self.cotests.append_once(fresh.select(*_OBSERVATION_KEY, start_at), label)
+        matched = screening.pair_with_hpv(theirs).where("cotested")
+        reported = self.cotests.partitions("taken", touched, self.SCHEMA)
+        fresh = matched.join(reported, _OBSERVATION_KEY, "anti")
+        append(self.cotests, fresh, *_OBSERVATION_KEY, EFFECTIVE.start.earliest.alias("start_at"))
 
 
-class _RunningTotals:
+class RunningTotals(ABC):
     """A streaming aggregate whose changed groups are upserted into the table `current`."""
 
     SCHEMA: str
@@ -85,8 +92,9 @@ class _RunningTotals:
         schema = f"{self.SCHEMA}, batch_id bigint"
         self.table = KeyedTable(spark, f"{output}/current", schema, self.KEY, ["batch_id"])
 
+    @abstractmethod
     def totals(self, observations: DataFrame, terminology: Terminology) -> DataFrame:
-        raise NotImplementedError
+        """The aggregate, with the columns of `SCHEMA` and a row per `KEY`."""
 
     def start(
         self, observations: str, terminology: Terminology, pace: Pace = CATCH_UP
@@ -106,7 +114,7 @@ class _RunningTotals:
             self.table.upsert(changed.withColumn("batch_id", F.lit(batch_id)), label)
 
 
-class LastPapTests(_RunningTotals):
+class LastPapTests(RunningTotals):
     """Each subject's number of Pap tests, the latest of them, and when the next is due."""
 
     SCHEMA = (
@@ -116,7 +124,7 @@ class LastPapTests(_RunningTotals):
     KEY = ("subject_key",)
 
     def totals(self, observations: DataFrame, terminology: Terminology) -> DataFrame:
-        tests = tests_with_results(observations, terminology).where("is_pap")
+        tests = _reported_tests(observations, terminology).where("is_pap")
         ended = tests.select(*_OBSERVATION_KEY, EFFECTIVE.end.latest.alias("end_at"))
         due = Moment.of_timestamp("last.end_at").plus_years(SCREENING_INTERVAL_YEARS)
         return (
@@ -134,7 +142,7 @@ class LastPapTests(_RunningTotals):
         )
 
 
-class DailyResultCounts(_RunningTotals):
+class DailyResultCounts(RunningTotals):
     """Per monitored set and UTC day of issue: deliveries, distinct results and late results."""
 
     SCHEMA = (

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cohortflow.storage import scratch_scope
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -26,7 +28,12 @@ class Pace:
         mode: str = "append",
     ) -> StreamingQuery:
         """Start a stream into `handle`, which sees a batch again if the stream stopped during it."""
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(handle), output)
+
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                handle(batch, batch_id)
+
+        return self.start(stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy), output)
 
 
 CATCH_UP = Pace()

@@ -98,7 +98,8 @@ def _open_objects(nodes: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _match_members(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Look up each member's element, check it for repetition, and give each list item a row."""
-    matched = rows.where("NOT member <=> 'resourceType'").join(members, ["type", "member"], "left")
+    names_own_type = "member <=> 'resourceType' AND string(value) <=> type"
+    matched = rows.where(f"NOT ({names_own_type})").join(members, ["type", "member"], "left")
     return matched.selectExpr(
         "*",
         "try_cast(value AS array<variant>) AS items",

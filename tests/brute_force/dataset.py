@@ -109,7 +109,7 @@ _FORMS = {
     "quantity": ("Quantity", _quantity),
     "concept": ("CodeableConcept", _concept),
     "integer": ("Integer", _number),
-    "ratio": ("Ratio", _object()),
+    "ratio": ("Ratio", _object(numerator=_quantity, denominator=_quantity)),
 }
 
 
