@@ -88,24 +88,29 @@ def _merge_results(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _merge_resources(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Merge a load of patient files into the store of newest resources."""
-    ResourceStore(spark, arguments.output).apply(arguments.load, read_documents(spark, arguments.input))
+    ResourceStore(spark, arguments.output).apply(
+        arguments.load, read_documents(spark, arguments.input)
+    )
 
 
 def _stream_ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Land the resources of patient files as they arrive."""
-    BundleIngest(spark, arguments.output).start(arguments.input, _pace(arguments)).awaitTermination()
+    stream = BundleIngest(spark, arguments.output)
+    stream.start(arguments.input, _pace(arguments)).awaitTermination()
 
 
 def _stream_screening(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Evaluate the screening measure on patient files as they arrive."""
     stream, terminology = ScreeningStream(spark, arguments.output), _terminology(spark, arguments)
-    stream.start(arguments.input, terminology, arguments.period, _pace(arguments)).awaitTermination()
+    running = stream.start(arguments.input, terminology, arguments.period, _pace(arguments))
+    running.awaitTermination()
 
 
 def _stream_feed(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Follow a growing Parquet table of observations."""
     stream = _FEED_STREAMS[arguments.kind](spark, arguments.output)
-    stream.start(arguments.input, _terminology(spark, arguments), _pace(arguments)).awaitTermination()
+    running = stream.start(arguments.input, _terminology(spark, arguments), _pace(arguments))
+    running.awaitTermination()
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -47,7 +47,9 @@ def prevalence_periods(store: ClinicalStore) -> DataFrame:
         F.when(only_flagged, ONSET.end.latest)
         .otherwise(ABATEMENT.start.earliest)
         .alias("abatement_start"),
-        F.when(only_flagged, before_recording).otherwise(ABATEMENT.end.latest).alias("abatement_end"),
+        F.when(only_flagged, before_recording)
+        .otherwise(ABATEMENT.end.latest)
+        .alias("abatement_end"),
         "abatement",
     )
     return bounds.selectExpr(

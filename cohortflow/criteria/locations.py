@@ -71,9 +71,11 @@ def first_icu_stays(store: ClinicalStore, *encounter_sets: str) -> DataFrame:
 
 
 def admission_day_windows(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
-    """The windows for timely care: through the day after admission, or after intensive care began."""
+    """The windows for timely care, through the day after admission or entering intensive care."""
     icu = first_icu_stays(store, "inpatient").select("subject_key", "resource_key", "in_icu")
-    stays = extended_inpatient_stays(store, period).join(icu, ["subject_key", "resource_key"], "left")
+    stays = extended_inpatient_stays(store, period).join(
+        icu, ["subject_key", "resource_key"], "left"
+    )
     admission = through_next_day(HOSPITALIZATION.start, VISIT.start)
     return stays.select(
         *IDENTITY,
@@ -117,7 +119,9 @@ def encounter_facilities(store: ClinicalStore, *encounter_sets: str) -> DataFram
     return (
         located.groupBy(*IDENTITY)
         .agg(first)
-        .selectExpr(*IDENTITY, "place.resource_id AS location_id", "place.facility_id", "place.hops")
+        .selectExpr(
+            *IDENTITY, "place.resource_id AS location_id", "place.facility_id", "place.hops"
+        )
     )
 
 

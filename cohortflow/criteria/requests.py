@@ -23,7 +23,9 @@ def prescribed_drugs(store: ClinicalStore) -> DataFrame:
     """Each prescription's `drug` concept and its `origin`: inline, referenced or unresolved."""
     prescriptions = store.once(store.retrieve("MedicationRequest"), "code", "medication_reference")
     medications = store.retrieve("Medication")
-    resolved = store.resolve(prescriptions, "medication_reference", medications, "medication", "code")
+    resolved = store.resolve(
+        prescriptions, "medication_reference", medications, "medication", "code"
+    )
     return resolved.selectExpr(
         *IDENTITY,
         """CASE WHEN code IS NOT NULL THEN 'inline'

@@ -111,7 +111,9 @@ def episode_chains(store: ClinicalStore) -> DataFrame:
     An encounter's predecessor starts strictly earlier and ends last within the hour before it.
     Only encounters with two full times take part.
     """
-    hospital = encounters(store, "ed-visit", "observation-services", "inpatient", "nonacute-inpatient")
+    hospital = encounters(
+        store, "ed-visit", "observation-services", "inpatient", "nonacute-inpatient"
+    )
     timed = store.once(hospital, VISIT.start.value.alias("start"), VISIT.end.value.alias("end"))
     handed_over = look_back(
         timed.where("start <= end"),

@@ -1,4 +1,4 @@
-"""The stroke cohorts, and the comfort care and discharges that exclude a stay from their measures."""
+"""The stroke cohorts, and the comfort care and discharges that exclude a stay from a measure."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def non_elective_stays(store: ClinicalStore, period: MeasurementPeriod) -> DataF
 
 
 def undecidable_stays(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
-    """The non-elective stays that fall out of every cohort for having several principal diagnoses."""
+    """The non-elective stays that are in no cohort for having several principal diagnoses."""
     stays = non_elective_stays(store, period).where(has_several_principal_diagnoses())
     return store.once(stays, "diagnoses")
 
@@ -72,14 +72,16 @@ def stroke_stays(store: ClinicalStore, period: MeasurementPeriod, *columns: str)
 
 
 def comfort_measures(store: ClinicalStore) -> DataFrame:
-    """Ordered and completed comfort care. A procedure has an `occurred` time only if it is a date."""
+    """Ordered and completed comfort care. A procedure has `occurred` only if it has a lone time."""
     ordered = orders(store, "ServiceRequest", "comfort-measures")
     performed = store.retrieve("Procedure", "comfort-measures").where("status = 'completed'")
     described = [*IDENTITY, "resource_type"]
     return union_all(
         [
             ordered.selectExpr(*described, "authored AS occurred"),
-            with_moment(performed, "occurred", "performed_date_time").select(*described, "occurred"),
+            with_moment(performed, "occurred", "performed_date_time").select(
+                *described, "occurred"
+            ),
         ]
     )
 

@@ -45,7 +45,7 @@ class Concept:
         return df.selectExpr("*", f"explode({self.codings}) AS {name}")
 
     def copied(self, df: DataFrame, name: str) -> tuple[DataFrame, Concept]:
-        """Add a copy to test more than once. Passing on the original would make the scan read it all."""
+        """Add a narrow copy for testing more than once; the original would be read in full."""
         return df.selectExpr("*", f"struct({self.codings} AS coding) AS {name}"), Concept(name)
 
     def _any_coding(self, codes: list[Code]) -> str:

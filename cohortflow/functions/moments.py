@@ -75,7 +75,9 @@ class Uncertain:
     @property
     def value(self) -> Column:
         """The number itself; null unless it is known exactly and bounded."""
-        return F.expr(f"IF({self.lo} = {self.hi} AND abs({self.lo}) < {UNBOUNDED}, {self.lo}, NULL)")
+        return F.expr(
+            f"IF({self.lo} = {self.hi} AND abs({self.lo}) < {UNBOUNDED}, {self.lo}, NULL)"
+        )
 
 
 @dataclass(frozen=True)
@@ -160,7 +162,7 @@ class Moment(Uncertain):
 
 
 class Instant(Moment):
-    """An exact instant in UTC that is known in advance, so arithmetic on it stays out of the plan."""
+    """An exact UTC instant that is known in advance, so arithmetic on it stays out of the plan."""
 
     def __init__(self, millis: int):
         super().__init__(f"{millis}L", f"{millis}L")

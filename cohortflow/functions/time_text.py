@@ -16,7 +16,7 @@ _DAYS_FROM_YEAR_1_TO_1970 = 719_162
 
 
 def local_start(text: str) -> str:
-    """The first clock reading that the text can stand for, offset aside; null if it is unreadable."""
+    """The first clock reading that the text stands for, offset aside; null if it is unreadable."""
     without_offset = f"left({text}, octet_length({text}) - IF({_has_hours_offset(text)}, 6, 0))"
     reading = f"try_cast(rtrim('Z', {without_offset}) AS TIMESTAMP_NTZ)"
     return f"IF({text} RLIKE r'{_LAYOUT}', {reading}, NULL)"
@@ -39,7 +39,8 @@ def extent(text: str, local: str) -> str:
     """The milliseconds from the earliest to the latest instant that readable text stands for."""
     days = f"datediff(add_months({local}, IF(octet_length({text}) = 4, 12, 1)), {local})"
     return (
-        f"CASE WHEN octet_length({text}) > 10 THEN 0L WHEN octet_length({text}) = 10 THEN {DAY - 1}L"
+        f"CASE WHEN octet_length({text}) > 10 THEN 0L"
+        f" WHEN octet_length({text}) = 10 THEN {DAY - 1}L"
         f" ELSE {days} * {DAY}L - 1 END"
     )
 

@@ -65,7 +65,9 @@ def _pages(store: ClinicalStore, later_pages: DataFrame) -> DataFrame:
 
     def named(place: int) -> Column:
         item = f"element_at(items, {place})"
-        return F.expr(f"IF(size(items) > 1, {item}.resource_type || '/' || {item}.resource_id, NULL)")
+        return F.expr(
+            f"IF(size(items) > 1, {item}.resource_type || '/' || {item}.resource_id, NULL)"
+        )
 
     # The Patient has no type here, which sorts it first and shows whether the page has one.
     return (

@@ -52,7 +52,9 @@ def validate_files(spark: SparkSession, patient_files: str, output: str) -> Data
     """Write each file's outcome and counts to `files`, and set aside those with a problem."""
     parsed = parse_patient_files(read_patient_files(spark, patient_files))
     rejected_text = F.expr(f"IF({REJECTED}, json_text, NULL)")
-    files = publish(parsed.drop("resources").withColumn("json_text", rejected_text), f"{output}/files")
+    files = publish(
+        parsed.drop("resources").withColumn("json_text", rejected_text), f"{output}/files"
+    )
     report_files(files, output)
     return files
 
@@ -71,7 +73,9 @@ def validate_schemas(
 
 def normalize_files(spark: SparkSession, patient_files: str, output: str) -> DataFrame:
     """Rewrite each readable file as one flat document Bundle in `bundles`, beside its path."""
-    entries = F.expr(f"transform(resources, r -> {entry_text(resource_text('r.entry'), 'r.full_url')})")
+    entries = F.expr(
+        f"transform(resources, r -> {entry_text(resource_text('r.entry'), 'r.full_url')})"
+    )
     keys = "transform(resources, r -> concat(r.resource_type, '/', coalesce(r.resource_id, '')))"
     flat = materialize(
         parse_documents(read_patient_files(spark, patient_files)).select(
@@ -117,7 +121,9 @@ def load_valuesets(
         .groupBy(*key)
         .agg(F.expr("min(display) AS display"), F.expr("count(DISTINCT file_path) AS file_count"))
     )
-    unreadable = parsed.where("root_type IS NULL").selectExpr("file_path", "'unreadable' AS problem")
+    unreadable = parsed.where("root_type IS NULL").selectExpr(
+        "file_path", "'unreadable' AS problem"
+    )
     nameless = entries.where("valueset_url IS NULL").selectExpr("file_path", "'no_url' AS problem")
     bundles = OutputTable(spark, f"{output}/bundle", "text")
     written, *_ = run_together(
@@ -138,4 +144,5 @@ def _collection_bundles(parsed: DataFrame, max_bytes: int) -> DataFrame:
     total_bytes = entries.selectExpr("sum(octet_length(json))").first()[0] or 0
     part = F.pmod(F.xxhash64("file_path", "position"), total_bytes // max_bytes + 1)
     in_order = F.expr("sort_array(collect_list(struct(file_path, position, json))).json")
-    return entries.groupBy(part).agg(bundle_text("collection", in_order).alias("value")).select("value")
+    bundles = entries.groupBy(part).agg(bundle_text("collection", in_order).alias("value"))
+    return bundles.select("value")

@@ -42,5 +42,7 @@ def link_records(store: ClinicalStore, output: str) -> ClinicalStore:
             .selectExpr(*patients.columns, "coalesce(count, 0) + 1 AS record_count")
         )
 
-    publish(with_person(store.patients).select("subject_key", "person_key"), f"{output}/person_keys")
+    publish(
+        with_person(store.patients).select("subject_key", "person_key"), f"{output}/person_keys"
+    )
     return store.with_resources(as_persons).with_patients(survivors)

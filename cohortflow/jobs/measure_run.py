@@ -63,7 +63,7 @@ class MeasureRun:
         documents = read_patient_files(self.spark, self.patient_files)
         landed = land_charts(documents, selection, terminology)
         store = landed.as_store(terminology)
-        # The file reports come first: once a measure's results exist, a resumed run may skip all this.
+        # The file reports come first, since a resumed run skips them once all results exist.
         report_files(landed.files, self.output)
         written = run_together(self.spark, [partial(self._write, store, m) for m in pending])
         return results | {measure.name: rows for measure, rows in zip(pending, written)}
@@ -73,7 +73,9 @@ class MeasureRun:
         for name, check in measure.checks.items():
             found = check(store, self.period).withColumnRenamed("subject_key", "file_path")
             self._table(measure, name).commit(found, label)
-        results = evaluate(store, measure.definitions, self.period, keep=FILE_COLUMNS, with_items=True)
+        results = evaluate(
+            store, measure.definitions, self.period, keep=FILE_COLUMNS, with_items=True
+        )
         written = self._table(measure, "results").publish(results, label)
         if self.text_report:
             self._table(measure, "report", "text").commit(report_text(written, measure), label)

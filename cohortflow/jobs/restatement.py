@@ -56,7 +56,9 @@ def restate_screening(
     if not affected.isEmpty():
         theirs = store.only_subjects(affected.select("subject_key"))
         current = evaluate(theirs, screening.OUTCOME, period)
-        restated = affected.join(current.selectExpr("subject_key", *_flags_as(_AFTER)), "subject_key")
+        restated = affected.join(
+            current.selectExpr("subject_key", *_flags_as(_AFTER)), "subject_key"
+        )
         table.upsert(restated, f"restatement-{len(table.loads())}")
 
     same = " AND ".join(f"{before} <=> {after}" for before, after in zip(_BEFORE, _AFTER))

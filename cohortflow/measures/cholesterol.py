@@ -18,7 +18,9 @@ MEASURE = Measure(
         HAS_VISIT,
         *hospice.DEFINITIONS,
         *long_term_care.DEFINITIONS,
-        Items("ldl", Evidence(ldl_results, lambda period: period.contains(ISSUED)), title="LDL Tests"),
+        Items(
+            "ldl", Evidence(ldl_results, lambda period: period.contains(ISSUED)), title="LDL Tests"
+        ),
         Value(
             "denominator",
             lambda _, period: age_at_start(period).between(40, 75) & F.col("has_visit"),

@@ -32,7 +32,9 @@ LDL_UNIT = "mg/dL"
 
 def discharge_orders(store: ClinicalStore) -> DataFrame:
     """Statin prescriptions for discharge; `not_given` marks those withheld for a stated reason."""
-    statins = orders(store, "MedicationRequest", "statin").where("status IN ('active', 'completed')")
+    statins = orders(store, "MedicationRequest", "statin").where(
+        "status IN ('active', 'completed')"
+    )
     for_discharge = store.with_code(
         statins, ConceptList("category"), "request-community", "request-discharge"
     )

@@ -39,7 +39,8 @@ def run_length_of_stay_model(
         "1 AS length_days", "array('age unknown') AS traits", "0D AS decades", "1e-3 AS weight"
     )
     label = F.expr(f"log1p(greatest(0, least(length_days, {_LONG_STAY_DAYS})))")
-    training = union_all([earlier.withColumn("weight", F.lit(1.0)), prior]).withColumn("label", label)
+    weighted = earlier.withColumn("weight", F.lit(1.0))
+    training = union_all([weighted, prior]).withColumn("label", label)
     stages = [
         CountVectorizer(inputCol="traits", outputCol="has_trait", vocabSize=_MOST_TRAITS),
         VectorAssembler(inputCols=["has_trait", "decades"], outputCol="features"),
@@ -64,11 +65,13 @@ def run_length_of_stay_model(
 
 
 def _case_mix(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
-    """Each stay's age in `decades`, and as `traits` its gender and its type's and diagnosis's sets."""
+    """Each stay's age in `decades`, and its `traits`: gender and the sets of type and diagnosis."""
     until_end = Span(Instant(-UNBOUNDED), period.end)
     type_codings = F.expr(ENCOUNTER_TYPE.codings).alias("type_codings")
     stays = inpatient_stays(store, until_end, type_codings, principal_reference())
-    diagnosed = store.resolve(stays, "principal_reference", store.retrieve("Condition"), "cause", "code")
+    diagnosed = store.resolve(
+        stays, "principal_reference", store.retrieve("Condition"), "cause", "code"
+    )
     patients = store.patients.select("subject_key", "gender", "birth_date")
     cause_codings = f"coalesce({Concept('cause.code').codings}, array())"
     described = materialize(

@@ -2,9 +2,10 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.criteria.results import EFFECTIVE
@@ -51,7 +52,9 @@ def run_gap_model(store: ClinicalStore, year: int, output: str) -> ModelRun:
         "id = 1 AS is_gap", "1e-3 AS weight"
     )
     earlier = examples.where(f"year(period_start) < {year}").withColumn("weight", F.lit(1.0))
-    training = union_all([earlier, prior]).fillna(0, names).withColumn("label", F.expr("int(is_gap)"))
+    training = union_all([earlier, prior]).fillna(0, names).withColumn(
+        "label", F.expr("int(is_gap)")
+    )
     stages = [
         VectorAssembler(inputCols=names, outputCol="features"),
         LogisticRegression(weightCol="weight", regParam=0.01, maxIter=15, tol=1e-4),
@@ -61,8 +64,7 @@ def run_gap_model(store: ClinicalStore, year: int, output: str) -> ModelRun:
     predicted = model.transform(examples.where(f"year(period_start) = {year}").fillna(0, names))
     probability = vector_to_array("probability")[1].alias("gap_probability")
     scores = publish(predicted.select("subject_key", "is_gap", probability), f"{output}/scores")
-    metrics = area_under_roc(scores, "is_gap", "gap_probability")
-    return ModelRun(scores, publish(metrics, f"{output}/metrics"))
+    return ModelRun(scores, publish(_metrics(scores), f"{output}/metrics"))
 
 
 def _examples(store: ClinicalStore, years: list[int]) -> DataFrame:
@@ -79,18 +81,9 @@ def _examples(store: ClinicalStore, years: list[int]) -> DataFrame:
     return cohorts.join(known.select(*_KEY, *(predictor.name for predictor in PREDICTORS)), _KEY)
 
 
-def area_under_roc(scores: DataFrame, outcome: str, probability: str) -> DataFrame:
-    """One row with both outcomes' counts and the area, which is null if either count is 0.
-
-    Probabilities are compared to four decimals, so the sorted table has at most 10,001 rows.
-    """
-    steps = scores.groupBy(F.round(probability, 4).alias("step")).agg(
-        F.expr(f"count_if({outcome}) AS positive"), F.expr(f"count_if(NOT {outcome}) AS negative")
-    )
-    negatives_so_far = F.sum("negative").over(Window.orderBy("step"))
-    return steps.withColumn("beaten", negatives_so_far - F.col("negative") / 2).selectExpr(
-        "coalesce(sum(positive), 0) AS positive_count",
-        "coalesce(sum(negative), 0) AS negative_count",
-        "try_divide(try_divide(sum(positive * beaten), sum(positive)), sum(negative))"
-        " AS area_under_roc",
-    )
+def _metrics(scores: DataFrame) -> DataFrame:
+    """Both outcomes' counts, and the area under the ROC curve unless either count is 0."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="gap_probability")
+    area = evaluator.evaluate(scores.withColumn("label", F.expr("double(is_gap)")))
+    counts = scores.selectExpr("count_if(is_gap) AS gap_count", "count_if(NOT is_gap) AS met_count")
+    return counts.withColumn("area_under_roc", F.when(F.least(*counts.columns) > 0, area))

@@ -45,7 +45,7 @@ class Within:
 def aggregate_within(
     rows: DataFrame, *lookups: Within, direct_limit: int = DIRECT_WINDOW_LIMIT
 ) -> DataFrame:
-    """Add each lookup's aggregates over the subject's events that certainly lie in the row's window.
+    """Add each lookup's aggregates over the subject's events that surely lie in the row's window.
 
     `rows` must be distinct. It is read several times, so materialize it if it is costly. All
     lookups share the same joins, and each reads its events once.

@@ -61,7 +61,7 @@ def evaluate_periods(
     keep: Sequence[str] = ("subject_key",),
     with_items: bool = False,
 ) -> DataFrame:
-    """As `evaluate`, with a row per patient and period, dated by `period_start` and `period_end`."""
+    """As `evaluate`, with a row per patient and period that has `period_start` and `period_end`."""
     if with_items and not isinstance(store, ChartStore):
         raise ValueError("lists can be collected from patient files only")
     definitions = list(dict.fromkeys(definitions))
@@ -142,7 +142,9 @@ def _scans(
             value = F.when(source.test(period), value)
         scan = scans[recipe(source, period)]
         scan.values[_slot(summary, number)] = value
-        if not isinstance(summary, Exists) and not (isinstance(source, Evidence) and source.distinct):
+        if not isinstance(summary, Exists) and not (
+            isinstance(source, Evidence) and source.distinct
+        ):
             scan.repeats_matter = "resource_key" in scan.rows.columns
     return list(scans.values())
 
@@ -201,9 +203,5 @@ def _slot(summary: Summary, period_number: int) -> str:
     return f"_{summary.columns(with_items=False)[0]}_{period_number}"
 
 
-def _lists_resources(rows: DataFrame) -> bool:
-    return "resource_key" in rows.columns
-
-
 def _column(expression: Expression, store: ClinicalStore, period: MeasurementPeriod) -> Column:
     return F.expr(expression) if isinstance(expression, str) else expression(store, period)

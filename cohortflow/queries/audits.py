@@ -50,7 +50,8 @@ def evaluation_errors(
     """The resources that senders should correct, written as a table. Any fails a `strict` run."""
     errors = quality.evaluation_errors(open_store(spark, data_dir), period)
     written = publish(
-        errors.select("subject_key", "source_table", "resource_type", "resource_id", "problem"), output
+        errors.select("subject_key", "source_table", "resource_type", "resource_id", "problem"),
+        output,
     )
     if strict:
         quality.require_no_errors(written)

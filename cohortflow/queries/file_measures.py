@@ -67,7 +67,9 @@ def multi_measure_job(
     care = results[frailty.MEASURE.name].selectExpr(
         "file_path", "excluded_over_80 AS frailty_excluded", "care_days"
     )
-    screened = results[screening.MEASURE.name].select("file_path", "patient_id", "screening_outcome")
+    screened = results[screening.MEASURE.name].select(
+        "file_path", "patient_id", "screening_outcome"
+    )
     return screened.join(stays, "file_path").join(care, "file_path")
 
 
@@ -112,7 +114,11 @@ def upsert_screening_results(
 
 
 def _run(
-    spark: SparkSession, data_dir: str, period: MeasurementPeriod, output: str | None, **options: bool
+    spark: SparkSession,
+    data_dir: str,
+    period: MeasurementPeriod,
+    output: str | None,
+    **options: bool,
 ) -> MeasureRun:
     inputs = patient_files_in(data_dir), valuesets_in(data_dir)
     return MeasureRun(spark, *inputs, output_folder(spark, output), period, **options)

@@ -15,7 +15,7 @@ from cohortflow.sources.resources import types_in
 
 
 def load_valuesets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every distinct code of every value set, with a display and the number of files that list it."""
+    """Every distinct code of every value set, with a display and the number of files listing it."""
     return ingest.load_valuesets(spark, valuesets_in(data_dir), output_folder(spark, output))
 
 
@@ -53,8 +53,10 @@ def normalize_bundles(spark: SparkSession, data_dir: str, output: str | None = N
     return ingest.normalize_files(spark, patient_files_in(data_dir), output_folder(spark, output))
 
 
-def land_resource_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the charts as typed tables, and list what they hold with its first code and its start."""
+def land_resource_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Land the charts as typed tables, and list each resource with its first code and its start."""
     landed = ingest.land_files(spark, patient_files_in(data_dir), output_folder(spark, output))
     births = landed.resources("Patient").select("file_path", "birth_date")
 

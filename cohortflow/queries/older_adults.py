@@ -18,7 +18,7 @@ FISCAL_2019 = MeasurementPeriod.of_days(date(2018, 7, 1), date(2019, 6, 30))
 def advanced_illness_encounters(
     spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
 ) -> DataFrame:
-    """The outpatient and acute inpatient encounters of the last two years for an advanced illness."""
+    """The last two years' outpatient and acute inpatient encounters for an advanced illness."""
     encounters = frailty.recent_illness_encounters(open_store(spark, data_dir), period)
     return encounters.select(*RESOURCE, "outpatient", "inpatient", "exact_match")
 

@@ -37,7 +37,7 @@ def race_ethnicity_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_extensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each patient's care program, birth place and race text: how many, and the value if just one."""
+    """Each patient's care program, birth place and race text: a count, and the value if it is 1."""
     store = open_store(spark, data_dir)
     urls = store.vocabulary
     wanted = {
@@ -54,7 +54,10 @@ def patient_extensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def payer_coverages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's distinct payers, with their periods of cover as written."""
     return demographics.payers(open_store(spark, data_dir)).selectExpr(
-        *RESOURCE, "payer_code", "cover_period.start AS period_start", "cover_period.end AS period_end"
+        *RESOURCE,
+        "payer_code",
+        "cover_period.start AS period_start",
+        "cover_period.end AS period_end",
     )
 
 

@@ -119,7 +119,7 @@ def screening_measure(
 def screening_evidence(
     spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
 ) -> DataFrame:
-    """The resources behind each of the screening measure's counts, to trace a result to its source."""
+    """The resources behind the screening measure's counts, to trace a result to its source."""
     return list_items(open_store(spark, data_dir), screening.MEASURE.published, period)
 
 

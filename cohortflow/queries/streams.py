@@ -13,7 +13,9 @@ from cohortflow.streaming.patient_files import BundleIngest, ScreeningStream
 from cohortflow.streaming.result_feed import CotestDetector, DailyResultCounts, LastPapTests
 
 
-def stream_bundle_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_bundle_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Land the arriving patient files, and summarize them by sender, day and resource type."""
     ingest = BundleIngest(spark, output_folder(spark, output))
     ingest.start(patient_files_in(data_dir)).awaitTermination()
@@ -42,7 +44,9 @@ def stream_pap_hpv_cotests(
     return stream.results()
 
 
-def stream_last_pap_test(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_last_pap_test(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each subject's latest Pap test and next due date, kept current from the result feed."""
     stream = LastPapTests(spark, output_folder(spark, output))
     stream.start(observations_in(data_dir), terminology_in(spark, data_dir)).awaitTermination()

@@ -101,7 +101,11 @@ def statin_measure(
 ) -> DataFrame:
     """The statin measure for every adult ischemic stroke stay, written as a table."""
     stays = statin.assessed_stays(open_store(spark, data_dir), period).select(
-        *RESOURCE, *VISIT.timestamps(), "denominator_exclusion", "denominator_exception", "numerator"
+        *RESOURCE,
+        *VISIT.timestamps(),
+        "denominator_exclusion",
+        "denominator_exception",
+        "numerator",
     )
     return publish(stays, output)
 

@@ -75,7 +75,9 @@ def cleaned_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     entry = bundles.entry_text(bundles.resource_text("r.entry"), "r.full_url")
     entries = F.expr(f"transform(filter(resources, r -> r.in_chart), r -> {entry})")
     charts = bundles.parse_patient_files(_documents(spark, data_dir)).where("patient_count > 0")
-    return charts.select("file_path", bundles.bundle_text("collection", entries).alias("bundle_json"))
+    return charts.select(
+        "file_path", bundles.bundle_text("collection", entries).alias("bundle_json")
+    )
 
 
 def statin_definitions(spark: SparkSession, data_dir: str) -> DataFrame:

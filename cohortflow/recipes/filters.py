@@ -19,7 +19,9 @@ from cohortflow.sources.store import open_store
 def procedures_of_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The procedures whose subject has a patient record."""
     store = open_store(spark, data_dir)
-    return listing(store.retrieve("Procedure").join(store.patients, "subject_key", "semi"), "status")
+    return listing(
+        store.retrieve("Procedure").join(store.patients, "subject_key", "semi"), "status"
+    )
 
 
 def hpv_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def problem_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discharge_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recorded discharge with a flag per kind that excludes a stay from the stroke measures."""
+    """Each recorded discharge, with a flag per kind that excludes it from the stroke measures."""
     store = open_store(spark, data_dir)
     flags = {name.replace("-", "_"): name for name in EXCLUDING_DISPOSITIONS}
     discharged = store.retrieve("Encounter").where("discharge_disposition IS NOT NULL")
@@ -72,7 +74,9 @@ def prescriptions_to_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prescriptions that lack a status, or say "do not give" without any reason."""
     unexplained = "do_not_perform IS TRUE AND (array_size(reason_code) > 0) IS NOT TRUE"
     prescriptions = open_store(spark, data_dir).retrieve("MedicationRequest")
-    return listing(prescriptions.where(f"status IS NULL OR {unexplained}"), "status", "do_not_perform")
+    return listing(
+        prescriptions.where(f"status IS NULL OR {unexplained}"), "status", "do_not_perform"
+    )
 
 
 def encounters_with_comorbidity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +101,9 @@ def low_ldl_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def units_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct units in which each subject's tests are reported, to spot mixed series."""
-    measured = open_store(spark, data_dir).retrieve("Observation").where("value_quantity IS NOT NULL")
+    measured = open_store(spark, data_dir).retrieve("Observation").where(
+        "value_quantity IS NOT NULL"
+    )
     test = first_coding("code").fields()
     return measured.select("subject_key", *test, "value_quantity.unit").distinct()
 

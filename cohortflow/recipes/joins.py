@@ -101,8 +101,12 @@ def devices_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
 def accidental_diagnosis_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diagnosis references that end with the id of a condition that they don't name."""
     store = open_store(spark, data_dir)
-    diagnoses = store.retrieve("Encounter").withColumn("reference", F.explode("diagnoses.reference"))
-    conditions = store.retrieve("Condition").selectExpr("subject_key", "resource_id AS condition_id")
+    diagnoses = store.retrieve("Encounter").withColumn(
+        "reference", F.explode("diagnoses.reference")
+    )
+    conditions = store.retrieve("Condition").selectExpr(
+        "subject_key", "resource_id AS condition_id"
+    )
     matches = suffix_join(diagnoses, "reference", conditions, "condition_id")
     accidents = matches.where("substring_index(reference, '/', -1) != condition_id")
     return listing(accidents, "reference", "condition_id")
@@ -112,7 +116,9 @@ def admissions_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inpatient stays and their days, per first coding of the principal diagnosis."""
     store = open_store(spark, data_dir)
     stays = inpatient_stays(store, CALENDAR_2019, principal_reference())
-    diagnosed = store.resolve(stays, "principal_reference", store.retrieve("Condition"), "cause", "code")
+    diagnosed = store.resolve(
+        stays, "principal_reference", store.retrieve("Condition"), "cause", "code"
+    )
     return diagnosed.groupBy(*first_coding("cause.code").fields()).agg(
         F.count("*").alias("stay_count"), F.sum(VISIT.length_days).alias("total_days")
     )

@@ -61,7 +61,9 @@ def year_end_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's encounter that ends last; of several, the one with the greatest id."""
-    ends = encounters(open_store(spark, data_dir)).select(*RESOURCE, VISIT.end.latest.alias("end_at"))
+    ends = encounters(open_store(spark, data_dir)).select(
+        *RESOURCE, VISIT.end.latest.alias("end_at")
+    )
     return last_by(ends.where("end_at IS NOT NULL"), ["subject_key"], ["end_at", "resource_id"])
 
 
@@ -69,7 +71,8 @@ def first_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location in which each encounter began: its entry with the earliest known start."""
     entries = location_entries(open_store(spark, data_dir).retrieve("Encounter"))
     start_at = AT_LOCATION.start.earliest
-    first = F.min(F.struct(start_at.alias("start_at"), "position", "entry.reference")).alias("first")
+    entry = F.struct(start_at.alias("start_at"), "position", "entry.reference")
+    first = F.min(entry).alias("first")
     dated = with_period(entries, "at_location", "entry.period").where(start_at.isNotNull())
     return dated.groupBy(*RESOURCE).agg(first).select(*RESOURCE, "first.*")
 

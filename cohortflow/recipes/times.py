@@ -1,7 +1,6 @@
 """Reading times and intervals, and comparing them with a period."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortflow.criteria.coverage import COVER, coverages
 from cohortflow.criteria.encounters import VISIT, encounters

@@ -30,7 +30,7 @@ _TIME_CHOICES = {
 
 
 def reference_integrity(store: ClinicalStore) -> DataFrame:
-    """Per kind and style of reference: how many there are, resolve, and leave a subject dangling."""
+    """Per kind and style of reference: how many there are and resolve, and whom the rest affect."""
 
     def references(table: str, **kinds: str) -> DataFrame:
         lists = store.table(table).withColumns({kind: F.expr(sql) for kind, sql in kinds.items()})
@@ -47,7 +47,9 @@ def reference_integrity(store: ClinicalStore) -> DataFrame:
 
     lists = union_all(
         [
-            references("encounters", diagnosis="diagnoses.reference", location="locations.reference"),
+            references(
+                "encounters", diagnosis="diagnoses.reference", location="locations.reference"
+            ),
             references("care_requests", medication="array(medication_reference)"),
             references("care_events", device="array(device_reference)"),
             references("provenances", target="targets"),
@@ -62,7 +64,9 @@ def reference_integrity(store: ClinicalStore) -> DataFrame:
     shared = union_all(targets(name, name.lower()) for name in ("Location", "Medication", "Device"))
     checked = written
     for flag, known in {"in_catalog": shared, "in_record": owned}.items():
-        checked = checked.join(known.distinct().withColumn(flag, F.lit(True)), known.columns, "left")
+        checked = checked.join(
+            known.distinct().withColumn(flag, F.lit(True)), known.columns, "left"
+        )
     return (
         checked.groupBy("kind", "style", "subject_key")
         .agg(F.expr("count(*) AS written"), F.expr("count_if(in_catalog OR in_record) AS resolved"))
@@ -103,7 +107,10 @@ def evaluation_errors(store: ClinicalStore, period: MeasurementPeriod) -> DataFr
         """A row for each check: the problem that is plain to see, and a period still to be read."""
         structs = (F.struct(plain.alias("plain"), span.alias("period")) for plain, span in checks)
         return store.table(table).select(
-            *IDENTITY, F.lit(table).alias("source_table"), "resource_type", F.inline(F.array(*structs))
+            *IDENTITY,
+            F.lit(table).alias("source_table"),
+            "resource_type",
+            F.inline(F.array(*structs)),
         )
 
     def choice_check(table: str, name: str) -> tuple[Column, Column]:

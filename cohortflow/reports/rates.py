@@ -46,7 +46,9 @@ def screening_by_stratum(store: ClinicalStore, period: MeasurementPeriod) -> Dat
         .withColumn("stratum", F.explode_outer("strata"))
         .fillna(NO_STRATUM, ["stratum"])
         .groupBy("dimension", "stratum")
-        .agg(*_counts(patient_count="true", unknown_count="denominator IS NULL", **_SCREENING_COUNTS))
+        .agg(
+            *_counts(patient_count="true", unknown_count="denominator IS NULL", **_SCREENING_COUNTS)
+        )
         .withColumn("rate", F.expr(_SCREENING_RATE))
     )
 
@@ -106,7 +108,9 @@ def statin_by_facility(store: ClinicalStore, period: MeasurementPeriod) -> DataF
     verdicts = {f"{v}_count": f"verdict = '{v}'" for v in ("excluded", "met", "excepted", "missed")}
     return (
         stays.fillna(NO_STRATUM, ["facility_id"])
-        .select("facility_id", F.explode(F.array(quarter, F.lit(0))).alias("quarter"), F.expr(verdict))
+        .select(
+            "facility_id", F.explode(F.array(quarter, F.lit(0))).alias("quarter"), F.expr(verdict)
+        )
         .groupBy("facility_id", "quarter")
         .agg(*_counts(stay_count="true", **verdicts))
         .withColumn("rate", F.expr("try_divide(met_count, met_count + missed_count)"))

@@ -29,7 +29,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without a master, the one given to `spark-submit` is used."""
-    builder = SparkSession.builder.appName("cohortflow").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("cohortflow").config(
+        map={**SETTINGS, **(settings or {})}
+    )
     return (builder.master(master) if master else builder).getOrCreate()
 
 

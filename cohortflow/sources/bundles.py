@@ -122,7 +122,8 @@ def bundle_text(bundle_type: str, entries: Column | str) -> Column:
 
 def _nodes(entries: str, depth: str) -> str:
     """SQL that pairs each of a list of entries with its depth, its header and its resource type."""
-    headed = f"transform({entries}, e -> struct(e AS entry, try_cast(e AS {_HEADER.json_type}) AS header))"
+    header = f"try_cast(entry AS {_HEADER.json_type})"
+    headed = f"transform({entries}, entry -> struct(entry AS entry, {header} AS header))"
     resource_type = STRING.read("h.header.resource.resourceType")
     return f"""transform({headed}, h -> named_struct(
         'depth', {depth}, 'type', {resource_type}, 'header', h.header, 'entry', h.entry))"""

@@ -11,15 +11,16 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.concepts import Concept
+from cohortflow.functions.extensions import Extensions
 from cohortflow.functions.literals import quoted_list
 from cohortflow.functions.references import named_id
 from cohortflow.operators.terminology import SetNames, Terminology
 from cohortflow.sources.bundles import REJECTED, parse_patient_files, resource_text
-from cohortflow.sources.datatypes import STRING
+from cohortflow.sources.datatypes import EXTENSION, STRING, ListOf
 from cohortflow.sources.resources import RESOURCE_TYPES, columns_of, types_in, with_typed_columns
 from cohortflow.sources.store import ClinicalStore
 from cohortflow.storage import OutputTable, scratch_folder
@@ -125,6 +126,11 @@ class LandedCharts:
 
     rows: DataFrame
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> LandedCharts:
+        """The charts that an earlier job landed in this output table."""
+        return cls(OutputTable(spark, path).latest())
+
     @property
     def files(self) -> DataFrame:
         """One row per input file, with its outcome and, if it was rejected, its text."""
@@ -169,6 +175,14 @@ class LandedCharts:
         return self.rows.where(f"section IN {quoted_list(resource_types)}")
 
 
+def resource_extensions() -> Extensions:
+    """The extensions of any resource in a `ChartStore` whose type was landed with its JSON."""
+    extensions = ListOf(EXTENSION)
+    resource = "parse_json(resource_key.json)"
+    member = f"try_variant_get({resource}, '$.extension', '{extensions.json_type}')"
+    return Extensions(extensions.read(member))
+
+
 class ChartStore(ClinicalStore):
     """A store of landed patient files. Nothing in it is shared between files, or repeated."""
 
@@ -205,4 +219,6 @@ class ChartStore(ClinicalStore):
             )
             resolved = resolved.withColumn("_key", wanted)
             resolved = resolved.join(found, ["subject_key", "_key"], "left")
-        return resolved.select(*rows.columns, F.least("_by_resource_id", "_by_full_url").alias(name))
+        return resolved.select(
+            *rows.columns, F.least("_by_resource_id", "_by_full_url").alias(name)
+        )

@@ -22,7 +22,7 @@ class Datatype(ABC):
         """SQL that gives a value of `sql_type` its JSON member names, ready for `to_json`."""
 
     def in_entry(self, path: str = "") -> str:
-        """SQL for the resource in the variant `entry`, or a path in it, as a value of `json_type`."""
+        """SQL for the resource in the variant `entry`, or a path in it, cast to `json_type`."""
         return f"try_variant_get(entry, '$.resource{path}', '{self.json_type}')"
 
     def write_element(self, value: str) -> str:

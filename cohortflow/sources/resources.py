@@ -96,7 +96,9 @@ RESOURCE_TYPES = {
             status=STRING,
             encounter_type=Member("type", ListOf(CONCEPT)),
             visit_period=Member("period", PERIOD),
-            discharge_disposition=Member("hospitalization", Inside("dischargeDisposition", CONCEPT)),
+            discharge_disposition=Member(
+                "hospitalization", Inside("dischargeDisposition", CONCEPT)
+            ),
             diagnoses=Member("diagnosis", ListOf(_DIAGNOSIS)),
             locations=Member("location", ListOf(_LOCATION_STAY)),
         ),
@@ -233,7 +235,9 @@ def with_typed_columns(resources: DataFrame, resource_types: Iterable[str]) -> D
     columns = {name: datatype for name, datatype in columns_of(schemas).items() if name not in kept}
 
     def member(column: str) -> str:
-        sources = [f"_{t}.{s.fields[column].name}" for t, s in schemas.items() if column in s.fields]
+        sources = [
+            f"_{t}.{s.fields[column].name}" for t, s in schemas.items() if column in s.fields
+        ]
         return f"coalesce({', '.join(sources)}) AS {column}"
 
     casts = (

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortflow.operators.terminology import Terminology
 from cohortflow.sources.bundles import explode_resources, parse_documents
 from cohortflow.sources.datatypes import STRING, Inside, ListOf, Record
-from cohortflow.sources.documents import read_documents
+from cohortflow.sources.documents import is_table, read_documents
+from cohortflow.storage import OutputTable
 from cohortflow.vocabulary import EXAMPLE, Vocabulary
 
 _INCLUDE = Record(system=STRING, concept=ListOf(Record(code=STRING, display=STRING)))
@@ -15,7 +16,13 @@ _VALUESET = Record(url=STRING, compose=Inside("include", ListOf(_INCLUDE)))
 def read_terminology(
     spark: SparkSession, path: str, vocabulary: Vocabulary = EXAMPLE
 ) -> Terminology:
-    """The value sets in a folder or table of documents. Definitions of one url are united."""
+    """The value sets in a folder or table of documents. Definitions of one url are united.
+
+    The path may also be the output of `jobs.ingest.load_valuesets`, whose code table is then used.
+    """
+    merged = OutputTable(spark, f"{path}/codes")
+    if not is_table(path) and merged.commits():
+        return Terminology(merged.latest(), vocabulary)
     entries = valueset_entries(parse_documents(read_documents(spark, path)))
     return Terminology(entries.where("valueset_url IS NOT NULL"), vocabulary)
 

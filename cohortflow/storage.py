@@ -114,7 +114,7 @@ class OutputTable:
         return self.read([self.commit(df, label)], df.schema)
 
     def append_once(self, df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> str:
-        """Add the rows to the log unless it has a commit with this label, and return that folder."""
+        """Add the rows to the log unless a commit has this label, and return that commit's path."""
         return self.find(label) or self.commit(df, label, partition_by)
 
     def latest(self, schema: StructType | str | None = None) -> DataFrame:
@@ -128,7 +128,9 @@ class OutputTable:
     def partitions(self, column: str, values: Sequence[int], schema: StructType | str) -> DataFrame:
         """The log's rows with these values of its partition column. No other folder is opened."""
         finished = {commit.path for commit in self.commits()}
-        found = matching_paths(self.spark, f"{self.path}/*/{column}={{{','.join(map(str, values))}}}")
+        found = matching_paths(
+            self.spark, f"{self.path}/*/{column}={{{','.join(map(str, values))}}}"
+        )
         return self.read([path for path in found if path.rpartition("/")[0] in finished], schema)
 
     def read(
@@ -142,7 +144,7 @@ class OutputTable:
 
 
 def publish(df: DataFrame, path: str | None = None, file_format: str = "parquet") -> DataFrame:
-    """Write results to an output table, in scratch space if no path is given, and read them back."""
+    """Write results to an output table, or to scratch space without a path, and read them back."""
     spark = df.sparkSession
     return OutputTable(spark, path or scratch_folder(spark), file_format).publish(df)
 

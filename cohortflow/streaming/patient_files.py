@@ -74,7 +74,7 @@ class BundleIngest:
 
 
 class ScreeningStream:
-    """Append the screening result of each arriving file to `results`, and rejects to `quarantine`."""
+    """Append each arriving file's screening result to `results`, and rejects to `quarantine`."""
 
     SCHEMA = (
         "file_path string, sender string, modified_at timestamp, patient_id string,"

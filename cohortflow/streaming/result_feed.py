@@ -70,7 +70,9 @@ class CotestDetector:
             return table.append_once(dated, batch_label(batch_id), partition_by=["taken"])
 
         arrived = self.tests.read([append(self.tests, batch, "*")], batch.schema)
-        reach = F.array(partition(-screening.COTEST_TOLERANCE), partition(screening.COTEST_TOLERANCE))
+        reach = F.array(
+            partition(-screening.COTEST_TOLERANCE), partition(screening.COTEST_TOLERANCE)
+        )
         touched = [row[0] for row in arrived.select(F.explode(reach)).distinct().collect()]
         nearby = self.tests.partitions("taken", touched, batch.schema)
         theirs = nearby.join(arrived.select("subject_key"), "subject_key", "semi").distinct()
@@ -131,7 +133,9 @@ class LastPapTests(RunningTotals):
             ended.where("end_at IS NOT NULL")
             .dropDuplicates(_OBSERVATION_KEY)
             .groupBy("subject_key")
-            .agg(F.expr("count(*) AS pap_count"), F.expr("max(struct(end_at, resource_id)) AS last"))
+            .agg(
+                F.expr("count(*) AS pap_count"), F.expr("max(struct(end_at, resource_id)) AS last")
+            )
             .select(
                 "subject_key",
                 "pap_count",

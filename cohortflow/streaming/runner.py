@@ -18,7 +18,7 @@ class Pace:
 
     def start(self, writer: DataStreamWriter, output: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
 
     def for_each_batch(
         self,

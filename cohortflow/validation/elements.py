@@ -90,7 +90,9 @@ def built_in_elements(spark: SparkSession) -> DataFrame:
 
 
 _ELEMENT_DEFINITION = Record(
-    path=STRING, min=INTEGER, max=STRING, contentReference=STRING, type=ListOf(Inside("code", STRING))
+    path=STRING, min=INTEGER, max=STRING, contentReference=STRING, type=ListOf(
+        Inside("code", STRING)
+    )
 )
 _STRUCTURE_DEFINITION = Record(
     derivation=STRING, snapshot=Inside("element", ListOf(_ELEMENT_DEFINITION))

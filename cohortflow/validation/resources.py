@@ -120,7 +120,7 @@ def _match_members(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _check_values(rows: DataFrame) -> DataFrame:
-    """Judge the primitives, and keep only the findings and the objects that are still to be opened."""
+    """Judge the primitives, and keep only findings and objects that are still to be opened."""
     kinds = " ".join(f"WHEN '{name}' THEN '{kind}'" for name, (kind, _) in PRIMITIVES.items())
     layouts = " ".join(
         rf"WHEN '{name}' THEN text RLIKE r'^(?:{pattern})\z'"

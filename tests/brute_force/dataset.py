@@ -203,7 +203,8 @@ class Dataset:
                 includes = member(resource, "compose.include", list)
                 for include in includes or [] if resource["resourceType"] == "ValueSet" else []:
                     for concept in member(include, "concept", list) or []:
-                        key = _text(resource, "url"), _text(include, "system"), _text(concept, "code")
+                        system, code = _text(include, "system"), _text(concept, "code")
+                        key = _text(resource, "url"), system, code
                         if None not in key:
                             found.append((*key, _text(concept, "display"), file["file_path"]))
         return found
@@ -245,7 +246,9 @@ class Dataset:
 
     def _read_file(self, file):
         file.root, file.entries = parse(file.json_text) or (None, [])
-        places = [n for n, entry in enumerate(file.entries) if entry[2]["resourceType"] == "Patient"]
+        places = [
+            n for n, entry in enumerate(file.entries) if entry[2]["resourceType"] == "Patient"
+        ]
         file.patient_count, file.patient_id, file.chart, file.record = len(places), None, {}, None
         if not places:
             return file

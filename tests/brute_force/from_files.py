@@ -1,4 +1,4 @@
-"""The rows that each query over raw files should return. JSON columns are given as parsed values."""
+"""The rows that each query over raw files should return, with JSON columns as parsed values."""
 
 from collections import defaultdict
 
@@ -56,7 +56,9 @@ def flatten_bundles(data):
 def normalize_bundles(data):
     for f in (file for file in data.files if file.root is not None):
         keys = ",".join(f"{r['resourceType']}/{_own_id(r) or ''}" for _, _, r in f.entries)
-        flat = [({} if url is None else {"fullUrl": url}) | {"resource": r} for _, url, r in f.entries]
+        flat = [
+            ({} if url is None else {"fullUrl": url}) | {"resource": r} for _, url, r in f.entries
+        ]
         bundle = {"resourceType": "Bundle", "type": "document", "entry": flat}
         yield f.file_path, len(flat), keys, bundle
 
@@ -65,7 +67,8 @@ def normalize_bundles(data):
 def land_resource_tables(data):
     for f in data.charts:
         for position, row in f.chart.items():
-            concept = row.get("code") or row.get("payer_type") or (row.get("encounter_type") or [None])[0]
+            first_type = (row.get("encounter_type") or [None])[0]
+            concept = row.get("code") or row.get("payer_type") or first_type
             start = earliest(read_time(row.get("authored_on")))
             for choice in ("visit", "cover", "effective", "onset", "performed"):
                 if chosen(row, choice)[0] != "none":

@@ -142,7 +142,9 @@ def statin_exclusions(r):
 
 @per_subject
 def statin_orders(r):
-    return [(_id(order.resource), earliest(order.time), order.not_given) for order in r.statin_orders()]
+    return [
+        (_id(order.resource), earliest(order.time), order.not_given) for order in r.statin_orders()
+    ]
 
 
 @per_subject
@@ -175,7 +177,8 @@ def statin_rate_by_facility(data):
         for s in r.statin_stays():
             facility = r.facility(s.encounter)[1] or "(none)"
             for quarter in (0, (bounds(s.visit)[1].month + 2) // 3):
-                groups[facility, quarter][[s.excluded, s.numerator, s.excepted, True].index(True)] += 1
+                verdict = [s.excluded, s.numerator, s.excepted, True].index(True)
+                groups[facility, quarter][verdict] += 1
     return [(*key, sum(n), *n, _ratio(n[1], n[1] + n[3])) for key, n in groups.items()]
 
 
@@ -302,7 +305,9 @@ def frailty_exclusions(r):
 
 @per_subject
 def long_term_care_periods(r):
-    return [(stamp(start), stamp(end), n, (end - start) // DAY) for start, end, n in r.care_spells()]
+    return [
+        (stamp(start), stamp(end), n, (end - start) // DAY) for start, end, n in r.care_spells()
+    ]
 
 
 @per_patient
@@ -380,7 +385,10 @@ def medication_codes(r):
         origin, drug = "inline", request["code"]
         if drug is None:
             medication = r.named("Medication", request["medication_reference"])
-            origin, drug = ("referenced", medication["code"]) if medication else ("unresolved", None)
+            origin, drug = ("referenced", medication["code"]) if medication else (
+                "unresolved",
+                None,
+            )
         yield _id(request), origin, *first_coding(drug), r.in_set(drug, "statin")
 
 
@@ -416,7 +424,11 @@ def normalize_observations(r):
 
 
 def _main_codings(resource):
-    return set(codings([*(resource.get("encounter_type") or []), *map(resource.get, ("payer_type", "code"))]))
+    return set(
+        codings(
+            [*(resource.get("encounter_type") or []), *map(resource.get, ("payer_type", "code"))]
+        )
+    )
 
 
 def sets_of(resource, valuesets):
@@ -577,7 +589,11 @@ def reference_integrity(data):
     for r in data.subjects:
         for x in r.resources:
             for kind, types, references in (
-                ("diagnosis", "Condition", [d.get("reference") for d in entries(x.get("diagnoses"))]),
+                (
+                    "diagnosis",
+                    "Condition",
+                    [d.get("reference") for d in entries(x.get("diagnoses"))],
+                ),
                 ("location", "Location", [p.get("reference") for p in entries(x.get("locations"))]),
                 ("medication", "Medication", [x.get("medication_reference")]),
                 ("device", "Device", [x.get("device_reference")]),
@@ -615,7 +631,11 @@ def time_quality_profile(data):
 
 @per_subject
 def evaluation_errors(r):
-    found = {(_id(stay), "Encounter", "encounters", "several_ed_visits") for stay in r.inpatient_stays() if len(r.ed_visits(stay)) > 1}
+    found = {
+        (_id(stay), "Encounter", "encounters", "several_ed_visits")
+        for stay in r.inpatient_stays()
+        if len(r.ed_visits(stay)) > 1
+    }
     for resource in r.resources:
         problems = ["several_principal_diagnoses"] if r.principal(resource)[0] > 1 else []
         for choice in ("effective", "onset", "abatement", "performed", "visit"):
@@ -625,7 +645,9 @@ def evaluation_errors(r):
             if form == "period":
                 start, end = read_time(value["start"]), read_time(value["end"])
                 problems += ["reversed_period"] if start and end and start.lo > end.hi else []
-        found |= {(_id(resource), resource["resource_type"], resource["table"], p) for p in problems}
+        found |= {
+            (_id(resource), resource["resource_type"], resource["table"], p) for p in problems
+        }
     return [(table, kind, resource_id, problem) for resource_id, kind, table, problem in found]
 
 

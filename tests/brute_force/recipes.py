@@ -42,7 +42,9 @@ def _intervals(r, resource_type, choice, **equal):
 
 
 def _ldl(r):
-    return [(o, read_time(o["issued"])) for o in r.find("Observation", "ldl", status="final amended")]
+    return [
+        (o, read_time(o["issued"])) for o in r.find("Observation", "ldl", status="final amended")
+    ]
 
 
 def _after_midnight(time, millis=0):
@@ -53,7 +55,8 @@ def _after_midnight(time, millis=0):
 def file_inventory(data):
     for f in data.files:
         content = f.json_text.encode()
-        yield f.file_path, f.sender, f.modified_at, len(content), hashlib.sha256(content).hexdigest()
+        checksum = hashlib.sha256(content).hexdigest()
+        yield f.file_path, f.sender, f.modified_at, len(content), checksum
 
 
 @whole
@@ -65,14 +68,17 @@ def document_shapes(data):
 
 @whole
 def files_without_one_patient(data):
-    return [(f.file_path, f.sender, n) for f in data.files if f.root and (n := f.patient_count) != 1]
+    return [
+        (f.file_path, f.sender, n) for f in data.files if f.root and (n := f.patient_count) != 1
+    ]
 
 
 @whole
 def chart_index(data):
     for f in data.charts:
         for place, row in f.chart.items():
-            yield f.sender, f.patient_id, f.file_path, place, row["resource_type"], row["resource_id"]
+            identity = row["resource_type"], row["resource_id"]
+            yield f.sender, f.patient_id, f.file_path, place, *identity
 
 
 @whole
@@ -87,7 +93,8 @@ def encounters_in_files(data):
 def observation_values_in_files(data):
     for path, place, o in _typed(data, "Observation"):
         quantity = map((o["value_quantity"] or {}).get, ("value", "unit"))
-        yield path, place, *first_coding(o["code"]), *quantity, o["value_integer"], o["value_boolean"]
+        others = o["value_integer"], o["value_boolean"]
+        yield path, place, *first_coding(o["code"]), *quantity, *others
 
 
 @whole
@@ -126,7 +133,9 @@ def refused_prescriptions(r):
 
 @per_subject
 def absent_cervix_conditions(r):
-    return [[c["resource_id"]] for c in r.find("Condition") if has(c["code"], "clinical-ext", "K7001")]
+    return [
+        [c["resource_id"]] for c in r.find("Condition") if has(c["code"], "clinical-ext", "K7001")
+    ]
 
 
 @per_subject
@@ -197,7 +206,12 @@ def coded_results(r):
 
 @per_subject
 def encounter_stages(r):
-    stages = {"planned": "ahead", "finished": "over", "cancelled": "void", "entered-in-error": "void"}
+    stages = {
+        "planned": "ahead",
+        "finished": "over",
+        "cancelled": "void",
+        "entered-in-error": "void",
+    }
     stages |= dict.fromkeys(["arrived", "triaged", "in-progress", "onleave"], "under way")
     return [(e["resource_id"], stages.get(e["status"], "unknown")) for e in r.find("Encounter")]
 
@@ -215,7 +229,9 @@ def observation_intervals(r):
 
 @per_subject
 def allergy_onsets(r):
-    return [(key, *bounds(span)) for key, span in _intervals(r, "AllergyIntolerance", "onset").items()]
+    return [
+        (key, *bounds(span)) for key, span in _intervals(r, "AllergyIntolerance", "onset").items()
+    ]
 
 
 @per_subject
@@ -226,7 +242,8 @@ def abated_conditions(r):
 @per_subject
 def prevalent_conditions(r):
     for key, start, *_, end, _ in condition_prevalence_periods(r):
-        began, lasted = start and start <= stamp(YEAR_2019.end), end and end >= stamp(YEAR_2019.start)
+        began = start and start <= stamp(YEAR_2019.end)
+        lasted = end and end >= stamp(YEAR_2019.start)
         yield key, all_of(began, lasted)
 
 
@@ -238,7 +255,9 @@ def preexisting_conditions(r):
 
 @per_subject
 def ldl_results_in_period(r):
-    return [(o["resource_id"], earliest(time)) for o, time in _ldl(r) if YEAR_2019.has_instant(time)]
+    return [
+        (o["resource_id"], earliest(time)) for o, time in _ldl(r) if YEAR_2019.has_instant(time)
+    ]
 
 
 @per_subject
@@ -284,7 +303,10 @@ def follow_up_windows(r):
 
 @per_subject
 def encounter_midnights(r):
-    return [(e["resource_id"], visit(e) and _after_midnight(visit(e).start)) for e in r.find("Encounter")]
+    return [
+        (e["resource_id"], visit(e) and _after_midnight(visit(e).start))
+        for e in r.find("Encounter")
+    ]
 
 
 @per_subject
@@ -345,10 +367,14 @@ def stays_with_procedure(r):
 
 @per_subject
 def ldl_before_statin_orders(r):
-    results = [(t.lo, o["resource_id"], o["value_quantity"] or {}) for o, t in _ldl(r) if t and t.full]
+    results = [
+        (t.lo, o["resource_id"], o["value_quantity"] or {}) for o, t in _ldl(r) if t and t.full
+    ]
     for order in r.statin_orders():
         timed = order.time and order.time.full
-        found = [result for result in results if timed and 0 <= order.time.lo - result[0] <= 30 * DAY]
+        found = [
+            result for result in results if timed and 0 <= order.time.lo - result[0] <= 30 * DAY
+        ]
         _, last, quantity = max(found, default=(None, None, {}))
         yield order.resource["resource_id"], len(found), last, *map(quantity.get, ("value", "unit"))
 
@@ -377,7 +403,9 @@ def admissions_by_diagnosis(data):
     groups = defaultdict(list)
     for r in data.subjects:
         for stay in r.inpatient_stays():
-            groups[first_coding((r.principal(stay)[1] or {}).get("code"))].append(visit(stay).length)
+            groups[first_coding((r.principal(stay)[1] or {}).get("code"))].append(
+                visit(stay).length
+            )
     return [(*coding, len(lengths), sum(lengths)) for coding, lengths in groups.items()]
 
 
@@ -392,7 +420,9 @@ def referenced_statins(r):
 @per_subject
 def condition_provenance(r):
     for key in (condition["resource_id"] for condition in r.find("Condition")):
-        found = [p["resource_id"] for p in r.find("Provenance") if key in map(tail, p["targets"] or [])]
+        found = [
+            p["resource_id"] for p in r.find("Provenance") if key in map(tail, p["targets"] or [])
+        ]
         yield key, len(found), found[0] if len(found) == 1 else None
 
 
@@ -406,7 +436,8 @@ def peak_glucose_per_stay(r):
     readings = [
         (span, o["value_quantity"]["value"])
         for o in r.find("Observation", "glucose")
-        if (span := r.interval(o, "effective")) and (o["value_quantity"] or {}).get("unit") == "mg/dL"
+        if (span := r.interval(o, "effective"))
+        and (o["value_quantity"] or {}).get("unit") == "mg/dL"
     ]
     for stay in r.inpatient_stays():
         start, end = visit(stay)
@@ -416,7 +447,9 @@ def peak_glucose_per_stay(r):
 
 @per_subject
 def enrollment_spells(r):
-    return [(stamp(start), stamp(end), n) for start, end, n in merged(_covers(r).values(), YEAR_2019)]
+    return [
+        (stamp(start), stamp(end), n) for start, end, n in merged(_covers(r).values(), YEAR_2019)
+    ]
 
 
 @per_patient
@@ -479,7 +512,8 @@ def care_program_members(r):
 @whole
 def patients_by_birth_place(data):
     places = (r.extensions("base/birth-place") for r in data.patients)
-    return Counter(found[0]["value_string"] if len(found) == 1 else None for found in places).items()
+    only = (found[0]["value_string"] if len(found) == 1 else None for found in places)
+    return Counter(only).items()
 
 
 @per_subject

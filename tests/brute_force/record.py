@@ -37,7 +37,9 @@ def visit(encounter):
 
 def merged(periods, days):
     """The (start, end, number of periods) of each unbroken spell within a measurement period."""
-    clipped = [(max(p.start.lo, days.start), min(p.end.hi, days.end)) for p in periods if days.overlaps(p)]
+    clipped = [
+        (max(p.start.lo, days.start), min(p.end.hi, days.end)) for p in periods if days.overlaps(p)
+    ]
     spells = []
     for start, end in sorted(clipped):
         if spells and start <= spells[-1][1] + 1:
@@ -48,7 +50,7 @@ def merged(periods, days):
 
 
 class Record:
-    """Resources are dicts of their table's columns, plus `resource_type` and a tie-break `order`."""
+    """Resources are dicts of their table's columns, `resource_type` and a tie-break `order`."""
 
     def __init__(self, key, patient, resources, valuesets, catalog=None):
         self.key = key
@@ -128,7 +130,7 @@ class Record:
                 taken and days.looks_back_on(taken.end, 5) and aged(self.birth, taken.start, 30)
             )
             test.cotested = bool(taken) and any(
-                hpv and hpv.start.hi - taken.start.lo <= DAY and taken.start.hi - hpv.start.lo <= DAY
+                hpv and max(hpv.start.hi - taken.start.lo, taken.start.hi - hpv.start.lo) <= DAY
                 for hpv in hpv_times
             )
             tests.append(test)
@@ -160,7 +162,9 @@ class Record:
         s.cotests = [test.resource for test in s.paps if test.in_5 and test.cotested]
         s.numerator = bool(s.in_3 or s.cotests)
         s.flags = (s.eligible, s.excluded, s.numerator)
-        s.lists = [[test.resource for test in s.paps], s.in_3, s.in_5, s.cotests, s.absent, s.removed]
+        s.lists = [
+            [test.resource for test in s.paps], s.in_3, s.in_5, s.cotests, s.absent, s.removed
+        ]
         outcomes = {
             "unknown": s.eligible is None,
             "not_eligible": not s.eligible,
@@ -216,7 +220,8 @@ class Record:
         return [
             e
             for e in candidates
-            if time.full and visit(e) and visit(e).end.full and 0 <= time.lo - visit(e).end.lo <= HOUR
+            if time.full and visit(e) and visit(e).end.full
+            if 0 <= time.lo - visit(e).end.lo <= HOUR
         ]
 
     def last_before(self, candidates, time):
@@ -228,9 +233,15 @@ class Record:
         return self.handing_over(finished, visit(stay).start)
 
     def extended(self, stay):
-        observed = self.last_before(self.find("Encounter", "observation-services"), visit(stay).start)
-        emergency = self.last_before(self.find("Encounter", "ed-visit"), visit(observed or stay).start)
-        return observed, emergency, Period(visit(emergency or observed or stay).start, visit(stay).end)
+        observed = self.last_before(
+            self.find("Encounter", "observation-services"), visit(stay).start
+        )
+        emergency = self.last_before(
+            self.find("Encounter", "ed-visit"), visit(observed or stay).start
+        )
+        return observed, emergency, Period(
+            visit(emergency or observed or stay).start, visit(stay).end
+        )
 
     def icu_entries(self, encounter):
         whole = visit(encounter)
@@ -244,7 +255,9 @@ class Record:
         return sorted(found, key=lambda entry: entry[1].start.lo)
 
     def facility(self, encounter):
-        places = (self.named("Location", e.get("reference")) for e in entries(encounter["locations"]))
+        places = (
+            self.named("Location", e.get("reference")) for e in entries(encounter["locations"])
+        )
         first = place = next(filter(None, places), None)
         path = []
         while place and place["parent_reference"] is not None and place not in path:
@@ -275,7 +288,9 @@ class Record:
                 and r["status"] == "completed"
                 and self.in_set(r.get("reason_code"), "medical-reason patient-refusal"),
             )
-            for r in self.find("MedicationRequest", "statin", status="active completed", intent="order")
+            for r in self.find(
+                "MedicationRequest", "statin", status="active completed", intent="order"
+            )
             if has(r.get("category"), "request-category", "community", "discharge")
         ]
 
@@ -283,7 +298,11 @@ class Record:
         return [
             a
             for a in self.find("AllergyIntolerance", "statin-allergen")
-            if (a["clinical_status"] is None or has(a["clinical_status"], "allergy-clinical", "active"))
+            if (
+                a["clinical_status"] is None or has(
+                    a["clinical_status"], "allergy-clinical", "active"
+                )
+            )
             and has(a["verification_status"], "allergy-verification", "confirmed", "unconfirmed")
         ]
 
@@ -309,7 +328,9 @@ class Record:
         for stay in stays:
             start, end = stay.visit
             whole = self.extended(stay.encounter)[2]
-            stay.by_disposition = self.in_set(stay.encounter.get("discharge_disposition"), EXCLUDING)
+            stay.by_disposition = self.in_set(
+                stay.encounter.get("discharge_disposition"), EXCLUDING
+            )
             stay.by_comfort = any(
                 time and whole.start.hi <= time.lo and time.hi <= end.lo
                 for _, time in self.comfort_measures()
@@ -352,9 +373,13 @@ class Record:
             "Numerator": [s.encounter for s in stays if s.numerator],
             "Denominator Exclusion": [s.encounter for s in stays if s.excluded],
             "Denominator Exception": [s.encounter for s in stays if s.excepted],
-            "Encounter with Max LDL less than 70 mg per dL": [s.encounter for s in stays if s.low_ldl],
+            "Encounter with Max LDL less than 70 mg per dL": [
+                s.encounter for s in stays if s.low_ldl
+            ],
             "Statin at Discharge": [order.resource for order in orders],
-            "Statin Not Given at Discharge": [order.resource for order in orders if order.not_given],
+            "Statin Not Given at Discharge": [
+                order.resource for order in orders if order.not_given
+            ],
             "Statin Allergy": self.statin_allergies(),
             "SDE Payer": [coverage for coverage, _ in self.payers()],
         }

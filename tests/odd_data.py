@@ -1,4 +1,4 @@
-"""A small data folder full of odd rows. All of it, corrupt files included, is made up for the tests.
+"""A small data folder of odd rows. All of it, corrupt files included, is made up for the tests.
 
 Times crowd around a few boundaries on a half-hour grid, so that ties, touching periods and
 hand-overs are common. Subject 0 holds a third of all rows.
@@ -17,11 +17,14 @@ from tests.brute_force.values import SYSTEM, VALUESET
 SETS = {
     "Encounter": """office-visit wellness-visit preventive-established preventive-initial home-care
         inpatient inpatient inpatient non-elective-inpatient non-elective-inpatient
-        non-elective-inpatient non-elective-inpatient ed-visit ed-visit ed-visit observation-services
+        non-elective-inpatient non-elective-inpatient
+        ed-visit ed-visit ed-visit observation-services
         observation-services acute-inpatient residential-care nursing-facility nonacute-inpatient
         observation-care ed-care outpatient frailty-encounter""",
-    "Observation": "pap-test pap-test hpv-test ldl ldl frailty-symptom glucose systolic-pressure body-weight",
-    "Condition": "ischemic-stroke ischemic-stroke hemorrhagic-stroke advanced-illness frailty-diagnosis",
+    "Observation": """pap-test pap-test hpv-test ldl ldl frailty-symptom glucose
+        systolic-pressure body-weight""",
+    "Condition": """ischemic-stroke ischemic-stroke hemorrhagic-stroke advanced-illness
+        frailty-diagnosis""",
     "Care": "hysterectomy hospice-care comfort-measures comfort-measures other-care other-care",
     "Discharge": "acute-transfer left-against-advice expired home-hospice facility-hospice",
     "Drug": "statin statin dementia-medication",
@@ -75,7 +78,9 @@ def write_odd_data(folder, schemas_from, seed=7):
 class Inventor(random.Random):
     def tables(self, subjects=150, files=90):
         tables = {"valueset_files": self.valueset_files(), "catalog_resources": self.catalog()}
-        tables["patients"] = [self.stored(key, self.patient(subjects)) for key in range(subjects - 5)]
+        tables["patients"] = [
+            self.stored(key, self.patient(subjects)) for key in range(subjects - 5)
+        ]
         for key in range(subjects):
             for table, rows in self.record(size=subjects // 2 if key == 0 else 1).items():
                 for row in (self.stored(key, row) for row in rows):
@@ -92,7 +97,9 @@ class Inventor(random.Random):
         return self.mostly([self.mostly(make()) for _ in range(self.randint(1, most))], None, [])
 
     def stored(self, key, row):
-        at = datetime(2020, 1, 1, tzinfo=UTC) + timedelta(days=self.choice([-900, -400, -9, -1, 0, 40]))
+        at = datetime(2020, 1, 1, tzinfo=UTC) + timedelta(
+            days=self.choice([-900, -400, -9, -1, 0, 40])
+        )
         return {"subject_key": key, "last_updated": at} | row
 
     def instant(self):
@@ -102,19 +109,29 @@ class Inventor(random.Random):
 
     def time(self, instant=None):
         instant = instant or self.instant()
-        zone, minutes = self.choice([("Z", 0), ("", 0), ("-05:00", -300), ("+14:00", 840), ("+05:30", 330)])
+        zone, minutes = self.choice(
+            [("Z", 0), ("", 0), ("-05:00", -300), ("+14:00", 840), ("+05:30", 330)]
+        )
         local = (instant + timedelta(minutes=minutes)).isoformat(timespec="milliseconds")
         full = local.removesuffix(".000") + zone if self.random() < 0.8 else f"{local}987{zone}"
-        return self.mostly(full, local[:10], local[:10], local[:7], local[:4], None, self.choice(UNREADABLE))
+        return self.mostly(
+            full, local[:10], local[:10], local[:7], local[:4], None, self.choice(UNREADABLE)
+        )
 
     def period(self):
         start = self.instant()
         hours = self.choice([0, 0.5, 0.5, 1, 1, 2, 3, 24, 50, 24 * 120, 24 * 121, -1])
-        return self.mostly({"start": self.time(start), "end": self.time(start + timedelta(hours=hours))})
+        return self.mostly(
+            {"start": self.time(start), "end": self.time(start + timedelta(hours=hours))}
+        )
 
     def age(self):
-        value = self.mostly(self.choice(["0", "1", "30", "30.9", "400"]), "-1", "9000", "1e15", None)
-        unit = self.mostly(self.choice(["a", "years", "mo", "month", "wk", "days"]), "yrs", "A", None)
+        value = self.mostly(
+            self.choice(["0", "1", "30", "30.9", "400"]), "-1", "9000", "1e15", None
+        )
+        unit = self.mostly(
+            self.choice(["a", "years", "mo", "month", "wk", "days"]), "yrs", "A", None
+        )
         return {"value": value and Decimal(value), "unit": unit}
 
     def choose(self, name, forms):
@@ -157,14 +174,25 @@ class Inventor(random.Random):
         return [f"{name}-1", f"{name}'s \\ ${{2}}"]
 
     def reference(self, kind, target):
-        odd = [f"https://x.example/{kind}/{target}", f"{kind}/{target}/_history/2", f"{kind}/1{target}"]
+        odd = [
+            f"https://x.example/{kind}/{target}",
+            f"{kind}/{target}/_history/2",
+            f"{kind}/1{target}",
+        ]
         return self.mostly(f"{kind}/{target}", *odd, f"urn:uuid:{kind}-{target}", str(target), None)
 
     def patient(self, subjects):
         def category():
-            coding = {"code": self.choice(["R1", "R2", "r,3", None]), "display": self.mostly("Made up")}
+            coding = {
+                "code": self.choice(["R1", "R2", "r,3", None]),
+                "display": self.mostly("Made up"),
+            }
             url = self.choice(["ombCategory", "detailed", "text", "Detailed"])
-            return {"url": url, "value_coding": self.mostly(coding), "value_string": self.mostly("x")}
+            return {
+                "url": url,
+                "value_coding": self.mostly(coding),
+                "value_string": self.mostly("x"),
+            }
 
         def extension():
             names = ["core/race", "core/ethnicity", "quality/care-program", "base/birth-place"]
@@ -200,10 +228,14 @@ class Inventor(random.Random):
 
     def observation(self):
         return {
-            "status": self.mostly("final", "amended", "corrected", "preliminary", "cancelled", None),
+            "status": self.mostly(
+                "final", "amended", "corrected", "preliminary", "cancelled", None
+            ),
             "code": self.concept("Observation"),
             "issued": self.time(),
-            **self.choose("effective", ["date_time"] * 4 + ["period", "period", "instant", "timing"]),
+            **self.choose(
+                "effective", ["date_time"] * 4 + ["period", "period", "instant", "timing"]
+            ),
             **self.choose("value", ["quantity"] * 5 + ["concept", "string", "boolean"]),
         }
 
@@ -219,8 +251,12 @@ class Inventor(random.Random):
     def allergy(self):
         return {
             "code": self.concept("Allergen"),
-            "clinical_status": self.choice([None, self.coded("allergy-clinical", "active", "inactive")]),
-            "verification_status": self.coded("allergy-verification", "confirmed", "unconfirmed", "no"),
+            "clinical_status": self.choice(
+                [None, self.coded("allergy-clinical", "active", "inactive")]
+            ),
+            "verification_status": self.coded(
+                "allergy-verification", "confirmed", "unconfirmed", "no"
+            ),
             **self.choose("onset", LIFE_FORMS),
         }
 
@@ -232,10 +268,14 @@ class Inventor(random.Random):
         if kind == "MedicationDispense":
             return row | {"code": self.concept("Drug"), "performed_date_time": self.time()}
         device = self.reference("Device", self.randrange(7))
-        return row | {"device_reference": device} | self.choose("performed", ["date_time", "period"])
+        return row | {"device_reference": device} | self.choose(
+            "performed", ["date_time", "period"]
+        )
 
     def care_request(self):
-        kind = self.choice(["ServiceRequest", "MedicationRequest", "MedicationRequest", "DeviceRequest"])
+        kind = self.choice(
+            ["ServiceRequest", "MedicationRequest", "MedicationRequest", "DeviceRequest"]
+        )
         row = {
             "resource_type": kind,
             "status": self.mostly(self.choice(["active", "completed"]), "stopped", None),
@@ -272,7 +312,9 @@ class Inventor(random.Random):
             "provenances": ("Provenance", 3, provenance),
         }
         return {
-            table: [{"resource_type": kind, "resource_id": str(n)} | make() for n in range(count * size)]
+            table: [
+                {"resource_type": kind, "resource_id": str(n)} | make() for n in range(count * size)
+            ]
             for table, (kind, count, make) in plan.items()
         }
 
@@ -298,8 +340,15 @@ class Inventor(random.Random):
         def valueset(name, codes):
             concepts = [{"code": code, "display": self.choice(["b", "a", None])} for code in codes]
             odd = [{"code": 7}, {}, "text"]
-            includes = [{"system": SYSTEM + "clinical", "concept": concepts + odd}, {"concept": concepts}]
-            return {"resourceType": "ValueSet", "url": VALUESET + name, "compose": {"include": includes}}
+            includes = [
+                {"system": SYSTEM + "clinical", "concept": concepts + odd},
+                {"concept": concepts},
+            ]
+            return {
+                "resourceType": "ValueSet",
+                "url": VALUESET + name,
+                "compose": {"include": includes},
+            }
 
         names = sorted({name for group in SETS.values() for name in group.split()})
         documents = [valueset(name, self.codes_of(name)[:1]) for name in names]
@@ -313,7 +362,9 @@ class Inventor(random.Random):
         for _ in range(self.choice([0, 0, 1, 3, 20])):
             start = self.randint(0, min(len(listed), 3))
             end = self.randint(start, len(listed))
-            listed[start:end] = [{"resource": {"resourceType": "Bundle", "entry": listed[start:end]}}]
+            listed[start:end] = [
+                {"resource": {"resourceType": "Bundle", "entry": listed[start:end]}}
+            ]
         return {"resourceType": "Bundle", "entry": listed}
 
     def as_json(self, row):
@@ -331,13 +382,18 @@ class Inventor(random.Random):
             return MEMBERS.get(column, first + "".join(map(str.title, rest)))
 
         def linked(items, member):
-            return [item and item | {member: {"reference": item.pop("reference", None)}} for item in items]
+            return [
+                item and item | {member: {"reference": item.pop("reference", None)}}
+                for item in items
+            ]
 
         resource = written({MEMBERS.get((kind, column), column): v for column, v in row.items()})
         rewrites = {
             "diagnoses": lambda items: {"diagnosis": linked(items, "condition")},
             "locations": lambda items: {"location": linked(items, "location")},
-            "dischargeDisposition": lambda concept: {"hospitalization": {"dischargeDisposition": concept}},
+            "dischargeDisposition": lambda concept: {
+                "hospitalization": {"dischargeDisposition": concept}
+            },
             "deviceReference": lambda text: {"device": {"reference": text}},
             "medicationReference": lambda text: {"medicationReference": {"reference": text}},
             "parentReference": lambda text: {"partOf": {"reference": text}},
@@ -356,9 +412,13 @@ class Inventor(random.Random):
             resource[link] = {"reference": self.reference("Patient", patient_id)}
         if kind == "Observation" and self.random() < 0.1:
             resource = {k: v for k, v in resource.items() if not k.startswith("value")}
-            resource |= self.choice([{"valueInteger": 0}, {"valueRatio": {}}, {"valueString": None}])
+            resource |= self.choice(
+                [{"valueInteger": 0}, {"valueRatio": {}}, {"valueString": None}]
+            )
         if self.random() < 0.12:
-            resource[self.choice(sorted(resource))] = self.choice([7, True, "text", ["list"], {}, None])
+            resource[self.choice(sorted(resource))] = self.choice(
+                [7, True, "text", ["list"], {}, None]
+            )
         if self.random() < 0.06:
             resource.pop("id")
         url = f"urn:uuid:{kind}-{row['resource_id']}"
@@ -376,7 +436,16 @@ class Inventor(random.Random):
         listed = [self.entry(row, patient_id) for row in rows] + [{}, None, {"resource": "text"}]
         text = json.dumps(self.nested(listed), indent=self.choice([None, 1]))
         broken = [
-            *("", " ", "null", "<Bundle/>", text[:-1], f"[{text}]", f"{text} trailing", text + text),
+            *(
+                "",
+                " ",
+                "null",
+                "<Bundle/>",
+                text[:-1],
+                f"[{text}]",
+                f"{text} trailing",
+                text + text,
+            ),
             *('{"resourceType": 5}', '{"resourceType": "Bundle"}', '{"resourceType": "Patient"}'),
             '{"resourceType": "Bundle", "entry": {"resource": {"resourceType": "Patient"}}}',
             text.replace("Bundle", "\\u0042undle").replace("/", "\\/"),

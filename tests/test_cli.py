@@ -58,7 +58,9 @@ def folders(spark, tmp_path):
         coding = CODINGS.get(name, {})
         include = {"system": coding.get("system"), "concept": [coding]}
         valueset = {"url": UNITED_STATES.valueset_url(name), "compose": {"include": [include]}}
-        (tmp_path / "sets" / f"{name}.json").write_text(json.dumps(valueset | {"resourceType": "ValueSet"}))
+        (tmp_path / "sets" / f"{name}.json").write_text(
+            json.dumps(valueset | {"resourceType": "ValueSet"})
+        )
     return tmp_path
 
 
@@ -69,9 +71,11 @@ def run(folders, command, *options, coded=True):
 
 def test_the_screening_measure_runs_on_us_coded_files(spark, folders):
     run(folders, "measure", "--format", "json", "--text-report")
-    [result] = OutputTable(spark, f"{folders}/out/cervical-screening/results", "json").latest().collect()
+    results = OutputTable(spark, f"{folders}/out/cervical-screening/results", "json")
+    [result] = results.latest().collect()
     assert (result.sender, result.patient_id, result.sex) == ("north clinic", "p1", "F")
-    assert (result.denominator, result.denominator_exclusion, result.numerator) == (True, False, True)
+    flags = result.denominator, result.denominator_exclusion, result.numerator
+    assert flags == (True, False, True)
     assert [json.loads(item) for item in result.pap_3y_items] == CHART[2:]
 
     [rejected] = OutputTable(spark, f"{folders}/out/quarantine").latest().collect()
@@ -123,5 +127,7 @@ def test_the_registry_refuses_unknown_and_repeated_measures():
 
 
 def test_the_us_vocabulary_binds_every_name_that_the_measures_use():
-    assert {name for measure in BUILT_IN for name in measure.valuesets} <= {*UNITED_STATES.valueset_ids}
+    assert {name for measure in BUILT_IN for name in measure.valuesets} <= {
+        *UNITED_STATES.valueset_ids
+    }
     assert UNITED_STATES.codes.keys() == EXAMPLE.codes.keys()

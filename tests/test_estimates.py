@@ -75,8 +75,9 @@ def test_the_gap_model_ranks_next_years_gaps(spark, large_dir, brute_force, tmp_
 def test_the_gap_model_sees_nothing_that_was_stored_during_the_year(spark, sample_dir, tmp_path):
     def without_this_years_results(rows):
         is_hidden = (F.col("resource_type") == "Observation") & (F.year("last_updated") >= 2019)
-        is_this_years = F.coalesce("effective_date_time", "effective_instant").between("2019-02", "2020")
-        return rows.where(~(is_hidden & is_this_years).eqNullSafe(True)) if "issued" in rows.columns else rows
+        taken = F.coalesce("effective_date_time", "effective_instant", F.lit(""))
+        is_this_years = is_hidden & taken.between("2019-02", "2020")
+        return rows.where(~is_this_years) if "issued" in rows.columns else rows
 
     store = open_store(spark, sample_dir)
     full, blind = (
@@ -84,12 +85,16 @@ def test_the_gap_model_sees_nothing_that_was_stored_during_the_year(spark, sampl
         for view in (store, store.with_resources(without_this_years_results))
     )
     assert [row.is_gap for row in blind] != [row.is_gap for row in full]
-    assert [row.gap_probability for row in blind] == pytest.approx([row.gap_probability for row in full])
+    assert [row.gap_probability for row in blind] == pytest.approx(
+        [row.gap_probability for row in full]
+    )
 
 
 def test_expected_stay_lengths_beat_the_median(spark, large_dir, tmp_path):
     run = run_length_of_stay_model(open_store(spark, large_dir), CALENDAR_2019, str(tmp_path))
-    error = statistics.mean(abs(row.length_days - row.expected_days) for row in run.scores.collect())
+    error = statistics.mean(
+        abs(row.length_days - row.expected_days) for row in run.scores.collect()
+    )
     metrics = run.metrics.first()
     assert metrics.mean_absolute_error == pytest.approx(error)
     assert error < metrics.baseline_error
@@ -104,4 +109,5 @@ def test_every_stay_is_scored_whatever_predictors_it_lacks(spark, odd_dir, brute
 
 def test_a_model_without_anything_to_learn_from_still_finishes(spark, tiny_dir, tmp_path):
     period = MeasurementPeriod.of_year(1900)
-    assert run_length_of_stay_model(open_store(spark, tiny_dir), period, str(tmp_path)).scores.isEmpty()
+    run = run_length_of_stay_model(open_store(spark, tiny_dir), period, str(tmp_path))
+    assert run.scores.isEmpty()

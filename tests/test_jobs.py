@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import PySparkException
 
-from cohortflow import CALENDAR_2019, Measure, Value, open_store
+from cohortflow import CALENDAR_2019, Measure, Value, evaluate, open_store
 from cohortflow.functions.moments import DAY
 from cohortflow.jobs import ingest
 from cohortflow.jobs.export import export_bundles
@@ -15,12 +15,16 @@ from cohortflow.jobs.incremental import CurrentScreeningResults, ResourceStore
 from cohortflow.jobs.linkage import link_records
 from cohortflow.jobs.measure_run import MeasureRun
 from cohortflow.jobs.restatement import restate_screening
+from cohortflow.measures import screening
 from cohortflow.operators.terminology import UndefinedValueSetError
 from cohortflow.queries.catalog import QUERIES
 from cohortflow.queries.layout import patient_files_in, terminology_in, valuesets_in
+from cohortflow.queries.screening import SCREENING_COLUMNS
 from cohortflow.reports.quality import EvaluationError
-from cohortflow.sources.documents import read_documents
+from cohortflow.sources.charts import WHOLE_CHARTS, LandedCharts, land_charts, resource_extensions
+from cohortflow.sources.documents import DOCUMENT_SCHEMA, read_documents
 from cohortflow.sources.resources import RESOURCE_TYPES
+from cohortflow.sources.valuesets import read_terminology
 from cohortflow.storage import OutputTable
 from tests.brute_force import EXPECTED
 from tests.brute_force.dataset import as_columns, parse
@@ -175,9 +179,31 @@ def test_landed_tables_hold_every_clinical_column(spark, odd_dir, brute_force, t
     assert_same_rows(landed.outside_chart.select("file_path", "position"), outside)
 
 
+def test_a_measure_runs_on_landed_tables_and_merged_codes(spark, odd_dir, brute_force, tmp_path):
+    ingest.land_files(spark, patient_files_in(odd_dir), str(tmp_path))
+    ingest.load_valuesets(spark, valuesets_in(odd_dir), str(tmp_path))
+    landed = LandedCharts.open(spark, f"{tmp_path}/resources")
+    store = landed.as_store(read_terminology(spark, str(tmp_path)))
+    results = evaluate(store, screening.MEASURE.definitions, keep=["file_path", "patient_id"])
+    expected = EXPECTED["screening_measure_job"](brute_force(odd_dir))
+    assert_same_rows(results.select("file_path", "patient_id", *SCREENING_COLUMNS), expected)
+
+
+def test_any_landed_resource_gives_its_extensions(spark, tiny_dir):
+    wing = {"url": "http://x.example/wing", "valueString": "east"}
+    resources = [{"resourceType": "Patient"}, {"resourceType": "Location", "extension": [wing, 7]}]
+    bundle = {"resourceType": "Bundle", "entry": [{"resource": r} for r in resources]}
+    documents = spark.createDataFrame([("a", None, None, json.dumps(bundle))], DOCUMENT_SCHEMA)
+    store = land_charts(documents, WHOLE_CHARTS).as_store(terminology_in(spark, tiny_dir))
+    found = resource_extensions().named("wing", prefix="http://x.example/").single()
+    assert_same_rows(store.retrieve("Location").select(found["value_string"]), [("east",)])
+
+
 def test_normalizing_twice_changes_nothing_more(spark, odd_dir, tmp_path):
     once = ingest.normalize_files(spark, patient_files_in(odd_dir), str(tmp_path))
-    once.selectExpr("file_path", "bundle_json AS json_text").write.parquet(f"{tmp_path}/flat.parquet")
+    once.selectExpr("file_path", "bundle_json AS json_text").write.parquet(
+        f"{tmp_path}/flat.parquet"
+    )
     twice = ingest.normalize_files(spark, f"{tmp_path}/flat.parquet", str(tmp_path))
     assert sorted(twice.collect()) == sorted(once.collect())
 
@@ -187,7 +213,9 @@ def test_loading_value_sets_writes_problems_and_a_flat_bundle(
     spark, odd_dir, brute_force, tmp_path, max_bytes, several
 ):
     ingest.load_valuesets(spark, valuesets_in(odd_dir), str(tmp_path), max_bytes)
-    assert_same_rows(written(spark, tmp_path, "problems").select("problem"), [["no_url"], ["unreadable"]])
+    assert_same_rows(
+        written(spark, tmp_path, "problems").select("problem"), [["no_url"], ["unreadable"]]
+    )
 
     bundles = [parsed(row.value) for row in written(spark, tmp_path, "bundle", "text").collect()]
     documents = (parse(row["json_text"]) for row in brute_force(odd_dir).table("valueset_files"))

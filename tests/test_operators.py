@@ -27,7 +27,12 @@ def intervals(seed, count, reach, longest, step=1):
     rng = random.Random(seed)
     starts = [rng.randint(-reach, reach) * step for _ in range(count)]
     return [
-        (rng.choice([0, rng.randrange(20)]), n, start, start + (int(longest ** rng.random()) - 1) * step)
+        (
+            rng.choice([0, rng.randrange(20)]),
+            n,
+            start,
+            start + (int(longest ** rng.random()) - 1) * step,
+        )
         for n, start in enumerate(starts)
     ]
 
@@ -35,8 +40,18 @@ def intervals(seed, count, reach, longest, step=1):
 @pytest.mark.parametrize("direct_limit", [0, 32, 10_000])
 @pytest.mark.parametrize(("reach", "step"), [(1100, 1), (70, 2**30), (10**12, 1)])
 def test_range_aggregates_are_exact_whichever_way_they_are_found(spark, direct_limit, reach, step):
-    odd = [(-UNBOUNDED, 5), (-5, UNBOUNDED), (-UNBOUNDED, UNBOUNDED), (None, 5), (9, 3), (0, 31), (0, 31)]
-    windows = intervals(1, 200, reach, 2 * reach, step) + [(0, -n, *w) for n, w in enumerate(odd, 1)]
+    odd = [
+        (-UNBOUNDED, 5),
+        (-5, UNBOUNDED),
+        (-UNBOUNDED, UNBOUNDED),
+        (None, 5),
+        (9, 3),
+        (0, 31),
+        (0, 31),
+    ]
+    windows = intervals(1, 200, reach, 2 * reach, step) + [
+        (0, -n, *w) for n, w in enumerate(odd, 1)
+    ]
     events = intervals(2, 1500, reach, reach, step) + [(0, -1, None, None), (99, -2, 0, 0)]
     totals = {"found": (F.sum, F.lit(1)), "last": (F.max, F.col("id"))}
     lookup = Within(spark.createDataFrame(events, INTERVALS), SPAN, SPAN, totals)
@@ -46,14 +61,20 @@ def test_range_aggregates_are_exact_whichever_way_they_are_found(spark, direct_l
         inside = [n for _, n, lo, hi in dated if start <= lo and hi <= end]
         return len(inside) or None, max(inside, default=None)
 
-    result = aggregate_within(spark.createDataFrame(windows, INTERVALS), lookup, direct_limit=direct_limit)
+    result = aggregate_within(
+        spark.createDataFrame(windows, INTERVALS), lookup, direct_limit=direct_limit
+    )
     assert_same_rows(result, [(*window, *expected(*window)) for window in windows])
 
 
 @pytest.mark.parametrize("tolerance", [0, HOUR, 7 * HOUR])
 def test_asof_join_finds_the_latest_event_across_bucket_edges(spark, tolerance):
     left = intervals(3, 300, 60, 1, HOUR // 2) + [(0, -1, None, None)]
-    right = intervals(4, 300, 60, 1, HOUR // 2) + [(0, -1, None, None), (0, -2, 1, 1), (0, -3, -1, -1)]
+    right = intervals(4, 300, 60, 1, HOUR // 2) + [
+        (0, -1, None, None),
+        (0, -2, 1, 1),
+        (0, -3, -1, -1),
+    ]
     joined = asof_join(
         spark.createDataFrame(left, INTERVALS),
         spark.createDataFrame(right, INTERVALS),
@@ -65,7 +86,9 @@ def test_asof_join_finds_the_latest_event_across_bucket_edges(spark, tolerance):
     )
 
     def expected(subject, _, anchor, __):
-        dated = [(time, n) for own, n, _, time in right if own == subject and None not in (time, anchor)]
+        dated = [
+            (time, n) for own, n, _, time in right if own == subject and None not in (time, anchor)
+        ]
         near = [(time, n) for time, n in dated if 0 <= anchor - time <= tolerance]
         return max(near)[1] if near else None, len(near)
 
@@ -79,7 +102,10 @@ def test_collapse_gives_the_runs_of_covered_instants(spark, bucket_width):
     starts = sorted((subject, at) for subject, at in covered if (subject, at - 1) not in covered)
     ends = sorted((subject, at) for subject, at in covered if (subject, at + 1) not in covered)
     spells = [(subject, start, end) for (subject, start), (_, end) in zip(starts, ends)]
-    counts = [sum(r[0] == subject and start <= r[2] <= end for r in rows) for subject, start, end in spells]
+    counts = [
+        sum(r[0] == subject and start <= r[2] <= end for r in rows)
+        for subject, start, end in spells
+    ]
 
     collapsed = collapse_intervals(spark.createDataFrame(rows, INTERVALS), bucket_width)
     assert_same_rows(collapsed, [(*spell, count, 0) for spell, count in zip(spells, counts)])
@@ -115,7 +141,9 @@ def test_link_groups_are_the_connected_components(spark, seed):
 
 
 def test_graph_operators_accept_no_edges(spark):
-    nothing = spark.range(0).selectExpr("id AS node", "id AS target", "struct(id AS node) AS parent")
+    nothing = spark.range(0).selectExpr(
+        "id AS node", "id AS target", "struct(id AS node) AS parent"
+    )
     assert trace_roots(nothing).count() == link_groups(nothing.drop("parent")).count() == 0
 
 

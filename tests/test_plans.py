@@ -57,7 +57,9 @@ def test_patient_files_are_parsed_once_and_never_shuffled(spark, tiny_dir):
 
 
 def test_the_sample_is_cut_in_every_task_before_the_shuffle(spark, tiny_dir):
-    assert re.search(r"row_number\(\), 30, Partial", plan_of(QUERIES["chart_review_sample"](spark, tiny_dir)))
+    assert re.search(
+        r"row_number\(\), 30, Partial", plan_of(QUERIES["chart_review_sample"](spark, tiny_dir))
+    )
 
 
 def test_a_hot_key_is_split_in_a_join_to_its_own_summary(spark):
@@ -81,16 +83,25 @@ def test_temporal_joins_finish_where_pairs_would_number_in_the_tens_of_billions(
     expected = sum(min(n, width) + 1 for n in range(size))
 
     window = Span(Moment.at(f"id - {width}"), Moment.at("id"))
-    ranged = aggregate_within(ticks, Within(ticks, Moment.at("id"), window, {"n": (F.sum, F.lit(1))}))
+    ranged = aggregate_within(
+        ticks, Within(ticks, Moment.at("id"), window, {"n": (F.sum, F.lit(1))})
+    )
     assert ranged.select(F.sum("n")).first()[0] == expected
 
     time = F.col("id")
-    latest = asof_join(ticks, ticks, "last", anchor=time, event_time=time, event=time, tolerance=width)
+    latest = asof_join(
+        ticks, ticks, "last", anchor=time, event_time=time, event=time, tolerance=width
+    )
     assert latest.select(F.sum("last_count")).first()[0] == expected
 
 
 @pytest.mark.parametrize(
-    "name", ["screening_measure", "statin_rate_by_facility", "land_resource_tables", "age_at_encounter"]
+    "name", [
+        "screening_measure",
+        "statin_rate_by_facility",
+        "land_resource_tables",
+        "age_at_encounter",
+    ]
 )
 def test_results_do_not_depend_on_the_session(spark, odd_dir, brute_force, name):
     unusual = NO_BROADCAST | {

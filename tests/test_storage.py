@@ -3,7 +3,13 @@ from pyspark.errors import PySparkException
 
 from cohortflow.operators.upsert import KeyedTable
 from cohortflow.session import run_together
-from cohortflow.storage import OutputTable, matching_paths, materialize, scratch_folder, scratch_scope
+from cohortflow.storage import (
+    OutputTable,
+    matching_paths,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+)
 from tests.support import assert_same_rows
 
 SCHEMA = "key int, version int, value string"

@@ -88,4 +88,6 @@ def test_ingest_follows_a_folder_of_json_files(spark, tmp_path):
 def test_the_screening_stream_does_not_start_without_its_value_sets(spark, odd_dir, tmp_path):
     entries = terminology_in(spark, odd_dir).entries.where("valueset_url NOT LIKE '%/hpv-test'")
     with pytest.raises(UndefinedValueSetError, match="hpv-test"):
-        ScreeningStream(spark, str(tmp_path)).start(f"{odd_dir}/bundle_files.parquet", Terminology(entries))
+        ScreeningStream(spark, str(tmp_path)).start(
+            f"{odd_dir}/bundle_files.parquet", Terminology(entries)
+        )

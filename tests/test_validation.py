@@ -42,7 +42,11 @@ BREAKS = [
     ({"effectiveDateTime": "2019-02-30"}, "effectiveDateTime", "invalid_value"),
     ({"issued": "2019-03-04T09:00:00"}, "issued", "invalid_value"),
     ({"component": [{"valueInteger": 1}]}, "component[0].code", "missing_member"),
-    ({"contained": [{"resourceType": "Patient", "active": "yes"}]}, "contained[0].active", "wrong_type"),
+    (
+        {"contained": [{"resourceType": "Patient", "active": "yes"}]},
+        "contained[0].active",
+        "wrong_type",
+    ),
     ({"contained": [{"resourceType": "Spaceship"}]}, "contained[0]", "unknown_type"),
 ]
 
@@ -56,9 +60,14 @@ def test_each_break_is_reported_once_where_it_is(spark):
     deep = {"url": "http://x.example", "valueInteger": 1.5}
     for _ in range(9):
         deep = {"url": "http://x.example", "extension": [deep]}
-    breaks = [*BREAKS, ({"extension": [deep]}, "extension[0]." * 10 + "valueInteger", "invalid_value")]
+    breaks = [
+        *BREAKS,
+        ({"extension": [deep]}, "extension[0]." * 10 + "valueInteger", "invalid_value"),
+    ]
     resources = [*(SOUND | change for change, _, _ in breaks), "cut off {", SOUND]
-    expected = [(str(n), f"Observation.{path}", problem) for n, (_, path, problem) in enumerate(breaks)]
+    expected = [
+        (str(n), f"Observation.{path}", problem) for n, (_, path, problem) in enumerate(breaks)
+    ]
 
     found = schema_problems(documents(spark, resources), built_in_elements(spark))
     unreadable = (str(len(breaks)), None, "unreadable")
@@ -74,7 +83,8 @@ def test_every_type_that_the_built_in_elements_use_is_defined(spark):
 
 def test_elements_can_come_from_structure_definitions(spark, tmp_path):
     def element(path, least, most, *types, **more):
-        return {"path": path, "min": least, "max": most, "type": [{"code": t} for t in types]} | more
+        codes = [{"code": name} for name in types]
+        return {"path": path, "min": least, "max": most, "type": codes} | more
 
     snapshot = [
         element("Note", 0, "*"),
@@ -86,13 +96,20 @@ def test_elements_can_come_from_structure_definitions(spark, tmp_path):
     definition = {"resourceType": "StructureDefinition", "snapshot": {"element": snapshot}}
     (tmp_path / "note.json").write_text(json.dumps(definition))
     notes = [
-        {"resourceType": "Note", "id": "n", "part": [{"valueString": "x", "part": [{"valueBoolean": 1}]}]},
+        {
+            "resourceType": "Note",
+            "id": "n",
+            "part": [{"valueString": "x", "part": [{"valueBoolean": 1}]}],
+        },
         {"resourceType": "Note"},
     ]
     found = schema_problems(documents(spark, notes), read_elements(spark, str(tmp_path)))
     assert_same_rows(
         found.select("path", "problem", "found"),
-        [("Note.part[0].part[0].valueBoolean", "wrong_type", "1"), ("Note.part", "missing_member", None)],
+        [
+            ("Note.part[0].part[0].valueBoolean", "wrong_type", "1"),
+            ("Note.part", "missing_member", None),
+        ],
     )
 
 
@@ -105,7 +122,9 @@ def test_every_code_written_as_plain_text_is_found_in_the_sample(spark, sample_d
     ]
     problems = QUERIES["validate_resource_schemas"](spark, sample_dir)
     assert expected
-    assert_same_rows(problems.where("problem = 'wrong_type'").select("file_path", "position"), expected)
+    assert_same_rows(
+        problems.where("problem = 'wrong_type'").select("file_path", "position"), expected
+    )
 
 
 @pytest.mark.parametrize("depth", [1, 7, 8, 9, 50, 51, 330])
