@@ -32,7 +32,8 @@ _EPOCH = date(1970, 1, 1)
 
 
 def _three_valued(always: str, never: str) -> Column:
-    return F.expr(f"CASE WHEN {always} THEN true WHEN {never} THEN false END")
+    # Unlike a CASE, this form is reduced to `always` wherever only true matters, as in a filter.
+    return F.expr(f"({always}) OR (NULL AND NOT ({never}))")
 
 
 def _uncertain(value: Uncertain | int) -> Uncertain:

@@ -21,6 +21,7 @@ MEASURE = Measure(
             "Device",
         ),
         observation_sets=("frailty-symptom",),
+        unread=("abatement", "locations", "recorded_date", "value"),
         json_types=("Encounter", "MedicationDispense"),
     ),
 )

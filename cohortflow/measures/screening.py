@@ -6,6 +6,8 @@ absence of a cervix exclude. The numerator and the exclusion are reported for ev
 eligible or not; rates apply the denominator.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -133,26 +135,27 @@ OUTCOME = (
     ),
 )
 
-_OUTCOME_SETS = (*OUTPATIENT_SETS, *hospice.VALUESETS, "hysterectomy", *TEST_SETS)
-_OUTCOME_TYPES = ("Patient", "Encounter", "Observation", "Condition", "Procedure", "ServiceRequest")
-
-MEASURE = Measure(
-    "cervical-screening",
+# For jobs that keep flags and counts only: no supplemental data, and no JSON for lists.
+OUTCOME_ONLY = Measure(
+    "cervical-screening-outcome",
     "1.0.0",
-    definitions=(*OUTCOME, *demographics.DEFINITIONS),
-    valuesets=(*_OUTCOME_SETS, *demographics.VALUESETS),
+    definitions=OUTCOME,
+    valuesets=(*OUTPATIENT_SETS, *hospice.VALUESETS, "hysterectomy", *TEST_SETS),
     selection=Selection(
-        resource_types=(*_OUTCOME_TYPES, "Coverage"),
+        ("Patient", "Encounter", "Observation", "Condition", "Procedure", "ServiceRequest"),
         observation_sets=TEST_SETS,
-        json_types=("Observation", "Condition", "Procedure", "Coverage"),
+        unread=("abatement", "category", "diagnoses", "locations", "reason_code", "recorded_date"),
     ),
 )
 
-# For jobs that keep flags and counts only: no supplemental data, and no JSON for lists.
-OUTCOME_ONLY = Measure(
-    "cervical-screening-outcome",
-    MEASURE.version,
-    definitions=OUTCOME,
-    valuesets=_OUTCOME_SETS,
-    selection=Selection(resource_types=_OUTCOME_TYPES, observation_sets=TEST_SETS),
+MEASURE = Measure(
+    "cervical-screening",
+    OUTCOME_ONLY.version,
+    definitions=(*OUTCOME, *demographics.DEFINITIONS),
+    valuesets=(*OUTCOME_ONLY.valuesets, *demographics.VALUESETS),
+    selection=replace(
+        OUTCOME_ONLY.selection,
+        resource_types=(*OUTCOME_ONLY.selection.resource_types, "Coverage"),
+        json_types=("Observation", "Condition", "Procedure", "Coverage"),
+    ),
 )

@@ -204,6 +204,7 @@ MEASURE = Measure(
             "Coverage",
         ),
         observation_sets=("ldl",),
+        unread=("abatement", "effective", "locations", "recorded_date"),
         json_types=("Encounter", "AllergyIntolerance", "MedicationRequest", "Coverage"),
     ),
     checks={"several_principal_diagnoses": stroke.undecidable_stays},

@@ -84,7 +84,7 @@ class Terminology:
         self, df: DataFrame, concept: Concept | str, *names: str, **flags: SetNames
     ) -> DataFrame:
         """Keep the rows whose concept is in a named or flagged set, and add the `flag` columns."""
-        names = _all_names(names, flags)
+        names = all_set_names(names, flags)
         if (codes := self._inline_codes(self._urls(names))) is not None:
             return self.flag(df.where(Concept.of(concept).has_any(codes)), concept, **flags)
         return self.flag(df, concept, _in_set=names, **flags).where("_in_set").drop("_in_set")
@@ -99,7 +99,7 @@ class Terminology:
         """
         if flags:
             extended, copied = Concept.of(concept).copied(df, "_copy")
-            matching = self.matches(extended, copied, *_all_names(names, flags))
+            matching = self.matches(extended, copied, *all_set_names(names, flags))
             return self.flag(matching, copied, **flags).drop("_copy")
         urls = self._urls(names)
         codings = Concept.of(concept).explode(df, "_coding")
@@ -205,7 +205,7 @@ def _as_list(names: str | Iterable[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
-def _all_names(names: Iterable[str], flags: Mapping[str, SetNames]) -> list[str]:
+def all_set_names(names: Iterable[str], flags: Mapping[str, SetNames]) -> list[str]:
     return [*names, *(name for sets in flags.values() for name in _as_list(sets))]
 
 

@@ -18,7 +18,7 @@ from cohortflow.functions.concepts import Concept
 from cohortflow.functions.extensions import Extensions
 from cohortflow.functions.literals import quoted_list
 from cohortflow.functions.references import named_id
-from cohortflow.operators.terminology import SetNames, Terminology
+from cohortflow.operators.terminology import SetNames, Terminology, all_set_names
 from cohortflow.sources.bundles import REJECTED, parse_patient_files, resource_text
 from cohortflow.sources.datatypes import EXTENSION, STRING, ListOf
 from cohortflow.sources.resources import RESOURCE_TYPES, columns_of, types_in, with_typed_columns
@@ -34,21 +34,27 @@ class Selection:
     """The part of each chart to land.
 
     Observations are most of a chart and few of them matter to any one measure, so they can be
-    narrowed to `observation_sets` before they are typed. The types in `json_types` keep their
-    whole JSON beside their columns.
+    narrowed to `observation_sets` before they are typed. `unread` names columns, or whole choices,
+    that needn't be typed at all. The types in `json_types` keep their JSON beside their columns.
     """
 
     resource_types: tuple[str, ...] = tuple(RESOURCE_TYPES)
     observation_sets: tuple[str, ...] | None = None
+    unread: tuple[str, ...] = ()
     json_types: tuple[str, ...] = ()
     outside_chart: bool = False
 
+    @property
+    def columns(self) -> list[str]:
+        return [c for c in columns_of(self.resource_types) if not c.startswith(self.unread)]
+
     def __or__(self, other: Selection) -> Selection:
         """The selection that serves both."""
         narrowed = self.observation_sets is not None and other.observation_sets is not None
         return Selection(
             _united(self.resource_types, other.resource_types),
             _united(self.observation_sets, other.observation_sets) if narrowed else None,
+            tuple(name for name in self.unread if name in other.unread),
             _united(self.json_types, other.json_types),
             self.outside_chart or other.outside_chart,
         )
@@ -64,21 +70,26 @@ WHOLE_CHARTS = Selection(json_types=tuple(RESOURCE_TYPES))
 WHOLE_FILES = Selection(outside_chart=True)
 
 
-def section_rows(documents: DataFrame, selection: Selection) -> DataFrame:
+def section_rows(
+    documents: DataFrame, selection: Selection, terminology: Terminology | None = None
+) -> DataFrame:
     """A row per file and per selected resource, with `section` but without clinical columns."""
     wanted = f"r.resource_type IN {quoted_list(selection.resource_types)}"
     kept = f"filter(resources, r -> IF(r.in_chart, {wanted}, {selection.outside_chart}))"
     # The null in front of each file's resources becomes its row in the `files` section.
-    rows = parse_patient_files(documents).selectExpr(
+    files = parse_patient_files(documents).selectExpr(
         *FILE_COLUMNS,
         "outcome",
         "patient_count",
         f"IF({REJECTED}, json_text, NULL) AS rejected_text",
         f"concat(array(NULL), IF({REJECTED}, array(), {kept})) AS resources",
     )
+    rows = files.selectExpr("* EXCEPT (resources)", "inline_outer(resources)")
+    if selection.observation_sets is not None:
+        rows = _narrow_observations(rows, selection.observation_sets, terminology)
     keeps_json = F.expr("NOT in_chart") | F.col("resource_type").isin(list(selection.json_types))
     section = "CASE WHEN in_chart THEN resource_type WHEN NOT in_chart THEN 'outside_chart' END"
-    return rows.selectExpr("* EXCEPT (resources)", "inline_outer(resources)").withColumns(
+    return rows.withColumns(
         {
             "status": F.expr(STRING.read(STRING.in_entry(".status"))),
             "resource_json": F.when(keeps_json, F.expr(resource_text())),
@@ -91,10 +102,9 @@ def landing_rows(
     documents: DataFrame, selection: Selection = WHOLE_FILES, terminology: Terminology | None = None
 ) -> DataFrame:
     """The typed rows of all sections, for a batch or a stream of patient files."""
-    rows = section_rows(documents, selection)
-    if selection.observation_sets is not None:
-        rows = _narrow_observations(rows, selection.observation_sets, terminology)
-    return with_typed_columns(rows, selection.resource_types).drop("entry", "in_chart", "depth")
+    rows = section_rows(documents, selection, terminology).drop("in_chart", "depth")
+    columns = [name for name in selection.columns if name not in _ENTRY_COLUMNS]
+    return with_typed_columns(rows, selection.resource_types, columns).drop("entry")
 
 
 def _narrow_observations(
@@ -117,7 +127,8 @@ def land_charts(
     spark = documents.sparkSession
     rows = landing_rows(documents, selection, terminology)
     table = OutputTable(spark, path or scratch_folder(spark))
-    return LandedCharts(table.read([table.commit(rows, partition_by=["section"])], rows.schema))
+    folder = table.commit(rows, partition_by=["section"])
+    return LandedCharts(table.read([folder], rows.schema), selection)
 
 
 @dataclass(frozen=True, eq=False)
@@ -125,6 +136,7 @@ class LandedCharts:
     """The sections of a landed table. Each is read without touching the others."""
 
     rows: DataFrame
+    selection: Selection = WHOLE_FILES
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> LandedCharts:
@@ -147,29 +159,27 @@ class LandedCharts:
 
     def resources(self, *resource_types: str) -> DataFrame:
         """The typed table of one resource type, or of several together."""
-        columns = dict.fromkeys([*FILE_COLUMNS, *_ENTRY_COLUMNS, *columns_of(resource_types)])
+        columns = dict.fromkeys([*FILE_COLUMNS, *_ENTRY_COLUMNS, *self._columns(resource_types)])
         return self._sections(resource_types).selectExpr("section AS resource_type", *columns)
 
     def as_store(self, terminology: Terminology) -> ChartStore:
         """The charts as a store in which every file is a subject of its own."""
 
         def table(name: str) -> DataFrame:
-            landed = set(self.rows.columns)
-            columns = (
-                column if column in landed else f"cast(NULL AS {datatype.sql_type}) AS {column}"
-                for column, datatype in columns_of(types_in(name)).items()
-            )
             return self._sections(types_in(name)).selectExpr(
                 "file_path AS subject_key",
                 "resource_id",
                 "named_struct('position', position, 'json', resource_json) AS resource_key",
                 "section AS resource_type",
                 *(FILE_COLUMNS if name == "patients" else ["full_url"]),
-                *columns,
+                *self._columns(types_in(name)),
             )
 
-        spark = self.rows.sparkSession
-        return ChartStore(spark, cache(table), lambda: terminology, terminology.vocabulary)
+        spark, vocabulary = self.rows.sparkSession, terminology.vocabulary
+        return ChartStore(spark, cache(table), lambda: terminology, vocabulary, self.selection)
+
+    def _columns(self, resource_types: Iterable[str]) -> list[str]:
+        return [name for name in columns_of(resource_types) if name in self.selection.columns]
 
     def _sections(self, resource_types: Iterable[str]) -> DataFrame:
         return self.rows.where(f"section IN {quoted_list(resource_types)}")
@@ -183,9 +193,22 @@ def resource_extensions() -> Extensions:
     return Extensions(extensions.read(member))
 
 
+@dataclass(frozen=True, eq=False)
 class ChartStore(ClinicalStore):
     """A store of landed patient files. Nothing in it is shared between files, or repeated."""
 
+    selection: Selection = WHOLE_FILES
+
+    def retrieve(self, resource_type: str, *valuesets: str, **flags: SetNames) -> DataFrame:
+        """Asking for what wasn't landed is an error; otherwise it would look like no evidence."""
+        if resource_type not in self.selection.resource_types:
+            raise LookupError(f"the selection leaves out {resource_type}")
+        landed, wanted = self.selection.observation_sets, all_set_names(valuesets, flags)
+        if resource_type == "Observation" and landed is not None:
+            if not wanted or not set(wanted) <= set(landed):
+                raise LookupError(f"the selection has only the observations in {landed}")
+        return super().retrieve(resource_type, *valuesets, **flags)
+
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Repeats were left out of the charts at landing, so no shuffle is needed."""
         return rows

@@ -5,7 +5,10 @@ member names and leaves the primitives as variants. `read` then checks each prim
 A direct cast would turn a number or an object into text, where it should give null.
 """
 
+from __future__ import annotations
+
 from abc import ABC, abstractmethod
+from collections.abc import Container
 from typing import NamedTuple
 
 
@@ -76,6 +79,9 @@ class Record(Datatype):
         self.sql_type = _struct_type({n: m.datatype.sql_type for n, m in self.fields.items()})
         self.json_type = _struct_type({m.name: m.datatype.json_type for m in self.fields.values()})
 
+    def only(self, names: Container[str]) -> Record:
+        return Record(**{name: field for name, field in self.fields.items() if name in names})
+
     def read(self, member: str) -> str:
         fields = (
             f"'{name}', {field.datatype.read(f'{member}.{field.name}')}"

@@ -1,6 +1,6 @@
 """The resource types of a chart: their tables, their columns and the R4 members behind them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -224,20 +224,20 @@ def columns_of(resource_types: Iterable[str]) -> dict[str, Datatype]:
     }
 
 
-def with_typed_columns(resources: DataFrame, resource_types: Iterable[str]) -> DataFrame:
-    """Add the clinical columns of the given types, read from `entry` by `resource_type`.
+def with_typed_columns(
+    resources: DataFrame, resource_types: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Add clinical columns of the given types, read from `entry` according to `resource_type`.
 
     Each resource is cast once, to its own type's schema. Columns of other types and members of
-    the wrong JSON type are null. Columns that are already there stay as they are.
+    the wrong JSON type are null.
     """
-    schemas = {name: RESOURCE_TYPES[name].columns for name in resource_types}
-    kept = resources.columns
-    columns = {name: datatype for name, datatype in columns_of(schemas).items() if name not in kept}
+    schemas = {name: RESOURCE_TYPES[name].columns.only(columns) for name in resource_types}
+    datatypes, kept = columns_of(resource_types), resources.columns
 
     def member(column: str) -> str:
-        sources = [
-            f"_{t}.{s.fields[column].name}" for t, s in schemas.items() if column in s.fields
-        ]
+        owners = (name for name, schema in schemas.items() if column in schema.fields)
+        sources = (f"_{name}.{schemas[name].fields[column].name}" for name in owners)
         return f"coalesce({', '.join(sources)}) AS {column}"
 
     casts = (
@@ -245,8 +245,7 @@ def with_typed_columns(resources: DataFrame, resource_types: Iterable[str]) -> D
         for name, schema in schemas.items()
     )
     members = resources.selectExpr(*kept, *casts).selectExpr(*kept, *map(member, columns))
-    values = (f"{datatype.read(name)} AS {name}" for name, datatype in columns.items())
-    return members.selectExpr(*kept, *values)
+    return members.selectExpr(*kept, *(f"{datatypes[c].read(c)} AS {c}" for c in columns))
 
 
 def resource_json(table: str, patient_id: str) -> str:

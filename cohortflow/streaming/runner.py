@@ -27,7 +27,7 @@ class Pace:
         handle: Callable[[DataFrame, int], None],
         mode: str = "append",
     ) -> StreamingQuery:
-        """Start a stream into `handle`, which sees a batch again if the stream stopped during it."""
+        """Start a stream into `handle`, which sees a batch again if the stream stopped in it."""
 
         def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(batch.sparkSession):

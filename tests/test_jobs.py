@@ -21,7 +21,13 @@ from cohortflow.queries.catalog import QUERIES
 from cohortflow.queries.layout import patient_files_in, terminology_in, valuesets_in
 from cohortflow.queries.screening import SCREENING_COLUMNS
 from cohortflow.reports.quality import EvaluationError
-from cohortflow.sources.charts import WHOLE_CHARTS, LandedCharts, land_charts, resource_extensions
+from cohortflow.sources.charts import (
+    WHOLE_CHARTS,
+    LandedCharts,
+    Selection,
+    land_charts,
+    resource_extensions,
+)
 from cohortflow.sources.documents import DOCUMENT_SCHEMA, read_documents
 from cohortflow.sources.resources import RESOURCE_TYPES
 from cohortflow.sources.valuesets import read_terminology
@@ -146,6 +152,15 @@ def test_a_run_fails_before_writing_anything_if_a_set_is_undefined(run, tmp_path
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize(
+    ("selection", "message"),
+    [(Selection(("Patient",)), "leaves out"), (Selection(observation_sets=("ldl",)), "has only")],
+)
+def test_a_measure_fails_if_its_selection_lacks_what_it_reads(run, selection, message):
+    with pytest.raises(LookupError, match=message):
+        run.evaluate(Measure("tests", "1", screening.NUMERATOR, selection=selection))
+
+
 def test_a_resumed_run_completes_only_the_missing_measures(run, tiny_dir, brute_force, tmp_path):
     second = replace(SEXES, name="second")
     broken = replace(second, definitions=(Value("sex", "string(raise_error('stopped'))"),))
