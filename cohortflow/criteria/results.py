@@ -75,17 +75,12 @@ def latest_results(store: ClinicalStore, valuesets: tuple[str, ...], as_of: Mome
 
 def with_observations_taken(store: ClinicalStore, stays: DataFrame) -> DataFrame:
     """Add the count, first start and last end of the observations that lie within each stay."""
-    stays = materialize(stays)
-    theirs = store.retrieve("Observation").join(stays.select("subject_key"), "subject_key", "semi")
-    taken = store.once(
-        with_interval(theirs, "effective"),
-        EFFECTIVE.start.least.alias("taken_from"),
-        EFFECTIVE.end.greatest.alias("taken_to"),
-    )
     aggregates = {
         "observation_count": (F.sum, F.lit(1)),
-        "first_at": (F.min, F.timestamp_millis("taken_from")),
-        "last_at": (F.max, F.timestamp_millis("taken_to")),
+        "first_at": (F.min, EFFECTIVE.start.earliest),
+        "last_at": (F.max, EFFECTIVE.end.latest),
     }
-    lookup = Within(taken, Span(Moment.at("taken_from"), Moment.at("taken_to")), VISIT, aggregates)
-    return aggregate_within(stays, lookup).fillna(0, ["observation_count"])
+    taken = with_interval(store.retrieve("Observation"), "effective")
+    lookup = Within(taken, EFFECTIVE, VISIT, aggregates)
+    counted = aggregate_within(materialize(stays), lookup, identity=["resource_key"])
+    return counted.fillna(0, ["observation_count"])

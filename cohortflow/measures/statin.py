@@ -60,26 +60,26 @@ def statin_allergies(store: ClinicalStore) -> DataFrame:
 
 def highest_ldl(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
     """Each stay in the denominator with `ldl_count`, `max_ldl` and `low_ldl`."""
-    return _with_low_ldl(aggregate_within(_denominator(store, period), _ldl_around_stay(store)))
+    return _with_low_ldl(_look_up(_denominator(store, period), _ldl_around_stay(store)))
 
 
 def exclusions(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
     """Each stay in the denominator with `denominator_exclusion` and its two causes."""
     stays = _hospitalized(store, period, "in_denominator")
-    return _with_exclusion(aggregate_within(stays, stroke.comfort_during_hospitalization(store)))
+    return _with_exclusion(_look_up(stays, stroke.comfort_during_hospitalization(store)))
 
 
 def exceptions(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
     """Each stay in the denominator with `denominator_exception` and its three causes."""
     lookups = _orders_during_stay(store), _ldl_around_stay(store)
-    return _with_exception(store, aggregate_within(_denominator(store, period), *lookups))
+    return _with_exception(store, _look_up(_denominator(store, period), *lookups))
 
 
 def assessed_stays(
     store: ClinicalStore, period: MeasurementPeriod, cohort: str = "in_denominator"
 ) -> DataFrame:
     """Each stroke stay in the cohort with its exclusion, its exception and `numerator`."""
-    evidence = aggregate_within(
+    evidence = _look_up(
         _hospitalized(store, period, cohort),
         stroke.comfort_during_hospitalization(store),
         _orders_during_stay(store),
@@ -102,6 +102,10 @@ def _hospitalized(store: ClinicalStore, period: MeasurementPeriod, cohort: str)
     return materialize(extend_stays(store, stays).select(*stays.columns, "hospitalization"))
 
 
+def _look_up(stays: DataFrame, *lookups: Within) -> DataFrame:
+    return aggregate_within(stays, *lookups, identity=["resource_key"])
+
+
 def _orders_during_stay(store: ClinicalStore) -> Within:
     found = {"numerator": (F.bool_or, F.lit(True)), "by_not_given": (F.bool_or, F.col("not_given"))}
     return Within(discharge_orders(store), AUTHORED.day, VISIT.days, found)
@@ -110,7 +114,7 @@ def _orders_during_stay(store: ClinicalStore) -> Within:
 def _ldl_around_stay(store: ClinicalStore) -> Within:
     amounts = ldl_results(store).withColumn("amount", amount_in("value_quantity", LDL_UNIT))
     return Within(
-        store.once(amounts.where("amount IS NOT NULL"), "issued_time", "amount"),
+        amounts.where("amount IS NOT NULL"),
         ISSUED,
         Span(VISIT.start.plus(-LDL_LOOK_BACK), VISIT.end),
         {"ldl_count": (F.sum, F.lit(1)), "max_ldl": (F.max, F.col("amount"))},

@@ -1,28 +1,34 @@
 """Aggregate the events that lie within each row's time window, without pairing them all.
 
-Most subjects have a few windows, and their events are matched against those directly. For a
-subject with many windows that would be quadratic, so its events are rolled up into time cells of
-several sizes instead, as in a segment tree. A window then adds up the largest cells that fit in
-it: those inside the window whose enclosing cell isn't. Such a cell's parent holds one of the
-window's two edges, which makes the lookup an equi-join. Both ways are exact.
+Events are salted by the week in which they start, and a window visits the salts that it covers, so
+no subject is a single join key. Nearly always a subject has few windows at a salt, and the events
+there are matched against those directly.
+
+Where windows crowd, that would be quadratic, so the events are rolled up into time cells of several
+sizes instead, as in a segment tree. A window then adds up the largest cells that fit in it: those
+inside the window whose enclosing cell isn't. Such a cell's parent holds one of the window's two
+edges, which makes the lookup an equi-join. Both ways are exact.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.functions.moments import UNBOUNDED, Span, Uncertain
-from cohortflow.operators.relational import join_summary, union_all
+from cohortflow.functions.moments import DAY, Moment, Span, Uncertain
+from cohortflow.operators.relational import union_all
 
 DIRECT_WINDOW_LIMIT = 32
 
-# Cell sizes are powers of 32, from 1 up to the size whose parent no window can contain.
+_SALTS = 256
+_SALT_DAYS = 7
+_KEYS = ["subject_key", "lookup", "salt"]
+
+# Cell sizes are powers of 32, from 1 up to the length of the range from `start` to `end`.
 _FAN_OUT_BITS = 5
-_CELL_BITS = range(0, UNBOUNDED.bit_length(), _FAN_OUT_BITS)
-_DIRECT = -1
-_KEYS = ["subject_key", "lookup"]
+_MOST_BITS = "IF(crowded AND start <= end, length(bin(end - start + 1)) - 1, 0)"
+_EACH_SIZE = f"explode(sequence(0, {_MOST_BITS}, {_FAN_OUT_BITS})) AS bits"
 
 Merge = Callable[[str], Column]
 
@@ -41,38 +47,35 @@ class Within:
     window: Span
     aggregates: Mapping[str, tuple[Merge, Column]]
 
+    def week_of(self, time: str) -> str:
+        one_day = DAY if isinstance(self.window.start, Moment) else 1
+        return f"floor({time} / {_SALT_DAYS * one_day})"
+
 
 def aggregate_within(
-    rows: DataFrame, *lookups: Within, direct_limit: int = DIRECT_WINDOW_LIMIT
+    rows: DataFrame,
+    *lookups: Within,
+    identity: Sequence[str] = (),
+    direct_limit: int = DIRECT_WINDOW_LIMIT,
 ) -> DataFrame:
     """Add each lookup's aggregates over the subject's events that surely lie in the row's window.
 
-    `rows` must be distinct. It is read several times, so materialize it if it is costly. All
-    lookups share the same joins, and each reads its events once.
+    `rows` must be distinct. It is read twice, so materialize it if it is costly. All lookups share
+    the same joins, and each reads its events once. If events may be repeated, `identity` names the
+    columns that tell them apart; repeats are then dropped only among the events that matter.
     """
-    merges = [
-        merge(name).alias(name)
+    merges = {
+        name: merge(name).alias(name)
         for lookup in lookups
         for name, (merge, _) in lookup.aggregates.items()
-    ]
+    }
     windows = _windows(rows, lookups, direct_limit)
-    events = union_all(_events(lookup, number) for number, lookup in enumerate(lookups))
-    cells = _assign_cells(events, windows).groupBy(*_KEYS, "bits", "lo", "hi").agg(*merges)
-
-    probes = _with_anchors(windows, "start", "end").alias("probe")
-    targets = _with_anchors(cells, "lo", "hi").alias("cell")
-    same_parent = " AND ".join(f"probe.{key} = cell.{key}" for key in (*_KEYS, "bits", "anchor"))
-    parent_bits = f"cell.bits + {_FAN_OUT_BITS}"
-    # A parent may stick out at both edges of the window. It is then taken at the start only.
-    sticks_out_at = f"""CASE
-        WHEN {_floor("lo", parent_bits)} < start THEN {_floor("lo", parent_bits)}
-        WHEN {_ceiling("hi", parent_bits)} > end THEN {_floor("hi", parent_bits)}
-    END"""
-    largest_fit = f"start <= lo AND hi <= end AND cell.anchor = {sticks_out_at}"
-    belongs = f"IF(cell.bits = {_DIRECT}, hi = end, {largest_fit})"
-    matched = probes.join(targets, F.expr(f"{same_parent} AND {belongs}"), "left")
-    names = [name for lookup in lookups for name in lookup.aggregates]
-    return matched.groupBy("row").agg(*merges).select("row.*", *names)
+    events = union_all(_events(lookup, number, identity) for number, lookup in enumerate(lookups))
+    nearby = _near_windows(events, windows)
+    cells = _as_cells(nearby.distinct() if identity else nearby)
+    totals = cells.groupBy(*_KEYS, "crowded", "bits", "lo", "hi").agg(*merges.values())
+    matched = _join_cells(windows.selectExpr("*", _EACH_SIZE), totals)
+    return matched.groupBy("row").agg(*merges.values()).select("row.*", *merges)
 
 
 def interval_join(
@@ -83,25 +86,33 @@ def interval_join(
     return aggregate_within(rows, lookup).where("_found").drop("_found")
 
 
-def _windows(rows: DataFrame, lookups: tuple[Within, ...], direct_limit: int) -> DataFrame:
-    """One row per input row, lookup and cell size that the row's subject uses."""
-    sizes = f"array({', '.join(map(str, _CELL_BITS))})"
-    subjects = rows.groupBy("subject_key").agg(F.expr(f"count(*) > {direct_limit} AS crowded"))
-    bounds = ", ".join(
-        f"named_struct('lookup', {number},"
-        f" 'start', {lookup.window.start.hi}, 'end', {lookup.window.end.lo})"
-        for number, lookup in enumerate(lookups)
+def _windows(rows: DataFrame, lookups: Sequence[Within], direct_limit: int) -> DataFrame:
+    """One row per input row, lookup and salt that its window covers, marked if it is `crowded`."""
+
+    def window(number: int, lookup: Within) -> str:
+        start, end = lookup.window.start.hi, lookup.window.end.lo
+        return f"""named_struct('lookup', {number}, 'start', {start}, 'end', {end},
+            'first_week', {lookup.week_of(start)}, 'last_week', {lookup.week_of(end)})"""
+
+    bounds = ", ".join(window(number, lookup) for number, lookup in enumerate(lookups))
+    # A window that can hold nothing only passes through, so any well-spread salt will do.
+    weeks = f"""IF(start <= end,
+        sequence(first_week, least(last_week, first_week + {_SALTS - 1})), array(xxhash64(row)))"""
+    return (
+        rows.selectExpr("subject_key", "struct(*) AS row", f"inline(array({bounds}))")
+        .selectExpr("*", f"explode({weeks}) AS week")
+        .selectExpr("subject_key", "lookup", f"pmod(week, {_SALTS}) AS salt", "start", "end", "row")
+        .withColumn("crowded", F.count("*").over(Window.partitionBy(*_KEYS)) > direct_limit)
     )
-    windows = rows.selectExpr("subject_key", "struct(*) AS row", f"inline(array({bounds}))")
-    bits = F.expr(f"explode(IF(crowded, {sizes}, array({_DIRECT})))")
-    return join_summary(windows, subjects, ["subject_key"]).withColumn("bits", bits)
 
 
-def _events(lookup: Within, number: int) -> DataFrame:
+def _events(lookup: Within, number: int, identity: Sequence[str]) -> DataFrame:
     time = Span.of(lookup.time)
     events = lookup.events.select(
         "subject_key",
-        F.lit(number).alias("lookup"),
+        *identity,
+        F.expr(f"{number} AS lookup"),
+        F.expr(f"pmod({lookup.week_of(time.start.lo)}, {_SALTS}) AS salt"),
         time.start.least.alias("lo"),
         time.end.greatest.alias("hi"),
         *(value.alias(name) for name, (_, value) in lookup.aggregates.items()),
@@ -109,26 +120,46 @@ def _events(lookup: Within, number: int) -> DataFrame:
     return events.where("lo <= hi")
 
 
-def _assign_cells(events: DataFrame, windows: DataFrame) -> DataFrame:
-    """Widen each event to the cells it falls in. In a direct match the window is the cell."""
-    own_window = F.expr("IF(crowded, NULL, struct(start, end))").alias("own_window")
-    lanes = windows.groupBy(*_KEYS, "bits", own_window).agg(
-        F.min("start").alias("start"), F.max("end").alias("end")
+def _near_windows(events: DataFrame, windows: DataFrame) -> DataFrame:
+    """Pair each event with the distinct windows around it or, where they crowd, with their hull."""
+    own_window = F.expr("IF(crowded, NULL, struct(start, end)) AS own_window")
+    ranges = windows.groupBy(*_KEYS, "crowded", own_window).agg(
+        F.expr("min(start) AS start"), F.expr("max(end) AS end")
     )
-    inside = events.join(lanes.drop("own_window"), _KEYS).where("start <= lo AND hi <= end")
-    return inside.withColumns(
+    return events.join(ranges.drop("own_window"), _KEYS).where("start <= lo AND hi <= end")
+
+
+def _as_cells(nearby: DataFrame) -> DataFrame:
+    """Widen each event to the cells that it falls in. In a direct match the window is the cell."""
+    return nearby.selectExpr("*", _EACH_SIZE).withColumns(
         {
-            "lo": F.expr(f"IF(bits = {_DIRECT}, start, {_floor('lo', 'bits')})"),
-            "hi": F.expr(f"IF(bits = {_DIRECT}, end, {_ceiling('hi', 'bits')})"),
+            "lo": F.expr(f"IF(crowded, {_floor('lo', 'bits')}, start)"),
+            "hi": F.expr(f"IF(crowded, {_ceiling('hi', 'bits')}, end)"),
         }
     )
 
 
+def _join_cells(windows: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each window with the cells that together hold exactly its events."""
+    parent = f"cell.bits + {_FAN_OUT_BITS}"
+    # A parent may stick out at both edges of the window. It is then taken at the start only.
+    sticks_out_at = f"""CASE
+        WHEN {_floor("lo", parent)} < start THEN {_floor("lo", parent)}
+        WHEN {_ceiling("hi", parent)} > end THEN {_floor("hi", parent)}
+    END"""
+    largest_fit = f"start <= lo AND hi <= end AND cell.anchor = {sticks_out_at}"
+    conditions = [f"probe.{key} = cell.{key}" for key in (*_KEYS, "bits", "anchor")]
+    conditions.append(f"IF(cell.crowded, {largest_fit}, hi = end)")
+    probes = _with_anchors(windows, "start", "end").alias("probe")
+    targets = _with_anchors(cells, "lo", "hi").alias("cell")
+    return probes.join(targets, F.expr(" AND ".join(conditions)), "left")
+
+
 def _with_anchors(df: DataFrame, first: str, last: str) -> DataFrame:
     """One row for each parent cell that holds an edge of the range from `first` to `last`."""
     parents = ", ".join(_floor(edge, f"bits + {_FAN_OUT_BITS}") for edge in (first, last))
-    anchors = f"IF(bits = {_DIRECT}, array({first}), array_distinct(array({parents})))"
-    return df.withColumn("anchor", F.expr(f"explode({anchors})"))
+    anchors = f"IF(crowded, array_distinct(array({parents})), array({first}))"
+    return df.selectExpr("*", f"explode({anchors}) AS anchor")
 
 
 def _floor(time: str, bits: str) -> str:

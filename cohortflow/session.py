@@ -1,4 +1,7 @@
-"""A Spark session with the settings that the jobs run best with. None of them changes a result."""
+"""Spark sessions: the settings that jobs run best with, and running actions side by side.
+
+No setting changes a result.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -12,12 +15,13 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot subject's partition even where that costs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_HOT_KEYS: "true",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -35,6 +39,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Have Spark split skewed joins even at the cost of a shuffle, unless the session says not to.
+
+    By default it leaves a skewed join alone if the next step can reuse its partitioning, which is
+    the case whenever a join by subject is followed by an aggregate within the subject.
+    """
+    if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(_SPLIT_HOT_KEYS, True)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones don't leave the cluster idle.
 

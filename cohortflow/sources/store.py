@@ -13,7 +13,7 @@ from cohortflow.functions.concepts import Coding, Concept
 from cohortflow.functions.moments import Moment
 from cohortflow.functions.references import named_id
 from cohortflow.operators.terminology import SetNames, Terminology
-from cohortflow.session import computed_once
+from cohortflow.session import computed_once, split_hot_keys
 from cohortflow.sources.resources import RESOURCE_TABLES, RESOURCE_TYPES, columns_of, types_in
 from cohortflow.sources.valuesets import read_terminology
 from cohortflow.vocabulary import EXAMPLE, Vocabulary
@@ -142,6 +142,7 @@ def open_store(
     Value sets come from `valuesets`, or else from the folder's `valueset_files.parquet`. They are
     read when first needed.
     """
+    split_hot_keys(spark)
 
     def table(name: str) -> DataFrame:
         rows = spark.read.schema(table_schema(name)).parquet(f"{folder}/{name}.parquet")

@@ -43,7 +43,7 @@ class CotestDetector:
     """
 
     SCHEMA = "subject_key bigint, resource_id string, start_at timestamp"
-    PARTITION_WIDTH = 180 * DAY
+    PARTITION_DAYS = 180
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -62,21 +62,23 @@ class CotestDetector:
         return self.cotests.everything(self.SCHEMA)
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        def partition(distance: int = 0) -> Column:
-            return F.expr(f"floor(({EFFECTIVE.start.lo} + {distance}) / {self.PARTITION_WIDTH})")
+        day = f"floor({EFFECTIVE.start.lo} / {DAY})"
+
+        def partition(of_day: str) -> Column:
+            return F.expr(f"floor({of_day} / {self.PARTITION_DAYS}) AS taken")
 
         def append(table: OutputTable, rows: DataFrame, *columns: Column | str) -> str:
-            dated = rows.select(*columns, partition().alias("taken")).hint("rebalance", "taken")
+            dated = rows.select(*columns, partition(day)).hint("rebalance", "taken")
             return table.append_once(dated, batch_label(batch_id), partition_by=["taken"])
 
+        # A new pair has one test in this batch, and the other on that day or a neighbouring one.
         arrived = self.tests.read([append(self.tests, batch, "*")], batch.schema)
-        reach = F.array(
-            partition(-screening.COTEST_TOLERANCE), partition(screening.COTEST_TOLERANCE)
-        )
-        touched = [row[0] for row in arrived.select(F.explode(reach)).distinct().collect()]
-        nearby = self.tests.partitions("taken", touched, batch.schema)
-        theirs = nearby.join(arrived.select("subject_key"), "subject_key", "semi").distinct()
-        matched = screening.pair_with_hpv(theirs).where("cotested")
+        days = arrived.selectExpr("subject_key", f"explode(sequence({day} - 1, {day} + 1)) AS day")
+        touched = [row.taken for row in days.select(partition("day")).distinct().collect()]
+        known = self.tests.partitions("taken", touched, batch.schema).withColumn("day", F.expr(day))
+        nearby = known.join(days.distinct(), ["subject_key", "day"], "semi").drop("day").distinct()
+
+        matched = screening.pair_with_hpv(nearby).where("cotested")
         reported = self.cotests.partitions("taken", touched, self.SCHEMA)
         fresh = matched.join(reported, _OBSERVATION_KEY, "anti")
         append(self.cotests, fresh, *_OBSERVATION_KEY, EFFECTIVE.start.earliest.alias("start_at"))
