@@ -114,8 +114,12 @@ class _Scan:
     values: dict[str, Column] = field(default_factory=dict)
     repeats_matter: bool = False
 
+    @property
+    def lists_resources(self) -> bool:
+        return "resource_key" in self.rows.columns
+
     def facts(self, number: int) -> DataFrame:
-        identity = ["resource_key", F.expr(f"{number} AS _scan")] if self.repeats_matter else []
+        identity = ["resource_key", F.expr(f"{number} AS _scan")] if self.lists_resources else []
         values = (value.alias(slot) for slot, value in self.values.items())
         facts = self.rows.select("subject_key", *identity, *values)
         return facts.where(" OR ".join(f"{slot} IS NOT NULL" for slot in self.values))
@@ -126,29 +130,32 @@ def _scans(
 ) -> list[_Scan]:
     """Build each source once, however many definitions and periods use it."""
 
-    def recipe(source: Source, period: MeasurementPeriod) -> tuple:
+    def call_for(source: Source, period: MeasurementPeriod) -> tuple:
         return (source.rows, store) if isinstance(source, Evidence) else (source, store, period)
 
-    recipes = dict.fromkeys(recipe(s.source, period) for period in periods for s in summaries)
-    built = run_together(store.spark, [partial(*arguments) for arguments in recipes])
-    scans = dict(zip(recipes, map(_Scan, built)))
+    calls = dict.fromkeys(call_for(s.source, period) for period in periods for s in summaries)
+    built = run_together(store.spark, [partial(*call) for call in calls])
+    scans = dict(zip(calls, map(_Scan, built)))
 
     for (number, period), summary in product(enumerate(periods), summaries):
-        source = summary.source
-        value = _column(summary.value if isinstance(summary, Aggregate) else "true", store, period)
-        if summary.where:
-            value = F.when(F.expr(summary.where), value)
-        if isinstance(source, Evidence) and source.test:
-            value = F.when(source.test(period), value)
-        scan = scans[recipe(source, period)]
-        scan.values[_slot(summary, number)] = value
-        if not isinstance(summary, Exists) and not (
-            isinstance(source, Evidence) and source.distinct
-        ):
-            scan.repeats_matter = "resource_key" in scan.rows.columns
+        scan = scans[call_for(summary.source, period)]
+        scan.values[_slot(summary, number)] = _contribution(summary, store, period)
+        is_distinct = isinstance(summary.source, Evidence) and summary.source.distinct
+        if not is_distinct and not isinstance(summary, Exists):
+            scan.repeats_matter = scan.lists_resources
     return list(scans.values())
 
 
+def _contribution(summary: Summary, store: ClinicalStore, period: MeasurementPeriod) -> Column:
+    """What a row of the source adds to the summary; null if the row doesn't count."""
+    value = _column(summary.value if isinstance(summary, Aggregate) else "true", store, period)
+    if summary.where:
+        value = F.when(F.expr(summary.where), value)
+    if isinstance(summary.source, Evidence) and summary.source.test:
+        value = F.when(summary.source.test(period), value)
+    return value
+
+
 def _totals(
     store: ClinicalStore,
     summaries: list[Summary],

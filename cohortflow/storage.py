@@ -128,9 +128,8 @@ class OutputTable:
     def partitions(self, column: str, values: Sequence[int], schema: StructType | str) -> DataFrame:
         """The log's rows with these values of its partition column. No other folder is opened."""
         finished = {commit.path for commit in self.commits()}
-        found = matching_paths(
-            self.spark, f"{self.path}/*/{column}={{{','.join(map(str, values))}}}"
-        )
+        alternatives = "{" + ",".join(map(str, values)) + "}"
+        found = matching_paths(self.spark, f"{self.path}/*/{column}={alternatives}")
         return self.read([path for path in found if path.rpartition("/")[0] in finished], schema)
 
     def read(

@@ -45,10 +45,12 @@ def written(spark, folder, name, file_format="parquet"):
     return OutputTable(spark, f"{folder}/{name}", file_format).latest()
 
 
-def without_nulls(value):
-    """A value with its null members left out, and null list elements as empty objects."""
+def without_nulls(value, member=None):
+    """A value without null members or null times, and with null structs in lists as empty ones."""
     if isinstance(value, dict):
-        return {name: without_nulls(inner) for name, inner in value.items() if inner is not None}
+        return {name: without_nulls(v, name) for name, v in value.items() if v is not None}
+    if member == "event":
+        return [time for time in value if time is not None]
     if isinstance(value, list):
         return [{} if inner is None else without_nulls(inner) for inner in value]
     return value

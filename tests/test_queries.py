@@ -1,5 +1,7 @@
 """Every query and recipe with an exact result, against the same rules in plain Python."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cohortflow.queries.catalog import QUERIES
@@ -24,12 +26,28 @@ def test_no_query_is_left_untested():
     assert set(QUERIES) == set(EXPECTED) | TESTED_ELSEWHERE
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, brute_force, request):
+    """Runs the selected comparisons a few at a time, since each leaves most cores idle."""
+
+    def compare(name, data_dir):
+        expected = list(EXPECTED[name](brute_force(data_dir)))
+        assert expected, "the data gives this query nothing to find"
+        result = QUERIES[name](spark, data_dir)
+        assert_same_rows(result, expected)
+        assert_scalable_plan(result)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, folder): pool.submit(compare, name, request.getfixturevalue(folder))
+        for name, folder in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
 @pytest.mark.parametrize("name", EXPECTED)
-def test_query_matches_brute_force(spark, brute_force, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    expected = list(EXPECTED[name](brute_force(data_dir)))
-    assert expected, "the data gives this query nothing to find"
-    result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result, expected)
-    assert_scalable_plan(result)
+def test_query_matches_brute_force(comparisons, name, folder):
+    comparisons[name, folder].result()
