@@ -72,27 +72,26 @@ def validate_schemas(
 
 
 def normalize_files(spark: SparkSession, patient_files: str, output: str) -> DataFrame:
-    """Rewrite each readable file as one flat document Bundle in `bundles`, beside its path."""
-    entries = F.expr(
-        f"transform(resources, r -> {entry_text(resource_text('r.entry'), 'r.full_url')})"
-    )
+    """Rewrite each readable file as one flat document Bundle in `bundles`, beside its path.
+
+    The table is partitioned by `outcome`, so that unreadable files are found in the same pass.
+    """
+    entry = entry_text(resource_text("r.entry"), "r.full_url")
     keys = "transform(resources, r -> concat(r.resource_type, '/', coalesce(r.resource_id, '')))"
-    flat = materialize(
-        parse_documents(read_patient_files(spark, patient_files)).select(
-            "file_path",
-            "sender",
-            "modified_at",
-            F.expr("IF(root_type IS NULL, 'unreadable', 'ok') AS outcome"),
-            F.expr("IF(root_type IS NULL, json_text, NULL) AS json_text"),
-            F.expr("bigint(array_size(resources)) AS entry_count"),
-            F.expr(f"array_join({keys}, ',') AS entry_keys"),
-            bundle_text("document", entries).alias("bundle_json"),
-        )
+    flat = parse_documents(read_patient_files(spark, patient_files)).select(
+        "file_path",
+        "sender",
+        "modified_at",
+        F.expr("IF(root_type IS NULL, json_text, NULL) AS json_text"),
+        F.expr("bigint(array_size(resources)) AS entry_count"),
+        F.expr(f"array_join({keys}, ',') AS entry_keys"),
+        bundle_text("document", F.expr(f"transform(resources, r -> {entry})")).alias("bundle_json"),
+        F.expr("IF(root_type IS NULL, 'unreadable', 'ok') AS outcome"),
     )
-    OutputTable(spark, f"{output}/quarantine").commit(rejected_files(flat))
-    readable = flat.where("outcome = 'ok'")
-    bundles = readable.select("file_path", "entry_count", "entry_keys", "bundle_json")
-    return publish(bundles, f"{output}/bundles")
+    written = OutputTable(spark, f"{output}/bundles").publish(flat, partition_by=["outcome"])
+    OutputTable(spark, f"{output}/quarantine").commit(rejected_files(written))
+    readable = written.where("outcome = 'ok'")
+    return readable.select("file_path", "entry_count", "entry_keys", "bundle_json")
 
 
 def land_files(spark: SparkSession, patient_files: str, output: str) -> LandedCharts:

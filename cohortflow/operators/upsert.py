@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortflow.operators.relational import last_by
-from cohortflow.storage import Commit, OutputTable, matching_paths, materialize
+from cohortflow.storage import OutputTable, size_of
 
-_PARTITION_PREFIX = "bucket_of_"
+MAX_DELTAS = 50
 
 
 class KeyedTable:
-    """Rows are hashed into buckets, and a load rewrites only the buckets that it touches.
+    """A load writes only its own rows, as a delta that takes effect when the table is read.
 
-    Each load is one commit of an `OutputTable`, and a bucket's contents are those of the last
-    finished commit that has it. The number of buckets is fixed by the first load; by default it is
-    the session's number of shuffle partitions.
+    Once the deltas are as large as the last full copy, or too many, the next load writes a new full
+    copy instead. The cost of a load therefore follows its own size, not the table's. Each load is
+    one commit of an `OutputTable`, so it is applied wholly or not at all. Keys must not be null.
     """
 
     def __init__(
@@ -27,55 +27,62 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         newest_by: Sequence[str],
-        buckets: int | None = None,
+        max_deltas: int = MAX_DELTAS,
     ):
         self.table = OutputTable(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self.newest_by = list(newest_by)
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.max_deltas = max_deltas
 
     def loads(self) -> list[str]:
         """The names of the finished loads, in the order they were applied."""
-        return [commit.label for commit in self.table.commits()]
+        return [commit.label.rpartition(".")[0] for commit in self.table.commits()]
 
     def read(self) -> DataFrame:
-        _, folders = self._layout()
-        return self.table.read(list(folders.values()), self.schema)
+        full, deltas = self._current_folders()
+        stored = self.table.read(full, self.schema)
+        return self._merged(stored, self.table.read(deltas, self.schema)) if deltas else stored
 
     def upsert(self, rows: DataFrame, load: str) -> None:
         """Insert new keys and replace older rows. A load that has finished before is skipped."""
-        if self.table.find(load):
+        if load in self.loads():
             return
-        count, folders = self._layout()
-        partition = f"{_PARTITION_PREFIX}{count}"
-        bucket = F.pmod(F.xxhash64(*self.key), count).alias(partition)
-        updates = last_by(rows.to(self.schema), self.key, self.newest_by)
-        if folders:
-            updates = materialize(updates)
-            touched = {row[0] for row in updates.select(bucket).distinct().collect()}
-            stored = self.table.read([folders[n] for n in touched if n in folders], self.schema)
-            updates = updates.unionByName(stored)
-        bucketed = updates.select("*", bucket).repartition(partition)
-        merged = last_by(bucketed, [partition, *self.key], self.newest_by)
-        self.table.commit(merged, load, partition_by=[partition])
+        updates, kind = rows.to(self.schema), "delta"
+        if self._needs_full_copy():
+            updates, kind = updates.unionByName(self._all_current_rows()), "full"
+        self.table.commit(last_by(updates, self.key, self.newest_by), f"{load}.{kind}")
 
     def superseded(self) -> list[str]:
-        """The bucket folders that later loads have replaced, and that retention may remove."""
-        current = set(self._layout()[1].values())
-        written = (folder for commit in self.table.commits() for folder in self._buckets_in(commit))
-        return [folder for folder in written if folder not in current]
-
-    def _layout(self) -> tuple[int, dict[int, str]]:
-        """The number of buckets, and the current folder of each one that has rows."""
-        count, folders = self.buckets, {}
-        for commit in reversed(self.table.commits()):
-            for folder in self._buckets_in(commit):
-                count, number = map(int, folder.rpartition(_PARTITION_PREFIX)[2].split("="))
-                folders.setdefault(number, folder)
-            if len(folders) == count:
-                break
-        return count, folders
-
-    def _buckets_in(self, commit: Commit) -> list[str]:
-        return matching_paths(self.table.spark, f"{commit.path}/{_PARTITION_PREFIX}*")
+        """The commits before the last full copy, whose data files retention may remove."""
+        full, deltas = self._current_folders()
+        return [commit.path for commit in self.table.commits() if commit.path not in full + deltas]
+
+    def _current_folders(self) -> tuple[list[str], list[str]]:
+        """The last full copy, if there is one, and the deltas since."""
+        full, deltas = [], []
+        for commit in self.table.commits():
+            if commit.label.endswith(".full"):
+                full, deltas = [commit.path], []
+            else:
+                deltas.append(commit.path)
+        return full, deltas
+
+    def _all_current_rows(self) -> DataFrame:
+        full, deltas = self._current_folders()
+        return self.table.read(full + deltas, self.schema)
+
+    def _needs_full_copy(self) -> bool:
+        full, deltas = self._current_folders()
+        spark = self.table.spark
+        return len(deltas) >= self.max_deltas or size_of(spark, deltas) >= size_of(spark, full)
+
+    def _merged(self, stored: DataFrame, deltas: DataFrame) -> DataFrame:
+        """Anti joins let Spark broadcast small deltas, and leave whole stored rows in place."""
+        old, new = stored.alias("old"), last_by(deltas, self.key, self.newest_by).alias("new")
+        same_key = F.expr(" AND ".join(f"old.{name} = new.{name}" for name in self.key))
+        old_version, new_version = (
+            F.struct(*(f"{side}.{name}" for name in self.newest_by)) for side in ("old", "new")
+        )
+        kept = old.join(new, same_key & (new_version >= old_version), "anti")
+        return kept.unionByName(new.join(old, same_key & (old_version > new_version), "anti"))

@@ -127,8 +127,7 @@ def land_charts(
     spark = documents.sparkSession
     rows = landing_rows(documents, selection, terminology)
     table = OutputTable(spark, path or scratch_folder(spark))
-    folder = table.commit(rows, partition_by=["section"])
-    return LandedCharts(table.read([folder], rows.schema), selection)
+    return LandedCharts(table.publish(rows, partition_by=["section"]), selection)
 
 
 @dataclass(frozen=True, eq=False)

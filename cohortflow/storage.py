@@ -67,6 +67,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
+def size_of(spark: SparkSession, folders: Sequence[str]) -> int:
+    """The bytes of all files under the folders."""
+    located = (_hadoop_path(spark, folder) for folder in folders)
+    return sum(filesystem.getContentSummary(path).getLength() for filesystem, path in located)
+
+
 class Commit(NamedTuple):
     number: int
     label: str
@@ -109,9 +115,11 @@ class OutputTable:
         )
         return path
 
-    def publish(self, df: DataFrame, label: str = "run") -> DataFrame:
+    def publish(
+        self, df: DataFrame, label: str = "run", partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Make the rows the table's latest contents, and return them as written."""
-        return self.read([self.commit(df, label)], df.schema)
+        return self.read([self.commit(df, label, partition_by)], df.schema)
 
     def append_once(self, df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> str:
         """Add the rows to the log unless a commit has this label, and return that commit's path."""

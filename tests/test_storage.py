@@ -63,24 +63,38 @@ def test_a_label_cannot_lead_out_of_the_table(spark, tmp_path):
         OutputTable(spark, str(tmp_path)).commit(spark.range(1), "../elsewhere")
 
 
-def test_upserts_keep_the_newest_row_and_rewrite_only_touched_buckets(spark, tmp_path):
-    def table(buckets):
-        return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], buckets)
+@pytest.fixture
+def keyed(spark, tmp_path):
+    return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], max_deltas=3)
 
+
+def test_upserts_keep_the_newest_row_and_write_only_their_own(spark, keyed):
     def rows(*values):
         return spark.createDataFrame(values, SCHEMA)
 
-    first = [(key, 1, "first") for key in range(40)]
-    table(4).upsert(rows(*first), "first")
-    reopened = table(7)
-    reopened.upsert(rows((0, 2, "newer"), (0, 3, "newest")), "second")
-    reopened.upsert(rows((1, 0, "older"), (40, 0, "new")), "third")
-    reopened.upsert(rows((2, 9, "same load again")), "third")
-    reopened.upsert(rows(), "empty")
+    first = [(key, 1, f"first {key}") for key in range(5000)]
+    keyed.upsert(rows(*first), "first")
+    keyed.upsert(rows((0, 2, "newer"), (0, 3, "newest"), first[4]), "second")
+    keyed.upsert(rows((1, 0, "older"), (5000, 0, "new")), "third")
+    assert keyed.table.latest().count() == 2
+    keyed.upsert(rows((2, 9, "same load again")), "third")
+    keyed.upsert(rows(), "empty")
     with pytest.raises(PySparkException):
-        reopened.upsert(failing(rows((3, 9, "lost"))), "failed")
+        keyed.upsert(failing(rows((3, 9, "lost"))), "failed")
+
+    expected = [(0, 3, "newest"), *first[1:], (5000, 0, "new")]
+    assert_same_rows(keyed.read(), expected)
+    assert keyed.loads() == ["first", "second", "third", "empty"]
+    assert not keyed.superseded()
+
+    keyed.upsert(rows((0, None, "undated")), "one-too-many")
+    assert_same_rows(keyed.table.latest(), expected)
+    assert len(keyed.superseded()) == 4
+
 
-    assert_same_rows(reopened.read(), [(0, 3, "newest"), *first[1:], (40, 0, "new")])
-    assert reopened.loads() == ["first", "second", "third", "empty"]
-    assert len(list(tmp_path.glob("*-second/bucket_of_4=*"))) == 1
-    assert sum("-first/" in folder for folder in reopened.superseded()) in (1, 2, 3)
+def test_deltas_as_large_as_the_table_lead_to_a_full_copy(spark, keyed):
+    for load, size in enumerate([10, 5000, 10]):
+        rows = spark.range(size).selectExpr("int(id) AS key", f"{load} AS version", "'' AS value")
+        keyed.upsert(rows, str(load))
+    assert len(keyed.superseded()) == 2
+    assert_same_rows(keyed.read().groupBy("version").count(), [(1, 4990), (2, 10)])
