@@ -34,7 +34,8 @@ def finished_outpatient_visits(store: ClinicalStore) -> DataFrame:
 
 def _starts_and_ends_in(period: MeasurementPeriod) -> Column:
     # Each bound is tested alone: with different offsets, the start's day can follow the end's.
-    return period.days.contains(VISIT.start.day) & period.days.contains(VISIT.end.day)
+    on_its_days = period.days.contains(VISIT.start.day) & period.days.contains(VISIT.end.day)
+    return period.may_hold("visit_period.end") & on_its_days
 
 
 qualifying_visits = Evidence(finished_outpatient_visits, _starts_and_ends_in)

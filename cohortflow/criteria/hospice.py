@@ -1,11 +1,12 @@
 """Hospice care during the measurement period, which excludes a patient from most measures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from cohortflow.criteria.encounters import VISIT, encounters
 from cohortflow.criteria.history import PERFORMED, completed_procedures
 from cohortflow.criteria.requests import AUTHORED, orders
 from cohortflow.functions.concepts import first_coding
+from cohortflow.functions.moments import MeasurementPeriod
 from cohortflow.plans.definitions import Evidence, Exists, Value
 from cohortflow.sources.store import ClinicalStore
 
@@ -30,13 +31,17 @@ def hospice_procedures(store: ClinicalStore) -> DataFrame:
     return completed_procedures(store, "hospice-care")
 
 
-_discharged = Evidence(hospice_discharges, lambda period: period.days.contains(VISIT.end.day))
-_ordered = Evidence(hospice_orders, lambda period: period.days.contains(AUTHORED.day))
-_performed = Evidence(hospice_procedures, lambda period: period.overlaps(PERFORMED))
+def _ends_in(period: MeasurementPeriod) -> Column:
+    return period.may_hold("visit_period.end") & period.days.contains(VISIT.end.day)
+
+
+def _written_in(period: MeasurementPeriod) -> Column:
+    return period.may_hold("authored_on") & period.days.contains(AUTHORED.day)
+
 
 DEFINITIONS = (
-    Exists("by_discharge", _discharged),
-    Exists("by_order", _ordered),
-    Exists("by_procedure", _performed),
+    Exists("by_discharge", Evidence(hospice_discharges, _ends_in)),
+    Exists("by_order", Evidence(hospice_orders, _written_in)),
+    Exists("by_procedure", Evidence(hospice_procedures, PERFORMED.overlaps)),
     Value("has_hospice", "by_discharge OR by_order OR by_procedure"),
 )

@@ -18,15 +18,14 @@ HAND_OVER = HOUR
 HOSPITALIZATION = Span.column("hospitalization")
 
 
-def is_short_stay() -> Column:
-    return VISIT.length_days <= MAX_STAY_DAYS
+def is_short_stay_ending_in(period: MeasurementPeriod) -> Column:
+    ends_inside = period.may_hold("visit_period.end") & period.contains(VISIT.end)
+    return ends_inside & (VISIT.length_days <= MAX_STAY_DAYS)
 
 
-def is_short_stay_ending_in(period: Span) -> Column:
-    return period.contains(VISIT.end) & is_short_stay()
-
-
-def inpatient_stays(store: ClinicalStore, period: Span, *columns: Column | str) -> DataFrame:
+def inpatient_stays(
+    store: ClinicalStore, period: MeasurementPeriod, *columns: Column | str
+) -> DataFrame:
     """Finished inpatient stays of at most 120 days that end in the period."""
     finished = encounters(store, "inpatient").where("status = 'finished'")
     return store.once(finished.where(is_short_stay_ending_in(period)), "visit", *columns)

@@ -18,7 +18,7 @@ _DAYS_FROM_YEAR_1_TO_1970 = 719_162
 def local_start(text: str) -> str:
     """The first clock reading that the text stands for, offset aside; null if it is unreadable."""
     without_offset = f"left({text}, octet_length({text}) - IF({_has_hours_offset(text)}, 6, 0))"
-    reading = f"try_cast(rtrim('Z', {without_offset}) AS TIMESTAMP_NTZ)"
+    reading = f"try_cast(trim(TRAILING 'Z' FROM {without_offset}) AS TIMESTAMP_NTZ)"
     return f"IF({text} RLIKE r'{_LAYOUT}', {reading}, NULL)"
 
 

@@ -1,5 +1,7 @@
 """Predict the length of an inpatient stay from what is known at admission."""
 
+from datetime import date
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -11,7 +13,7 @@ from cohortflow.criteria.encounters import ENCOUNTER_TYPE, VISIT
 from cohortflow.criteria.stays import MAX_STAY_DAYS, inpatient_stays
 from cohortflow.functions.ages import age_in_years
 from cohortflow.functions.concepts import Concept
-from cohortflow.functions.moments import UNBOUNDED, Instant, MeasurementPeriod, Span
+from cohortflow.functions.moments import MeasurementPeriod
 from cohortflow.models.training import ModelRun, fit_and_save
 from cohortflow.operators.relational import union_all
 from cohortflow.operators.times import with_moment
@@ -66,7 +68,7 @@ def run_length_of_stay_model(
 
 def _case_mix(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
     """Each stay's age in `decades`, and its `traits`: gender and the sets of type and diagnosis."""
-    until_end = Span(Instant(-UNBOUNDED), period.end)
+    until_end = MeasurementPeriod.of_days(date.min, period.last_day)
     type_codings = F.expr(ENCOUNTER_TYPE.codings).alias("type_codings")
     stays = inpatient_stays(store, until_end, type_codings, principal_reference())
     diagnosed = store.resolve(

@@ -7,10 +7,11 @@ or periods, and a huge record shrinks to one row per task before it is shuffled.
 
 from __future__ import annotations
 
+import operator
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -111,6 +112,7 @@ class _Scan:
     """One source's rows, and the value that each of its definitions takes from them per period."""
 
     rows: DataFrame
+    conditions: list[Column] = field(default_factory=list)
     values: dict[str, Column] = field(default_factory=dict)
     repeats_matter: bool = False
 
@@ -121,8 +123,8 @@ class _Scan:
     def facts(self, number: int) -> DataFrame:
         identity = ["resource_key", F.expr(f"{number} AS _scan")] if self.lists_resources else []
         values = (value.alias(slot) for slot, value in self.values.items())
-        facts = self.rows.select("subject_key", *identity, *values)
-        return facts.where(" OR ".join(f"{slot} IS NOT NULL" for slot in self.values))
+        counted = self.rows.where(reduce(operator.or_, self.conditions))
+        return counted.select("subject_key", *identity, *values)
 
 
 def _scans(
@@ -139,21 +141,22 @@ def _scans(
 
     for (number, period), summary in product(enumerate(periods), summaries):
         scan = scans[call_for(summary.source, period)]
-        scan.values[_slot(summary, number)] = _contribution(summary, store, period)
+        condition = _condition(summary, period)
+        value = _column(summary.value, store, period) if isinstance(summary, Aggregate) else True
+        scan.conditions.append(condition)
+        scan.values[_slot(summary, number)] = F.when(condition, value)
         is_distinct = isinstance(summary.source, Evidence) and summary.source.distinct
         if not is_distinct and not isinstance(summary, Exists):
             scan.repeats_matter = scan.lists_resources
     return list(scans.values())
 
 
-def _contribution(summary: Summary, store: ClinicalStore, period: MeasurementPeriod) -> Column:
-    """What a row of the source adds to the summary; null if the row doesn't count."""
-    value = _column(summary.value if isinstance(summary, Aggregate) else "true", store, period)
-    if summary.where:
-        value = F.when(F.expr(summary.where), value)
+def _condition(summary: Summary, period: MeasurementPeriod) -> Column:
+    """Whether a row of the source counts for the summary."""
+    condition = F.expr(summary.where or "true")
     if isinstance(summary.source, Evidence) and summary.source.test:
-        value = F.when(summary.source.test(period), value)
-    return value
+        return condition & summary.source.test(period)
+    return condition
 
 
 def _totals(

@@ -109,7 +109,7 @@ def entry_text(resource: str, full_url: str | None = None) -> str:
     """SQL for the JSON text of a Bundle entry, from that of its resource and an optional url."""
     opening = """'{"resource":'"""
     if full_url:
-        url_member = f"rtrim('}}', to_json(named_struct('fullUrl', {full_url})))"
+        url_member = f"trim(TRAILING '}}' FROM to_json(named_struct('fullUrl', {full_url})))"
         opening = f"""IF({full_url} IS NULL, {opening}, concat({url_member}, ',"resource":'))"""
     return f"concat({opening}, {resource}, '}}')"
 

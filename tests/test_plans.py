@@ -43,6 +43,12 @@ def test_all_definitions_and_periods_share_one_narrow_scan_of_the_observations(s
     assert "issued" not in scan
 
 
+def test_the_period_reaches_every_scan_of_the_encounters(spark, tiny_dir):
+    found = scans(evaluate(open_store(spark, tiny_dir), screening.OUTCOME), "encounters")
+    assert found
+    assert all("GreaterThanOrEqual(visit_period.end,2018-12-31)" in scan for scan in found)
+
+
 def test_stays_are_extended_in_one_scan_and_without_a_join(spark, tiny_dir):
     stays = QUERIES["hospitalizations_with_observation"](spark, tiny_dir)
     [scan] = scans(stays, "encounters")
