@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -127,7 +127,7 @@ def _pace(arguments: argparse.Namespace) -> Pace:
     return Pace(arguments.interval, arguments.files_per_batch)
 
 
-def _summary(function) -> str:
+def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0]
 
 
@@ -153,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortflow")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, run, *options: str, described_by=None) -> None:
+    def add(name: str, run: Callable, *options: str, described_by: Callable | None = None) -> None:
         command = commands.add_parser(name, help=_summary(described_by or run))
         command.add_argument("input", help="a folder, or a table whose name ends in .parquet")
         command.add_argument("output", help="the folder to write under")

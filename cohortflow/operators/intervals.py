@@ -1,6 +1,6 @@
 """Merge a subject's intervals into unbroken spells."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortflow.functions.moments import DAY
@@ -48,5 +48,5 @@ def collapse_intervals(intervals: DataFrame, bucket_width: int = DAY) -> DataFra
     )
 
 
-def _earlier(window):
+def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -2,8 +2,9 @@
 
 A definition is one result per patient. `Items`, `Exists` and `Aggregate` summarize the patient's
 rows in a *source*, which is any function from a store and a period to a DataFrame with
-`subject_key`. A `Value` is an expression over the patient's own columns and earlier definitions.
-A definition with a title is published; one without is a step towards others.
+`subject_key`; rows with equal `resource_key` count once. A `Value` is an expression over the
+patient's own columns and earlier definitions. A definition with a title is published; one without
+is a step towards others.
 """
 
 from __future__ import annotations

@@ -5,6 +5,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 DOCUMENT_SCHEMA = "file_path string, sender string, modified_at timestamp, json_text string"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -60,7 +61,9 @@ def spread(documents: DataFrame) -> DataFrame:
     return documents.repartition(cores, "file_path")
 
 
-def _stream_reader(spark: SparkSession, schema: str, files_per_batch: int | None):
+def _stream_reader(
+    spark: SparkSession, schema: str, files_per_batch: int | None
+) -> DataStreamReader:
     reader = spark.readStream.schema(schema)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
