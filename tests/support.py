@@ -3,9 +3,8 @@
 import json
 import re
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from decimal import Decimal
-from io import StringIO
 
 JSON_COLUMNS = ("resource_json", "bundle_json")
 
@@ -40,9 +39,8 @@ def assert_same_rows(df, expected):
 
 
 def plan_of(df):
-    with redirect_stdout(StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
+    """What `explain("formatted")` prints. Capturing its output wouldn't be safe across threads."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def assert_scalable_plan(df):
