@@ -3,10 +3,12 @@
 No setting changes a result.
 """
 
+import os
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import cache
+from pathlib import Path
 from threading import Lock
 from typing import TypeVar
 
@@ -49,6 +51,13 @@ def split_hot_keys(spark: SparkSession) -> None:
         spark.conf.set(_SPLIT_HOT_KEYS, True)
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers import this library from where it lies, if it isn't installed."""
+    environment = spark.sparkContext.environment
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones don't leave the cluster idle.
 
