@@ -1,13 +1,10 @@
 """Helpers for the Arrow batches that Python workers get."""
 
-import os
 from collections.abc import Callable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 
 _SLICE_BYTES = 2 << 20
 _CACHE_BYTES = 32 << 20
@@ -16,13 +13,6 @@ _SPACE = 0x20
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let Python workers import this library from where it lies, if it isn't installed."""
-    environment = spark.sparkContext.environment
-    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of a series of items starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.batches import offsets_of, share_library
+from cohortflow.llm.batches import offsets_of
 from cohortflow.llm.columns import spare_name, stripped, text_or_empty, with_fields, with_once
+from cohortflow.session import share_library
 
 _PARTS = 3
 _CELL = np.dtype([("digest", "<u8"), ("check", "<u4"), ("count", "<i4")])

@@ -19,9 +19,10 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.batches import ChunkEncoder, offsets_of, share_library, slices
+from cohortflow.llm.batches import ChunkEncoder, offsets_of, slices
 from cohortflow.llm.columns import bind, bounded_sample, text_or_empty
 from cohortflow.llm.license_templates import LOOKALIKES, TEMPLATES
+from cohortflow.session import share_library
 
 UNKNOWN = "unknown"
 

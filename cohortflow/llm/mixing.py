@@ -14,9 +14,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.llm.batches import share_library
 from cohortflow.llm.columns import spare_name, text_or_empty, with_once, word_count
 from cohortflow.operators.ranking import with_row_index
+from cohortflow.session import share_library
 from cohortflow.storage import materialize
 
 _LOG2_BUCKETS = 12

@@ -23,8 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from cohortflow.llm.batches import ChunkEncoder, offsets_of, share_library, slices
+from cohortflow.llm.batches import ChunkEncoder, offsets_of, slices
 from cohortflow.llm.columns import text_or_empty
+from cohortflow.session import share_library
 
 _TOKEN = np.dtype("<u4")
 _PIECE_COLUMNS = (

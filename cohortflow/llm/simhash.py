@@ -14,11 +14,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.llm.batches import share_library
 from cohortflow.llm.columns import document_key, spare_name
 from cohortflow.llm.components import connected_components
 from cohortflow.operators.relational import join_summary
-from cohortflow.session import split_hot_keys
+from cohortflow.session import share_library, split_hot_keys
 from cohortflow.storage import materialize
 
 _BITS = 64

@@ -6,7 +6,7 @@ that the built-in lists lack, in any language, and calibrate clause weights into
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +14,11 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.llm.batches import ChunkEncoder, share_library, slices
+from cohortflow.llm.batches import ChunkEncoder, slices
 from cohortflow.llm.columns import bounded_sample, text_or_empty, total
 from cohortflow.llm.toxicity_grammar import SYMBOLS, Grammar, Symbol
 from cohortflow.operators.relational import union_all
+from cohortflow.session import share_library
 from cohortflow.storage import materialize
 
 _WORD = r"\p{L}++(?:'\p{L}++)*+"
@@ -25,21 +26,24 @@ _TOKENS = regex.compile(rf'{_WORD}|[.!?;\n,:"“”„«»]')
 _STEM_LENGTHS = range(4, 9)
 _ANY_ENDING = "*"
 _VOTES_PER_EXAMPLE = 3
-# What is believed without any label: (summed clause weight, toxic, examples).
-_PRIOR = ((0.0, 0, 4.0), (0.5, 0, 2.0), (2.0, 1, 2.0), (5.0, 1, 4.0))
+_MIN_VOTE_SHARE = 0.05
+# What is believed before any label is seen, as rows of (evidence, length, toxic, examples).
+_PRIOR = ((0.0, 0.0, 0, 4), (0.4, 0.0, 0, 2), (1.1, 0.0, 1, 2), (1.8, 0.0, 1, 4))
 _CLAUSE = pa.struct([("position", pa.int32()), ("pattern", pa.string()), ("weight", pa.float64())])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Further insults, and the logistic curve over the log of 1 + a text's clause weights.
+    """Further insults, and a logistic curve over the logs of a text's clause weights and length.
 
-    An insult is a lower-case word, or a stem of four to eight letters followed by "*".
+    An insult is a lower-case word, or a stem of four to eight letters followed by "*". Length
+    counts because a long text is likelier to hold an ambiguous word by chance.
     """
 
     insults: frozenset[str] = frozenset()
     intercept: float = -4.5
-    slope: float = 6.0
+    evidence_slope: float = 6.0
+    length_slope: float = 0.0
 
 
 def score_toxicity(
@@ -53,7 +57,8 @@ def score_toxicity(
     """
     share_library(docs.sparkSession)
     matched = docs.withColumn("clauses", _clauses(text_or_empty(text), model.insults))
-    odds = model.intercept + model.slope * F.log1p(total(F.col("clauses.weight")))
+    evidence, length = _curve_inputs(text)
+    odds = model.intercept + model.evidence_slope * evidence + model.length_slope * length
     return matched.withColumn("score", 1 / (1 + F.exp(-odds)))
 
 
@@ -84,11 +89,16 @@ def fit_toxicity(
     )
     if examples.select("toxic").distinct().count() < 2:
         return ToxicityModel()
-    model = ToxicityModel(_learn_insults(examples, min_examples, min_precision))
-    weight = F.round(total(F.col("clauses.weight")), 1)
-    histogram = score_toxicity(examples, model).groupBy(weight, "toxic").count().collect()
-    intercept, slope = _logistic_curve(np.array(sorted([*map(tuple, histogram), *_PRIOR])))
-    return replace(model, intercept=intercept, slope=slope)
+    insults = _learn_insults(examples, min_examples, min_precision)
+    cells = (F.round(value, 1) for value in _curve_inputs("text"))
+    counts = score_toxicity(examples, ToxicityModel(insults)).groupBy(*cells, "toxic").count()
+    histogram = np.array(sorted([*map(tuple, counts.collect()), *_PRIOR]))
+    return ToxicityModel(insults, *_logistic_curve(histogram))
+
+
+def _curve_inputs(text: str) -> tuple[Column, Column]:
+    kilobytes = F.coalesce(F.octet_length(text), F.lit(0)) / 1000
+    return F.log1p(total(F.col("clauses.weight"))), F.log1p(kilobytes)
 
 
 def _learn_insults(examples: DataFrame, min_examples: int, min_precision: float) -> frozenset[str]:
@@ -96,7 +106,7 @@ def _learn_insults(examples: DataFrame, min_examples: int, min_precision: float)
 
     Being nearly confined to toxic examples isn't enough, as that holds for every rare word of a
     toxic text with many near copies. So each example votes for its few strongest words only, and
-    its vote is divided by the number of candidates that it has.
+    an entry must on average hold a fair share of all the strength in the examples that elect it.
     """
     folded = F.replace(F.lower("text"), F.lit("’"), F.lit("'"))
     distinct_words = F.array_distinct(F.regexp_extract_all(folded, F.lit(_WORD), 0))
@@ -135,21 +145,21 @@ def _learn_insults(examples: DataFrame, min_examples: int, min_precision: float)
         .groupBy("entry")
         .agg(F.count("*").alias("votes"), F.avg("share").alias("share"))
     )
-    elected = votes.where((F.col("votes") >= min_examples) & (F.col("share") >= 0.1))
+    elected = votes.where((F.col("votes") >= min_examples) & (F.col("share") >= _MIN_VOTE_SHARE))
     return frozenset(row.entry for row in elected.collect())
 
 
-def _logistic_curve(histogram: np.ndarray) -> tuple[float, float]:
-    """Fit rows of (clause weight, label, examples) by Newton's method, with a slight ridge."""
-    weights, labels, counts = histogram.T
-    inputs = np.column_stack([np.ones(len(weights)), np.log1p(weights)])
-    curve, ridge = np.zeros(2), 0.02
+def _logistic_curve(histogram: np.ndarray) -> list[float]:
+    """Fit rows of (inputs..., label, examples) by Newton's method, with a slight ridge."""
+    *columns, labels, counts = histogram.T
+    inputs = np.column_stack([np.ones(len(labels)), *columns])
+    curve, ridge = np.zeros(inputs.shape[1]), 0.02
     for _ in range(30):
         chance = (1 + np.tanh(inputs @ curve / 2)) / 2
         gradient = inputs.T @ (counts * (chance - labels)) + ridge * curve
-        hessian = (inputs.T * counts * chance * (1 - chance)) @ inputs + ridge * np.eye(2)
+        hessian = (inputs.T * counts * chance * (1 - chance)) @ inputs + ridge * np.eye(len(curve))
         curve -= np.linalg.solve(hessian, gradient)
-    return float(curve[0]), float(curve[1])
+    return curve.tolist()
 
 
 def _clauses(text: Column, insults: frozenset[str]) -> Column:

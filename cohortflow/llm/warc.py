@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortflow.llm.batches import share_library
 from cohortflow.llm.columns import spare_name
 from cohortflow.llm.warc_format import encode_record, read_records
 from cohortflow.operators.relational import join_summary
-from cohortflow.session import split_hot_keys
+from cohortflow.session import share_library, split_hot_keys
 from cohortflow.storage import matching_paths, materialize
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

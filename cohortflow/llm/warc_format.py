@@ -140,4 +140,5 @@ def _digest_problem(declared: str | None, content: bytes, mismatch: str) -> str
     digest = hashlib.new(algorithm, content).digest()
     if value == digest.hex():
         return None
-    return None if value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=") else mismatch
+    in_base_32 = base64.b32encode(digest).decode().lower()
+    return None if value.rstrip("=") == in_base_32.rstrip("=") else mismatch
