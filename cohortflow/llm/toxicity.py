@@ -25,7 +25,7 @@ _WORD = r"\p{L}++(?:'\p{L}++)*+"
 _TOKENS = regex.compile(rf'{_WORD}|[.!?;\n,:"“”„«»]')
 _STEM_LENGTHS = range(4, 9)
 _ANY_ENDING = "*"
-_VOTES_PER_EXAMPLE = 3
+_VOTES_PER_EXAMPLE = 2
 _MIN_VOTE_SHARE = 0.05
 # What is believed before any label is seen, as rows of (evidence, length, toxic, examples).
 _PRIOR = ((0.0, 0.0, 0, 4), (0.4, 0.0, 0, 2), (1.1, 0.0, 1, 2), (1.8, 0.0, 1, 4))
@@ -105,7 +105,7 @@ def _learn_insults(examples: DataFrame, min_examples: int, min_precision: float)
     """The words and stems that best explain why toxic examples are toxic.
 
     Being nearly confined to toxic examples isn't enough, as that holds for every rare word of a
-    toxic text with many near copies. So each example votes for its few strongest words only, and
+    toxic text with many near copies. So each example votes for its two strongest words only, and
     an entry must on average hold a fair share of all the strength in the examples that elect it.
     """
     folded = F.replace(F.lower("text"), F.lit("’"), F.lit("'"))
@@ -145,7 +145,7 @@ def _learn_insults(examples: DataFrame, min_examples: int, min_precision: float)
         .groupBy("entry")
         .agg(F.count("*").alias("votes"), F.avg("share").alias("share"))
     )
-    elected = votes.where((F.col("votes") >= min_examples) & (F.col("share") >= _MIN_VOTE_SHARE))
+    elected = votes.where((F.col("votes") > 1) & (F.col("share") >= _MIN_VOTE_SHARE))
     return frozenset(row.entry for row in elected.collect())
 
 
