@@ -18,6 +18,32 @@ def with_computed(df: DataFrame, dropping: Sequence[str] = (), **columns: str) -
     return df.selectExpr(kept, f"inline(array(named_struct({fields})))")
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """The same rows, for several branches of one plan to use without computing them again.
+
+    Spark reuses a shuffle only between identical plans. This keeps the branches' own filters and
+    projections from being pushed into the frame, so it should be narrow and end in a shuffle.
+    """
+    return df.selectExpr("inline(array(struct(*)))")
+
+
+def of_subjects(rows: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Semi-join rows to the subjects of a cohort, after the filters that they have passed so far.
+
+    On the plain key, Spark would move the join down to the scan. If the cohort were too large to
+    broadcast, that would shuffle the whole table.
+    """
+    keyed = with_computed(rows, _subject="subject_key")
+    subjects = cohort.selectExpr("subject_key AS _subject")
+    return keyed.join(subjects, "_subject", "semi").drop("_subject")
+
+
+def fingerprint(df: DataFrame) -> str:
+    """A short text that changes with any row of the frame, but not with their order."""
+    total = df.selectExpr("sum(cast(xxhash64(*) AS decimal(38)))").first()[0]
+    return f"{int(total or 0) % 2**64:016x}"
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Columns that a frame lacks read as null."""
     first, *others = frames = list(frames)

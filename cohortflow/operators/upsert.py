@@ -1,5 +1,6 @@
 """A stored table that keeps the newest row for each key."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ class KeyedTable:
     Once the deltas are as large as the last full copy, or too many, the next load writes a new full
     copy instead. The cost of a load therefore follows its own size, not the table's. Each load is
     one commit of an `OutputTable`, so it is applied wholly or not at all. Keys must not be null.
+    Of rows that are equally new, that of the later load is kept.
     """
 
     def __init__(
@@ -32,26 +34,31 @@ class KeyedTable:
         self.table = OutputTable(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
-        self.newest_by = list(newest_by)
+        self.newest_by = [*newest_by, "_commit"]
         self.max_deltas = max_deltas
 
     def loads(self) -> list[str]:
         """The names of the finished loads, in the order they were applied."""
         return [commit.label.rpartition(".")[0] for commit in self.table.commits()]
 
+    def has_load(self, load: str) -> bool:
+        return self.table.find(f"{load}.delta", f"{load}.full") is not None
+
     def read(self) -> DataFrame:
         full, deltas = self._current_folders()
-        stored = self.table.read(full, self.schema)
-        return self._merged(stored, self.table.read(deltas, self.schema)) if deltas else stored
+        stored = self._rows_in(full)
+        return (self._merged(stored, self._rows_in(deltas)) if deltas else stored).drop("_commit")
 
     def upsert(self, rows: DataFrame, load: str) -> None:
         """Insert new keys and replace older rows. A load that has finished before is skipped."""
-        if load in self.loads():
+        if self.has_load(load):
             return
-        updates, kind = rows.to(self.schema), "delta"
-        if self._needs_full_copy():
-            updates, kind = updates.unionByName(self._all_current_rows()), "full"
-        self.table.commit(last_by(updates, self.key, self.newest_by), f"{load}.{kind}")
+        full, deltas = self._current_folders()
+        updates, kind = rows.to(self.schema).withColumn("_commit", F.lit(sys.maxsize)), "delta"
+        if self._needs_full_copy(full, deltas):
+            updates, kind = updates.unionByName(self._rows_in(full + deltas)), "full"
+        newest = last_by(updates, self.key, self.newest_by).drop("_commit")
+        self.table.commit(newest, f"{load}.{kind}")
 
     def superseded(self) -> list[str]:
         """The commits before the last full copy, whose data files retention may remove."""
@@ -60,20 +67,19 @@ class KeyedTable:
 
     def _current_folders(self) -> tuple[list[str], list[str]]:
         """The last full copy, if there is one, and the deltas since."""
-        full, deltas = [], []
-        for commit in self.table.commits():
+        deltas = []
+        for commit in self.table.newest_first():
             if commit.label.endswith(".full"):
-                full, deltas = [commit.path], []
-            else:
-                deltas.append(commit.path)
-        return full, deltas
+                return [commit.path], deltas
+            deltas.append(commit.path)
+        return [], deltas
 
-    def _all_current_rows(self) -> DataFrame:
-        full, deltas = self._current_folders()
-        return self.table.read(full + deltas, self.schema)
+    def _rows_in(self, folders: list[str]) -> DataFrame:
+        folder = "substring_index(_metadata.file_path, '/', -2)"
+        number = F.expr(f"bigint(substring_index({folder}, '-', 1))")
+        return self.table.read(folders, self.schema).withColumn("_commit", number)
 
-    def _needs_full_copy(self) -> bool:
-        full, deltas = self._current_folders()
+    def _needs_full_copy(self, full: list[str], deltas: list[str]) -> bool:
         spark = self.table.spark
         return len(deltas) >= self.max_deltas or size_of(spark, deltas) >= size_of(spark, full)
 

@@ -1,8 +1,9 @@
 """Where jobs keep their work: scratch space, and output tables that are safe to rerun.
 
 An output table is a folder of numbered commits, such as `000003-load-2021-07`. A commit counts once
-Spark has marked it finished. Nothing is overwritten or removed, so a run that stops halfway leaves
-the table as it was, and earlier results stay readable. A table has one writer at a time.
+it is marked as finished. No commit is overwritten or removed, so a run that stops halfway leaves
+the table as it was, and earlier results stay readable. For readers without this library, the text
+file `LATEST` beside the commits names the last finished one. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,10 +12,12 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import NamedTuple
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -64,7 +67,23 @@ def materialize(df: DataFrame) -> DataFrame:
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, on any file system that Spark can read."""
     filesystem, path = _hadoop_path(spark, pattern)
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
+    if not (found := filesystem.globStatus(path)):
+        return []
+    # Joined in the JVM, any number of paths takes one call to fetch.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
+
+
+def arrow_filesystem(location: str) -> tuple[FileSystem, str]:
+    """For tasks that run Python: Arrow's file system and path for a location as Spark names it."""
+    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", location, re.S).groups("")
+    filesystem, root = _arrow_root(re.sub("^s3[an]$", "s3", scheme), authority)
+    return filesystem, root.rstrip("/") + path
+
+
+@cache
+def _arrow_root(scheme: str, authority: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(f"{scheme}://{authority}/")
 
 
 def size_of(spark: SparkSession, folders: Sequence[str]) -> int:
@@ -92,15 +111,31 @@ class OutputTable:
         markers = matching_paths(self.spark, f"{self.path}/*/_SUCCESS")
         return _as_commits([marker.removesuffix("/_SUCCESS") for marker in markers])
 
-    def find(self, label: str) -> str | None:
-        """The folder of the last finished commit with this label."""
-        return {commit.label: commit.path for commit in self.commits()}.get(label)
+    def begun(self) -> list[Commit]:
+        """All commits, finished or not, oldest first. It takes one listing, and opens no commit."""
+        return _as_commits(matching_paths(self.spark, f"{self.path}/*"))
+
+    def is_finished(self, commit: Commit) -> bool:
+        filesystem, marker = _hadoop_path(self.spark, f"{commit.path}/_SUCCESS")
+        return filesystem.exists(marker)
+
+    def newest_first(self) -> Iterator[Commit]:
+        """The finished commits, each looked at only when it is asked for."""
+        return filter(self.is_finished, reversed(self.begun()))
+
+    def last(self) -> Commit | None:
+        return next(self.newest_first(), None)
+
+    def find(self, *labels: str) -> str | None:
+        """The folder of the last finished commit with one of these labels."""
+        labelled = (commit for commit in reversed(self.begun()) if commit.label in labels)
+        return next((commit.path for commit in labelled if self.is_finished(commit)), None)
 
     def next_folder(self, label: str) -> str:
         """A path numbered after every commit that was begun, finished or not."""
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold letters, digits, '.', '_' and '-' only: {label!r}")
-        begun = _as_commits(matching_paths(self.spark, f"{self.path}/*"))
+        begun = self.begun()
         return f"{self.path}/{begun[-1].number + 1 if begun else 1:06d}-{label}"
 
     def commit(self, df: DataFrame, label: str = "run", partition_by: Sequence[str] = ()) -> str:
@@ -113,6 +148,40 @@ class OutputTable:
             .partitionBy(*partition_by)
             .save(path)
         )
+        return self._point_to(path)
+
+    @contextmanager
+    def committing(self, label: str = "run") -> Iterator[str]:
+        """The folder of a new commit, to fill by several writes. It counts once the block ends."""
+        path = self.next_folder(label)
+        yield path
+        _write_text(self.spark, f"{path}/_SUCCESS", "")
+        self._point_to(path)
+
+    def commit_joined(self, texts: DataFrame, name: str, head: str, tail: str) -> None:
+        """Commit one file of any size: a column of texts, in order and with commas between them.
+
+        Tasks write the texts as parts, which are then streamed into the file one after the other.
+        """
+        parts = f"{scratch_folder(self.spark)}/parts"
+        texts.write.text(parts, compression="none", lineSep=",")
+        copy = self.spark._jvm.org.apache.commons.io.IOUtils.copyLarge
+        with self.committing() as folder:
+            filesystem, file = _hadoop_path(self.spark, f"{folder}/{name}")
+            with closing(filesystem.create(file, False)) as joined:
+                joined.write(head.encode())
+                separator = b""
+                for part in sorted(matching_paths(self.spark, f"{parts}/part-*"), key=len):
+                    source, path = _hadoop_path(self.spark, part)
+                    if size := source.getFileStatus(path).getLen():
+                        joined.write(separator)
+                        with closing(source.open(path)) as stream:
+                            copy(stream, joined, 0, size - 1)
+                        separator = b","
+                joined.write(tail.encode())
+
+    def _point_to(self, path: str) -> str:
+        _write_text(self.spark, f"{self.path}/LATEST", path.rpartition("/")[2])
         return path
 
     def publish(
@@ -126,20 +195,14 @@ class OutputTable:
         return self.find(label) or self.commit(df, label, partition_by)
 
     def latest(self, schema: StructType | str | None = None) -> DataFrame:
-        return self.read([commit.path for commit in self.commits()[-1:]], schema)
+        last = self.last()
+        return self.read([last.path] if last else [], schema)
 
     def everything(self, schema: StructType | str | None = None) -> DataFrame:
         """The rows of all commits, without any column that they are partitioned by."""
         paths = [commit.path for commit in self.commits()]
         return self.read(paths, schema, recursiveFileLookup=True)
 
-    def partitions(self, column: str, values: Sequence[int], schema: StructType | str) -> DataFrame:
-        """The log's rows with these values of its partition column. No other folder is opened."""
-        finished = {commit.path for commit in self.commits()}
-        alternatives = "{" + ",".join(map(str, values)) + "}"
-        found = matching_paths(self.spark, f"{self.path}/*/{column}={alternatives}")
-        return self.read([path for path in found if path.rpartition("/")[0] in finished], schema)
-
     def read(
         self, paths: Sequence[str], schema: StructType | str | None = None, **options: bool
     ) -> DataFrame:
@@ -161,6 +224,12 @@ def _as_commits(folders: list[str]) -> list[Commit]:
     return sorted(Commit(int(name[1]), name[2], folder) for folder, name in names if name)
 
 
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    filesystem, file = _hadoop_path(spark, path)
+    with closing(filesystem.create(file)) as stream:
+        stream.write(text.encode())
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -10,7 +10,13 @@ from tests.odd_data import write_odd_data
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    # The tests run many plans on few rows, so optimizing their generated code never pays off.
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -18,6 +24,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -2,11 +2,31 @@
 
 import json
 import re
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from decimal import Decimal
+from unittest.mock import patch
 
-JSON_COLUMNS = ("resource_json", "bundle_json")
+from pyspark.sql import DataFrameWriter
+
+from cohortflow.sources.documents import DOCUMENT_SCHEMA
+
+JSON_COLUMNS = ("resource_json", "bundle_json", "value_json")
+# The only steps that may run Python: both read JSON to a depth that SQL can't reach.
+PYTHON_STEPS = {"split_refused_documents", "extensions_within"}
+
+
+def documents_of(spark, contents):
+    """A file for each text or JSON value, named by its number."""
+    texts = [each if isinstance(each, str) else json.dumps(each) for each in contents]
+    rows = [(str(number), "sender", None, text) for number, text in enumerate(texts)]
+    return spark.createDataFrame(rows, DOCUMENT_SCHEMA).coalesce(2)
+
+
+def nested(resource, depth):
+    """A resource's text inside so many Bundles."""
+    return '{"resourceType":"Bundle","entry":[{"resource":' * depth + resource + "}]}" * depth
 
 
 def rows_of(df):
@@ -22,7 +42,12 @@ def rows_of(df):
 
 
 def parsed(text):
-    return json.loads(text, parse_float=Decimal)
+    return text and json.loads(text, parse_float=Decimal)
+
+
+def written_as(text):
+    """A JSON value with each number as the list of its characters."""
+    return json.loads(text, parse_float=list, parse_int=list)
 
 
 def frozen(value):
@@ -44,9 +69,47 @@ def plan_of(df):
 
 
 def assert_scalable_plan(df):
-    """No row goes through Python, meets every other row, or is gathered into a single task."""
-    slow = r"Python|Pandas|InArrow|Cartesian|NestedLoop|SinglePartition"
-    assert not re.findall(slow, plan_of(df))
+    """No row meets every other row, is gathered into a single task, or goes to Python unasked."""
+    plan = plan_of(df)
+    assert not re.findall(r"BatchEval|Pandas|InArrow|Cartesian|NestedLoop|SinglePartition", plan)
+    python = re.findall(r"\) ArrowEvalPython\nInput.*\nArguments: \[(\w*)", plan)
+    assert set(python) <= PYTHON_STEPS and bool(python) == ("Python" in plan)
+
+
+@contextmanager
+def before_each_write(inspect):
+    """Show a function every frame that is written during a block, in any thread."""
+
+    def watched(write):
+        def inspect_and_write(writer, *args, **options):
+            inspect(writer._df)
+            return write(writer, *args, **options)
+
+        return inspect_and_write
+
+    writes = {name: watched(getattr(DataFrameWriter, name)) for name in ("save", "parquet", "text")}
+    with patch.multiple(DataFrameWriter, **writes):
+        yield
+
+
+def largest_shuffle_read(spark, action):
+    """Run an action, and return the most rows that any one of its tasks read from a shuffle."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store, most = context.statusTracker(), context._jsc.sc().statusStore(), 0
+    for job in tracker.getJobIdsForGroup(group):
+        for stage in tracker.getJobInfo(job).stageIds:
+            tasks = store.taskList(stage, 0, 10_000)
+            for number in range(tasks.size()):
+                metrics = tasks.apply(number).taskMetrics()
+                if metrics.isDefined():
+                    most = max(most, metrics.get().shuffleReadMetrics().recordsRead())
+    return most
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from cohortflow.operators.batch_log import BatchLog
 from cohortflow.operators.upsert import KeyedTable
 from cohortflow.session import run_together
 from cohortflow.storage import (
@@ -51,6 +52,17 @@ def test_a_log_takes_each_label_once(spark, tmp_path):
     assert log.everything().count() == 4
 
 
+def test_a_batch_log_is_read_from_few_folders_however_many_batches_came(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id bigint", ["id"])
+    for batch_id in range(11):
+        for _ in range(2):
+            log.append_once(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        assert len(log.live_commits()) == (batch_id + 1).bit_count()
+    with pytest.raises(PySparkException):
+        log.append_once(failing(spark.range(1)), 11)
+    assert_same_rows(log.read(), [(number, number) for number in range(11)])
+
+
 def test_a_table_without_commits_needs_a_schema_to_be_read(spark, tmp_path):
     table = OutputTable(spark, str(tmp_path / "missing"))
     assert table.latest("id int").count() == 0
