@@ -15,3 +15,15 @@ def only_element(items: Column | str, strict: bool = False) -> Column:
     if strict:
         return single.when(size > 1, F.raise_error("expected at most one element"))
     return single
+
+
+def repeated_while(condition: str, name: str, start: str, step: str) -> str:
+    """SQL that replaces a value, called `name`, by `step` for as long as a condition holds.
+
+    It takes up to 512 steps, one for every two of the 1,000 levels that a variant can have. A fold
+    can't stop early, so three folds of eight are nested, which are soon over if few steps are due.
+    """
+    for initial in (name, name, start):
+        if_due = f"({name}, _) -> IF({condition}, {step}, {name})"
+        step = f"aggregate(sequence(1, 8), {initial}, {if_due})"
+    return step

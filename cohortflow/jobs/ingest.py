@@ -10,22 +10,18 @@ from cohortflow.sources.bundles import (
     REJECTED,
     bundle_text,
     entry_text,
-    explode_resources,
     parse_documents,
     parse_patient_files,
     resource_text,
 )
 from cohortflow.sources.charts import LandedCharts, land_charts
-from cohortflow.sources.documents import read_documents, read_patient_files
-from cohortflow.sources.valuesets import valueset_entries
-from cohortflow.storage import OutputTable, materialize, publish
+from cohortflow.sources.documents import read_patient_files
+from cohortflow.storage import OutputTable, publish
 from cohortflow.validation.elements import built_in_elements, read_elements
 from cohortflow.validation.resources import schema_problems
 
 log = logging.getLogger(__name__)
 
-MAX_BUNDLE_BYTES = 64 * 1024 * 1024
-
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """The quarantine rows for files that can't be evaluated: their reason and original text."""
@@ -50,7 +46,7 @@ def report_files(files: DataFrame, output: str) -> None:
 
 def validate_files(spark: SparkSession, patient_files: str, output: str) -> DataFrame:
     """Write each file's outcome and counts to `files`, and set aside those with a problem."""
-    parsed = parse_patient_files(read_patient_files(spark, patient_files))
+    parsed = parse_patient_files(read_patient_files(spark, patient_files), verbatim=False)
     rejected_text = F.expr(f"IF({REJECTED}, json_text, NULL)")
     files = publish(
         parsed.drop("resources").withColumn("json_text", rejected_text), f"{output}/files"
@@ -76,7 +72,7 @@ def normalize_files(spark: SparkSession, patient_files: str, output: str) -> Dat
 
     The table is partitioned by `outcome`, so that unreadable files are found in the same pass.
     """
-    entry = entry_text(resource_text("r.entry"), "r.full_url")
+    entry = entry_text(resource_text("r."), "r.full_url")
     keys = "transform(resources, r -> concat(r.resource_type, '/', coalesce(r.resource_id, '')))"
     flat = parse_documents(read_patient_files(spark, patient_files)).select(
         "file_path",
@@ -99,49 +95,6 @@ def land_files(spark: SparkSession, patient_files: str, output: str) -> LandedCh
 
     Resources outside a chart go to a section of their own there.
     """
-    landed = land_charts(read_patient_files(spark, patient_files), path=f"{output}/resources")
+    landed = land_charts(read_patient_files(spark, patient_files)).save(f"{output}/resources")
     report_files(landed.files, output)
     return landed
-
-
-def load_valuesets(
-    spark: SparkSession, valuesets: str, output: str, max_bundle_bytes: int = MAX_BUNDLE_BYTES
-) -> DataFrame:
-    """Merge value-set files into the table `codes`, and return it.
-
-    `problems` lists unreadable files and sets without a url. `bundle` holds all resources as one
-    flat collection Bundle, or as several if one would be larger than `max_bundle_bytes`.
-    """
-    parsed = materialize(parse_documents(read_documents(spark, valuesets)).drop("json_text"))
-    entries = valueset_entries(parsed)
-    key = ["valueset_url", "code_system", "code"]
-    codes = (
-        entries.dropna(subset=key)
-        .groupBy(*key)
-        .agg(F.expr("min(display) AS display"), F.expr("count(DISTINCT file_path) AS file_count"))
-    )
-    unreadable = parsed.where("root_type IS NULL").selectExpr(
-        "file_path", "'unreadable' AS problem"
-    )
-    nameless = entries.where("valueset_url IS NULL").selectExpr("file_path", "'no_url' AS problem")
-    bundles = OutputTable(spark, f"{output}/bundle", "text")
-    written, *_ = run_together(
-        spark,
-        [
-            lambda: publish(codes, f"{output}/codes"),
-            lambda: publish(unreadable.union(nameless.distinct()), f"{output}/problems"),
-            lambda: bundles.commit(_collection_bundles(parsed, max_bundle_bytes)),
-        ],
-    )
-    return written
-
-
-def _collection_bundles(parsed: DataFrame, max_bytes: int) -> DataFrame:
-    entries = explode_resources(parsed, "file_path").select(
-        "file_path", "position", F.expr(entry_text(resource_text(), "full_url")).alias("json")
-    )
-    total_bytes = entries.selectExpr("sum(octet_length(json))").first()[0] or 0
-    part = F.pmod(F.xxhash64("file_path", "position"), total_bytes // max_bytes + 1)
-    in_order = F.expr("sort_array(collect_list(struct(file_path, position, json))).json")
-    bundles = entries.groupBy(part).agg(bundle_text("collection", in_order).alias("value"))
-    return bundles.select("value")

@@ -72,7 +72,7 @@ def observation_values_in_files(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cleaned_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chart as a collection Bundle, without repeats or other patients' resources."""
-    entry = bundles.entry_text(bundles.resource_text("r.entry"), "r.full_url")
+    entry = bundles.entry_text(bundles.resource_text("r."), "r.full_url")
     entries = F.expr(f"transform(filter(resources, r -> r.in_chart), r -> {entry})")
     charts = bundles.parse_patient_files(_documents(spark, data_dir)).where("patient_count > 0")
     return charts.select(

@@ -5,14 +5,22 @@ is therefore parsed once, nothing is shuffled, and the same code serves batches
 
 A resource travels as the variant of its Bundle `entry`. Taking a variant out of another rebuilds
 it, which costs as much as parsing, whereas reading a path inside one doesn't.
+
+Spark's parser refuses repeated member names, very long strings and very deep nesting, and a variant
+alters a few values. The text of those documents, and of no others, goes to `exact_json` instead.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from cohortflow.functions.lists import repeated_while
 from cohortflow.functions.literals import quoted_list
 from cohortflow.operators.relational import with_computed
+from cohortflow.session import share_library
 from cohortflow.sources.datatypes import REFERENCE, STRING, Record
+from cohortflow.sources.exact_json import split_document
 from cohortflow.sources.resources import RESOURCE_TYPES
 
 REJECTED = "outcome IN ('unreadable', 'no_patient')"
@@ -23,36 +31,83 @@ _HEADER = Record(
     fullUrl=STRING,
     resource=Record(resourceType=STRING, id=STRING, **dict.fromkeys(_LINKS.values(), REFERENCE)),
 )
-_END_MARKER = "end-of-document-7c1f4e0a"
+_SPLIT_RESOURCE = pa.struct(
+    {"depth": pa.int32(), "path": pa.string(), "source": pa.string(), "entry": pa.string()}
+)
+_SPLIT_DOCUMENT = pa.struct({"root_type": pa.string(), "resources": pa.list_(_SPLIT_RESOURCE)})
+
+# A variant forgets a decimal's trailing zeros, which in FHIR state its precision. So the digits of
+# such a member are also parsed as a string, under its name followed by U+0000. Members are printed
+# in the order of their names, which puts that string right behind the number that it replaces.
+_PADDED_DECIMAL = r'[{,]\s*+"(\w++)"\s*+:\s*+(-?\d++\.\d*0)(?=\s*+[,}])'
+_WITH_DIGITS = r'$0,"$1\\u0000":"$2"'
+_PRINTED_WITH_DIGITS = r':[-\d.]++,"\w++\\u0000":"([-\d.]++)"'
+# What else a variant would alter: numbers beyond a decimal, padded decimals in lists, halves of
+# surrogate pairs, and names that could be taken for those above.
+_ALTERED_NUMBER = (
+    r"[:\[,]\s*+-?(?=\d)(?:[\d.]++[eE][-+]?\d++\s*+[,}\]]|[\d.]{38}|\d++\.\d*0\s*+(?:]|,\s*+[-\d]))"
+)
+_ALTERED_ESCAPE = (
+    r"\\u(?:0000|[dD][89abAB]..(?!\\u[dD][c-fC-F])|[dD][c-fC-F](?<!\\u[dD][89abAB]..\\u..))"
+)
 
 
-def parse_documents(documents: DataFrame) -> DataFrame:
+def parse_documents(
+    documents: DataFrame, verbatim: bool = True, with_bundles: bool = False
+) -> DataFrame:
     """Add each document's `root_type` and its `resources`; both are null if it is unreadable.
 
-    A document is readable if it is one JSON object with a string `resourceType`. Its resources are
-    listed depth first, with every Bundle replaced by what it holds, as structs of `position`,
-    `depth`, `resource_type`, `resource_id`, `full_url`, `patient_link` and `entry`.
+    A document is readable if it is one JSON object with a string `resourceType`, of whatever size
+    and depth. Of a repeated member name the last counts. Its resources are listed depth first, with
+    every Bundle replaced by what it holds, as structs of `position`, `depth`, `resource_type`,
+    `resource_id`, `full_url`, `patient_link`, `path`, `entry` and `source`.
+
+    Turn `verbatim` off if no `resource_text` is wanted, which saves searching each text.
+    `with_bundles` adds the Bundles themselves, as a list `bundles` of the same structs.
     """
+    share_library(documents.sparkSession)
+    text, is_altered = "json_text", "false"
+    if verbatim:
+        text = f"regexp_replace(json_text, r'{_PADDED_DECIMAL}', r'{_WITH_DIGITS}')"
+        is_altered = f"json_text RLIKE r'{_ALTERED_NUMBER}' OR json_text RLIKE r'{_ALTERED_ESCAPE}'"
     # The parser stops after the first JSON value. Only if it finds a marker placed right after
-    # the text was there nothing else in it.
-    marked = f"""try_parse_json(concat('[', json_text, ',"{_END_MARKER}"]'))"""
-    complete = f"try_variant_get(_marked, '$[1]', 'string') = '{_END_MARKER}'"
+    # the text was there nothing else in it. No text can hold its own hash to fake that.
+    with_marker = f"""try_parse_json(concat('[', {text}, ',"', _marker, '"]'))"""
+    marked = with_computed(
+        with_computed(documents, _marker="md5(json_text)"),
+        _marked=f"IF({is_altered}, NULL, {with_marker})",
+    )
+    is_parsed = "try_variant_get(_marked, '$[1]', 'string') <=> _marker"
+    unparsed_text = F.expr(f"IF({is_parsed}, NULL, json_text)")
     root_type = STRING.read("variant_get(_marked, '$[0].resourceType')")
-    rooted = documents.selectExpr(
-        "*", f"{marked} AS _marked", f"IF({complete}, {root_type}, NULL) AS root_type"
+    rooted = with_computed(
+        marked.withColumn("_split", _split_exactly(unparsed_text, with_bundles)),
+        root_type=f"IF({is_parsed}, {root_type}, _split.root_type)",
     )
-    entries = """CASE
-        WHEN root_type = 'Bundle'
-        THEN coalesce(try_variant_get(_marked, '$[0].entry', 'array<variant>'), array())
-        WHEN root_type IS NOT NULL
-        THEN array(parse_json(concat('{"resource":', json_text, '}')))
+
+    any_length = f"map('maxStringLen', '{2**31 - 1}')"
+    split = f"""transform(_split.resources, r -> struct(r.depth, r.path, r.source,
+        from_json(concat('{{"entry":', r.entry, '}}'), 'entry variant', {any_length}).entry))"""
+    entries = _entries("_marked", "$[0]", depth="0", path="''")
+    whole = f"""array(named_struct('depth', 0, 'path', '', 'source', string(NULL),
+        'entry', try_parse_json(concat('{{"resource":', {text}, '}}'))))"""
+    top_level = f"""CASE
+        WHEN _split IS NOT NULL THEN {split}
+        WHEN root_type = 'Bundle' AND NOT {with_bundles} THEN {entries}
+        WHEN root_type IS NOT NULL THEN {whole}
     END"""
-    top_level = _nodes(entries, depth="IF(root_type = 'Bundle', 1, 0)")
-    opened = with_computed(rooted, dropping=["_marked"], nodes=top_level)
-    return with_computed(opened, dropping=["nodes"], resources=_described(_leaves()))
+    opened = with_computed(
+        rooted,
+        dropping=["_marker", "_marked", "_split"],
+        nodes=_opened(_nodes(top_level), with_bundles),
+    )
+    listed = {"resources": _described("filter(nodes, n -> n.type != 'Bundle')")}
+    if with_bundles:
+        listed["bundles"] = _described("filter(nodes, n -> n.type = 'Bundle')")
+    return with_computed(opened, dropping=["nodes"], **listed)
 
 
-def parse_patient_files(documents: DataFrame) -> DataFrame:
+def parse_patient_files(documents: DataFrame, verbatim: bool = True) -> DataFrame:
     """`parse_documents`, with each file's `outcome`, its patient and the extent of its chart.
 
     The patient is the file's first Patient. The chart is that Patient, the resources that link to
@@ -60,7 +115,7 @@ def parse_patient_files(documents: DataFrame) -> DataFrame:
     first counts. Each of `resources` gains `in_chart`.
     """
     patients = with_computed(
-        parse_documents(documents),
+        parse_documents(documents, verbatim),
         _patients="transform(filter(resources, r -> r.resource_type = 'Patient'),"
         " r -> struct(r.position, r.resource_id, r.full_url))",
     ).withColumn("_patient", F.expr("get(_patients, 0)"))
@@ -79,7 +134,8 @@ def parse_patient_files(documents: DataFrame) -> DataFrame:
     charted = with_computed(
         by_identity,
         _charted=f"""zip_with(resources, {firsts}, (r, k) -> struct(
-            r.position, r.depth, r.resource_type, r.resource_id, r.full_url, k.in_chart, r.entry
+            r.position, r.depth, r.resource_type, r.resource_id, r.full_url, k.in_chart,
+            r.entry, r.source
         ))""",
     )
     return charted.selectExpr(
@@ -100,9 +156,13 @@ def explode_resources(parsed: DataFrame, *file_columns: str) -> DataFrame:
     return parsed.select(*file_columns, F.inline("resources"))
 
 
-def resource_text(entry: str = "entry") -> str:
-    """SQL for the JSON text of an entry's resource."""
-    return f"variant_get({entry}, '$.resource', 'string')"
+def resource_text(prefix: str = "") -> str:
+    """SQL for a resource's JSON text, with every value as it was written.
+
+    Its fields are columns, or those of a struct if `prefix` is its name and a dot.
+    """
+    printed = f"variant_get({prefix}entry, '$.resource', 'string')"
+    return f"coalesce({prefix}source, regexp_replace({printed}, r'{_PRINTED_WITH_DIGITS}', ':$1'))"
 
 
 def entry_text(resource: str, full_url: str | None = None) -> str:
@@ -114,48 +174,69 @@ def entry_text(resource: str, full_url: str | None = None) -> str:
     return f"concat({opening}, {resource}, '}}')"
 
 
+def bundle_frame(bundle_type: str) -> tuple[str, str]:
+    """The JSON text of a flat Bundle before and after its entries."""
+    return f'{{"resourceType":"Bundle","type":"{bundle_type}","entry":[', "]}"
+
+
 def bundle_text(bundle_type: str, entries: Column | str) -> Column:
     """The JSON text of a flat Bundle, from a list of entry texts."""
-    opening = f'{{"resourceType":"Bundle","type":"{bundle_type}","entry":['
-    return F.concat(F.lit(opening), F.array_join(entries, ","), F.lit("]}"))
+    head, tail = map(F.lit, bundle_frame(bundle_type))
+    return F.concat(head, F.array_join(entries, ","), tail)
 
 
-def _nodes(entries: str, depth: str) -> str:
-    """SQL that pairs each of a list of entries with its depth, its header and its resource type."""
-    header = f"try_cast(entry AS {_HEADER.json_type})"
-    headed = f"transform({entries}, entry -> struct(entry AS entry, {header} AS header))"
-    resource_type = STRING.read("h.header.resource.resourceType")
-    return f"""transform({headed}, h -> named_struct(
-        'depth', {depth}, 'type', {resource_type}, 'header', h.header, 'entry', h.entry))"""
+def _split_exactly(text: Column, with_bundles: bool) -> Column:
+    @F.arrow_udf(from_arrow_type(_SPLIT_DOCUMENT))
+    def split_refused_documents(texts: pa.Array) -> pa.Array:
+        split = [split_document(own, with_bundles) if own else None for own in texts.to_pylist()]
+        return pa.array(split, _SPLIT_DOCUMENT)
 
+    return split_refused_documents(text)
 
-def _leaves() -> str:
-    """SQL that replaces the Bundles among `nodes` by their entries until none is left.
 
-    The parser accepts 1,000 levels of JSON, which is 333 of Bundles. A fold can't stop early, so
-    three folds of seven steps are nested: they reach that depth, yet are soon over when it is less.
-    """
-    entries = "coalesce(try_variant_get(n.entry, '$.resource.entry', 'array<variant>'), array())"
-    children = _nodes(entries, depth="n.depth + 1")
-    has_bundle = "array_contains(nodes.type, 'Bundle')"
-    step = f"flatten(transform(nodes, n -> IF(n.type = 'Bundle', {children}, array(n))))"
-    for _ in range(3):
-        step = f"aggregate(sequence(1, 7), nodes, (nodes, _) -> IF({has_bundle}, {step}, nodes))"
-    return f"IF({has_bundle}, {step}, nodes)"
+def _entries(variant: str, bundle: str, depth: str, path: str) -> str:
+    """SQL for the entries of the Bundle at a path in a variant, given its own depth and path."""
+    entries = f"coalesce(try_variant_get({variant}, '{bundle}.entry', 'array<variant>'), array())"
+    return f"""transform({entries}, (entry, i) -> named_struct(
+        'depth', {depth} + 1,
+        'path', concat({path}, 'entry[', i, '].resource.'),
+        'source', string(NULL),
+        'entry', entry))"""
+
+
+def _nodes(entries: str) -> str:
+    """SQL that gives each entry its header, its resource's type, and whether to `open` that."""
+    header = f"try_cast(e.entry AS {_HEADER.json_type})"
+    headed = f"transform({entries}, e -> struct(e AS own, {header} AS header))"
+    resource_type = STRING.read("h.header.resource.resourceType")
+    typed = f"transform({headed}, h -> struct(h.own, h.header, {resource_type} AS type))"
+    return f"""transform({typed}, t -> struct(
+        t.own, t.header, t.type, t.type <=> 'Bundle' AND t.own.source IS NULL AS open))"""
+
+
+def _opened(nodes: str, with_bundles: bool) -> str:
+    """SQL that replaces the Bundles among nodes by their entries until none is left to open."""
+    inside = _nodes(_entries("n.own.entry", "$.resource", "n.own.depth", "n.own.path"))
+    if with_bundles:
+        inside = f"concat(array(struct(n.own, n.header, n.type, false AS open)), {inside})"
+    step = f"flatten(transform(found, n -> IF(n.open, {inside}, array(n))))"
+    return repeated_while("array_contains(found.open, true)", "found", nodes, step)
 
 
 def _described(nodes: str) -> str:
-    """SQL that keeps the nodes that hold a resource, numbers them and reads their headers."""
+    """SQL that numbers nodes and reads their headers."""
     links = " ".join(
         f"WHEN n.type IN {quoted_list(name for name, link in _LINKS.items() if link == member)}"
         f" THEN {REFERENCE.read(f'n.header.resource.{member}')}"
         for member in dict.fromkeys(_LINKS.values())
     )
-    return f"""transform(filter({nodes}, n -> n.type IS NOT NULL), (n, position) -> named_struct(
+    return f"""transform({nodes}, (n, position) -> named_struct(
         'position', position,
-        'depth', n.depth,
+        'depth', n.own.depth,
         'resource_type', n.type,
         'resource_id', {STRING.read("n.header.resource.id")},
         'full_url', {STRING.read("n.header.fullUrl")},
         'patient_link', CASE {links} END,
-        'entry', n.entry))"""
+        'path', n.own.path,
+        'entry', n.own.entry,
+        'source', n.own.source))"""

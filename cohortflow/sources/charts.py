@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +19,10 @@ from cohortflow.functions.extensions import Extensions
 from cohortflow.functions.literals import quoted_list
 from cohortflow.functions.references import named_id
 from cohortflow.operators.terminology import SetNames, Terminology, all_set_names
+from cohortflow.session import run_together
 from cohortflow.sources.bundles import REJECTED, parse_patient_files, resource_text
 from cohortflow.sources.datatypes import EXTENSION, STRING, ListOf
+from cohortflow.sources.documents import DOCUMENT_SCHEMA
 from cohortflow.sources.resources import RESOURCE_TYPES, columns_of, types_in, with_typed_columns
 from cohortflow.sources.store import ClinicalStore
 from cohortflow.storage import OutputTable, scratch_folder
@@ -77,7 +79,8 @@ def section_rows(
     wanted = f"r.resource_type IN {quoted_list(selection.resource_types)}"
     kept = f"filter(resources, r -> IF(r.in_chart, {wanted}, {selection.outside_chart}))"
     # The null in front of each file's resources becomes its row in the `files` section.
-    files = parse_patient_files(documents).selectExpr(
+    verbatim = bool(selection.json_types) or selection.outside_chart
+    files = parse_patient_files(documents, verbatim).selectExpr(
         *FILE_COLUMNS,
         "outcome",
         "patient_count",
@@ -95,7 +98,7 @@ def section_rows(
             "resource_json": F.when(keeps_json, F.expr(resource_text())),
             "section": F.expr(f"coalesce({section}, 'files')"),
         }
-    )
+    ).drop("source")
 
 
 def landing_rows(
@@ -118,15 +121,12 @@ def _narrow_observations(
 
 
 def land_charts(
-    documents: DataFrame,
-    selection: Selection = WHOLE_FILES,
-    terminology: Terminology | None = None,
-    path: str | None = None,
+    documents: DataFrame, selection: Selection = WHOLE_FILES, terminology: Terminology | None = None
 ) -> LandedCharts:
-    """Parse patient files once and write their sections to an output table, or to scratch space."""
+    """Parse patient files once and write their sections to scratch space."""
     spark = documents.sparkSession
     rows = landing_rows(documents, selection, terminology)
-    table = OutputTable(spark, path or scratch_folder(spark))
+    table = OutputTable(spark, scratch_folder(spark))
     return LandedCharts(table.publish(rows, partition_by=["section"]), selection)
 
 
@@ -139,8 +139,23 @@ class LandedCharts:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> LandedCharts:
-        """The charts that an earlier job landed in this output table."""
-        return cls(OutputTable(spark, path).latest())
+        """The whole files that an earlier job saved in this output table."""
+        schema = landing_rows(spark.createDataFrame([], DOCUMENT_SCHEMA)).schema
+        return cls(OutputTable(spark, path).latest(schema))
+
+    def save(self, path: str) -> LandedCharts:
+        """Commit each section to an output table as a Parquet table with only its own columns."""
+        spark = self.rows.sparkSession
+        files = [*FILE_COLUMNS, "outcome", "patient_count", "rejected_text"]
+        sections = {name: self.resources(name) for name in self.selection.resource_types} | {
+            "files": self._sections(["files"]).select(*files),
+            "outside_chart": self.outside_chart,
+        }
+        table = OutputTable(spark, path)
+        with table.committing() as folder:
+            writers = {f"{folder}/section={name}": rows.write for name, rows in sections.items()}
+            run_together(spark, [partial(writer.parquet, to) for to, writer in writers.items()])
+        return LandedCharts(table.latest(self.rows.schema), self.selection)
 
     @property
     def files(self) -> DataFrame:
@@ -171,7 +186,7 @@ class LandedCharts:
                 "named_struct('position', position, 'json', resource_json) AS resource_key",
                 "section AS resource_type",
                 *(FILE_COLUMNS if name == "patients" else ["full_url"]),
-                *self._columns(types_in(name)),
+                *dict.fromkeys(["status", *self._columns(types_in(name))]),
             )
 
         spark, vocabulary = self.rows.sparkSession, terminology.vocabulary

@@ -1,26 +1,30 @@
 """Read JSON documents, one per file, from a folder or from a Parquet table of file contents."""
 
-from urllib.parse import unquote
+from pyspark.sql import DataFrame, SparkSession
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from cohortflow.sources.folders import list_files, read_files
 
 DOCUMENT_SCHEMA = "file_path string, sender string, modified_at timestamp, json_text string"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row of `DOCUMENT_SCHEMA` per file. A path that ends in `.parquet` is read as a table.
 
-    A folder is read recursively, and each file's sender is the name of the folder it is in. Spark
-    lists every file before it reads any, so beyond a few million files use the table form.
+    A folder is read recursively, and each file's sender is the name of the folder it is in.
     """
     if is_table(path):
         return spark.read.schema(DOCUMENT_SCHEMA).parquet(path)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return _as_documents(files.unionByName(_empty_files(files), allowMissingColumns=True))
+    return documents_in(list_files(spark, path))
+
+
+def documents_in(listing: DataFrame) -> DataFrame:
+    """The documents of the files that `folders.list_files` found."""
+    return read_files(listing).selectExpr(
+        "file_path",
+        "substring_index(substring_index(file_path, '/', -2), '/', 1) AS sender",
+        "modified_at",
+        "make_valid_utf8(string(content)) AS json_text",
+    )
 
 
 def read_patient_files(spark: SparkSession, path: str) -> DataFrame:
@@ -28,21 +32,16 @@ def read_patient_files(spark: SparkSession, path: str) -> DataFrame:
     return spread(read_documents(spark, path))
 
 
-def stream_documents(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
-    """The documents of a growing folder or table, as a stream. Empty files are not seen."""
-    if is_table(path):
-        return stream_table(spark, path, DOCUMENT_SCHEMA, files_per_batch)
-    reader = _stream_reader(spark, _BINARY_FILE_SCHEMA, files_per_batch)
-    return _as_documents(reader.format("binaryFile").option("recursiveFileLookup", True).load(path))
-
-
 def stream_table(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None
 ) -> DataFrame:
     """A Parquet table as a stream, whether it is a folder of files or a single one."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the plain path of a file, but takes a pattern that matches it.
     folder, slash, name = path.rstrip("/").rpartition("/")
-    return _stream_reader(spark, schema, files_per_batch).parquet(f"{folder}{slash}{{{name}}}")
+    return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
 def is_table(path: str) -> bool:
@@ -53,36 +52,8 @@ def spread(documents: DataFrame) -> DataFrame:
     """Repartition documents only if they fill fewer tasks than there are cores.
 
     Compressed JSON is small on disk but costly to parse, so size-based splits undercount the work.
-    A stream's batches are taken to be small.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    if not documents.isStreaming and documents.rdd.getNumPartitions() >= cores:
+    if documents.rdd.getNumPartitions() >= cores:
         return documents
     return documents.repartition(cores, "file_path")
-
-
-def _stream_reader(
-    spark: SparkSession, schema: str, files_per_batch: int | None
-) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-def _as_documents(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.col("path").alias("file_path"),
-        _folder_name("path").alias("sender"),
-        F.col("modificationTime").alias("modified_at"),
-        F.expr("coalesce(make_valid_utf8(string(content)), '') AS json_text"),
-    )
-
-
-def _folder_name(path: str) -> Column:
-    return F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-
-
-def _empty_files(files: DataFrame) -> DataFrame:
-    """The paths of zero-byte files, which are in Spark's listing but give no row in its scan."""
-    listed = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
-    listing = files.sparkSession.createDataFrame(pa.table({"path": pa.array(listed, pa.string())}))
-    return listing.join(files, "path", "anti")

@@ -13,8 +13,8 @@ from cohortflow.operators.terminology import Terminology
 from cohortflow.session import run_together
 from cohortflow.sources.bundles import REJECTED
 from cohortflow.sources.charts import FILE_COLUMNS, WHOLE_CHARTS, section_rows
-from cohortflow.sources.documents import spread, stream_documents
 from cohortflow.storage import OutputTable
+from cohortflow.streaming.inbox import follow_documents
 from cohortflow.streaming.runner import CATCH_UP, Pace, batch_label
 
 
@@ -27,34 +27,23 @@ class BundleIngest:
 
     SCHEMA = (
         "file_path string, sender string, modified_at timestamp, patient_id string, position int,"
-        " resource_id string, full_url string, reason string, json_text string, section string"
+        " resource_type string, resource_id string, full_url string, reason string,"
+        " json_text string"
     )
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
+        self.table = OutputTable(spark, f"{output}/resources")
 
     def start(self, patient_files: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-        documents = stream_documents(self.spark, patient_files, pace.files_per_batch)
-        rows = section_rows(spread(documents), WHOLE_CHARTS)
-        landed = rows.where(f"in_chart OR {REJECTED}").selectExpr(
-            *FILE_COLUMNS,
-            "position",
-            "resource_id",
-            "full_url",
-            "IF(in_chart, NULL, outcome) AS reason",
-            "coalesce(resource_json, rejected_text) AS json_text",
-            "coalesce(resource_type, 'quarantine') AS section",
-        )
-        writer = landed.writeStream.format("parquet").partitionBy("section")
-        return pace.start(writer.option("path", f"{self.output}/resources"), self.output)
+        return follow_documents(self.spark, patient_files, self.output, pace, self._land)
 
     def resources(self) -> DataFrame:
-        landed = self._landed().where("section != 'quarantine'").drop("reason")
-        return landed.withColumnRenamed("section", "resource_type")
+        return self.table.everything(self.SCHEMA).where("reason IS NULL").drop("reason")
 
     def quarantine(self) -> DataFrame:
-        rejected = self._landed().where("section = 'quarantine'")
+        rejected = self.table.everything(self.SCHEMA).where("reason IS NOT NULL")
         return rejected.select("file_path", "sender", "modified_at", "reason", "json_text")
 
     def daily_volumes(self) -> DataFrame:
@@ -69,8 +58,19 @@ class BundleIngest:
             )
         )
 
-    def _landed(self) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.output}/resources")
+    def _land(self, documents: DataFrame, batch_id: int) -> None:
+        rows = section_rows(documents, WHOLE_CHARTS).where(f"in_chart OR {REJECTED}")
+        landed = rows.selectExpr(
+            *FILE_COLUMNS,
+            "position",
+            "resource_type",
+            "resource_id",
+            "full_url",
+            "IF(in_chart, NULL, outcome) AS reason",
+            "coalesce(resource_json, rejected_text) AS json_text",
+            "coalesce(resource_type, 'quarantine') AS section",
+        )
+        self.table.append_once(landed, batch_label(batch_id), partition_by=["section"])
 
 
 class ScreeningStream:
@@ -100,7 +100,7 @@ class ScreeningStream:
         schema = StructType.fromDDL(self.SCHEMA)
 
         def handle(documents: DataFrame, batch_id: int) -> None:
-            files, results = evaluate_files(spread(documents), measure, terminology, period)
+            files, results = evaluate_files(documents, measure, terminology, period)
             label = batch_label(batch_id)
             writes = [
                 lambda: self.quarantine.append_once(rejected_files(files), label),
@@ -108,8 +108,7 @@ class ScreeningStream:
             ]
             run_together(self.spark, writes)
 
-        documents = stream_documents(self.spark, patient_files, pace.files_per_batch)
-        return pace.for_each_batch(documents, self.output, handle)
+        return follow_documents(self.spark, patient_files, self.output, pace, handle)
 
     def results(self) -> DataFrame:
         return self.table.everything(self.SCHEMA)
