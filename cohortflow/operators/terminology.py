@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import copy
+import hashlib
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortflow.functions.concepts import Code, Coding, Concept
 from cohortflow.functions.literals import quoted
-from cohortflow.operators.relational import join_summary, with_computed
+from cohortflow.operators.relational import fingerprint, join_summary, with_computed
 from cohortflow.storage import materialize
 from cohortflow.vocabulary import EXAMPLE, Vocabulary
 
@@ -28,12 +29,17 @@ class UndefinedValueSetError(LookupError):
     """A needed value set is in none of the files. It is never taken to be empty."""
 
 
+class UnresolvedValueSetError(LookupError):
+    """A needed value set is defined, but in a way that doesn't give its codes."""
+
+
 class Terminology:
     """Value sets, and the tests of coded columns against them.
 
     `entries` has `valueset_url`, `code_system` and `code`; a row without a code defines an empty
-    set. Sets of up to `inline_limit` entries become literals in the plan, so that rows are tested
-    as they are scanned and no fact table is shuffled for it. Larger ones are matched by a join.
+    set, and one whose optional `outcome` is "unresolved" marks a set that can't be used. Sets of up
+    to `inline_limit` entries become literals in the plan, so that rows are tested as they are
+    scanned and no fact table is shuffled for it. Larger ones are matched by a join.
     """
 
     def __init__(
@@ -42,7 +48,8 @@ class Terminology:
         self.vocabulary = vocabulary
         self.inline_limit = inline_limit
         self.system_aliases: Mapping[str, str] = {}
-        self.entries = entries.select(*_COLUMNS)
+        outcome = "outcome" if "outcome" in entries.columns else "string(NULL) AS outcome"
+        self.entries = entries.selectExpr(*_COLUMNS, outcome)
         self._all_sets = self._collect_if_small(self.entries)
         if self._all_sets is None:
             self.entries = materialize(self.entries.distinct())
@@ -56,14 +63,28 @@ class Terminology:
         return aliased
 
     def require(self, *names: str) -> None:
-        """Fail unless every named set is defined."""
+        """Fail unless every named set is defined and resolved."""
         urls = {self.vocabulary.valueset_url(name) for name in names}
         defined = self._all_sets
         if defined is None:
-            found = self._entries_of(urls).select("valueset_url").distinct().collect()
-            defined = {row.valueset_url for row in found}
+            uncoded = self._entries_of(urls).withColumns(dict.fromkeys(_COLUMNS[1:], F.lit(None)))
+            defined = _as_sets(uncoded.distinct().collect())
         if missing := sorted(url for url in urls if url not in defined):
             raise UndefinedValueSetError(f"undefined value sets: {', '.join(missing)}")
+        if unusable := sorted(url for url in urls if defined[url] is None):
+            raise UnresolvedValueSetError(f"unresolved value sets: {', '.join(unusable)}")
+
+    @property
+    def has_unresolved(self) -> bool:
+        if self._all_sets is None:
+            return not self.entries.where("outcome = 'unresolved'").isEmpty()
+        return None in self._all_sets.values()
+
+    @property
+    def fingerprint(self) -> str:
+        """A short text that changes with any code, with the vocabulary and with the aliases."""
+        settings = repr((fingerprint(self.codes), self.vocabulary, self.system_aliases))
+        return hashlib.sha256(settings.encode()).hexdigest()[:16]
 
     def has_code(self, concept: Concept | str, *codes: str | Code) -> Column:
         """Whether the concept has one of the codes, given as such or by their vocabulary name."""
@@ -95,8 +116,11 @@ class Terminology:
         """As `filter`, but a row comes back once for each of its codings that matches.
 
         Use it where repeats are dropped later anyway. It needs no lambda, so the whole scan stays
-        in generated code, and rows that don't match are never assembled.
+        in generated code, and rows that don't match are never assembled. In a stream, a row's
+        flags may be spread over its repeats.
         """
+        if flags and self._needs_stream_join(df, all_set_names(names, flags)):
+            return self._flag_codings(df, Concept.of(concept), names, flags)
         if flags:
             extended, copied = Concept.of(concept).copied(df, "_copy")
             matching = self.matches(extended, copied, *all_set_names(names, flags))
@@ -111,6 +135,9 @@ class Terminology:
         self, df: DataFrame, concept: Concept | str, *names: str, may_repeat: bool = False
     ) -> DataFrame:
         """One row for each row and named set that its concept is in, with `set_name`."""
+        if not may_repeat and self._needs_stream_join(df, names):
+            repeated = self.tag(df.withColumn("_row", F.uuid()), concept, *names, may_repeat=True)
+            return repeated.dropDuplicates(["_row", "set_name"]).drop("_row")
         flags = {f"_in_set_{number}": name for number, name in enumerate(names)}
         flagged = (self.matches if may_repeat else self.filter)(df, concept, **flags)
         tags = ", ".join(f"IF({flag}, {quoted(name)}, NULL)" for flag, name in flags.items())
@@ -125,11 +152,11 @@ class Terminology:
     def codes(self) -> DataFrame:
         """The distinct entries. Spark knows their size, and broadcasts them only if it is small."""
         if self._all_sets is None:
-            return self.entries.where("code_system IS NOT NULL AND code IS NOT NULL")
+            return self.entries.select(*_COLUMNS).dropna()
         rows = [
             dict(zip(_COLUMNS, (url, *code)))
             for url, codes in self._all_sets.items()
-            for code in codes
+            for code in codes or ()
         ]
         schema = pa.schema([(name, pa.string()) for name in _COLUMNS])
         return self.entries.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema))
@@ -137,14 +164,21 @@ class Terminology:
     def _entries_of(self, urls: set[str] | None) -> DataFrame:
         return self.entries.where(_is_among(urls))
 
-    def _collect_if_small(self, entries: DataFrame) -> dict[str, set[Code]] | None:
+    def _collect_if_small(self, entries: DataFrame) -> dict[str, set[Code] | None] | None:
         rows = entries.limit(self.inline_limit + 1).collect()
-        if len(rows) > self.inline_limit:
-            return None
-        sets = defaultdict(set)
-        for url, system, code in rows:
-            sets[url].update([] if system is None or code is None else [Code(system, code)])
-        return dict(sets)
+        return _as_sets(rows) if len(rows) <= self.inline_limit else None
+
+    def _needs_stream_join(self, df: DataFrame, names: SetNames) -> bool:
+        return df.isStreaming and self._inline_codes(self._urls(names)) is None
+
+    def _flag_codings(
+        self, df: DataFrame, concept: Concept, names: Iterable[str], flags: Mapping[str, SetNames]
+    ) -> DataFrame:
+        """One row per matching coding with that coding's own flags. It needs no state."""
+        own = (F.bool_or(_is_among(self._urls(sets))).alias(name) for name, sets in flags.items())
+        codes = self.codes.where(_is_among(self._urls(all_set_names(names, flags))))
+        flagged = codes.groupBy("code_system", "code").agg(*own)
+        return self._join_codes(concept.explode(df, "_coding"), flagged, "inner")
 
     def _urls(self, names: SetNames) -> set[str] | None:
         if names is ANY_SET:
@@ -173,9 +207,8 @@ class Terminology:
         }
 
     def _join_codes(self, codings: DataFrame, codes: DataFrame, how: str) -> DataFrame:
-        listed = codes.select(
-            "valueset_url", self._canonical("code_system").alias("_system"), F.expr("code AS _code")
-        )
+        own_keys = {"_system": self._canonical("code_system"), "_code": F.col("code")}
+        listed = codes.withColumns(own_keys).drop("code_system", "code")
         keys = {"_system": self._canonical("_coding.system"), "_code": F.col("_coding.code")}
         return codings.withColumns(keys).join(listed, list(keys), how).drop("_coding", *keys)
 
@@ -190,7 +223,7 @@ class Terminology:
     ) -> DataFrame:
         """Decide each distinct list of codings once, and join the answers back."""
         if df.isStreaming:
-            raise ValueError("a stream needs its value sets inlined; raise inline_limit")
+            raise ValueError("test a stream against large sets with `matches` or `tag`")
         keyed = df.withColumn("_concept", F.expr(f"struct({concept.codings} AS coding)"))
         answers = (
             self.join_sets(keyed.select("_concept").distinct(), "_concept")
@@ -201,6 +234,14 @@ class Terminology:
         return flagged.select(*df.columns, *flags)
 
 
+def _as_sets(entries: list[Row]) -> dict[str, set[Code] | None]:
+    """Each url's codes, or None if it is unresolved."""
+    sets = defaultdict(set)
+    for url, system, code, _ in entries:
+        sets[url].update([] if system is None or code is None else [Code(system, code)])
+    return dict(sets) | {url: None for url, *_, outcome in entries if outcome == "unresolved"}
+
+
 def _as_list(names: str | Iterable[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 

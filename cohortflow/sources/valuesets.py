@@ -1,54 +1,211 @@
-"""Read ValueSet resources, bare or bundled."""
+"""Read ValueSet resources, bare or bundled, and resolve their expansions, imports and exclusions.
+
+A definition is broken into *terms*: a row for each code that one of its clauses lists, and for each
+set that a clause imports. A clause selects a code if all of its parts offer it.
+"""
+
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortflow.operators.terminology import Terminology
+from cohortflow.functions.lists import repeated_while
+from cohortflow.operators.relational import union_all, with_computed
+from cohortflow.operators.terminology import INLINE_LIMIT, Terminology
 from cohortflow.sources.bundles import explode_resources, parse_documents
-from cohortflow.sources.datatypes import STRING, Inside, ListOf, Record
+from cohortflow.sources.datatypes import BOOLEAN, STRING, ListOf, Record
 from cohortflow.sources.documents import is_table, read_documents
-from cohortflow.storage import OutputTable
+from cohortflow.storage import OutputTable, materialize, scratch_folder
 from cohortflow.vocabulary import EXAMPLE, Vocabulary
 
-_INCLUDE = Record(system=STRING, concept=ListOf(Record(code=STRING, display=STRING)))
-_VALUESET = Record(url=STRING, compose=Inside("include", ListOf(_INCLUDE)))
+_CLAUSES = ListOf(
+    Record(
+        system=STRING,
+        concept=ListOf(Record(code=STRING, display=STRING)),
+        valueSet=ListOf(STRING),
+        filter=ListOf(STRING),
+    )
+)
+_VALUESET = Record(
+    url=STRING, compose=Record(include=_CLAUSES, exclude=_CLAUSES), expansion=Record(id=STRING)
+)
+_CODE = ["valueset_url", "code_system", "code"]
 
 
 def read_terminology(
-    spark: SparkSession, path: str, vocabulary: Vocabulary = EXAMPLE
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    vocabulary: Vocabulary = EXAMPLE,
+    inline_limit: int = INLINE_LIMIT,
+    only: Collection[str] = (),
 ) -> Terminology:
-    """The value sets in a folder or table of documents. Definitions of one url are united.
+    """The value sets in folders or tables of documents. Definitions of one url are united.
+
+    A clause that names neither codes nor sets is passed over. If `only` some sets will be asked
+    for, no more imports are followed than those need. A single path may also be the output of a job
+    in `jobs.valuesets`, whose tables are then used.
+    """
+    if isinstance(paths, str) and not is_table(paths):
+        codes, sets = (OutputTable(spark, f"{paths}/{name}") for name in ("codes", "sets"))
+        if codes.last():
+            written = union_all(table.latest() for table in (codes, sets) if table.last())
+            return Terminology(written, vocabulary, inline_limit)
+    terms = (
+        valueset_terms(read_valueset_files(spark, paths, verbatim=False))
+        .where("in_force AND valueset_url IS NOT NULL")
+        .withColumn("fault", F.expr("nullif(fault, 'empty_clause')"))
+    )
+    # Most terminologies only list codes, and need no more than this one pass.
+    outcome = F.expr("IF(imports OR excludes OR fault IS NOT NULL, 'unresolved', NULL)")
+    listed = Terminology(terms.withColumn("outcome", outcome), vocabulary, inline_limit)
+    if not listed.has_unresolved:
+        return listed
+    resolved = resolve(terms, until={vocabulary.valueset_url(name) for name in only})
+    return Terminology(resolved, vocabulary, inline_limit)
+
+
+def read_valueset_files(
+    spark: SparkSession, paths: str | Sequence[str], verbatim: bool = True
+) -> DataFrame:
+    """The parsed documents of all paths. `origin` numbers the path that each came from."""
+    documents = union_all(
+        read_documents(spark, path).withColumn("origin", F.lit(number))
+        for number, path in enumerate([paths] if isinstance(paths, str) else paths)
+    )
+    return parse_documents(documents, verbatim).drop("json_text")
 
-    The path may also be the output of `jobs.ingest.load_valuesets`, whose code table is then used.
+
+def valueset_terms(parsed: DataFrame) -> DataFrame:
+    """The terms of every ValueSet, and a blank one for a definition or clause that has none.
+
+    A term has its `valueset_url`, its `definition` and `clause`, whether that `excludes`, the
+    number of its `parts`, and a `fault` that makes it unresolvable. It either `imports` the set
+    `imported`, or has a `code_system`, `code` and `display`. An expansion is one clause of all its
+    entries. The clauses `in_compose` beside it are then not `in_force`.
     """
-    merged = OutputTable(spark, f"{path}/codes")
-    if not is_table(path) and merged.commits():
-        return Terminology(merged.latest(), vocabulary)
-    entries = valueset_entries(parse_documents(read_documents(spark, path)))
-    return Terminology(entries.where("valueset_url IS NOT NULL"), vocabulary)
 
+    def clauses(side: str) -> str:
+        concepts, imports = "coalesce(c.concept, array())", "coalesce(c.valueSet, array())"
+        parts = f"least(array_size({concepts}), 1) + array_size(array_distinct({imports}))"
+        return f"""transform(coalesce(valueset.compose.{side}, array()), c -> named_struct(
+            'in_compose', true,
+            'excludes', {side == "exclude"},
+            'parts', {parts},
+            'fault', IF(array_size(c.filter) > 0, 'filter', IF({parts} = 0, 'empty_clause', NULL)),
+            'terms', concat(
+                transform({concepts}, x -> {_term("c.system", "x.code", "x.display")}),
+                transform({imports}, x -> {_term(imported="x")}))))"""
 
-def valueset_entries(parsed: DataFrame) -> DataFrame:
-    """One row per code that a parsed document's ValueSets list, and one for a set without any."""
+    expansion = f"""named_struct('in_compose', false, 'excludes', false, 'parts', 1,
+        'fault', string(NULL), 'terms', IF(valueset.expansion IS NULL, NULL, {_expanded()}))"""
+    resources = explode_resources(parsed, "origin", "file_path").where("resource_type = 'ValueSet'")
+    members = with_computed(resources, members=_VALUESET.in_entry())
     return (
-        explode_resources(parsed, "file_path")
-        .where("resource_type = 'ValueSet'")
-        .selectExpr("file_path", f"{_VALUESET.in_entry()} AS valueset")
+        with_computed(members, valueset=_VALUESET.read("members"))
         .selectExpr(
-            "file_path",
-            f"{STRING.read('valueset.url')} AS valueset_url",
-            "explode_outer(valueset.compose.include) AS include",
+            "valueset.url AS valueset_url",
+            "struct(origin, file_path, position) AS definition",
+            "valueset.expansion IS NOT NULL AS expanded",
+            f"""posexplode(concat(array({expansion}), {clauses("include")}, {clauses("exclude")}))
+                AS (clause, own)""",
         )
-        .selectExpr(
-            "file_path",
-            "valueset_url",
-            f"{STRING.read('include.system')} AS code_system",
-            "explode_outer(include.concept) AS concept",
-        )
-        .selectExpr(
-            "file_path",
-            "valueset_url",
-            "code_system",
-            f"{STRING.read('concept.code')} AS code",
-            f"{STRING.read('concept.display')} AS display",
+        .selectExpr("*", "own.*", "NOT (expanded AND own.in_compose) AS in_force")
+        .selectExpr("* EXCEPT (expanded, own, terms)", "inline_outer(terms)")
+    )
+
+
+def resolve(terms: DataFrame, until: Collection[str] = ()) -> DataFrame:
+    """Each set's distinct codes with the `outcome` "resolved", from the terms that are in force.
+
+    A set without codes has one row, "empty", and one that can't be resolved has one, "unresolved",
+    with a `reason`. Each pass resolves the sets whose imports are all done, so sets in a loop and
+    those that depend on a faulty one are what remains. Given distinct urls as `until`, it stops
+    once those are resolved, and leaves out the sets that it hasn't reached.
+    """
+    spark = terms.sparkSession
+    terms = materialize(terms.where("valueset_url IS NOT NULL"))
+    done = OutputTable(spark, scratch_folder(spark))
+    while True:
+        codes = done.everything("valueset_url string, code_system string, code string")
+        urls = codes.where("code IS NULL").select("valueset_url")
+        if until and urls.where(F.col("valueset_url").isin(*until)).count() == len(until):
+            return _with_outcomes(codes)
+        pending = terms.join(urls, "valueset_url", "anti")
+        waiting = terms.where("imports OR fault IS NOT NULL").join(
+            urls.toDF("ready"), F.expr("imported = ready AND fault IS NULL"), "anti"
         )
+        ready = pending.join(waiting.select("valueset_url"), "valueset_url", "anti")
+        if done.publish(_selected(ready, codes)).isEmpty():
+            return union_all([_with_outcomes(codes), _unresolved(pending, terms)])
+
+
+def _term(
+    system: str = "NULL", code: str = "NULL", display: str = "NULL", imported: str = "NULL"
+) -> str:
+    return f"""named_struct('code_system', string({system}), 'code', string({code}),
+        'display', string({display}), 'imports', {imported != "NULL"},
+        'imported', string({imported}))"""
+
+
+def _expanded() -> str:
+    """SQL for the terms of an expansion: its entries at every depth, but for abstract ones."""
+
+    def inside(value: str, path: str) -> str:
+        nodes = f"coalesce(try_variant_get({value}, '{path}.contains', 'array<variant>'), array())"
+        return f"transform({nodes}, node -> named_struct('node', node, 'open', true))"
+
+    closed = "array(named_struct('node', e.node, 'open', false))"
+    opened = f"IF(e.open, concat({closed}, {inside('e.node', '$')}), {closed})"
+    entries = repeated_while(
+        "array_contains(found.open, true)",
+        "found",
+        start=inside("entry", "$.resource.expansion"),
+        step=f"flatten(transform(found, e -> {opened}))",
+    )
+    is_abstract = BOOLEAN.read("variant_get(e.node, '$.abstract')")
+    system, code = (STRING.read(f"variant_get(e.node, '$.{name}')") for name in ("system", "code"))
+    concrete = f"filter({entries}, e -> {is_abstract} IS NOT TRUE)"
+    return f"transform({concrete}, e -> {_term(system, code)})"
+
+
+def _selected(terms: DataFrame, known: DataFrame) -> DataFrame:
+    """The codes of the sets whose terms these are, and a row without a code for each set."""
+    imported = known.where("code IS NOT NULL").toDF("imported", "its_system", "its_code")
+    offers = terms.join(imported, "imported", "left").withColumns(
+        {
+            "code_system": F.coalesce("its_system", "code_system"),
+            "code": F.coalesce("its_code", "code"),
+        }
+    )
+    held = (
+        offers.dropna(subset=_CODE)
+        .repartition(*_CODE)
+        .groupBy(*_CODE, "definition", "clause", "excludes", "parts")
+        .agg(F.expr("count(DISTINCT struct(imported)) = parts AS selects"))
+        .groupBy(*_CODE, "definition")
+        .agg(F.expr("any(selects AND NOT excludes) AND NOT any(selects AND excludes) AS holds"))
+        .where("holds")
+    )
+    return union_all([held.select(*_CODE).distinct(), terms.select("valueset_url").distinct()])
+
+
+def _with_outcomes(codes: DataFrame) -> DataFrame:
+    empty = codes.groupBy("valueset_url").count().where("count = 1")
+    return union_all(
+        [
+            codes.where("code IS NOT NULL").selectExpr("*", "'resolved' AS outcome"),
+            empty.selectExpr("valueset_url", "'empty' AS outcome", "string(NULL) AS reason"),
+        ]
+    )
+
+
+def _unresolved(pending: DataFrame, terms: DataFrame) -> DataFrame:
+    defined = terms.selectExpr("valueset_url AS imported", "true AS defined").distinct()
+    reason = """CASE WHEN max(fault) IS NOT NULL THEN max(fault)
+        WHEN any(imports AND defined IS NULL) THEN 'undefined_import'
+        ELSE 'circular_or_unresolved_import' END"""
+    return (
+        pending.join(defined, "imported", "left")
+        .groupBy("valueset_url")
+        .agg(F.lit("unresolved").alias("outcome"), F.expr(reason).alias("reason"))
     )

@@ -9,12 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortflow.criteria.results import EFFECTIVE, ISSUED, with_issued
 from cohortflow.functions.moments import DAY, Moment
 from cohortflow.measures import screening
-from cohortflow.operators.relational import union_all
+from cohortflow.operators.asof import flag_nearby
+from cohortflow.operators.batch_log import BatchLog
+from cohortflow.operators.relational import join_summary, union_all
 from cohortflow.operators.terminology import Terminology
 from cohortflow.operators.upsert import KeyedTable
 from cohortflow.sources.documents import stream_table
 from cohortflow.sources.store import table_schema, with_identity
-from cohortflow.storage import OutputTable
+from cohortflow.storage import OutputTable, materialize
 from cohortflow.streaming.runner import CATCH_UP, Pace, batch_label
 
 SCREENING_INTERVAL_YEARS = 3
@@ -38,50 +40,74 @@ class CotestDetector:
     """Append each Pap test to `cotests` once an HPV test within a day of it is known too.
 
     Without a watermark, a stream-to-stream join would emit every pair of tests that lie close
-    together. Instead the tests are remembered in the table `tests`, partitioned by when they were
-    taken, and each batch runs the sort-based proximity join over the partitions it touches.
+    together. Instead the log `tests` remembers them, sorted into cells by a hash of the subject and
+    by the month they were taken in. A batch reads only the cells that it touches, from a few
+    compacted commits, and runs the sort-based proximity join on the days around its own tests.
     """
 
     SCHEMA = "subject_key bigint, resource_id string, start_at timestamp"
-    PARTITION_DAYS = 180
+    CELL_DAYS = 32
+    SUBJECT_BUCKETS = 64
+
+    _TESTS = (
+        "cell bigint, subject_key bigint, resource_id string, lo bigint, hi bigint,"
+        " is_pap boolean, is_hpv boolean, reported boolean"
+    )
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
-        self.tests = OutputTable(spark, f"{output}/tests")
+        self.tests = BatchLog(spark, f"{output}/tests", self._TESTS, ["cell", *_OBSERVATION_KEY])
         self.cotests = OutputTable(spark, f"{output}/cotests")
 
     def start(
         self, observations: str, terminology: Terminology, pace: Pace = CATCH_UP
     ) -> StreamingQuery:
         tests = _reported_tests(stream_observations(self.spark, observations, pace), terminology)
-        dated = tests.where(EFFECTIVE.start.earliest.isNotNull())
+        start = EFFECTIVE.start
+        dated = tests.where(start.earliest.isNotNull()).selectExpr(
+            *_OBSERVATION_KEY, f"{start.lo} AS lo", f"{start.hi} AS hi", "is_pap", "is_hpv"
+        )
         return pace.for_each_batch(dated, self.output, self._match)
 
     def results(self) -> DataFrame:
         return self.cotests.everything(self.SCHEMA)
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        day = f"floor({EFFECTIVE.start.lo} / {DAY})"
-
-        def partition(of_day: str) -> Column:
-            return F.expr(f"floor({of_day} / {self.PARTITION_DAYS}) AS taken")
-
-        def append(table: OutputTable, rows: DataFrame, *columns: Column | str) -> str:
-            dated = rows.select(*columns, partition(day)).hint("rebalance", "taken")
-            return table.append_once(dated, batch_label(batch_id), partition_by=["taken"])
-
+        if batch_id <= self.tests.last_batch():
+            return
         # A new pair has one test in this batch, and the other on that day or a neighbouring one.
-        arrived = self.tests.read([append(self.tests, batch, "*")], batch.schema)
+        arrived, day = materialize(batch), f"floor(lo / {DAY})"
         days = arrived.selectExpr("subject_key", f"explode(sequence({day} - 1, {day} + 1)) AS day")
-        touched = [row.taken for row in days.select(partition("day")).distinct().collect()]
-        known = self.tests.partitions("taken", touched, batch.schema).withColumn("day", F.expr(day))
-        nearby = known.join(days.distinct(), ["subject_key", "day"], "semi").drop("day").distinct()
+        touched = [row.cell for row in days.select(self._cell("day")).distinct().collect()]
+        known = self.tests.read().where(F.col("cell").isin(touched)).withColumn("day", F.expr(day))
+        nearby = join_summary(known, days.distinct(), ["subject_key", "day"], "semi")
+
+        paired = flag_nearby(
+            arrived.unionByName(nearby.select(*arrived.columns)).distinct(),
+            "cotested",
+            keep=F.col("is_pap"),
+            partner=F.col("is_hpv"),
+            time=Moment("lo", "hi"),
+            tolerance=screening.COTEST_TOLERANCE,
+        )
+        fresh = (
+            paired.where("cotested")
+            .selectExpr(*_OBSERVATION_KEY, "timestamp_millis(lo) AS start_at")
+            .join(nearby.where("reported").select(*_OBSERVATION_KEY), _OBSERVATION_KEY, "anti")
+            .distinct()
+        )
+        folder = self.cotests.append_once(fresh, batch_label(batch_id))
+        reported = self.cotests.read([folder], self.SCHEMA).selectExpr(
+            *_OBSERVATION_KEY, "unix_millis(start_at) AS lo", "true AS reported"
+        )
+        remembered = union_all([arrived, reported]).select("*", self._cell(day))
+        self.tests.append_once(remembered, batch_id)
 
-        matched = screening.pair_with_hpv(nearby).where("cotested")
-        reported = self.cotests.partitions("taken", touched, self.SCHEMA)
-        fresh = matched.join(reported, _OBSERVATION_KEY, "anti")
-        append(self.cotests, fresh, *_OBSERVATION_KEY, EFFECTIVE.start.earliest.alias("start_at"))
+    def _cell(self, day: str) -> Column:
+        month = F.expr(f"floor({day} / {self.CELL_DAYS})")
+        bucket = F.pmod(F.xxhash64("subject_key"), self.SUBJECT_BUCKETS)
+        return (month * self.SUBJECT_BUCKETS + bucket).alias("cell")
 
 
 class RunningTotals(ABC):
@@ -111,7 +137,7 @@ class RunningTotals(ABC):
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
-        if label in self.table.loads():
+        if self.table.has_load(label):
             # The table has this batch, but the state store commits only if the batch is read.
             changed.write.format("noop").mode("append").save()
         else:

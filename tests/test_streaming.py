@@ -5,7 +5,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohortflow.operators.terminology import Terminology, UndefinedValueSetError
-from cohortflow.queries.layout import terminology_in
+from cohortflow.queries.layout import observations_in, terminology_in, valuesets_in
+from cohortflow.sources.valuesets import read_terminology
 from cohortflow.streaming.patient_files import BundleIngest, ScreeningStream
 from cohortflow.streaming.result_feed import CotestDetector, DailyResultCounts, LastPapTests
 from cohortflow.streaming.runner import Pace
@@ -76,13 +77,37 @@ def test_ingest_lands_each_file_once_across_restarts(spark, odd_dir, brute_force
     assert_same_rows(ingest.quarantine().select("file_path", "json_text"), rejected)
 
 
-def test_ingest_follows_a_folder_of_json_files(spark, tmp_path):
-    (tmp_path / "inbox" / "north").mkdir(parents=True)
-    (tmp_path / "inbox" / "north" / "a.json").write_text('{"resourceType": "Patient", "id": "p"}')
+def test_ingest_takes_every_file_of_a_folder_once_across_restarts(spark, tmp_path):
+    inbox = tmp_path / "inbox" / "north"
+    inbox.mkdir(parents=True)
+    (inbox / "a.json").write_text('{"resourceType": "Patient", "id": "p"}')
     ingest = BundleIngest(spark, str(tmp_path / "out"))
-    ingest.start(str(tmp_path / "inbox")).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        ingest.start(str(inbox.parent), StopAfterWriting()).awaitTermination()
+    (inbox / "_b.json").write_text('{"resourceType": "Patient", "id": "q"}')
+    ingest.start(str(inbox.parent), ONE_BY_ONE).awaitTermination()
+    (inbox / "empty.json").write_text("")
+    ingest.start(str(inbox.parent)).awaitTermination()
     landed = ingest.resources().select("sender", "patient_id", "resource_type")
-    assert_same_rows(landed, [("north", "p", "Patient")])
+    assert_same_rows(landed, [("north", "p", "Patient"), ("north", "q", "Patient")])
+    assert_same_rows(ingest.quarantine().select("reason", "json_text"), [("unreadable", "")])
+
+
+@pytest.mark.parametrize(
+    ("kind", "query"),
+    [
+        (CotestDetector, "stream_pap_hpv_cotests"),
+        (LastPapTests, "stream_last_pap_test"),
+        (DailyResultCounts, "stream_daily_result_counts"),
+    ],
+)
+def test_feed_streams_join_sets_that_are_too_large_to_inline(
+    spark, odd_dir, brute_force, tmp_path, kind, query
+):
+    terminology = read_terminology(spark, valuesets_in(odd_dir), inline_limit=0)
+    stream = kind(spark, str(tmp_path))
+    stream.start(observations_in(odd_dir), terminology).awaitTermination()
+    assert_same_rows(stream.results(), EXPECTED[query](brute_force(odd_dir)))
 
 
 def test_the_screening_stream_does_not_start_without_its_value_sets(spark, odd_dir, tmp_path):
