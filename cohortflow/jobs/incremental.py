@@ -1,12 +1,11 @@
 """Tables that are kept current load by load, as new and re-sent patient files come in.
 
-The newest file wins, by modification time and then path, whatever the order of the loads. A load
-has a name; once it has finished, applying it again does nothing, so a stopped backfill can simply
-be started over.
+The newest file wins, by modification time and then path, whatever the order of the loads. A table
+remembers the path and modification time of the files that it has taken in, and a load parses only
+the others. Running a job again therefore adds what is new, however it is dated, and nothing else.
 """
 
 from abc import ABC, abstractmethod
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,8 @@ from cohortflow.functions.moments import CALENDAR_2019, MeasurementPeriod
 from cohortflow.jobs.ingest import rejected_files
 from cohortflow.jobs.measure_run import evaluate_files
 from cohortflow.measures import screening
-from cohortflow.operators.relational import union_all
+from cohortflow.operators.batch_log import BatchLog
+from cohortflow.operators.relational import fingerprint, union_all
 from cohortflow.operators.terminology import Terminology
 from cohortflow.operators.upsert import KeyedTable
 from cohortflow.sources.charts import FILE_COLUMNS, WHOLE_CHARTS, LandedCharts, section_rows
@@ -23,38 +23,59 @@ from cohortflow.sources.documents import spread
 from cohortflow.storage import OutputTable, materialize, scratch_scope
 
 
-def loads_by_arrival(documents: DataFrame, count: int) -> dict[str, DataFrame]:
-    """Split a backlog into loads that cover equal spans of modification time, named by span."""
+def loads_by_arrival(documents: DataFrame, count: int) -> list[DataFrame]:
+    """Split a backlog into loads that cover equal spans of modification time."""
     arrived = F.expr("coalesce(unix_seconds(modified_at), 0)")
     first, last = documents.select(F.min(arrived), F.max(arrived)).fillna(0).first()
     step = (last - first) // count + 1
-    starts = range(first, first + count * step, step)
-    return {
-        f"{datetime.fromtimestamp(start, UTC):%Y%m%dT%H%M%S}-{step}s": documents.where(
-            arrived.between(start, start + step - 1)
-        )
-        for start in starts
-    }
+    starts = range(first, last + 1, step)
+    return [documents.where(arrived.between(start, start + step - 1)) for start in starts]
 
 
 class LoadedTable(ABC):
-    """A keyed table that is fed with loads of patient files."""
+    """A keyed table that is fed with loads of patient files.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: tuple[str, ...]):
-        self.table = KeyedTable(spark, path, schema, key, newest_by=("modified_at", "file_path"))
+    `settings` stands for all else that its rows depend on. Once that changes, every file is new.
+    """
+
+    _FILES = "file_path string, modified_at timestamp, settings string"
 
-    def apply(self, load: str, documents: DataFrame) -> None:
-        """Process the files of one load, and merge what they give into the table."""
-        if load not in self.table.loads():
-            with scratch_scope(documents.sparkSession):
-                self.table.upsert(self._updates(load, spread(documents)), load)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: tuple[str, ...], settings: str = ""
+    ):
+        self.table = KeyedTable(spark, path, schema, key, newest_by=("modified_at", "file_path"))
+        self.files = BatchLog(spark, f"{path}_files", self._FILES, ["file_path"])
+        self.settings = settings
+
+    def apply(self, documents: DataFrame) -> None:
+        """Process the files of one load that are new, and merge what they give into the table."""
+        with scratch_scope(documents.sparkSession):
+            new = self._new(documents)
+            files = materialize(
+                new.select("file_path", "modified_at", F.lit(self.settings).alias("settings"))
+            )
+            if files.isEmpty():
+                return
+            number = self.files.last_batch() + 1
+            load = f"load-{number}-{fingerprint(files)}"
+            if not self.table.has_load(load):
+                self.table.upsert(self._updates(load, spread(new)), load)
+            self.files.append_once(files, number)
 
     def backfill(self, documents: DataFrame, loads: int) -> DataFrame:
-        """Take in a backlog in several loads, and return the table."""
-        for name, load in loads_by_arrival(documents, loads).items():
-            self.apply(name, load)
+        """Take in the new files of a backlog in several loads, and return the table."""
+        for load in loads_by_arrival(documents, loads):
+            self.apply(load)
         return self.table.read()
 
+    def _new(self, documents: DataFrame) -> DataFrame:
+        if self.files.last_batch() < 0:
+            return documents
+        taken = self.files.read()
+        outdated = taken.where(F.col("settings") != self.settings).select(F.max("batch_id"))
+        since = outdated.fillna(-1).first()[0]
+        return _without_files(documents, taken.where(F.col("batch_id") > since))
+
     @abstractmethod
     def _updates(self, load: str, documents: DataFrame) -> DataFrame:
         """Set aside what can't be used, and return the rows to merge."""
@@ -76,7 +97,8 @@ class CurrentScreeningResults(LoadedTable):
         terminology: Terminology,
         period: MeasurementPeriod = CALENDAR_2019,
     ):
-        super().__init__(spark, f"{output}/results", self.SCHEMA, ("sender", "patient_id"))
+        key, settings = ("sender", "patient_id"), f"{period} {terminology.fingerprint}"
+        super().__init__(spark, f"{output}/results", self.SCHEMA, key, settings)
         self.quarantine = OutputTable(spark, f"{output}/quarantine")
         self.terminology = terminology
         self.period = period
@@ -84,7 +106,7 @@ class CurrentScreeningResults(LoadedTable):
     def _updates(self, load: str, documents: DataFrame) -> DataFrame:
         measure = screening.OUTCOME_ONLY
         files, results = evaluate_files(documents, measure, self.terminology, self.period)
-        self.quarantine.append_once(_unusable_files(files), load)
+        _set_aside(_unusable_files(files), self.quarantine, load)
         return results.where("patient_id IS NOT NULL")
 
 
@@ -108,10 +130,20 @@ class ResourceStore(LoadedTable):
             *FILE_COLUMNS, "'no_resource_id' AS reason", "resource_json AS json_text"
         )
         unusable = _unusable_files(LandedCharts(parsed).files)
-        self.set_aside.append_once(union_all([unusable, nameless]), load)
+        _set_aside(union_all([unusable, nameless]), self.set_aside, load)
         return resources.where("resource_id IS NOT NULL")
 
 
+def _set_aside(rows: DataFrame, table: OutputTable, load: str) -> None:
+    """Append rows unless their file has some already, from a load that stopped or is repeated."""
+    table.append_once(_without_files(rows, table.everything(rows.schema)), load)
+
+
+def _without_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    known = files.selectExpr("file_path AS _path", "modified_at AS _time")
+    return rows.join(known, F.expr("file_path = _path AND modified_at <=> _time"), "anti")
+
+
 def _unusable_files(files: DataFrame) -> DataFrame:
     """Rejected files, and those whose Patient has no id under which to keep anything."""
     anonymous = files.where("patient_count > 0 AND patient_id IS NULL").selectExpr(

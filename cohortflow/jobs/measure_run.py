@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.functions.moments import CALENDAR_2019, MeasurementPeriod
 from cohortflow.jobs.ingest import report_files
+from cohortflow.operators.relational import fingerprint
 from cohortflow.operators.terminology import Terminology
 from cohortflow.plans.definitions import Measure
 from cohortflow.plans.evaluation import evaluate
 from cohortflow.plans.rendering import report_text
+from cohortflow.reports import quality
 from cohortflow.session import run_together
 from cohortflow.sources.charts import FILE_COLUMNS, ChartStore, land_charts
-from cohortflow.sources.documents import read_patient_files
+from cohortflow.sources.documents import read_documents, read_patient_files, spread
 from cohortflow.sources.valuesets import read_terminology
-from cohortflow.storage import OutputTable
+from cohortflow.storage import OutputTable, publish
 from cohortflow.vocabulary import EXAMPLE, Vocabulary
 
 
@@ -30,19 +32,21 @@ class MeasureRun:
     `<name>/results` with a row per file, `<name>/report` if `text_report` is set, and a table for
     each of the measure's checks.
 
-    With `resume`, a measure whose results for the same paths, version and period are already there
-    is not evaluated again. Leave it off if the files behind those paths have changed.
+    With `resume`, a measure isn't evaluated again if its latest results are of the same version and
+    period, and came from patient files and value sets with the same contents. With `strict`, any
+    resource that measures can't judge is written to `errors`, and the run fails without results.
     """
 
     spark: SparkSession
     patient_files: str
-    valuesets: str
+    valuesets: str | Sequence[str]
     output: str
     period: MeasurementPeriod = CALENDAR_2019
     vocabulary: Vocabulary = EXAMPLE
     file_format: str = "parquet"
     text_report: bool = False
     resume: bool = False
+    strict: bool = False
 
     def evaluate(self, measure: Measure) -> DataFrame:
         """Run one measure and return its written results."""
@@ -52,24 +56,50 @@ class MeasureRun:
         """Run several measures on one pass over the files, and return their results by name."""
         if len({measure.name for measure in measures}) < len(measures):
             raise ValueError("the measures of one run need different names")
-        results = {m.name: earlier for m in measures if (earlier := self._finished(m)) is not None}
-        pending = [measure for measure in measures if measure.name not in results]
-        if not pending:
+        documents = read_documents(self.spark, self.patient_files)
+        terminology, contents = run_together(
+            self.spark,
+            [
+                partial(read_terminology, self.spark, self.valuesets, self.vocabulary),
+                partial(fingerprint, documents),
+            ],
+        )
+        needed = [name for measure in measures for name in measure.valuesets]
+        terminology.require(*needed, *(quality.CHECKED_SETS if self.strict else ()))
+        inputs = repr((contents, terminology.fingerprint, self.file_format, self.strict))
+        suffix = f"{self.period}_{hashlib.sha256(inputs.encode()).hexdigest()[:16]}"
+        labels = {measure.name: f"{measure.version}_{suffix}" for measure in measures}
+        results = {m.name: self._finished(m, labels[m.name]) for m in measures}
+        if not (pending := [measure for measure in measures if results[measure.name] is None]):
             return results
 
-        terminology = read_terminology(self.spark, self.valuesets, self.vocabulary)
-        terminology.require(*(name for measure in pending for name in measure.valuesets))
         selection = reduce(operator.or_, (measure.selection for measure in pending))
-        documents = read_patient_files(self.spark, self.patient_files)
-        landed = land_charts(documents, selection, terminology)
+        if self.strict:
+            selection |= quality.CHECKED
+        landed = land_charts(spread(documents), selection, terminology)
         store = landed.as_store(terminology)
         # The file reports come first, since a resumed run skips them once all results exist.
         report_files(landed.files, self.output)
-        written = run_together(self.spark, [partial(self._write, store, m) for m in pending])
-        return results | {measure.name: rows for measure, rows in zip(pending, written)}
+        if self.strict:
+            self._write_errors(store)
+        writes = {m.name: partial(self._write, store, m, labels[m.name]) for m in pending}
+        return results | dict(zip(writes, run_together(self.spark, list(writes.values()))))
 
-    def _write(self, store: ChartStore, measure: Measure) -> DataFrame:
-        label = self._label(measure)
+    def find_errors(self) -> DataFrame:
+        """Write the resources that measures can't judge to `errors`. Any fails a `strict` run."""
+        terminology = read_terminology(self.spark, self.valuesets, self.vocabulary)
+        terminology.require(*quality.CHECKED_SETS)
+        landed = land_charts(read_patient_files(self.spark, self.patient_files), quality.CHECKED)
+        report_files(landed.files, self.output)
+        return self._write_errors(landed.as_store(terminology))
+
+    def _write_errors(self, store: ChartStore) -> DataFrame:
+        errors = publish(quality.file_errors(store, self.period), f"{self.output}/errors")
+        if self.strict:
+            quality.require_no_errors(errors, "file_path")
+        return errors
+
+    def _write(self, store: ChartStore, measure: Measure, label: str) -> DataFrame:
         for name, check in measure.checks.items():
             found = check(store, self.period).withColumnRenamed("subject_key", "file_path")
             self._table(measure, name).commit(found, label)
@@ -81,23 +111,18 @@ class MeasureRun:
             self._table(measure, "report", "text").commit(report_text(written, measure), label)
         return written
 
-    def _finished(self, measure: Measure) -> DataFrame | None:
+    def _finished(self, measure: Measure, label: str) -> DataFrame | None:
         """The results of an earlier run that got this measure done, if those may be reused."""
-        label = self._label(measure)
-        if not self.resume or (self.text_report and not self._table(measure, "report").find(label)):
-            return None
-        table = self._table(measure, "results")
-        folder = table.find(label)
-        return table.read([folder]) if folder else None
+        names = ["results", *(["report"] if self.text_report else [])]
+        commits = (self._table(measure, name).last() for name in names)
+        if self.resume and all(commit and commit.label == label for commit in commits):
+            return self._table(measure, "results").latest()
+        return None
 
     def _table(self, measure: Measure, name: str, file_format: str | None = None) -> OutputTable:
         path = f"{self.output}/{measure.name}/{name}"
         return OutputTable(self.spark, path, file_format or self.file_format)
 
-    def _label(self, measure: Measure) -> str:
-        inputs = repr((self.patient_files, self.valuesets, self.vocabulary, self.file_format))
-        return f"{measure.version}_{self.period}_{hashlib.sha256(inputs.encode()).hexdigest()[:8]}"
-
 
 def evaluate_files(
     documents: DataFrame, measure: Measure, terminology: Terminology, period: MeasurementPeriod

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.moments import CALENDAR_2019, MeasurementPeriod
+from cohortflow.functions.moments import CALENDAR_2019, MeasurementPeriod, Moment
 from cohortflow.measures import screening
 from cohortflow.operators.relational import union_all
 from cohortflow.operators.upsert import KeyedTable
 from cohortflow.plans.evaluation import evaluate
-from cohortflow.sources.store import IDENTITY, ClinicalStore
+from cohortflow.sources.store import ClinicalStore
 from cohortflow.storage import materialize
 
 _TABLES = ("encounters", "observations", "conditions", "care_events", "care_requests")
@@ -20,7 +20,11 @@ _FLAGS = {
 _BEFORE = [f"{name}_before" for name in _FLAGS]
 _AFTER = [f"{name}_after" for name in _FLAGS]
 _SCHEMA = ", ".join(
-    ["subject_key bigint, late_count bigint", *(f"{name} boolean" for name in _BEFORE + _AFTER)]
+    [
+        "subject_key bigint, late_count bigint",
+        *(f"{name} boolean" for name in _BEFORE + _AFTER),
+        "on_time_digest decimal(38), late_digest decimal(38)",
+    ]
 )
 
 
@@ -29,40 +33,72 @@ def restate_screening(
 ) -> DataFrame:
     """Keep the results as of the period's end beside the current ones, and mark what `changed`.
 
-    The first run writes the results without the resources that were stored after the period. Every
-    run then evaluates again just the patients who have more late resources than the table knows
-    of, and merges their results in.
+    The table holds a digest of each patient's rows from before the period's end, and one of the
+    late ones. A run first writes the year-end results of patients whose first digest is new to it.
+    It then evaluates again just those whose second one is, and merges their results in.
     """
-    table = KeyedTable(store.spark, f"{output}/{period}", _SCHEMA, ["subject_key"], ["late_count"])
+    table = KeyedTable(store.spark, f"{output}/{period}", _SCHEMA, ["subject_key"], [])
     closing = period.end.plus(1)
-    if not table.loads():
-        on_time = evaluate(store.stored_before(closing), screening.OUTCOME, period)
-        unchanged = [*_flags_as(_BEFORE), *_flags_as(_AFTER)]
-        table.upsert(on_time.selectExpr("subject_key", "0L AS late_count", *unchanged), "year-end")
+    records = materialize(_record_digests(store, closing))
 
-    late = union_all(
-        store.table(name)
-        .where(F.col("last_updated") >= closing.earliest)
-        .selectExpr(*IDENTITY, "resource_type", f"'{name}' AS source_table")
-        for name in _TABLES
+    def merge(kind: str, subjects: DataFrame, known: ClinicalStore, *flags: list[str]) -> None:
+        if subjects.isEmpty():
+            return
+        last = table.table.last()
+        theirs = known.only_subjects(subjects.select("subject_key")) if last else known
+        named = [column for names in flags for column in _flags_as(names)]
+        results = evaluate(theirs, screening.OUTCOME, period).selectExpr("subject_key", *named)
+        table.upsert(subjects.join(results, "subject_key"), f"{kind}-{last.number if last else 0}")
+
+    unknown = records.join(table.read(), ["subject_key", "on_time_digest"], "anti")
+    nothing_late = {"late_count": F.lit(0), "late_digest": F.lit(0)}
+    on_time = store.stored_before(closing)
+    merge("year-end", materialize(unknown.withColumns(nothing_late)), on_time, _BEFORE, _AFTER)
+
+    stored = table.read().selectExpr("subject_key", "late_digest AS known_digest", *_BEFORE)
+    affected = records.join(stored, "subject_key").where("late_digest != known_digest")
+    merge("restatement", materialize(affected), store, _AFTER)
+
+    same = " AND ".join(f"{before} <=> {after}" for before, after in zip(_BEFORE, _AFTER))
+    current = table.read().join(records, "subject_key", "semi")
+    return current.selectExpr(
+        "subject_key", "late_count", *_BEFORE, *_AFTER, f"NOT ({same}) AS changed"
     )
-    late_counts = late.distinct().groupBy("subject_key").agg(F.expr("count(*) AS late_now"))
-    affected = materialize(
-        table.read()
-        .join(late_counts, "subject_key")
-        .where("late_now > late_count")
-        .selectExpr("subject_key", "late_now AS late_count", *_BEFORE)
+
+
+def _record_digests(store: ClinicalStore, closing: Moment) -> DataFrame:
+    """Each patient's `on_time_digest`, `late_digest` and `late_count`.
+
+    The first also covers the patient's own row and the value sets.
+    """
+    resources = union_all(
+        store.table(name).select(
+            "subject_key",
+            F.struct("resource_type", "resource_id").alias("resource"),
+            (F.col("last_updated") >= closing.earliest).alias("late"),
+            "last_updated",
+        )
+        for name in _TABLES
     )
-    if not affected.isEmpty():
-        theirs = store.only_subjects(affected.select("subject_key"))
-        current = evaluate(theirs, screening.OUTCOME, period)
-        restated = affected.join(
-            current.selectExpr("subject_key", *_flags_as(_AFTER)), "subject_key"
+    digest = "cast(xxhash64(resource, last_updated) AS decimal(38))"
+    # Resources that are on time shrink to one row per subject and task before the shuffle.
+    totals = (
+        resources.groupBy("subject_key", "late", F.expr("IF(late, resource, NULL)"))
+        .agg(F.expr(f"sum({digest}) AS digest"))
+        .groupBy("subject_key")
+        .agg(
+            F.expr("sum(digest) FILTER (WHERE NOT late) AS on_time_digest"),
+            F.expr("sum(digest) FILTER (WHERE late) AS late_digest"),
+            F.expr("count_if(late) AS late_count"),
         )
-        table.upsert(restated, f"restatement-{len(table.loads())}")
-
-    same = " AND ".join(f"{before} <=> {after}" for before, after in zip(_BEFORE, _AFTER))
-    return table.read().withColumn("changed", F.expr(f"NOT ({same})"))
+    )
+    own_digest = f"xxhash64(gender, '{store.terminology.fingerprint}', birth_date)"
+    return store.patients.join(totals, "subject_key", "left").selectExpr(
+        "subject_key",
+        f"coalesce(on_time_digest, 0) + {own_digest} AS on_time_digest",
+        "coalesce(late_digest, 0) AS late_digest",
+        "coalesce(late_count, 0) AS late_count",
+    )
 
 
 def _flags_as(names: list[str]) -> list[str]:

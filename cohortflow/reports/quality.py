@@ -9,8 +9,10 @@ from cohortflow.functions import time_text
 from cohortflow.functions.choices import Choice
 from cohortflow.functions.moments import MeasurementPeriod
 from cohortflow.functions.references import named_id, written_style
-from cohortflow.operators.relational import union_all
+from cohortflow.operators.relational import join_summary, union_all
 from cohortflow.operators.times import with_moment
+from cohortflow.sources.charts import ChartStore, Selection
+from cohortflow.sources.resources import types_in
 from cohortflow.sources.store import IDENTITY, ClinicalStore
 
 _TIME_FIELDS = {
@@ -28,6 +30,13 @@ _TIME_CHOICES = {
     "care_events": ("performed",),
 }
 
+# What `file_errors` reads.
+CHECKED_SETS = ("inpatient", "ed-visit")
+CHECKED = Selection(
+    ("Patient", "Encounter", *(name for table in _TIME_CHOICES for name in types_in(table))),
+    unread=("code", "extensions", "locations", "value"),
+)
+
 
 def reference_integrity(store: ClinicalStore) -> DataFrame:
     """Per kind and style of reference: how many there are and resolve, and whom the rest affect."""
@@ -62,14 +71,16 @@ def reference_integrity(store: ClinicalStore) -> DataFrame:
     )
     owned = union_all([targets("Condition", "diagnosis", "target"), targets("Encounter", "target")])
     shared = union_all(targets(name, name.lower()) for name in ("Location", "Medication", "Device"))
-    checked = written
-    for flag, known in {"in_catalog": shared, "in_record": owned}.items():
-        checked = checked.join(
-            known.distinct().withColumn(flag, F.lit(True)), known.columns, "left"
-        )
+    # Each kind meets only its own targets. Against the catalog, the short ids of conditions would
+    # bring the references of all subjects together under a few keys.
+    is_owned = F.col("kind").isin("diagnosis", "target")
+    checked = union_all(
+        join_summary(own, known.distinct().withColumn("found", F.lit(True)), known.columns, "left")
+        for own, known in ((written.where(is_owned), owned), (written.where(~is_owned), shared))
+    )
     return (
         checked.groupBy("kind", "style", "subject_key")
-        .agg(F.expr("count(*) AS written"), F.expr("count_if(in_catalog OR in_record) AS resolved"))
+        .agg(F.expr("count(*) AS written"), F.expr("count(found) AS resolved"))
         .groupBy("kind", "style")
         .agg(
             F.expr("sum(written) AS reference_count"),
@@ -138,11 +149,23 @@ def evaluation_errors(store: ClinicalStore, period: MeasurementPeriod) -> DataFr
     return union_all([found.select(*ambiguous.columns).distinct(), ambiguous])
 
 
+def file_errors(store: ChartStore, period: MeasurementPeriod) -> DataFrame:
+    """The `evaluation_errors` of patient files, by `file_path` and `position`."""
+    patients = store.patients.select("subject_key", "file_path", "patient_id")
+    return (
+        evaluation_errors(store, period)
+        .join(patients, "subject_key")
+        .withColumn("position", F.col("resource_key.position"))
+        .select("file_path", "position", "patient_id", "resource_type", "resource_id", "problem")
+    )
+
+
 class EvaluationError(ValueError):
     """Strict evaluation met resources that it can't judge."""
 
 
-def require_no_errors(errors: DataFrame) -> None:
-    """Fail with a count per problem if `evaluation_errors` found any."""
-    if counts := sorted(errors.groupBy("problem").count().collect()):
-        raise EvaluationError(", ".join(f"{problem}: {count}" for problem, count in counts))
+def require_no_errors(errors: DataFrame, place: str = "subject_key") -> None:
+    """Fail if there are errors, with each problem's count and the first `place` that has it."""
+    problems = errors.groupBy("problem").agg(F.count("*"), F.min(place)).collect()
+    if problems:
+        raise EvaluationError("; ".join("{}: {}, first in {}".format(*p) for p in sorted(problems)))

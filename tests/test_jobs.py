@@ -15,6 +15,7 @@ from cohortflow.jobs.incremental import CurrentScreeningResults, ResourceStore
 from cohortflow.jobs.linkage import link_records
 from cohortflow.jobs.measure_run import MeasureRun
 from cohortflow.jobs.restatement import restate_screening
+from cohortflow.jobs.valuesets import load_valuesets
 from cohortflow.measures import screening
 from cohortflow.operators.terminology import UndefinedValueSetError
 from cohortflow.queries.catalog import QUERIES
@@ -33,10 +34,11 @@ from cohortflow.sources.resources import RESOURCE_TYPES
 from cohortflow.sources.valuesets import read_terminology
 from cohortflow.storage import OutputTable
 from tests.brute_force import EXPECTED
-from tests.brute_force.dataset import as_columns, parse
+from tests.brute_force.dataset import as_columns
 from tests.brute_force.from_tables import cholesterol_flags
+from tests.brute_force.libraries import resources_in
 from tests.brute_force.record import YEAR_2019
-from tests.support import assert_same_rows, frozen, parsed, rows_of
+from tests.support import assert_same_rows, parsed, rows_of, settings
 
 SEXES = Measure("sexes", "1", (Value("sex", "gender", title="Sex"),))
 
@@ -182,6 +184,24 @@ def test_a_rerun_leaves_one_result_per_file(spark, run, tiny_dir, brute_force, t
     assert_same_rows(written(spark, tmp_path, "sexes/results").select("file_path"), paths)
 
 
+def test_plain_spark_finds_the_current_report_after_a_rerun(spark, run, tmp_path):
+    for title in ("Before", "After"):
+        measure = replace(SEXES, definitions=(Value("sex", "gender", title=title),))
+        replace(run, text_report=True).evaluate(measure)
+    current = spark.read.text(f"{tmp_path}/sexes/report/LATEST").first().value
+    text = "".join(row.value for row in spark.read.text(f"{tmp_path}/sexes/report/{current}").collect())
+    assert "After: " in text and "Before: " not in text
+
+
+def test_a_strict_run_names_a_faulty_file_and_publishes_nothing(spark, odd_dir, brute_force, tmp_path):
+    inputs = patient_files_in(odd_dir), valuesets_in(odd_dir)
+    errors = list(EXPECTED["file_evaluation_errors"](brute_force(odd_dir)))
+    with pytest.raises(EvaluationError, match=min(path for path, *_ in errors)):
+        MeasureRun(spark, *inputs, str(tmp_path), strict=True).evaluate(screening.MEASURE)
+    assert_same_rows(written(spark, tmp_path, "errors"), errors)
+    assert not (tmp_path / screening.MEASURE.name).exists()
+
+
 def test_landed_tables_hold_every_clinical_column(spark, odd_dir, brute_force, tmp_path):
     charts = {file.file_path: file for file in brute_force(odd_dir).charts}
     landed = ingest.land_files(spark, patient_files_in(odd_dir), str(tmp_path))
@@ -191,6 +211,8 @@ def test_landed_tables_hold_every_clinical_column(spark, odd_dir, brute_force, t
         for row in rows:
             expected = as_columns(charts[row["file_path"]].chart[row["position"]]["json"])
             assert {column: row[column] for column in expected} == expected
+        [table] = tmp_path.glob(f"resources/*/section={resource_type}")
+        assert spark.read.parquet(str(table)).columns == list(rows[0])
 
     outside = [(p, n) for p, f in charts.items() for n in range(len(f.entries)) if n not in f.chart]
     assert_same_rows(landed.outside_chart.select("file_path", "position"), outside)
@@ -198,7 +220,7 @@ def test_landed_tables_hold_every_clinical_column(spark, odd_dir, brute_force, t
 
 def test_a_measure_runs_on_landed_tables_and_merged_codes(spark, odd_dir, brute_force, tmp_path):
     ingest.land_files(spark, patient_files_in(odd_dir), str(tmp_path))
-    ingest.load_valuesets(spark, valuesets_in(odd_dir), str(tmp_path))
+    load_valuesets(spark, valuesets_in(odd_dir), str(tmp_path))
     landed = LandedCharts.open(spark, f"{tmp_path}/resources")
     store = landed.as_store(read_terminology(spark, str(tmp_path)))
     results = evaluate(store, screening.MEASURE.definitions, keep=["file_path", "patient_id"])
@@ -225,21 +247,17 @@ def test_normalizing_twice_changes_nothing_more(spark, odd_dir, tmp_path):
     assert sorted(twice.collect()) == sorted(once.collect())
 
 
-@pytest.mark.parametrize(("max_bytes", "several"), [(10**9, False), (5000, True)])
-def test_loading_value_sets_writes_problems_and_a_flat_bundle(
-    spark, odd_dir, brute_force, tmp_path, max_bytes, several
+def test_loading_value_sets_writes_problems_and_one_ordered_bundle_from_many_parts(
+    spark, odd_dir, brute_force, tmp_path
 ):
-    ingest.load_valuesets(spark, valuesets_in(odd_dir), str(tmp_path), max_bytes)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        load_valuesets(spark, valuesets_in(odd_dir), str(tmp_path))
     assert_same_rows(
         written(spark, tmp_path, "problems").select("problem"), [["no_url"], ["unreadable"]]
     )
-
-    bundles = [parsed(row.value) for row in written(spark, tmp_path, "bundle", "text").collect()]
-    documents = (parse(row["json_text"]) for row in brute_force(odd_dir).table("valueset_files"))
-    expected = [resource for _, leaves in filter(None, documents) for _, _, resource in leaves]
-    merged = [entry["resource"] for bundle in bundles for entry in bundle["entry"]]
-    assert Counter(map(frozen, merged)) == Counter(map(frozen, expected))
-    assert (len(bundles) > 1) == several
+    [bundle] = [parsed(row.value) for row in written(spark, tmp_path, "bundle", "text").collect()]
+    expected = resources_in(brute_force(odd_dir), "valueset_files")
+    assert [entry["resource"] for entry in bundle["entry"]] == expected
 
 
 def test_the_order_and_repetition_of_loads_do_not_matter(spark, odd_dir, brute_force, tmp_path):
@@ -248,14 +266,14 @@ def test_the_order_and_repetition_of_loads_do_not_matter(spark, odd_dir, brute_f
     results = CurrentScreeningResults(spark, str(tmp_path), terminology_in(spark, odd_dir))
     store = ResourceStore(spark, str(tmp_path))
     for name in ("late", "early", "late"):
-        results.apply(name, documents.where(loads[name]))
-        store.apply(name, documents.where(loads[name]))
+        results.apply(documents.where(loads[name]))
+        store.apply(documents.where(loads[name]))
 
-    assert results.table.loads() == store.table.loads() == ["late", "early"]
+    assert len(results.table.loads()) == len(store.table.loads()) == 2
     assert_same_rows(results.table.read(), EXPECTED["upsert_screening_results"](data))
     assert_same_rows(store.table.read(), EXPECTED["upsert_resource_store"](data))
     unusable = [(file.file_path,) for file in data.files if file.patient_id is None]
-    assert_same_rows(results.quarantine.everything().select("file_path").distinct(), unusable)
+    assert_same_rows(results.quarantine.everything().select("file_path"), unusable)
     reasons = {row.reason for row in store.set_aside.everything().select("reason").collect()}
     assert reasons == {"unreadable", "no_patient", "no_patient_id", "no_resource_id"}
 
