@@ -2,14 +2,15 @@
 
 Rows that ask and rows that answer are sorted together within each subject and time bucket, and a
 running maximum gives every asking row its answer. No pairs are formed, and a subject with a huge
-record is spread over its buckets.
+record is spread over its buckets. Only distinct times are sorted, and the answers joined back, so
+that holds even if all of the record has one placeholder time.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.moments import HOUR, Moment
-from cohortflow.operators.relational import union_all
+from cohortflow.operators.relational import join_summary, shared, union_all
 
 # An event near the end of a bucket is repeated in the next one. Buckets this many tolerances wide
 # keep those repeats to a small share of the events.
@@ -27,7 +28,7 @@ def look_back(
     tolerance: int,
     known_from: Column | None = None,
 ) -> DataFrame:
-    """Join a table to itself as of a time, reading it once.
+    """Join a table to itself as of a time. If it ends in a shuffle, it is read only once.
 
     Every row with an `event_time` offers `event`. The rows that meet `keep` are returned with two
     more columns. `name` is the subject's latest event from `anchor - tolerance` to `anchor`, both
@@ -37,12 +38,43 @@ def look_back(
     With `known_from`, an event is hidden from anchors before that later time, and is counted as if
     it happened then.
     """
+    rows = shared(rows)
+    return asof_join(
+        rows.where(keep),
+        rows,
+        name,
+        anchor=anchor,
+        event_time=event_time,
+        event=event,
+        tolerance=tolerance,
+        known_from=known_from,
+    )
+
+
+def sweep_back(
+    rows: DataFrame,
+    name: str,
+    *,
+    keep: Column,
+    anchor: Column,
+    event_time: Column,
+    event: Column,
+    tolerance: int,
+    known_from: Column | None = None,
+    weight: Column | int = 1,
+) -> DataFrame:
+    """`look_back` in one sort and without a join, for rows that were reduced to distinct times.
+
+    Rows of one subject and time share a task. `weight` is the number of events that a row offers.
+    """
     width = _TOLERANCES_PER_BUCKET * max(tolerance, HOUR)
     staged = rows.select(
         "subject_key",
         F.when(keep, F.struct(*rows.columns)).alias("row"),
         anchor.alias("anchor"),
-        F.struct(event_time.alias("time"), event.alias("event")).alias("offer"),
+        F.struct(
+            event_time.alias("time"), event.alias("event"), F.lit(weight).alias("weight")
+        ).alias("offer"),
         (event_time if known_from is None else known_from).alias("known_from"),
     )
 
@@ -64,16 +96,18 @@ def look_back(
     in_order = Window.partitionBy("subject_key", "bucket").orderBy("at")
     so_far = in_order.rangeBetween(Window.unboundedPreceding, 0)
     too_old = in_order.rangeBetween(Window.unboundedPreceding, -tolerance - 1)
+    offered = F.expr("coalesce(offer.weight, 0)")
     swept = timeline.where("bucket IS NOT NULL").select(
         "row",
         "at",
         F.max("offer").over(so_far).alias("latest"),
-        (F.count("offer").over(so_far) - F.count("offer").over(too_old)).alias("in_range"),
+        F.sum(offered).over(so_far).alias("so_far"),
+        F.sum(offered).over(too_old).alias("too_old"),
     )
     return swept.where("row IS NOT NULL").selectExpr(
         "row.*",
         f"IF(latest.time >= at - {tolerance}, latest.event, NULL) AS {name}",
-        f"in_range AS {name}_count",
+        f"so_far - coalesce(too_old, 0) AS {name}_count",
     )
 
 
@@ -86,20 +120,66 @@ def asof_join(
     event_time: Column,
     event: Column,
     tolerance: int,
+    known_from: Column | None = None,
 ) -> DataFrame:
     """`look_back` between two tables: each left row gets the latest event of the right ones."""
-    asking = left.withColumns({"_asks": F.lit(True), "_anchor": anchor})
-    offering = right.select("subject_key", event_time.alias("_time"), event.alias("_event"))
-    joined = look_back(
-        union_all([asking, offering]),
+    asking = left.withColumn("_at", anchor)
+    offering = right.select(
+        "subject_key",
+        event_time.alias("time"),
+        (event_time if known_from is None else known_from).alias("known"),
+        event.alias("event"),
+    )
+    times = (
+        union_all([asking.select("subject_key", "_at"), offering])
+        .where("_at IS NOT NULL OR time IS NOT NULL")
+        .groupBy("subject_key", "_at", "time", "known")
+        .agg(F.max("event").alias("event"), F.count("*").alias("events"))
+    )
+    answers = sweep_back(
+        times,
         name,
-        keep=F.col("_asks"),
-        anchor=F.col("_anchor"),
-        event_time=F.col("_time"),
-        event=F.col("_event"),
+        keep=F.isnotnull("_at"),
+        anchor=F.col("_at"),
+        event_time=F.col("time"),
+        event=F.col("event"),
+        tolerance=tolerance,
+        known_from=F.col("known"),
+        weight=F.col("events"),
+    )
+    count = f"{name}_count"
+    found = answers.where(f"{count} > 0").select("subject_key", "_at", name, count)
+    answered = join_summary(asking, found, ["subject_key", "_at"], "left")
+    return answered.select(*left.columns, name, F.coalesce(count, F.lit(0)).alias(count))
+
+
+def latest_before(
+    left: DataFrame,
+    right: DataFrame,
+    name: str,
+    *,
+    anchor: Moment,
+    time: Moment,
+    event: Column,
+    tolerance: int,
+) -> DataFrame:
+    """`asof_join` for times of any precision, without the count.
+
+    An event qualifies if it lies within `tolerance` before the anchor whichever instants the two
+    stand for. Of those, the one that begins last is taken.
+    """
+    joined = asof_join(
+        left,
+        right,
+        "_last",
+        anchor=anchor.least,
+        event_time=time.least,
+        event=F.struct(time.least.alias("time"), event.alias("event")),
         tolerance=tolerance,
+        known_from=time.greatest,
     )
-    return joined.drop("_asks", "_anchor", "_time", "_event")
+    certain = F.expr(f"IF(_last.time >= {anchor.hi} - {tolerance}, _last.event, NULL)")
+    return joined.withColumn(name, certain).drop("_last", "_last_count")
 
 
 def flag_nearby(

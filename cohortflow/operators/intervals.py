@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortflow.functions.moments import DAY
+from cohortflow.operators.relational import shared
 
 
 def collapse_intervals(intervals: DataFrame, bucket_width: int = DAY) -> DataFrame:
@@ -23,7 +24,7 @@ def collapse_intervals(intervals: DataFrame, bucket_width: int = DAY) -> DataFra
         .withColumn("bucket", F.expr(f"floor(start / {bucket_width})"))
     )
     in_bucket = Window.partitionBy(*bucketed).orderBy("start")
-    local = (
+    local = shared(
         starts.withColumn("reach", F.max("end").over(_earlier(in_bucket)))
         .withColumn("opening", F.expr("IF(start <= reach + 1, NULL, start)"))
         .withColumn("local_start", F.max("opening").over(in_bucket))

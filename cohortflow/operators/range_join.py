@@ -13,11 +13,12 @@ edges, which makes the lookup an equi-join. Both ways are exact.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.moments import DAY, Moment, Span, Uncertain
 from cohortflow.operators.relational import union_all
+from cohortflow.storage import materialize
 
 DIRECT_WINDOW_LIMIT = 32
 
@@ -60,9 +61,9 @@ def aggregate_within(
 ) -> DataFrame:
     """Add each lookup's aggregates over the subject's events that surely lie in the row's window.
 
-    `rows` must be distinct. It is read twice, so materialize it if it is costly. All lookups share
-    the same joins, and each reads its events once. If events may be repeated, `identity` names the
-    columns that tell them apart; repeats are then dropped only among the events that matter.
+    `rows` must be distinct. It is read three times, so materialize it if it is costly. All lookups
+    share the same joins, and each reads its events once. If events may be repeated, `identity`
+    names the columns that tell them apart; repeats are then dropped only among those that matter.
     """
     merges = {
         name: merge(name).alias(name)
@@ -98,12 +99,15 @@ def _windows(rows: DataFrame, lookups: Sequence[Within], direct_limit: int) -> D
     # A window that can hold nothing only passes through, so any well-spread salt will do.
     weeks = f"""IF(start <= end,
         sequence(first_week, least(last_week, first_week + {_SALTS - 1})), array(xxhash64(row)))"""
-    return (
+    windows = (
         rows.selectExpr("subject_key", "struct(*) AS row", f"inline(array({bounds}))")
         .selectExpr("*", f"explode({weeks}) AS week")
         .selectExpr("subject_key", "lookup", f"pmod(week, {_SALTS}) AS salt", "start", "end", "row")
-        .withColumn("crowded", F.count("*").over(Window.partitionBy(*_KEYS)) > direct_limit)
     )
+    # Counting before the shuffle keeps windows that share a placeholder time out of one task.
+    crowds = windows.groupBy(*_KEYS).count().where(f"count > {direct_limit}")
+    marked = windows.join(materialize(crowds), _KEYS, "left")
+    return marked.selectExpr("* EXCEPT (count)", "count IS NOT NULL AS crowded")
 
 
 def _events(lookup: Within, number: int, identity: Sequence[str]) -> DataFrame:

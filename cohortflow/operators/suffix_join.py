@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.operators.relational import join_summary
+from cohortflow.operators.relational import join_summary, shared
 
 
 def suffix_join(rows: DataFrame, text: str, endings: DataFrame, ending: str) -> DataFrame:
@@ -12,7 +12,7 @@ def suffix_join(rows: DataFrame, text: str, endings: DataFrame, ending: str) ->
     Each text is cut to the lengths that the subject's endings have, and the pieces are looked up
     by equality. The work per row depends on the text's length, not on how many endings there are.
     """
-    endings = endings.select("subject_key", ending).distinct()
+    endings = shared(endings.select("subject_key", ending).distinct())
     lengths = endings.groupBy("subject_key").agg(F.collect_set(F.length(ending)).alias("_lengths"))
     pieces = F.expr(f"transform(filter(_lengths, n -> n <= length({text})), n -> right({text}, n))")
     candidates = join_summary(rows, lengths, ["subject_key"]).withColumn(ending, F.explode(pieces))
