@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.concepts import Coding
 from cohortflow.functions.extensions import Extensions
 from cohortflow.plans.definitions import Evidence, Items, Value
-from cohortflow.sources.store import ClinicalStore
+from cohortflow.sources.store import IDENTITY, ClinicalStore
 
 VALUESETS = ("payer",)
 
@@ -31,10 +31,15 @@ def distinct_codes(codings: str) -> str:
 def payers(store: ClinicalStore) -> DataFrame:
     """One coverage per distinct payer and period, whatever its dates: the one with the least id.
 
-    `payer_code` is the code of the first coding that the payer set lists.
+    `payer_code` is the code of the first coding that the payer set lists. A null coding or period
+    is the same as one whose fields are all null.
     """
+    filled = "transform(payer_type.coding, c -> struct(c.system, c.version, c.code, c.display))"
     codings = store.retrieve("Coverage").selectExpr(
-        "*", "posexplode(payer_type.coding) AS (place, coding)"
+        *IDENTITY,
+        f"struct({filled} AS coding, payer_type.text) AS payer_type",
+        "struct(cover_period.start, cover_period.end) AS cover_period",
+        "posexplode(payer_type.coding) AS (place, coding)",
     )
     first = F.expr("min(struct(resource_id, resource_key, place, coding.code AS payer_code))")
     return (

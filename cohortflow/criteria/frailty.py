@@ -1,5 +1,7 @@
 """The exclusion of older patients who are frail or have an advanced illness."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ VALUESETS = (
 HANDED_OVER = Moment.column("handed_over")
 
 
+def advanced_illnesses(store: ClinicalStore) -> DataFrame:
+    """The diagnoses of an advanced illness, whatever their status or dates."""
+    return store.retrieve("Condition", "advanced-illness")
+
+
 def illness_encounters(store: ClinicalStore) -> DataFrame:
     """Encounters, flagged `outpatient` and `inpatient`, that refer to an advanced illness.
 
@@ -34,11 +41,9 @@ def illness_encounters(store: ClinicalStore) -> DataFrame:
     also matches the id 12. `exact_match` marks the encounters that don't depend on that.
     """
     candidates = encounters(store, outpatient=_OUTPATIENT_SETS, inpatient="acute-inpatient")
-    described = [*IDENTITY, "visit", "outpatient", "inpatient"]
+    described = [*IDENTITY, "visit_period", "visit", "outpatient", "inpatient"]
     diagnoses = candidates.select(*described, F.explode("diagnoses.reference").alias("reference"))
-    illnesses = store.retrieve("Condition", "advanced-illness").selectExpr(
-        "subject_key", "resource_id AS illness_id"
-    )
+    illnesses = advanced_illnesses(store).selectExpr("subject_key", "resource_id AS illness_id")
     exact_match = F.bool_or(named_id("reference") == F.col("illness_id")).alias("exact_match")
     matches = suffix_join(diagnoses, "reference", illnesses, "illness_id")
     return matches.groupBy(*described).agg(exact_match)
@@ -49,13 +54,18 @@ def dementia_dispenses(store: ClinicalStore) -> DataFrame:
     return with_moment(dispenses, "handed_over", "performed_date_time")
 
 
-recent_illness_encounters = Evidence(
-    illness_encounters, lambda period: VISIT.start.in_years_before(2, period.end)
-)
-recent_dementia_dispenses = Evidence(
-    dementia_dispenses,
-    lambda period: Span(period.start.plus_years(-1), period.end).days.contains(HANDED_OVER.day),
-)
+def _starts_in_last_two_years(period: MeasurementPeriod) -> Column:
+    may_count = period.starting_earlier(2 * 366).may_hold("visit_period.start")
+    return may_count & VISIT.start.in_years_before(2, period.end)
+
+
+def _is_handed_over_since_year_before(period: MeasurementPeriod) -> Column:
+    may_count = period.starting_earlier(366).may_hold("performed_date_time")
+    return may_count & Span(period.start.plus_years(-1), period.end).days.contains(HANDED_OVER.day)
+
+
+recent_illness_encounters = Evidence(illness_encounters, _starts_in_last_two_years)
+recent_dementia_dispenses = Evidence(dementia_dispenses, _is_handed_over_since_year_before)
 
 
 def _device_orders(store: ClinicalStore) -> DataFrame:
@@ -86,9 +96,16 @@ def _with_sign_times(resources: DataFrame, choice: str) -> DataFrame:
     return with_period(dated, "sign_period", f"{choice}_period")
 
 
-def _is_current(period: MeasurementPeriod) -> Column:
+def _is_ordered_in(period: MeasurementPeriod) -> Column:
+    return period.may_hold("authored_on") & period.days.contains(AUTHORED.day)
+
+
+def _is_current(choice: str, period: MeasurementPeriod) -> Column:
+    # A bound that is unreadable is open, so no text rules a period out.
+    has_period = F.isnotnull(f"{choice}_period.start") | F.isnotnull(f"{choice}_period.end")
+    may_count = period.may_hold(f"{choice}_date_time") | has_period
     on_a_day = period.days.contains(Moment.column("sign_time").day)
-    return on_a_day | period.overlaps(Span.column("sign_period"))
+    return may_count & (on_a_day | period.overlaps(Span.column("sign_period")))
 
 
 def _excluded_over_80(_: ClinicalStore, period: MeasurementPeriod) -> Column:
@@ -102,11 +119,11 @@ def _excluded_under_80(_: ClinicalStore, period: MeasurementPeriod) -> Column:
 
 
 SIGNS = (
-    Exists("by_device_order", Evidence(_device_orders, lambda p: p.days.contains(AUTHORED.day))),
-    Exists("by_device_use", Evidence(_device_uses, _is_current)),
-    Exists("by_diagnosis", Evidence(_diagnoses, _is_current)),
+    Exists("by_device_order", Evidence(_device_orders, _is_ordered_in)),
+    Exists("by_device_use", Evidence(_device_uses, partial(_is_current, "performed"))),
+    Exists("by_diagnosis", Evidence(_diagnoses, partial(_is_current, "onset"))),
     Exists("by_encounter", Evidence(_encounters, VISIT.overlaps)),
-    Exists("by_symptom", Evidence(_symptoms, _is_current)),
+    Exists("by_symptom", Evidence(_symptoms, partial(_is_current, "effective"))),
 )
 FRAILTY = (*SIGNS, Value("frail", " OR ".join(sign.name for sign in SIGNS), title="Frailty"))
 

@@ -11,6 +11,7 @@ from cohortflow.sources.store import IDENTITY, ClinicalStore
 PERFORMED = Span.column("performed")
 ONSET = Span.column("onset")
 ABATEMENT = Span.column("abatement")
+PREVALENCE = Span(Moment.at("prevalence.start"), Moment.at("prevalence.end"))
 
 
 def with_life_intervals(
@@ -35,6 +36,7 @@ def prevalence_periods(store: ClinicalStore) -> DataFrame:
 
     An abatement that is only a Boolean lies between the onset and the recording. Without any
     abatement the end is unknown, which isn't the same as ongoing; `end_state` tells them apart.
+    `PREVALENCE` spans that time, with open sides unbounded. It is null if it ends before it starts.
     """
     conditions = with_life_intervals(
         store, store.retrieve("Condition"), "onset", "abatement", keep=("recorded_date",)
@@ -50,10 +52,13 @@ def prevalence_periods(store: ClinicalStore) -> DataFrame:
         F.when(only_flagged, before_recording)
         .otherwise(ABATEMENT.end.latest)
         .alias("abatement_end"),
+        "onset",
         "abatement",
     )
+    start, end = ONSET.start.lo, f"coalesce(unix_millis(abatement_end) - 1, {ABATEMENT.end.hi})"
     return bounds.selectExpr(
-        "* EXCEPT (abatement)",
+        "* EXCEPT (onset, abatement)",
+        f"IF({start} > {end}, NULL, struct({start} AS start, {end} AS end)) AS prevalence",
         "timestamp_millis(unix_millis(abatement_end) - 1) AS prevalence_end",
         """CASE WHEN abatement_end IS NOT NULL THEN 'known'
             WHEN abatement IS NOT NULL THEN 'unbounded' ELSE 'unknown' END AS end_state""",

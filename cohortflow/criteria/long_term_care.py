@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.criteria.encounters import VISIT, encounters
 from cohortflow.functions.moments import MeasurementPeriod
+from cohortflow.functions.time_text import utc_text
 from cohortflow.operators.intervals import collapse_intervals
 from cohortflow.plans.definitions import Aggregate, Value
 from cohortflow.sources.store import ClinicalStore
@@ -12,13 +13,26 @@ from cohortflow.sources.store import ClinicalStore
 VALUESETS = ("residential-care", "nursing-facility")
 
 
-def care_spells(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
-    """Stays of any status, cut to the period and merged into unbroken spells."""
+def care_stays(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
+    """The `start` and `end` of each stay of any status, cut to the period."""
     stays = encounters(store, *VALUESETS).where(VISIT.overlaps(period))
     clipped = store.once(stays, VISIT.clipped_to(period).alias("clipped"))
-    return collapse_intervals(clipped.select("subject_key", "clipped.*"))
+    return clipped.select("subject_key", "clipped.*")
+
 
+def care_spells(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
+    """The stays merged into unbroken spells."""
+    return collapse_intervals(care_stays(store, period))
 
+
+# A list per patient, so for patient files only: the distinct stays, as "start/end" in UTC.
+PERIODS = Aggregate(
+    "care_periods",
+    care_stays,
+    lambda texts: F.sort_array(F.collect_set(texts)),
+    f"concat({utc_text('start')}, '/', {utc_text('end')})",
+    title="Long-Term Care Periods",
+)
 DEFINITIONS = (
     Aggregate("care_days", care_spells, F.sum, "whole_days", title="Long-Term Care Days"),
     Value("over_90_days", "care_days > 90", title="Over 90 Days in Long-Term Care"),

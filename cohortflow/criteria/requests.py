@@ -19,9 +19,9 @@ def orders(store: ClinicalStore, resource_type: str, *valuesets: str) -> DataFra
     return requests(store, resource_type, *valuesets).where("intent = 'order'")
 
 
-def prescribed_drugs(store: ClinicalStore) -> DataFrame:
+def prescribed_drugs(store: ClinicalStore, prescriptions: DataFrame) -> DataFrame:
     """Each prescription's `drug` concept and its `origin`: inline, referenced or unresolved."""
-    prescriptions = store.once(store.retrieve("MedicationRequest"), "code", "medication_reference")
+    prescriptions = store.once(prescriptions, "code", "medication_reference")
     medications = store.retrieve("Medication")
     resolved = store.resolve(
         prescriptions, "medication_reference", medications, "medication", "code"

@@ -1,13 +1,18 @@
 """Test results and vital signs."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.criteria.encounters import VISIT
+from cohortflow.criteria.stays import around_stays, inpatient_stays
 from cohortflow.functions.choices import Choice
-from cohortflow.functions.concepts import first_coding
-from cohortflow.functions.moments import Moment, Span
+from cohortflow.functions.concepts import Concept, first_coding
+from cohortflow.functions.moments import HOUR, MeasurementPeriod, Moment, Span
 from cohortflow.operators.range_join import Within, aggregate_within
+from cohortflow.operators.semi_join import Band, semi_join
 from cohortflow.operators.times import with_interval, with_moment
 from cohortflow.sources.store import IDENTITY, ClinicalStore
 from cohortflow.storage import materialize
@@ -20,9 +25,19 @@ def with_issued(observations: DataFrame) -> DataFrame:
     return with_moment(observations, "issued_time", "issued")
 
 
+def final_results(store: ClinicalStore, *valuesets: str) -> DataFrame:
+    """The final or amended observations in any of the sets, with or without a value."""
+    return store.retrieve("Observation", *valuesets).where("status IN ('final', 'amended')")
+
+
 def ldl_results(store: ClinicalStore) -> DataFrame:
-    """Final or amended LDL results, with or without a value."""
-    return with_issued(store.retrieve("Observation", "ldl").where("status IN ('final', 'amended')"))
+    return with_issued(final_results(store, "ldl"))
+
+
+def numeric_results(store: ClinicalStore) -> DataFrame:
+    return store.retrieve("Observation").where(
+        "status IN ('final', 'amended', 'corrected') AND value_quantity.value IS NOT NULL"
+    )
 
 
 def normalized_observations(store: ClinicalStore) -> DataFrame:
@@ -50,10 +65,7 @@ def normalized_observations(store: ClinicalStore) -> DataFrame:
 
 def latest_results(store: ClinicalStore, valuesets: tuple[str, ...], as_of: Moment) -> DataFrame:
     """Per subject and set, the numeric result that ends last by a time, and how many there are."""
-    numeric = store.retrieve("Observation").where(
-        "status IN ('final', 'amended', 'corrected') AND value_quantity.value IS NOT NULL"
-    )
-    tagged = store.terminology.tag(numeric, "code", *valuesets, may_repeat=True)
+    tagged = store.terminology.tag(numeric_results(store), "code", *valuesets, may_repeat=True)
     ended = with_interval(tagged, "effective").where(EFFECTIVE.end <= as_of)
     candidates = ended.select(
         *IDENTITY,
@@ -73,14 +85,45 @@ def latest_results(store: ClinicalStore, valuesets: tuple[str, ...], as_of: Mome
     )
 
 
-def with_observations_taken(store: ClinicalStore, stays: DataFrame) -> DataFrame:
-    """Add the count, first start and last end of the observations that lie within each stay."""
+def sudden_changes(store: ClinicalStore, hours: int = 72, percent: int = 25) -> DataFrame:
+    """The numeric results that differ by over `percent` from any earlier one of the last `hours`.
+
+    The two must share a coding and a unit, and have full times. The earlier values that a result
+    is close to form one range, so it is enough to try the least and the greatest.
+    """
+    timed = with_moment(numeric_results(store), "taken", "effective_date_time")
+    coded = Concept("code").explode(timed.where("taken.lo = taken.hi"), "coding")
+    candidates = materialize(
+        store.once(coded, "coding.*", "value_quantity.*", F.expr("taken.lo AS taken"))
+    )
+
+    def has_jumped(own: Column, earlier: Column) -> Column:
+        return F.abs(own["value"] - earlier["value"]) * 100 > F.abs(earlier["value"]) * percent
+
+    taken = Moment.at("taken")
+    jumped = semi_join(
+        candidates,
+        candidates.select("subject_key", "system", "code", "unit", "value", "taken"),
+        has_jumped,
+        same=["system", "code", "unit"],
+        band=Band(taken, taken, -hours * HOUR, -1),
+        decided_by="value",
+    )
+    described = taken.earliest.alias("taken_at"), F.col("value").alias("amount"), "unit"
+    return jumped.select(*IDENTITY, *described).distinct()
+
+
+def stays_with_observations(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
+    """Each inpatient stay with the count, first start and last end of its observations."""
     aggregates = {
         "observation_count": (F.sum, F.lit(1)),
         "first_at": (F.min, EFFECTIVE.start.earliest),
         "last_at": (F.max, EFFECTIVE.end.latest),
     }
-    taken = with_interval(store.retrieve("Observation"), "effective")
+    starts = ("effective_date_time", "effective_period.start", "effective_instant")
+    may_count = reduce(operator.or_, map(around_stays(period).may_hold, starts))
+    taken = with_interval(store.retrieve("Observation").where(may_count), "effective")
+    stays = materialize(inpatient_stays(store, period))
     lookup = Within(taken, EFFECTIVE, VISIT, aggregates)
-    counted = aggregate_within(materialize(stays), lookup, identity=["resource_key"])
+    counted = aggregate_within(stays, lookup, identity=["resource_key"])
     return counted.fillna(0, ["observation_count"])

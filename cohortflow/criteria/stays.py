@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cohortflow.criteria.encounters import VISIT, encounters
 from cohortflow.functions.moments import HOUR, MeasurementPeriod, Moment, Span
-from cohortflow.operators.asof import look_back
+from cohortflow.operators.asof import look_back, sweep_back
 from cohortflow.operators.graphs import trace_roots
-from cohortflow.operators.relational import union_all
+from cohortflow.operators.relational import join_summary, of_subjects, shared, union_all
 from cohortflow.sources.store import ClinicalStore
 from cohortflow.storage import materialize
 
@@ -23,6 +23,14 @@ def is_short_stay_ending_in(period: MeasurementPeriod) -> Column:
     return ends_inside & (VISIT.length_days <= MAX_STAY_DAYS)
 
 
+def around_stays(period: MeasurementPeriod) -> MeasurementPeriod:
+    """The days that hold every short stay ending in the period, and the hand-over to it.
+
+    A stay's length counts days as written, so three more allow for the offsets of both its ends.
+    """
+    return period.starting_earlier(MAX_STAY_DAYS + 3)
+
+
 def inpatient_stays(
     store: ClinicalStore, period: MeasurementPeriod, *columns: Column | str
 ) -> DataFrame:
@@ -37,8 +45,9 @@ def hospitalizations(store: ClinicalStore, period: MeasurementPeriod, *columns:
     `ed_count` counts such visits. With exactly one, `ed` holds its id, period and `columns`, and
     the `hospitalization` starts with it. With several, that start is unknown.
     """
+    may_hand_over = around_stays(period).may_hold("visit_period.end")
     stays = look_back(
-        _stays_and_visits(store, period, "status", *columns, is_ed="ed-visit"),
+        _stays_and_visits(store, period, may_hand_over, "status", *columns, is_ed="ed-visit"),
         "ed",
         keep=F.col("is_stay"),
         anchor=VISIT.start.value,
@@ -59,49 +68,80 @@ def extended_inpatient_stays(
     store: ClinicalStore, period: MeasurementPeriod, *columns: str
 ) -> DataFrame:
     """`extend_stays` for the inpatient stays, in a single scan of the encounters."""
-    return _extend(_stays_and_visits(store, period, *columns, **_EARLIER_VISITS))
+    rows = _stays_and_visits(store, period, _may_extend(period), *columns, **_EARLIER_VISITS)
+    rows = shared(rows)
+    stays = rows.where("is_stay").drop("is_stay", *_EARLIER_VISITS)
+    return _extend(stays, rows.where(" OR ".join(_EARLIER_VISITS)))
 
 
-def extend_stays(store: ClinicalStore, stays: DataFrame) -> DataFrame:
+def extend_stays(store: ClinicalStore, stays: DataFrame, period: MeasurementPeriod) -> DataFrame:
     """Extend stays back through the last observation stay, then the last emergency visit.
 
     Adds `observation` and `ed`, each null without a hand-over, and the `hospitalization` that
-    results. Visits of any status count; of those that end together, the greatest key wins.
+    results. Visits of any status count; of those that end together, the greatest key wins. The
+    stays must be short and end in the period. They are read three times, so materialize them.
     """
-    earlier = store.once(encounters(store, **_EARLIER_VISITS), "visit", *_EARLIER_VISITS)
-    return _extend(union_all([stays.withColumn("is_stay", F.lit(True)), earlier]))
+    visits = encounters(store, **_EARLIER_VISITS).where(_may_extend(period))
+    return _extend(stays, of_subjects(visits, stays))
 
 
 _EARLIER_VISITS = {"is_observation": "observation-services", "is_ed": "ed-visit"}
 
 
+def _may_extend(period: MeasurementPeriod) -> Column:
+    """An observation stay may have any length, so no emergency visit is too old to precede it."""
+    is_recent = around_stays(period).may_hold("visit_period.end")
+    return period.starting_earlier().may_hold("visit_period.end") & (is_recent | F.col("is_ed"))
+
+
 def _stays_and_visits(
-    store: ClinicalStore, period: MeasurementPeriod, *columns: str, **roles: str
+    store: ClinicalStore, period: MeasurementPeriod, may_count: Column, *columns: str, **roles: str
 ) -> DataFrame:
     """Inpatient stays, flagged `is_stay`, together with the visits in each role's set."""
-    flagged = encounters(store, inpatient="inpatient", **roles)
+    flagged = encounters(store, inpatient="inpatient", **roles).where(may_count)
     is_stay = F.expr("inpatient AND status = 'finished'") & is_short_stay_ending_in(period)
     needed = flagged.withColumn("is_stay", is_stay).where(" OR ".join(["is_stay", *roles]))
     return store.once(needed, "visit", "is_stay", *roles, *columns)
 
 
-def _extend(rows: DataFrame) -> DataFrame:
-    def step_back(rows: DataFrame, kind: str, keep: str, anchor: Moment) -> DataFrame:
-        return look_back(
+def _extend(stays: DataFrame, visits: DataFrame) -> DataFrame:
+    """Both steps run on the distinct times of admission, and the result is joined back once."""
+
+    def step_back(rows: DataFrame, kind: str, keep: str, anchor: Column) -> DataFrame:
+        return sweep_back(
             rows,
             kind,
             keep=F.expr(keep),
-            anchor=anchor.value,
-            event_time=F.when(F.col(f"is_{kind}"), VISIT.end.value),
-            event=F.expr("struct(resource_key, resource_id, visit.start)"),
+            anchor=anchor,
+            event_time=F.expr(f"IF(is_{kind}, ended, NULL)"),
+            event=F.col("last"),
             tolerance=HAND_OVER,
         ).drop(f"is_{kind}", f"{kind}_count")
 
-    observed = step_back(rows, "observation", "is_stay OR is_ed", VISIT.start)
-    observed_from = "coalesce(observation.start, visit.start)"
-    extended = step_back(observed, "ed", "is_stay", Moment.column(observed_from))
-    span = F.expr(f"struct(coalesce(ed.start, {observed_from}) AS start, visit.end)")
-    return extended.withColumn("hospitalization", span).drop("is_stay")
+    admitted = stays.withColumn("admitted", VISIT.start.value)
+    ends = visits.select(
+        "subject_key",
+        *_EARLIER_VISITS,
+        VISIT.end.value.alias("ended"),
+        F.expr("struct(resource_key, resource_id, visit.start) AS last"),
+    )
+    times = (
+        union_all([admitted.select("subject_key", "admitted"), ends])
+        .groupBy("subject_key", "admitted", "ended", *_EARLIER_VISITS)
+        .agg(F.max("last").alias("last"))
+    )
+    observed = step_back(times, "observation", "admitted IS NOT NULL OR is_ed", F.col("admitted"))
+    observed_from = F.when(F.isnull("observation"), F.col("admitted")).otherwise(
+        Moment.column("observation.start").value
+    )
+    earlier = (
+        step_back(observed, "ed", "admitted IS NOT NULL", observed_from)
+        .where("observation IS NOT NULL OR ed IS NOT NULL")
+        .select("subject_key", "admitted", "observation", "ed")
+    )
+    span = "struct(coalesce(ed.start, observation.start, visit.start) AS start, visit.end)"
+    extended = join_summary(admitted, earlier, ["subject_key", "admitted"], "left")
+    return extended.selectExpr(*stays.columns, "observation", "ed", f"{span} AS hospitalization")
 
 
 def episode_chains(store: ClinicalStore) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from cohortflow.criteria.diagnoses import has_several_principal_diagnoses, principal_reference
 from cohortflow.criteria.encounters import VISIT, encounters
 from cohortflow.criteria.requests import orders
-from cohortflow.criteria.stays import HOSPITALIZATION, is_short_stay_ending_in
+from cohortflow.criteria.stays import is_short_stay_ending_in
 from cohortflow.functions.ages import age_in_years
 from cohortflow.functions.moments import MeasurementPeriod, Moment
-from cohortflow.operators.range_join import Within
 from cohortflow.operators.relational import union_all
 from cohortflow.operators.times import with_moment
 from cohortflow.plans.definitions import BIRTH
@@ -71,10 +70,16 @@ def stroke_stays(store: ClinicalStore, period: MeasurementPeriod, *columns: str)
     )
 
 
-def comfort_measures(store: ClinicalStore) -> DataFrame:
-    """Ordered and completed comfort care. A procedure has `occurred` only if it has a lone time."""
+def comfort_measures(store: ClinicalStore, near: MeasurementPeriod | None = None) -> DataFrame:
+    """Ordered and completed comfort care. A procedure has `occurred` only if it has a lone time.
+
+    With `near`, the scans skip what can't have occurred in that period.
+    """
     ordered = orders(store, "ServiceRequest", "comfort-measures")
     performed = store.retrieve("Procedure", "comfort-measures").where("status = 'completed'")
+    if near:
+        ordered = ordered.where(near.may_hold("authored_on"))
+        performed = performed.where(near.may_hold("performed_date_time"))
     described = [*IDENTITY, "resource_type"]
     return union_all(
         [
@@ -84,9 +89,3 @@ def comfort_measures(store: ClinicalStore) -> DataFrame:
             ),
         ]
     )
-
-
-def comfort_during_hospitalization(store: ClinicalStore) -> Within:
-    """Looks up `by_comfort` for stays that `extend_stays` has given a hospitalization."""
-    found = {"by_comfort": (F.bool_or, F.lit(True))}
-    return Within(comfort_measures(store), OCCURRED, HOSPITALIZATION, found)

@@ -275,15 +275,21 @@ class MeasurementPeriod(Span):
     def of_year(cls, year: int) -> MeasurementPeriod:
         return cls.of_days(date(year, 1, 1), date(year, 12, 31))
 
+    def starting_earlier(self, days: int | None = None) -> MeasurementPeriod:
+        """The period with so many days before it, or with all time before it."""
+        first = 1 if days is None else max(self.first_day.toordinal() - days, 1)
+        return MeasurementPeriod.of_days(date.fromordinal(first), self.last_day)
+
     def may_hold(self, text: str) -> Column:
         """A loose test on time text that every time inside the period passes, in any offset.
 
         Put it beside the exact test. It needs no parsing and reaches the scan, which can then skip
         the row groups of other years.
         """
-        first = date.fromordinal(max(self.first_day.toordinal() - 1, 1))
         after = date.fromordinal(min(self.last_day.toordinal() + 2, date.max.toordinal()))
-        return F.expr(f"{text} >= '{first}' AND {text} < '{after}'")
+        if self.first_day == date.min:
+            return F.expr(f"{text} < '{after}'")
+        return F.expr(f"{text} >= '{self.first_day - timedelta(days=1)}' AND {text} < '{after}'")
 
     def __str__(self) -> str:
         return f"{self.first_day}_{self.last_day}"

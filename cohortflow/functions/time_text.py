@@ -5,7 +5,7 @@ and the written offset. Each function takes and returns SQL text. Readable text
 are taken in bytes, which needs no scan.
 """
 
-from cohortflow.functions.moments import DAY
+from cohortflow.functions.moments import DAY, HOUR, MINUTE
 
 _OFFSET = r"Z|[+-](?:0\d|1[0-3]):[0-5]\d|[+-]14:00"
 _FULL = rf"-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?+(?:{_OFFSET}|)"
@@ -58,5 +58,13 @@ def written_form(text: str, parsed: str) -> str:
     END"""
 
 
+def utc_text(millis: str) -> str:
+    """Epoch milliseconds in the form 2019-01-01T00:00:00.000Z, whatever the session's time zone."""
+    clock = f"pmod({millis}, {DAY})"
+    day = f"string(date_from_unix_date(int(({millis} - {clock}) div {DAY})))"
+    parts = f"{clock} div {HOUR}, {clock} div {MINUTE} % 60, {clock} div 1000 % 60, {clock} % 1000"
+    return f"format_string('%sT%02d:%02d:%02d.%03dZ', {day}, {parts})"
+
+
 def _has_hours_offset(text: str) -> str:
     return f"contains(substr({text}, 20), ':')"

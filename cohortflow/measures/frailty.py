@@ -1,13 +1,18 @@
 """The frailty and long-term care criteria as a measure, to evaluate them beside the others."""
 
 from cohortflow.criteria import frailty, long_term_care
-from cohortflow.plans.definitions import Measure
+from cohortflow.plans.definitions import Evidence, Items, Measure
 from cohortflow.sources.charts import Selection
 
 MEASURE = Measure(
     "frailty",
     "1.0.0",
-    definitions=(*frailty.DEFINITIONS, *long_term_care.DEFINITIONS),
+    definitions=(
+        Items("diagnosis", Evidence(frailty.advanced_illnesses), title="Advanced Illnesses"),
+        *frailty.DEFINITIONS,
+        long_term_care.PERIODS,
+        *long_term_care.DEFINITIONS,
+    ),
     valuesets=(*frailty.VALUESETS, *long_term_care.VALUESETS),
     selection=Selection(
         resource_types=(
@@ -22,6 +27,6 @@ MEASURE = Measure(
         ),
         observation_sets=("frailty-symptom",),
         unread=("abatement", "locations", "recorded_date", "value"),
-        json_types=("Encounter", "MedicationDispense"),
+        json_types=("Encounter", "Condition", "MedicationDispense"),
     ),
 )

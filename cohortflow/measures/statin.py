@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from cohortflow.criteria import demographics, stroke
 from cohortflow.criteria.encounters import VISIT
 from cohortflow.criteria.history import ONSET
-from cohortflow.criteria.requests import AUTHORED, orders
+from cohortflow.criteria.requests import AUTHORED, requests
 from cohortflow.criteria.results import ISSUED, ldl_results
-from cohortflow.criteria.stays import extend_stays
+from cohortflow.criteria.stays import HOSPITALIZATION, around_stays, extend_stays
 from cohortflow.functions.concepts import ConceptList
 from cohortflow.functions.moments import DAY, MeasurementPeriod, Span
 from cohortflow.functions.quantities import amount_in
 from cohortflow.operators.range_join import Within, aggregate_within
-from cohortflow.operators.relational import join_summary
+from cohortflow.operators.relational import join_summary, of_subjects
 from cohortflow.operators.times import with_interval
 from cohortflow.plans.definitions import Evidence, Exists, Items, Measure, Value, age_at_start
+from cohortflow.session import run_together
 from cohortflow.sources.charts import Selection
 from cohortflow.sources.store import IDENTITY, ClinicalStore
 from cohortflow.storage import materialize
@@ -30,16 +31,18 @@ LDL_THRESHOLD = 70
 LDL_UNIT = "mg/dL"
 
 
+def for_discharge(store: ClinicalStore, prescriptions: DataFrame) -> DataFrame:
+    """The orders that are active or completed, for the patient to take after leaving."""
+    standing = prescriptions.where("intent = 'order' AND status IN ('active', 'completed')")
+    categories = ("request-community", "request-discharge")
+    return store.with_code(standing, ConceptList("category"), *categories)
+
+
 def discharge_orders(store: ClinicalStore) -> DataFrame:
     """Statin prescriptions for discharge; `not_given` marks those withheld for a stated reason."""
-    statins = orders(store, "MedicationRequest", "statin").where(
-        "status IN ('active', 'completed')"
-    )
-    for_discharge = store.with_code(
-        statins, ConceptList("category"), "request-community", "request-discharge"
-    )
+    statins = for_discharge(store, requests(store, "MedicationRequest", "statin"))
     reasoned = store.terminology.flag(
-        for_discharge, ConceptList("reason_code"), has_reason=("medical-reason", "patient-refusal")
+        statins, ConceptList("reason_code"), has_reason=("medical-reason", "patient-refusal")
     )
     not_given = F.expr("do_not_perform IS TRUE AND status = 'completed' AND has_reason")
     return reasoned.withColumn("not_given", not_given)
@@ -60,65 +63,100 @@ def statin_allergies(store: ClinicalStore) -> DataFrame:
 
 def highest_ldl(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
     """Each stay in the denominator with `ldl_count`, `max_ldl` and `low_ldl`."""
-    return _with_low_ldl(_look_up(_denominator(store, period), _ldl_around_stay(store)))
+    cohort = _Cohort(store, period)
+    return _with_low_ldl(_look_up(cohort.stays, cohort.ldl_around_stay()))
 
 
 def exclusions(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
     """Each stay in the denominator with `denominator_exclusion` and its two causes."""
-    stays = _hospitalized(store, period, "in_denominator")
-    return _with_exclusion(_look_up(stays, stroke.comfort_during_hospitalization(store)))
+    cohort = _Cohort(store, period)
+    return _with_exclusion(_look_up(cohort.hospitalized(), cohort.comfort_in_hospital()))
 
 
 def exceptions(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
     """Each stay in the denominator with `denominator_exception` and its three causes."""
-    lookups = _orders_during_stay(store), _ldl_around_stay(store)
-    return _with_exception(store, _look_up(_denominator(store, period), *lookups))
+    cohort = _Cohort(store, period)
+    evidence = _look_up(cohort.stays, cohort.orders_during_stay(), cohort.ldl_around_stay())
+    return _with_exception(evidence, cohort.allergies())
 
 
 def assessed_stays(
-    store: ClinicalStore, period: MeasurementPeriod, cohort: str = "in_denominator"
+    store: ClinicalStore, period: MeasurementPeriod, condition: str = "in_denominator"
 ) -> DataFrame:
-    """Each stroke stay in the cohort with its exclusion, its exception and `numerator`."""
-    evidence = _look_up(
-        _hospitalized(store, period, cohort),
-        stroke.comfort_during_hospitalization(store),
-        _orders_during_stay(store),
-        _ldl_around_stay(store),
+    """Each stroke stay that meets the condition, with its exclusion, exception and `numerator`."""
+    cohort = _Cohort(store, period, condition)
+    stays, allergies, *lookups = run_together(
+        store.spark,
+        [
+            cohort.hospitalized,
+            cohort.allergies,
+            cohort.comfort_in_hospital,
+            cohort.orders_during_stay,
+            cohort.ldl_around_stay,
+        ],
     )
-    return _with_exception(store, _with_exclusion(evidence)).fillna(False, ["numerator"])
-
-
-def _denominator(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
-    stays = stroke.stroke_stays(store, period).where("in_denominator")
-    return materialize(stays.select(*IDENTITY, "visit"))
-
-
-def _hospitalized(store: ClinicalStore, period: MeasurementPeriod, cohort: str) -> DataFrame:
-    stays = store.terminology.flag(
-        stroke.stroke_stays(store, period, "discharge_disposition").where(cohort),
-        "discharge_disposition",
-        by_disposition=stroke.EXCLUDING_DISPOSITIONS,
-    ).select(*IDENTITY, "visit", "in_denominator", "by_disposition")
-    return materialize(extend_stays(store, stays).select(*stays.columns, "hospitalization"))
+    evidence = _with_exclusion(_look_up(stays, *lookups))
+    return _with_exception(evidence, allergies).fillna(False, ["numerator"])
+
+
+class _Cohort:
+    """Stroke stays, which are few and are written first.
+
+    All evidence is narrowed to their subjects and their days before it is shuffled.
+    """
+
+    def __init__(
+        self, store: ClinicalStore, period: MeasurementPeriod, condition: str = "in_denominator"
+    ):
+        self.store = store
+        self.period = period
+        stays = stroke.stroke_stays(store, period, "discharge_disposition").where(condition)
+        self.stays = materialize(
+            stays.select(*IDENTITY, "visit", "in_denominator", "discharge_disposition")
+        )
+
+    def hospitalized(self) -> DataFrame:
+        stays = self.store.terminology.flag(
+            self.stays, "discharge_disposition", by_disposition=stroke.EXCLUDING_DISPOSITIONS
+        ).drop("discharge_disposition")
+        extended = extend_stays(self.store, stays, self.period)
+        return materialize(extended.select(*stays.columns, "hospitalization"))
+
+    def allergies(self) -> DataFrame:
+        return statin_allergies(self.store.only_subjects(self.stays.select("subject_key")))
+
+    def comfort_in_hospital(self) -> Within:
+        measures = stroke.comfort_measures(self.store, self.period.starting_earlier())
+        found = {"by_comfort": (F.bool_or, F.lit(True))}
+        return Within(of_subjects(measures, self.stays), stroke.OCCURRED, HOSPITALIZATION, found)
+
+    def orders_during_stay(self) -> Within:
+        may_count = around_stays(self.period).may_hold("authored_on")
+        written = of_subjects(discharge_orders(self.store).where(may_count), self.stays)
+        found = {
+            "numerator": (F.bool_or, F.lit(True)),
+            "by_not_given": (F.bool_or, F.col("not_given")),
+        }
+        return Within(written, AUTHORED.day, VISIT.days, found)
+
+    def ldl_around_stay(self) -> Within:
+        days = around_stays(self.period).starting_earlier(LDL_LOOK_BACK // DAY)
+        amounts = (
+            ldl_results(self.store)
+            .withColumn("amount", amount_in("value_quantity", LDL_UNIT))
+            .where(days.may_hold("issued") & F.isnotnull("amount"))
+        )
+        return Within(
+            of_subjects(amounts, self.stays),
+            ISSUED,
+            Span(VISIT.start.plus(-LDL_LOOK_BACK), VISIT.end),
+            {"ldl_count": (F.sum, F.lit(1)), "max_ldl": (F.max, F.col("amount"))},
+        )
 
 
 def _look_up(stays: DataFrame, *lookups: Within) -> DataFrame:
-    return aggregate_within(stays, *lookups, identity=["resource_key"])
-
-
-def _orders_during_stay(store: ClinicalStore) -> Within:
-    found = {"numerator": (F.bool_or, F.lit(True)), "by_not_given": (F.bool_or, F.col("not_given"))}
-    return Within(discharge_orders(store), AUTHORED.day, VISIT.days, found)
-
-
-def _ldl_around_stay(store: ClinicalStore) -> Within:
-    amounts = ldl_results(store).withColumn("amount", amount_in("value_quantity", LDL_UNIT))
-    return Within(
-        amounts.where("amount IS NOT NULL"),
-        ISSUED,
-        Span(VISIT.start.plus(-LDL_LOOK_BACK), VISIT.end),
-        {"ldl_count": (F.sum, F.lit(1)), "max_ldl": (F.max, F.col("amount"))},
-    )
+    narrow = stays.drop("discharge_disposition")
+    return aggregate_within(narrow, *lookups, identity=["resource_key"])
 
 
 def _with_low_ldl(stays: DataFrame) -> DataFrame:
@@ -135,9 +173,9 @@ def _with_exclusion(stays: DataFrame) -> DataFrame:
     return stays.fillna(False, ["by_comfort"]).withColumn("denominator_exclusion", excluded)
 
 
-def _with_exception(store: ClinicalStore, stays: DataFrame) -> DataFrame:
+def _with_exception(stays: DataFrame, allergies: DataFrame) -> DataFrame:
     first_onset = F.min(ONSET.start.greatest).alias("allergic_since")
-    allergic = statin_allergies(store).groupBy("subject_key").agg(first_onset)
+    allergic = allergies.groupBy("subject_key").agg(first_onset)
     causes = {
         "by_not_given": F.expr("coalesce(by_not_given, false)"),
         "by_allergy": F.expr(f"coalesce(allergic_since <= {VISIT.end.lo}, false)"),
@@ -151,7 +189,7 @@ def _with_exception(store: ClinicalStore, stays: DataFrame) -> DataFrame:
 
 
 def _adult_strokes(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
-    return assessed_stays(store, period, cohort="adult")
+    return assessed_stays(store, period, condition="adult")
 
 
 def _stays(name: str, condition: str, title: str) -> Items:

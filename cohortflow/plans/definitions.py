@@ -78,10 +78,15 @@ class Exists(Summary):
 
 @dataclass(frozen=True)
 class Items(Summary):
-    """A list of resources: `<name>_count`, and for patient files their JSON as `<name>_items`."""
+    """A list of resources, as `<name>_count`.
+
+    From patient files, a published list also gives their `<name>_positions` and, as `<name>_items`,
+    their JSON.
+    """
 
     def columns(self, with_items: bool) -> list[str]:
-        return [f"{self.name}_count", *([f"{self.name}_items"] if with_items else [])]
+        parts = ("count", "positions", "items") if with_items and self.title else ("count",)
+        return [f"{self.name}_{part}" for part in parts]
 
 
 @dataclass(frozen=True)

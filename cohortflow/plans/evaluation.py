@@ -122,6 +122,8 @@ class _Scan:
 
     def facts(self, number: int) -> DataFrame:
         identity = ["resource_key", F.expr(f"{number} AS _scan")] if self.lists_resources else []
+        if identity and "resource_type" in self.rows.columns:
+            identity.append("resource_type")
         values = (value.alias(slot) for slot, value in self.values.items())
         counted = self.rows.where(reduce(operator.or_, self.conditions))
         return counted.select("subject_key", *identity, *values)
@@ -181,9 +183,9 @@ def _aggregates(summary: Summary, slot: str, with_items: bool) -> list[Column]:
     if isinstance(summary, Aggregate):
         return [summary.function(slot).alias(slot)]
     aggregates = [F.expr(f"count({slot}) AS {slot}")]
-    if isinstance(summary, Items) and with_items:
+    if isinstance(summary, Items) and with_items and summary.title:
         entries = f"sort_array(collect_list(IF({slot}, resource_key, NULL)))"
-        aggregates.append(F.expr(f"{entries}.json AS {slot}_items"))
+        aggregates.append(F.expr(f"{entries} AS {slot}_items"))
     return aggregates
 
 
@@ -202,7 +204,8 @@ def _period_row(
             case Exists():
                 values = [f"coalesce({slot} > 0, false)"]
             case Items():
-                values = [f"coalesce({slot}, 0)", f"coalesce({slot}_items, array())"]
+                lists = (f"coalesce({slot}_items.{part}, array())" for part in ("position", "json"))
+                values = [f"coalesce({slot}, 0)", *lists]
             case _:
                 values = [slot]
         fields += (f"{sql} AS {name}" for sql, name in zip(values, summary.columns(with_items)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.criteria import locations, stays
 from cohortflow.criteria.encounters import VISIT
-from cohortflow.criteria.results import with_observations_taken
+from cohortflow.criteria.results import stays_with_observations
 from cohortflow.criteria.stays import HOSPITALIZATION
 from cohortflow.functions.moments import CALENDAR_2019, MeasurementPeriod
 from cohortflow.queries.layout import RESOURCE
@@ -83,8 +83,7 @@ def observations_during_stays(
     spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
 ) -> DataFrame:
     """How many results and vital signs were taken during each inpatient stay, and when."""
-    store = open_store(spark, data_dir)
-    observed = with_observations_taken(store, stays.inpatient_stays(store, period))
+    observed = stays_with_observations(open_store(spark, data_dir), period)
     return observed.select(*RESOURCE, "observation_count", "first_at", "last_at")
 
 

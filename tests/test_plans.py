@@ -1,5 +1,6 @@
 """The properties of the plans that keep them fast on very large and very uneven data."""
 
+import random
 import re
 
 import pytest
@@ -11,14 +12,25 @@ from cohortflow.measures import screening
 from cohortflow.operators.asof import asof_join
 from cohortflow.operators.range_join import Within, aggregate_within
 from cohortflow.operators.relational import join_summary
+from cohortflow.operators.semi_join import Band, semi_join
 from cohortflow.plans.evaluation import evaluate_periods
 from cohortflow.queries.catalog import QUERIES
+from cohortflow.reports.quality import reference_integrity
 from cohortflow.sources.charts import landing_rows
 from cohortflow.sources.documents import read_documents
 from tests.brute_force import EXPECTED
-from tests.support import assert_same_rows, assert_scalable_plan, plan_of, settings
+from tests.support import (
+    assert_same_rows,
+    assert_scalable_plan,
+    before_each_write,
+    largest_shuffle_read,
+    plan_of,
+    settings,
+)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+# Without adaptive execution, a plan shows which shuffles it reuses before it has run.
+STATIC = {"spark.sql.adaptive.enabled": False}
 SMALL_SKEW = NO_BROADCAST | {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
@@ -33,11 +45,20 @@ def scans(df, table):
     return re.findall(rf"/{table}\.parquet\]\n((?:PushedFilters.*\n)?ReadSchema.*)", plan_of(df))
 
 
+def all_frames(spark, name, data_dir):
+    """Every frame that a query writes on its way, and its result."""
+    frames = []
+    with before_each_write(frames.append):
+        frames.append(QUERIES[name](spark, data_dir))
+    return frames
+
+
 def test_all_definitions_and_periods_share_one_narrow_scan_of_the_observations(spark, tiny_dir):
     periods = [MeasurementPeriod.of_year(year) for year in (2018, 2019, 2020)]
     results = evaluate_periods(open_store(spark, tiny_dir), screening.MEASURE.definitions, periods)
-    assert_scalable_plan(results)
-    [scan] = scans(results, "observations")
+    with settings(spark, STATIC):
+        assert_scalable_plan(results)
+        [scan] = scans(results, "observations")
     assert "In(status" in scan
     assert "code:struct<coding:array<struct<system:string,code:string>>>" in scan
     assert "issued" not in scan
@@ -49,17 +70,44 @@ def test_the_period_reaches_every_scan_of_the_encounters(spark, tiny_dir):
     assert all("GreaterThanOrEqual(visit_period.end,2018-12-31)" in scan for scan in found)
 
 
-def test_stays_are_extended_in_one_scan_and_without_a_join(spark, tiny_dir):
-    stays = QUERIES["hospitalizations_with_observation"](spark, tiny_dir)
-    [scan] = scans(stays, "encounters")
+def test_stays_are_extended_in_one_scan_that_has_no_lower_bound(spark, tiny_dir):
+    with settings(spark, STATIC):
+        [scan] = scans(QUERIES["hospitalizations_with_observation"](spark, tiny_dir), "encounters")
     assert "locations" not in scan
-    assert "Join" not in plan_of(stays)
+    assert "LessThan(visit_period.end,2020-01-02)" in scan and "GreaterThan" not in scan
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "bound"),
+    [
+        ("hospitalizations", "encounters", "visit_period.end,2018-08-30"),
+        ("observations_during_stays", "observations", "effective_date_time,2018-08-30"),
+        ("frailty_flags", "observations", "effective_date_time,2018-12-31"),
+        ("advanced_illness_encounters", "encounters", "visit_period.start,2016-12-29"),
+    ],
+)
+def test_a_lower_bound_reaches_every_scan(spark, tiny_dir, name, table, bound):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        found = [scan for df in all_frames(spark, name, tiny_dir) for scan in scans(df, table)]
+    assert found and all(f"GreaterThanOrEqual({bound})" in scan for scan in found)
+
+
+def test_statin_evidence_is_narrowed_to_the_cohort_and_its_days(spark, tiny_dir):
+    _, extended, *_, assessed = [
+        df
+        for df in all_frames(spark, "statin_measure", tiny_dir)
+        if scans(df, "encounters") or scans(df, "observations")
+    ]
+    assert "LeftSemi" in plan_of(extended)
+    assert plan_of(assessed).count("Join type: LeftSemi") >= 4
+    assert "GreaterThanOrEqual(issued,2018-07-31)" in scans(assessed, "observations")[0]
+    assert all("(authored_on,2020-01-02)" in scan for scan in scans(assessed, "care_requests"))
 
 
 def test_patient_files_are_parsed_once_and_never_shuffled(spark, tiny_dir):
     plan = plan_of(landing_rows(read_documents(spark, f"{tiny_dir}/bundle_files.parquet")))
     assert "Exchange" not in plan
-    assert plan.count("parseJson(concat([, json_text") == 1
+    assert plan.count("parseJson(concat([, ") == 1
 
 
 def test_the_sample_is_cut_in_every_task_before_the_shuffle(spark, tiny_dir):
@@ -83,6 +131,75 @@ def test_a_hot_subject_is_split_in_the_join_to_its_patient(spark, odd_dir):
         assert "skew=true" in plan_of(ages)
 
 
+def latest_tick(ticks):
+    time = F.col("time")
+    return asof_join(ticks, ticks, "last", anchor=time, event_time=time, event=time, tolerance=9)
+
+
+def ticks_within(ticks):
+    time = Moment.at("time")
+    return aggregate_within(ticks, Within(ticks, time, Span(time, time), {"n": (F.sum, F.lit(1))}))
+
+
+def ticks_with_a_greater(ticks):
+    band = Band(Moment.at("time"), Moment.at("time"), 0, 0)
+    return semi_join(ticks, ticks, lambda a, b: b["id"] > a["id"], band=band, decided_by="id")
+
+
+HOT = SMALL_SKEW | {
+    "spark.sql.shuffle.partitions": 32,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.5,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8KB",
+}
+
+
+@pytest.mark.parametrize("join", [latest_tick, ticks_within, ticks_with_a_greater])
+def test_no_task_gets_all_rows_of_a_subject_with_one_placeholder_time(spark, join):
+    ticks = spark.range(30_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS subject_key", "IF(id % 3 = 0, 0, id) AS time", "id"
+    )
+    with settings(spark, HOT):
+        assert 0 < largest_shuffle_read(spark, lambda: join(ticks).toArrow()) < 10_000
+
+
+def test_no_task_gets_all_references_to_one_id(spark, tiny_dir):
+    def naming(kind):
+        return f"array(named_struct('reference', concat('{kind}/', IF(id % 3 = 0, 1, id))))"
+
+    encounters = spark.range(30_000, numPartitions=8).selectExpr(
+        *("id AS subject_key", "'e' AS resource_id", "'e' AS resource_key"),
+        f"{naming('Condition')} AS diagnoses",
+        f"{naming('Location')} AS locations",
+    )
+    store = open_store(spark, tiny_dir).with_resources(
+        lambda rows: encounters if "diagnoses" in rows.columns else rows
+    )
+    with settings(spark, HOT):
+        assert 0 < largest_shuffle_read(spark, reference_integrity(store).collect) < 10_000
+
+
+@pytest.mark.parametrize("decided_by", [None, "value"])
+@pytest.mark.parametrize("reach", [None, (-40, -1), (0, 0), (5, 2000)])
+def test_a_semi_join_keeps_the_same_rows_however_it_searches(spark, reach, decided_by):
+    rng = random.Random(0)
+    rows = [
+        (i, rng.choice([1, 1, 2]), rng.choice(["a", "b", None]), lo, lo and lo + rng.choice([0, 9]))
+        + (rng.choice([None, *range(20)]),)
+        for i, lo in enumerate(rng.choices([None, *range(1, 300)], k=300))
+    ]
+
+    def related(a, b):
+        if None in (a[2], a[5], b[5]) or a[1:3] != b[1:3] or abs(a[5] - b[5]) <= 12:
+            return False
+        return not reach or a[3] and b[3] and a[4] + reach[0] <= b[3] and b[4] <= a[3] + reach[1]
+
+    df = spark.createDataFrame(rows, "id int, subject_key int, kind string, lo long, hi long, value int")
+    band = reach and Band(Moment("lo", "hi"), Moment("lo", "hi"), *reach)
+    kept = semi_join(df, df, lambda a, b: F.abs(a.value - b.value) > 12, ["kind"], band, decided_by)
+    assert_same_rows(kept, [a for a in rows if any(related(a, b) for b in rows)])
+
+
 def test_temporal_joins_finish_where_pairs_would_number_in_the_tens_of_billions(spark):
     size, width = 200_000, 100_000
     ticks = spark.range(size).selectExpr("1 AS subject_key", "id")
