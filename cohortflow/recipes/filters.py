@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.criteria import hospice
+from cohortflow.criteria.results import final_results
 from cohortflow.criteria.stroke import EXCLUDING_DISPOSITIONS
 from cohortflow.functions.choices import Choice
 from cohortflow.functions.concepts import ConceptList, first_coding
-from cohortflow.functions.moments import CALENDAR_2019
+from cohortflow.functions.moments import CALENDAR_2019, MeasurementPeriod
 from cohortflow.functions.quantities import amount_in
 from cohortflow.measures.statin import LDL_THRESHOLD, LDL_UNIT
 from cohortflow.operators.times import with_moment
@@ -85,16 +86,18 @@ def encounters_with_comorbidity(spark: SparkSession, data_dir: str) -> DataFrame
     return listing(encounters.where(F.exists("diagnoses.rank", lambda rank: rank > 1)))
 
 
-def patients_of_screening_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def patients_of_screening_age(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
     """The patients who are certainly 23 to 64 years old when the period starts."""
     patients = with_moment(open_store(spark, data_dir).patients, "birth", "birth_date")
-    of_age = patients.where(age_at_start(CALENDAR_2019).between(23, 64))
+    of_age = patients.where(age_at_start(period).between(23, 64))
     return of_age.select("subject_key", "gender", "birth_date")
 
 
 def low_ldl_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The LDL results below 70 mg/dL. One in another unit is neither low nor high."""
-    results = open_store(spark, data_dir).retrieve("Observation", "ldl")
+    """The final or amended LDL results below 70 mg/dL. One in another unit is never low."""
+    results = final_results(open_store(spark, data_dir), "ldl")
     amount = amount_in("value_quantity", LDL_UNIT)
     return listing(results.where(amount < LDL_THRESHOLD), amount.alias("amount"))
 

@@ -13,11 +13,11 @@ from cohortflow.criteria.results import EFFECTIVE, ISSUED, ldl_results
 from cohortflow.criteria.stays import inpatient_stays
 from cohortflow.functions.ages import age_in_years
 from cohortflow.functions.concepts import first_coding
-from cohortflow.functions.moments import CALENDAR_2019
+from cohortflow.functions.moments import CALENDAR_2019, MeasurementPeriod
 from cohortflow.measures import screening, statin
-from cohortflow.operators.asof import asof_join, flag_nearby
+from cohortflow.operators.asof import flag_nearby, latest_before
 from cohortflow.operators.range_join import interval_join
-from cohortflow.operators.relational import join_summary
+from cohortflow.operators.semi_join import semi_join
 from cohortflow.operators.suffix_join import suffix_join
 from cohortflow.operators.times import with_moment
 from cohortflow.plans.definitions import BIRTH, Evidence, Exists
@@ -40,15 +40,15 @@ def ages_at_dementia_dispenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statin_orders_despite_allergy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statin orders written after some statin allergy of the subject had begun.
-
-    "Some allergy began before" is "the first allergy began before", so no pairs are needed.
-    """
+    """The statin orders written after some statin allergy of the subject had begun."""
     store = open_store(spark, data_dir)
-    first_onset = F.min(ONSET.start.greatest).alias("since")
-    allergic = statin.statin_allergies(store).groupBy("subject_key").agg(first_onset)
-    theirs = join_summary(statin.discharge_orders(store), allergic, ["subject_key"])
-    return listing(theirs.where(F.col("since") <= AUTHORED.least), "not_given")
+    theirs = semi_join(
+        store.once(statin.discharge_orders(store), "not_given", AUTHORED.least.alias("written")),
+        statin.statin_allergies(store).select("subject_key", ONSET.start.greatest.alias("begun")),
+        lambda order, allergy: allergy["begun"] <= order["written"],
+        decided_by="begun",
+    )
+    return theirs.select(*RESOURCE, "not_given")
 
 
 def hpv_tests_with_pap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,28 +64,33 @@ def hpv_tests_with_pap(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select(*RESOURCE, "with_pap")
 
 
-def stays_with_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
+def stays_with_procedure(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
     """The inpatient stays on whose days a procedure was completed."""
     store = open_store(spark, data_dir)
-    stays = materialize(inpatient_stays(store, CALENDAR_2019))
+    stays = materialize(inpatient_stays(store, period))
     found = interval_join(stays, completed_procedures(store), PERFORMED.end.day, VISIT.days)
     return found.select(*RESOURCE)
 
 
 def ldl_before_statin_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each statin order with the LDL result issued last in the 30 days before it, if any."""
+    """Each statin order with the LDL result issued last in the 30 days before it, if any.
+
+    Where either time is only a date, the result must lie in those days whatever the hour was.
+    """
     store = open_store(spark, data_dir)
-    joined = asof_join(
+    joined = latest_before(
         store.once(statin.discharge_orders(store), "authored"),
-        store.once(ldl_results(store), "issued_time", "value_quantity"),
+        ldl_results(store),
         "ldl",
-        anchor=AUTHORED.value,
-        event_time=ISSUED.value,
+        anchor=AUTHORED,
+        time=ISSUED,
         event=F.struct("resource_id", "value_quantity.*"),
         tolerance=statin.LDL_LOOK_BACK,
     )
     return joined.selectExpr(
-        *RESOURCE, "ldl_count", "ldl.resource_id AS ldl_id", "ldl.value AS amount", "ldl.unit"
+        *RESOURCE, "ldl.resource_id AS ldl_id", "ldl.value AS amount", "ldl.unit"
     )
 
 
@@ -112,10 +117,12 @@ def accidental_diagnosis_matches(spark: SparkSession, data_dir: str) -> DataFram
     return listing(accidents, "reference", "condition_id")
 
 
-def admissions_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+def admissions_by_diagnosis(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
     """The inpatient stays and their days, per first coding of the principal diagnosis."""
     store = open_store(spark, data_dir)
-    stays = inpatient_stays(store, CALENDAR_2019, principal_reference())
+    stays = inpatient_stays(store, period, principal_reference())
     diagnosed = store.resolve(
         stays, "principal_reference", store.retrieve("Condition"), "cause", "code"
     )
@@ -127,7 +134,8 @@ def admissions_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 def referenced_statins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statin prescriptions that the measure misses because the drug is only referenced."""
     store = open_store(spark, data_dir)
-    referenced = prescribed_drugs(store).where("origin = 'referenced'")
+    prescriptions = statin.for_discharge(store, store.retrieve("MedicationRequest"))
+    referenced = prescribed_drugs(store, prescriptions).where("origin = 'referenced'")
     return store.terminology.filter(referenced, "drug", "statin").select(*RESOURCE)
 
 

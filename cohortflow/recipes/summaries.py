@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from cohortflow.criteria import coverage, hospice
 from cohortflow.criteria.encounters import ENCOUNTER_TYPE, VISIT, encounters, qualifying_visits
 from cohortflow.criteria.locations import AT_LOCATION, location_entries
-from cohortflow.criteria.results import EFFECTIVE
+from cohortflow.criteria.results import EFFECTIVE, final_results
 from cohortflow.criteria.stays import inpatient_stays
 from cohortflow.functions.extensions import Extensions
-from cohortflow.functions.moments import CALENDAR_2019
+from cohortflow.functions.moments import CALENDAR_2019, MeasurementPeriod
 from cohortflow.functions.quantities import amount_in
 from cohortflow.functions.references import named_id, written_style
 from cohortflow.operators.range_join import Within, aggregate_within
@@ -27,18 +27,22 @@ def visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate(open_store(spark, data_dir), [Items("visit", qualifying_visits)])
 
 
-def peak_glucose_per_stay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The highest glucose in mg/dL measured during each inpatient stay, null without any."""
+def peak_glucose_per_stay(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
+    """The highest final or amended glucose in mg/dL of each inpatient stay, null without any."""
     store = open_store(spark, data_dir)
-    glucose = with_interval(store.retrieve("Observation", "glucose"), "effective")
+    glucose = with_interval(final_results(store, "glucose"), "effective")
     peak = {"peak_glucose": (F.max, amount_in("value_quantity", "mg/dL"))}
-    stays = materialize(inpatient_stays(store, CALENDAR_2019))
+    stays = materialize(inpatient_stays(store, period))
     return aggregate_within(stays, Within(glucose, EFFECTIVE, VISIT, peak)).select(*RESOURCE, *peak)
 
 
-def enrollment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrollment_spells(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
     """Each subject's unbroken spells of insurance cover within the period."""
-    return coverage.enrollment_spells(open_store(spark, data_dir), CALENDAR_2019).selectExpr(
+    return coverage.enrollment_spells(open_store(spark, data_dir), period).selectExpr(
         "subject_key",
         "timestamp_millis(start) AS start_at",
         "timestamp_millis(end) AS end_at",
@@ -52,10 +56,12 @@ def enrolled_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate(open_store(spark, data_dir), [days])
 
 
-def year_end_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_end_coverage(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
     """How many coverages each insured subject has as the period ends, and which if just one."""
     covers = coverage.coverages(open_store(spark, data_dir))
-    in_force = listing(covers.where(coverage.COVER.contains(CALENDAR_2019.end)))
+    in_force = listing(covers.where(coverage.COVER.contains(period.end)))
     return only_row(in_force, ["subject_key"], "coverage_count")
 
 

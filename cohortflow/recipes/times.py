@@ -8,6 +8,7 @@ from cohortflow.criteria.history import (
     ABATEMENT,
     ONSET,
     PERFORMED,
+    PREVALENCE,
     completed_procedures,
     prevalence_periods,
 )
@@ -15,7 +16,7 @@ from cohortflow.criteria.requests import AUTHORED, orders
 from cohortflow.criteria.results import EFFECTIVE, ISSUED, ldl_results
 from cohortflow.criteria.stays import inpatient_stays
 from cohortflow.functions.choices import Choice
-from cohortflow.functions.moments import CALENDAR_2019, Moment, Span, day_of_or_day_after
+from cohortflow.functions.moments import CALENDAR_2019, MeasurementPeriod, Moment, Span, day_of_or_day_after
 from cohortflow.operators.times import with_interval, with_moment
 from cohortflow.plans.definitions import age_at_start
 from cohortflow.queries.layout import RESOURCE, listing
@@ -47,60 +48,80 @@ def abated_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing(conditions.where("abatement IS NOT NULL"), *ABATEMENT.timestamps())
 
 
-def prevalent_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each condition was present during the period; null if a needed bound is unknown."""
-    present = Span(Moment.of_timestamp("onset_start"), Moment.of_timestamp("prevalence_end"))
+def prevalent_conditions(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
+    """Whether each condition was present during the period; null if a needed bound is unknown.
+
+    An open side reaches as far as needed. A condition that ends before it starts gives null.
+    """
     conditions = prevalence_periods(open_store(spark, data_dir))
-    return conditions.select(*RESOURCE, present.overlaps(CALENDAR_2019).alias("prevalent"))
+    return conditions.select(*RESOURCE, PREVALENCE.overlaps(period).alias("prevalent"))
 
 
-def preexisting_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def preexisting_conditions(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
     """The conditions whose onset certainly starts before the period."""
     conditions = _with_life_interval(spark, data_dir, "Condition", "onset")
-    return listing(conditions.where(ONSET.start < CALENDAR_2019.start))
+    return listing(conditions.where(ONSET.start < period.start))
 
 
-def ldl_results_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def ldl_results_in_period(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
     """The LDL results issued at an instant of the period."""
-    results = ldl_results(open_store(spark, data_dir)).where(CALENDAR_2019.contains(ISSUED))
+    results = ldl_results(open_store(spark, data_dir)).where(period.contains(ISSUED))
     return listing(results, ISSUED.earliest.alias("issued_at"))
 
 
-def prescriptions_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def prescriptions_in_period(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
     """The prescriptions written on a day of the period, by the prescriber's own calendar."""
     prescriptions = orders(open_store(spark, data_dir), "MedicationRequest")
-    return listing(prescriptions.where(CALENDAR_2019.days.contains(AUTHORED.day)), "authored_on")
+    return listing(prescriptions.where(period.days.contains(AUTHORED.day)), "authored_on")
 
 
-def emergency_visits_ending_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def emergency_visits_ending_in_period(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
     """The emergency visits that end in the period, whenever they began."""
     visits = encounters(open_store(spark, data_dir), "ed-visit")
-    return listing(visits.where(CALENDAR_2019.contains(VISIT.end)), *VISIT.timestamps())
+    return listing(visits.where(period.contains(VISIT.end)), *VISIT.timestamps())
 
 
-def coverages_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverages_in_force(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
     """The payer coverages that were in force at some instant of the period."""
-    return listing(coverages(open_store(spark, data_dir)).where(COVER.overlaps(CALENDAR_2019)))
+    return listing(coverages(open_store(spark, data_dir)).where(COVER.overlaps(period)))
 
 
-def recent_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_procedures(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
     """The completed procedures that ended in the two years before the period's end."""
     procedures = completed_procedures(open_store(spark, data_dir))
-    recent = procedures.where(PERFORMED.end.in_years_before(2, CALENDAR_2019.end, inclusive=True))
+    recent = procedures.where(PERFORMED.end.in_years_before(2, period.end, inclusive=True))
     return listing(recent, PERFORMED.end.latest.alias("end_at"))
 
 
-def bed_time_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def bed_time_in_period(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
     """The part of each inpatient stay that lies inside the period."""
     stays = encounters(open_store(spark, data_dir), "inpatient")
-    inside = stays.withColumn("part", VISIT.clipped_to(CALENDAR_2019)).where("part IS NOT NULL")
+    inside = stays.withColumn("part", VISIT.clipped_to(period)).where("part IS NOT NULL")
     return listing(inside, *Span(Moment.at("part.start"), Moment.at("part.end")).timestamps())
 
 
-def follow_up_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def follow_up_windows(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
     """The calendar month after each inpatient discharge, in which a follow-up visit is due."""
     month_after = Span(VISIT.end, VISIT.end.plus_months(1))
-    stays = inpatient_stays(open_store(spark, data_dir), CALENDAR_2019)
+    stays = inpatient_stays(open_store(spark, data_dir), period)
     return stays.select(*RESOURCE, *month_after.timestamps("opens_at", "closes_at"))
 
 
@@ -115,10 +136,12 @@ def encounter_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing(encounters(open_store(spark, data_dir)), VISIT.length_days.alias("length_days"))
 
 
-def ages_at_period_start(spark: SparkSession, data_dir: str) -> DataFrame:
+def ages_at_period_start(
+    spark: SparkSession, data_dir: str, period: MeasurementPeriod = CALENDAR_2019
+) -> DataFrame:
     """The least and greatest age in years that each patient's birth date allows."""
     patients = with_moment(open_store(spark, data_dir).patients, "birth", "birth_date")
-    age = age_at_start(CALENDAR_2019)
+    age = age_at_start(period)
     return patients.select("subject_key", age.least.alias("min_age"), age.greatest.alias("max_age"))
 
 

@@ -186,7 +186,7 @@ def patients_of_screening_age(r):
 
 @per_subject
 def low_ldl_results(r):
-    for o in r.find("Observation", "ldl"):
+    for o in r.find("Observation", "ldl", status="final amended"):
         value, unit = map((o["value_quantity"] or {}).get, ("value", "unit"))
         if unit == "mg/dL" and value is not None and value < 70:
             yield o["resource_id"], value
@@ -241,10 +241,11 @@ def abated_conditions(r):
 
 @per_subject
 def prevalent_conditions(r):
-    for key, start, *_, end, _ in condition_prevalence_periods(r):
-        began = start and start <= stamp(YEAR_2019.end)
-        lasted = end and end >= stamp(YEAR_2019.start)
-        yield key, all_of(began, lasted)
+    onsets = [r.interval(condition, "onset") for condition in r.find("Condition")]
+    for onset, (key, start, *_, end, state) in zip(onsets, condition_prevalence_periods(r)):
+        began = onset and onset.start.lo <= YEAR_2019.end
+        lasted = state == "unbounded" or end and end >= stamp(YEAR_2019.start)
+        yield key, None if start and end and start > end else all_of(began, lasted)
 
 
 @per_subject
@@ -367,16 +368,14 @@ def stays_with_procedure(r):
 
 @per_subject
 def ldl_before_statin_orders(r):
-    results = [
-        (t.lo, o["resource_id"], o["value_quantity"] or {}) for o, t in _ldl(r) if t and t.full
-    ]
     for order in r.statin_orders():
-        timed = order.time and order.time.full
         found = [
-            result for result in results if timed and 0 <= order.time.lo - result[0] <= 30 * DAY
+            (t.lo, o["resource_id"], o["value_quantity"] or {})
+            for o, t in _ldl(r)
+            if t and order.time and order.time.hi - 30 * DAY <= t.lo and t.hi <= order.time.lo
         ]
         _, last, quantity = max(found, default=(None, None, {}))
-        yield order.resource["resource_id"], len(found), last, *map(quantity.get, ("value", "unit"))
+        yield order.resource["resource_id"], last, *map(quantity.get, ("value", "unit"))
 
 
 @per_subject
@@ -411,9 +410,10 @@ def admissions_by_diagnosis(data):
 
 @per_subject
 def referenced_statins(r):
-    for m in r.find("MedicationRequest"):
+    for m in r.find("MedicationRequest", status="active completed", intent="order"):
         medication = r.named("Medication", m["medication_reference"]) or {}
-        if m["code"] is None and r.in_set(medication.get("code"), "statin"):
+        for_home = has(m["category"], "request-category", "community", "discharge")
+        if for_home and m["code"] is None and r.in_set(medication.get("code"), "statin"):
             yield [m["resource_id"]]
 
 
@@ -435,7 +435,7 @@ def visit_counts(r):
 def peak_glucose_per_stay(r):
     readings = [
         (span, o["value_quantity"]["value"])
-        for o in r.find("Observation", "glucose")
+        for o in r.find("Observation", "glucose", status="final amended")
         if (span := r.interval(o, "effective"))
         and (o["value_quantity"] or {}).get("unit") == "mg/dL"
     ]
