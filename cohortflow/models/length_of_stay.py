@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +21,7 @@ from cohortflow.plans.definitions import BIRTH
 from cohortflow.sources.store import IDENTITY, ClinicalStore
 from cohortflow.storage import materialize, publish
 
-# The model learns log days, cut off here. It then aims at the typical stay, which is what keeps
-# the absolute error low, and a few very long stays can't pull it up.
-_LONG_STAY_DAYS = 14
-_MOST_TRAITS = 1000
+_TRAIT_BUCKETS = 1 << 14
 
 
 def run_length_of_stay_model(
@@ -32,21 +29,25 @@ def run_length_of_stay_model(
 ) -> ModelRun:
     """Train on the stays that ended before the period, and score those that end in it.
 
-    The metrics give the mean absolute error beside that of always predicting the training median.
+    The model learns log days under Huber's loss. It then aims at the typical stay, which is what
+    keeps the absolute error low, and a few very long stays can't pull it up. The metrics give the
+    mean absolute error beside that of always predicting the training median.
     """
     stays = materialize(_case_mix(store, period))
     earlier = stays.where("ends_before")
     # One all but weightless example keeps the fit defined when there are no earlier stays.
     prior = stays.sparkSession.range(1, numPartitions=1).selectExpr(
-        "1 AS length_days", "array('age unknown') AS traits", "0D AS decades", "1e-3 AS weight"
+        "1 AS length_days", "array('age unknown') AS traits", "0D AS age", "1e-3 AS weight"
     )
-    label = F.expr(f"log1p(greatest(0, least(length_days, {_LONG_STAY_DAYS})))")
+    label = F.expr("log1p(greatest(0, length_days))")
     weighted = earlier.withColumn("weight", F.lit(1.0))
     training = union_all([weighted, prior]).withColumn("label", label)
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="has_trait", vocabSize=_MOST_TRAITS),
-        VectorAssembler(inputCols=["has_trait", "decades"], outputCol="features"),
-        LinearRegression(weightCol="weight", regParam=0.01, standardization=False, solver="normal"),
+        HashingTF(inputCol="traits", outputCol="has_trait", numFeatures=_TRAIT_BUCKETS),
+        VectorAssembler(inputCols=["has_trait", "age"], outputCol="features"),
+        LinearRegression(
+            loss="huber", weightCol="weight", regParam=0.01, standardization=False, maxIter=40
+        ),
     ]
     model = fit_and_save(Pipeline(stages=stages), training, output)
 
@@ -67,7 +68,10 @@ def run_length_of_stay_model(
 
 
 def _case_mix(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
-    """Each stay's age in `decades`, and its `traits`: gender and the sets of type and diagnosis."""
+    """Each stay's `traits`, which are gender and the sets of type and diagnosis, and its `age`.
+
+    Age is in centuries, bent by a smooth curve so that an absurd birth date can't dominate.
+    """
     until_end = MeasurementPeriod.of_days(date.min, period.last_day)
     type_codings = F.expr(ENCOUNTER_TYPE.codings).alias("type_codings")
     stays = inpatient_stays(store, until_end, type_codings, principal_reference())
@@ -80,7 +84,7 @@ def _case_mix(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
         with_moment(diagnosed.join(patients, "subject_key", "left"), "birth", "birth_date").select(
             *IDENTITY,
             "gender",
-            (age_in_years(BIRTH, VISIT.start).least / 10).alias("decades"),
+            (age_in_years(BIRTH, VISIT.start).least / 100).alias("age"),
             VISIT.length_days.alias("length_days"),
             (VISIT.end < period.start).alias("ends_before"),
             period.contains(VISIT.end).alias("ends_in_period"),
@@ -92,10 +96,10 @@ def _case_mix(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
         .groupBy(*IDENTITY)
         .agg(F.collect_set("valueset_url").alias("valuesets"))
     )
-    personal = "array(concat('gender ', gender), IF(decades IS NULL, 'age unknown', NULL))"
+    personal = "array(concat('gender ', gender), IF(age IS NULL, 'age unknown', NULL))"
     return described.join(valuesets, list(IDENTITY), "left").withColumns(
         {
             "traits": F.expr(f"array_compact(concat(coalesce(valuesets, array()), {personal}))"),
-            "decades": F.expr("least(greatest(decades, 0), 12)"),
+            "age": F.expr("coalesce(tanh(age), 0)"),
         }
     )

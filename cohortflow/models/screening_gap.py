@@ -18,13 +18,14 @@ from cohortflow.plans.evaluation import evaluate_periods
 from cohortflow.sources.store import ClinicalStore
 from cohortflow.storage import materialize, publish
 
-_LONGEST_WAIT_YEARS = 6
+_RECENCY_YEARS = 4
 _KEY = ["subject_key", "period_start"]
 
 
-def _years_since_test(_: ClinicalStore, period: MeasurementPeriod) -> Column:
+def _test_recency(_: ClinicalStore, period: MeasurementPeriod) -> Column:
+    """Falls smoothly from 1 for a test as the period begins to 0 for none at all."""
     years = f"({period.start.lo} - last_test) / {365 * DAY}"
-    return F.expr(f"least({years}, {_LONGEST_WAIT_YEARS})")
+    return F.expr(f"coalesce(1 - tanh({years} / {_RECENCY_YEARS}), 0)")
 
 
 _HISTORY = (
@@ -34,7 +35,8 @@ _HISTORY = (
 PREDICTORS = (
     Value("already_covered", "double(numerator)"),
     Value("never_tested", "double(pap_count = 0)"),
-    Value("years_since_test", _years_since_test),
+    Value("no_dated_test", "double(last_test IS NULL)"),
+    Value("test_recency", _test_recency),
     Value("age", lambda _, period: age_at_start(period).least),
 )
 
