@@ -11,10 +11,13 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortflow.sources.bundles import explode_resources, parse_documents
+from cohortflow.operators.relational import last_by
+from cohortflow.sources.bundles import explode_resources
 from cohortflow.sources.datatypes import INTEGER, STRING, Inside, ListOf, Record
-from cohortflow.sources.documents import read_documents
+from cohortflow.sources.valuesets import read_valueset_files, valueset_terms
+from cohortflow.storage import materialize
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _PARTIAL_DATE = r"(?!0000)\d{4}(-\d\d){0,2}"
@@ -51,6 +54,7 @@ PRIMITIVES = {
     "xhtml": Primitive("string"),
 }
 DATED_TYPES = ("date", "dateTime", "instant")
+WHOLE_TYPES = ("integer", "positiveInt", "unsignedInt")
 
 _ELEMENT_BASE = "id string, extension* Extension"
 _BACKBONE_BASE = f"{_ELEMENT_BASE}, modifierExtension* Extension"
@@ -60,7 +64,7 @@ _KINDS_OF_QUANTITY = ("Age", "Count", "Distance", "Duration")
 
 
 def built_in_elements(spark: SparkSession) -> DataFrame:
-    """The elements of the chart's resource types, Immunization, and the datatypes that they use."""
+    """The elements of the chart's resource types, Bundle, Immunization, and their datatypes."""
     listing = configparser.ConfigParser(delimiters=":", interpolation=None)
     listing.optionxform = str
     listing.read_string((files(__package__) / "r4_elements.txt").read_text())
@@ -90,9 +94,12 @@ def built_in_elements(spark: SparkSession) -> DataFrame:
 
 
 _ELEMENT_DEFINITION = Record(
-    path=STRING, min=INTEGER, max=STRING, contentReference=STRING, type=ListOf(
-        Inside("code", STRING)
-    )
+    path=STRING,
+    min=INTEGER,
+    max=STRING,
+    contentReference=STRING,
+    type=ListOf(Inside("code", STRING)),
+    binding=Record(strength=STRING, valueSet=STRING),
 )
 _STRUCTURE_DEFINITION = Record(
     derivation=STRING, snapshot=Inside("element", ListOf(_ELEMENT_DEFINITION))
@@ -102,7 +109,8 @@ _STRUCTURE_DEFINITION = Record(
 def read_elements(spark: SparkSession, path: str) -> DataFrame:
     """The elements in StructureDefinition files, such as those that HL7 publishes for all of R4.
 
-    Profiles that only constrain a type are skipped, and bindings aren't expanded to codes.
+    Profiles that only constrain a type are skipped. Of two definitions of one type, that of the last
+    path counts. A required binding allows the codes of its ValueSet, if the files list them all.
     """
     # The few elements that are typed with a FHIRPath url, such as ids, are strings in JSON.
     own_types = "transform(type, code -> IF(contains(code, '/'), 'string', code))"
@@ -111,21 +119,38 @@ def read_elements(spark: SparkSession, path: str) -> DataFrame:
         WHEN get(type, 0) IN ('BackboneElement', 'Element') THEN array(path)
         ELSE array_distinct({own_types})
     END"""
-    return (
-        explode_resources(parse_documents(read_documents(spark, path)))
+    parsed = materialize(read_valueset_files(spark, path, verbatim=False))
+    definitions = (
+        explode_resources(parsed, "file_path")
         .where("resource_type = 'StructureDefinition'")
-        .selectExpr(f"{_STRUCTURE_DEFINITION.in_entry()} AS members")
-        .selectExpr(f"{_STRUCTURE_DEFINITION.read('members')} AS definition")
+        .selectExpr("file_path", f"{_STRUCTURE_DEFINITION.in_entry()} AS members")
+        .selectExpr("file_path", f"{_STRUCTURE_DEFINITION.read('members')} AS definition")
         .where("NOT definition.derivation <=> 'constraint'")
+        .selectExpr("*", "substring_index(get(definition.snapshot, 0).path, '.', 1) AS defined")
+    )
+    listed = (
+        valueset_terms(parsed)
+        .where("in_force")
+        .groupBy("valueset_url")
+        .agg(
+            F.expr("sort_array(collect_set(code)) AS codes"),
+            F.expr("any(imports OR excludes OR fault IS NOT NULL) AS partly_listed"),
+        )
+        .where("partly_listed IS NOT TRUE")
+    )
+    bound = "IF(binding.strength = 'required', substring_index(binding.valueSet, '|', 1), NULL)"
+    return (
+        last_by(definitions, ["defined"], ["file_path"])
         .selectExpr("inline(definition.snapshot)")
         .where("contains(path, '.')")
+        .join(listed, F.expr(f"valueset_url = {bound}"), "left")
         .selectExpr(
             "regexp_extract(path, '(.*)[.]') AS owner",
             "replace(substring_index(path, '.', -1), '[x]') AS name",
             f"{types} AS types",
             "min > 0 AS required",
             "max != '1' AS repeats",
-            "cast(NULL AS array<string>) AS codes",
+            "codes",
         )
         .distinct()
     )

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from cohortflow.functions.literals import quoted_list
 from cohortflow.operators.relational import union_all, with_computed
 from cohortflow.sources.bundles import parse_documents
+from cohortflow.sources.datatypes import STRING
 from cohortflow.storage import materialize
-from cohortflow.validation.elements import DATED_TYPES, PRIMITIVES
+from cohortflow.validation.elements import DATED_TYPES, PRIMITIVES, WHOLE_TYPES
 
 # Deep enough for nearly every resource. What is still open after these levels gets another pass.
 _LEVELS_PER_PASS = 4
@@ -24,13 +25,14 @@ def schema_problems(documents: DataFrame, elements: DataFrame) -> DataFrame:
 
     The problems are: unreadable (a whole file), unknown_type (no schema is known for it),
     unknown_member, missing_member, several_choices, expected_list, unexpected_list, wrong_type,
-    empty_value, invalid_value and invalid_code.
+    empty_value, invalid_value and invalid_code. The Bundles around the resources are checked too,
+    and have no position.
     """
     members, rules = _members_and_rules(elements)
     nodes = (
-        parse_documents(documents)
-        .where("root_type IS NULL OR array_size(resources) > 0")
-        .selectExpr("file_path", "inline_outer(resources)")
+        parse_documents(documents, verbatim=False, with_bundles=True)
+        .selectExpr("file_path", "inline_outer(concat(resources, bundles))")
+        .withColumn("position", F.expr("IF(resource_type = 'Bundle', NULL, position)"))
         .selectExpr(
             *_ORIGIN,
             "resource_type AS path",
@@ -85,7 +87,8 @@ def _open_objects(nodes: DataFrame, rules: DataFrame) -> DataFrame:
         return f"named_struct('member', {member}, 'value', {value}, 'problem', {problem})"
 
     breach = """CASE array_size(array_intersect(map_keys(content), rule.members))
-        WHEN 0 THEN IF(rule.required AND NOT map_contains_key(content, concat('_', rule.name)),
+        WHEN 0 THEN IF(
+            rule.required AND NOT exists(rule.members, m -> map_contains_key(content, '_' || m)),
             'missing_member', NULL)
         WHEN 1 THEN NULL ELSE 'several_choices' END"""
     breaches = f"transform(rules, rule -> {row('rule.name', 'NULL', breach)})"
@@ -144,12 +147,18 @@ def _check_values(rows: DataFrame) -> DataFrame:
         WHEN text = '' THEN 'empty_value'
         WHEN NOT array_contains(codes, text) THEN 'invalid_code'
         WHEN NOT CASE expected {layouts} END THEN 'invalid_value'
+        WHEN expected IN {quoted_list(WHOLE_TYPES)} AND try_cast(text AS INT) IS NULL
+            THEN 'invalid_value'
         WHEN expected IN {quoted_list(DATED_TYPES)} AND try_cast(left(text, 10) AS DATE) IS NULL
             THEN 'invalid_value'
     END"""
     contained_type = "try_variant_get(value, '$.resourceType', 'string')"
+    # What a Bundle's entries hold is checked as resources of their own.
+    is_entry = f"""resource_type = 'Bundle' AND path RLIKE r'^Bundle\\.entry\\[\\d+]\\.resource$'
+        AND {STRING.read("variant_get(value, '$.resourceType')")} IS NOT NULL"""
     return (
         with_computed(described, problem=problem)
+        .where(f"problem IS NOT NULL OR NOT ({is_entry})")
         .where("problem IS NOT NULL OR expected_kind IS NULL AND NOT is_variant_null(value)")
         .selectExpr(
             *_ORIGIN,

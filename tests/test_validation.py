@@ -1,14 +1,14 @@
 """Schema checks on resources that are made up, and broken on purpose, for these tests."""
 
 import json
-
-import pytest
+from collections import Counter
 
 from cohortflow.queries.catalog import QUERIES
-from cohortflow.sources.bundles import explode_resources, parse_documents
 from cohortflow.validation.elements import PRIMITIVES, built_in_elements, read_elements
 from cohortflow.validation.resources import schema_problems
-from tests.support import assert_same_rows
+from tests.brute_force.dataset import member
+from tests.brute_force.libraries import resolved_sets, resources_in
+from tests.support import assert_same_rows, documents_of
 
 SOUND = {
     "resourceType": "Observation",
@@ -51,11 +51,6 @@ BREAKS = [
 ]
 
 
-def documents(spark, resources):
-    rows = [(str(n), r if isinstance(r, str) else json.dumps(r)) for n, r in enumerate(resources)]
-    return spark.createDataFrame(rows, "file_path string, json_text string")
-
-
 def test_each_break_is_reported_once_where_it_is(spark):
     deep = {"url": "http://x.example", "valueInteger": 1.5}
     for _ in range(9):
@@ -69,7 +64,7 @@ def test_each_break_is_reported_once_where_it_is(spark):
         (str(n), f"Observation.{path}", problem) for n, (_, path, problem) in enumerate(breaks)
     ]
 
-    found = schema_problems(documents(spark, resources), built_in_elements(spark))
+    found = schema_problems(documents_of(spark, resources), built_in_elements(spark))
     unreadable = (str(len(breaks)), None, "unreadable")
     assert_same_rows(found.select("file_path", "path", "problem"), [*expected, unreadable])
 
@@ -103,7 +98,7 @@ def test_elements_can_come_from_structure_definitions(spark, tmp_path):
         },
         {"resourceType": "Note"},
     ]
-    found = schema_problems(documents(spark, notes), read_elements(spark, str(tmp_path)))
+    found = schema_problems(documents_of(spark, notes), read_elements(spark, str(tmp_path)))
     assert_same_rows(
         found.select("path", "problem", "found"),
         [
@@ -122,14 +117,36 @@ def test_every_code_written_as_plain_text_is_found_in_the_sample(spark, sample_d
     ]
     problems = QUERIES["validate_resource_schemas"](spark, sample_dir)
     assert expected
-    assert_same_rows(
-        problems.where("problem = 'wrong_type'").select("file_path", "position"), expected
-    )
+    in_resources = problems.where("problem = 'wrong_type' AND resource_type != 'Bundle'")
+    assert_same_rows(in_resources.select("file_path", "position"), expected)
 
 
-@pytest.mark.parametrize("depth", [1, 7, 8, 9, 50, 51, 330])
-def test_bundles_are_flattened_at_any_depth(spark, depth):
-    opening = '{"resourceType":"Bundle","entry":[{"resource":'
-    text = opening * depth + '{"resourceType":"Patient"}' + "}]}" * depth
-    resources = explode_resources(parse_documents(documents(spark, [text])))
-    assert_same_rows(resources.select("depth", "resource_type"), [(depth, "Patient")])
+def test_bundles_are_checked_around_their_resources(spark):
+    inner = {"resourceType": "Bundle", "id": "inner", "entry": [{"resource": SOUND}, {"resource": 7}]}
+    outer = {"resourceType": "Bundle", "type": "pile", "entry": [{"url": "x", "resource": inner}]}
+    with_repeat = json.dumps(outer).replace('"pile"', '"batch", "type": "pile"')
+    found = schema_problems(documents_of(spark, [outer, with_repeat]), built_in_elements(spark))
+    expected = [
+        (None, None, "Bundle.type", "invalid_code"),
+        (None, None, "Bundle.entry[0].url", "unknown_member"),
+        (None, "inner", "Bundle.type", "missing_member"),
+        (None, "inner", "Bundle.entry[1].resource", "wrong_type"),
+    ]
+    assert_same_rows(found.select("position", "resource_id", "path", "problem"), expected * 2)
+
+
+def test_partner_files_are_held_to_the_agreed_types_and_bindings(spark, sample_dir, brute_force):
+    data = brute_force(sample_dir)
+    agreed = resources_in(data, "structure_files")
+    types = {each.get("type") for each in agreed}
+    genders = {code for _, code in resolved_sets(agreed)["http://profiles.example/vs/gender"]}
+    resources = resources_in(data, "partner_files")
+    found = Counter(
+        (row.path, row.problem)
+        for row in QUERIES["validate_partner_files"](spark, sample_dir).collect()
+    )
+    unknown = Counter(r["resourceType"] for r in resources if r["resourceType"] not in types)
+    assert unknown and all(found[name, "unknown_type"] == n for name, n in unknown.items())
+    written = [member(r, "gender", str) for r in resources if r["resourceType"] == "Patient"]
+    assert found["Patient.gender", "invalid_code"] == sum(g not in genders for g in written if g)
+    assert any(problem == "invalid_code" for _, problem in found)
