@@ -8,15 +8,18 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from cohortflow.functions.moments import CALENDAR_2019, MeasurementPeriod
-from cohortflow.jobs import ingest
+from cohortflow.jobs import ingest, valuesets
 from cohortflow.jobs.incremental import CurrentScreeningResults, ResourceStore
 from cohortflow.jobs.measure_run import MeasureRun
+from cohortflow.jobs.version_impact import compare_versions
 from cohortflow.measures import screening
+from cohortflow.measures.libraries import Libraries
 from cohortflow.measures.registry import MeasureRegistry
 from cohortflow.operators.terminology import Terminology
+from cohortflow.plans.definitions import Measure
 from cohortflow.queries.catalog import QUERIES
 from cohortflow.session import build_session
-from cohortflow.sources.documents import read_documents
+from cohortflow.sources.documents import read_documents, read_patient_files
 from cohortflow.sources.valuesets import read_terminology
 from cohortflow.storage import OutputTable
 from cohortflow.streaming.patient_files import BundleIngest, ScreeningStream
@@ -28,7 +31,8 @@ _FILE_JOBS = {
     "validate": ingest.validate_files,
     "normalize": ingest.normalize_files,
     "land": ingest.land_files,
-    "valuesets": ingest.load_valuesets,
+    "valuesets": valuesets.load_valuesets,
+    "resolve-valuesets": valuesets.resolve_valuesets,
 }
 _FEED_STREAMS = {"cotests": CotestDetector, "last-pap": LastPapTests, "volumes": DailyResultCounts}
 
@@ -53,9 +57,6 @@ def parse_period(text: str) -> MeasurementPeriod:
 
 def _measure(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Evaluate measures for every patient file."""
-    registry = MeasureRegistry()
-    for library in arguments.library:
-        registry.load(library)
     names = arguments.measure or [screening.MEASURE.name]
     MeasureRun(
         spark,
@@ -67,7 +68,32 @@ def _measure(spark: SparkSession, arguments: argparse.Namespace) -> None:
         file_format=arguments.format,
         text_report=arguments.text_report,
         resume=arguments.resume,
-    ).evaluate_all([registry.get(*name.split("@", 1)) for name in names])
+        strict=arguments.strict,
+    ).evaluate_all(_measures(spark, arguments, names))
+
+
+def _compare(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show whose results differ between two measures, or two versions of one."""
+    old, new = _measures(spark, arguments, [arguments.old, arguments.new])
+    documents = read_patient_files(spark, arguments.input)
+    terminology = _terminology(spark, arguments)
+    compare_versions(documents, terminology, old, new, arguments.output, arguments.period)
+
+
+def _measures(
+    spark: SparkSession, arguments: argparse.Namespace, names: Sequence[str]
+) -> list[Measure]:
+    """Measures in Python come first. Library documents are asked for by name and version."""
+    registry = MeasureRegistry()
+    for library in arguments.library:
+        registry.load(library)
+    wanted = [tuple(name.split("@", 1)) for name in names]
+    if arguments.library_files:
+        libraries = Libraries(spark, arguments.library_files)
+        known = {(measure.name, measure.version) for measure in registry}
+        for name, version in {key for key in wanted if len(key) == 2} - known:
+            registry.add(libraries.measure(name, version))
+    return [registry.get(*key) for key in wanted]
 
 
 def _file_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -83,14 +109,12 @@ def _merge_results(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Merge a load of patient files into the table of current screening results."""
     terminology = _terminology(spark, arguments)
     current = CurrentScreeningResults(spark, arguments.output, terminology, arguments.period)
-    current.apply(arguments.load, read_documents(spark, arguments.input))
+    current.apply(read_documents(spark, arguments.input))
 
 
 def _merge_resources(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Merge a load of patient files into the store of newest resources."""
-    ResourceStore(spark, arguments.output).apply(
-        arguments.load, read_documents(spark, arguments.input)
-    )
+    ResourceStore(spark, arguments.output).apply(read_documents(spark, arguments.input))
 
 
 def _stream_ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -137,11 +161,14 @@ _OPTIONS = {
     "--period": {"type": parse_period, "default": CALENDAR_2019, "help": parse_period.__doc__},
     "--measure": {"action": "append", "metavar": "NAME[@VERSION]", "help": "may be repeated"},
     "--library": {"action": "append", "default": [], "help": "a module or .py file of measures"},
+    "--library-files": {"help": "a folder or table of Library documents"},
     "--format": {"choices": ["parquet", "json"], "default": "parquet"},
     "--text-report": {"action": "store_true", "help": 'also write "name: value" text'},
     "--resume": {"action": "store_true", "help": "skip measures that an earlier run finished"},
     "--definitions": {"help": "StructureDefinition files to use in place of the built-in schema"},
-    "--load": {"required": True, "help": "a name for this load; a finished load is skipped"},
+    "--strict": {"action": "store_true", "help": "fail on resources that measures can't judge"},
+    "--old": {"required": True, "metavar": "NAME[@VERSION]"},
+    "--new": {"required": True, "metavar": "NAME[@VERSION]"},
     "--interval": {"help": 'keep running, with a batch every "1 minute" for example'},
     "--files-per-batch": {"type": int},
     "--kind": {"required": True, "choices": _FEED_STREAMS},
@@ -162,13 +189,15 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
 
     coded, paced = ("--valuesets", "--vocabulary"), ("--interval", "--files-per-batch")
-    choosing = ("--measure", "--library", "--period")
-    add("measure", _measure, *coded, *choosing, "--format", "--text-report", "--resume")
+    choosing = ("--library", "--library-files", "--period")
+    writing = ("--format", "--text-report", "--resume", "--strict")
+    add("measure", _measure, *coded, "--measure", *choosing, *writing)
+    add("compare", _compare, *coded, "--old", "--new", *choosing)
     for name, job in _FILE_JOBS.items():
         add(name, _file_job, described_by=job)
     add("check-schemas", _check_schemas, "--definitions")
-    add("merge-results", _merge_results, "--load", *coded, "--period")
-    add("merge-resources", _merge_resources, "--load")
+    add("merge-results", _merge_results, *coded, "--period")
+    add("merge-resources", _merge_resources)
     add("stream-ingest", _stream_ingest, *paced)
     add("stream-screening", _stream_screening, *coded, "--period", *paced)
     add("stream-feed", _stream_feed, "--kind", *coded, *paced)

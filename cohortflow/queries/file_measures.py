@@ -6,13 +6,23 @@ from pyspark.sql import functions as F
 from cohortflow.functions.moments import CALENDAR_2019, MeasurementPeriod
 from cohortflow.jobs.incremental import CurrentScreeningResults
 from cohortflow.jobs.measure_run import MeasureRun, evaluate_files
+from cohortflow.jobs.version_impact import compare_versions
 from cohortflow.measures import frailty, screening, statin
+from cohortflow.measures.libraries import Libraries
 from cohortflow.measures.registry import MeasureRegistry
 from cohortflow.plans.rendering import report_entries
-from cohortflow.queries.layout import output_folder, patient_files_in, terminology_in, valuesets_in
+from cohortflow.queries.layout import (
+    all_valuesets_in,
+    libraries_in,
+    output_folder,
+    patient_files_in,
+    terminology_in,
+    valuesets_in,
+)
 from cohortflow.queries.screening import SCREENING_COLUMNS, SUPPLEMENTAL_COLUMNS
 from cohortflow.reports import rates
 from cohortflow.sources.documents import read_documents, read_patient_files
+from cohortflow.sources.valuesets import read_terminology
 
 
 def screening_measure_job(
@@ -52,6 +62,52 @@ def statin_measure_job(
     )
 
 
+def frailty_measure_job(
+    spark: SparkSession,
+    data_dir: str,
+    period: MeasurementPeriod = CALENDAR_2019,
+    output: str | None = None,
+) -> DataFrame:
+    """Advanced illness, frailty and long-term care for every patient file, with their lists."""
+    results = _run(spark, data_dir, period, output).evaluate(frailty.MEASURE)
+    return results.selectExpr(
+        *("file_path", "patient_id", "diagnosis_count"),
+        "array_join(cast(diagnosis_positions AS array<string>), ',') AS diagnosis_positions",
+        "concat_ws(',', care_periods) AS care_periods",
+        *("outpatient_count", "inpatient_count", "dispense_count", "frail"),
+        *("excluded_over_80", "excluded_under_80", "care_days", "over_90_days"),
+    )
+
+
+def file_evaluation_errors(
+    spark: SparkSession,
+    data_dir: str,
+    period: MeasurementPeriod = CALENDAR_2019,
+    output: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """The resources in patient files that measures can't judge. Any fails a `strict` run."""
+    return _run(spark, data_dir, period, output, strict=strict).find_errors()
+
+
+def measure_version_impact(
+    spark: SparkSession,
+    data_dir: str,
+    period: MeasurementPeriod = CALENDAR_2019,
+    output: str | None = None,
+    name: str = "lipid-care",
+    old_version: str = "1.0.0",
+    new_version: str = "2.0.0",
+) -> DataFrame:
+    """Each patient file's definitions whose value differs between two versions of a library."""
+    libraries = Libraries(spark, libraries_in(data_dir))
+    old, new = libraries.measure(name, old_version), libraries.measure(name, new_version)
+    needed = old.valuesets + new.valuesets
+    terminology = read_terminology(spark, all_valuesets_in(data_dir), only=needed)
+    documents = read_patient_files(spark, patient_files_in(data_dir))
+    return compare_versions(documents, terminology, old, new, output_folder(spark, output), period)
+
+
 def multi_measure_job(
     spark: SparkSession,
     data_dir: str,

@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.moments import Moment
-from cohortflow.jobs import ingest
+from cohortflow.jobs import ingest, valuesets
 from cohortflow.jobs.incremental import ResourceStore
 from cohortflow.operators.relational import union_all
 from cohortflow.operators.times import with_interval, with_moment, with_period
-from cohortflow.queries.layout import output_folder, patient_files_in, valuesets_in
+from cohortflow.queries.layout import (
+    all_valuesets_in,
+    output_folder,
+    partner_files_in,
+    patient_files_in,
+    valuesets_in,
+)
+from cohortflow.sources import extensions
 from cohortflow.sources.bundles import explode_resources, parse_patient_files, resource_text
 from cohortflow.sources.documents import read_documents, read_patient_files
 from cohortflow.sources.resources import types_in
@@ -16,7 +23,14 @@ from cohortflow.sources.resources import types_in
 
 def load_valuesets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every distinct code of every value set, with a display and the number of files listing it."""
-    return ingest.load_valuesets(spark, valuesets_in(data_dir), output_folder(spark, output))
+    return valuesets.load_valuesets(spark, valuesets_in(data_dir), output_folder(spark, output))
+
+
+def resolve_valuesets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The codes of all value sets, however they are given, and a row for each set without any."""
+    folder = output_folder(spark, output)
+    codes = valuesets.resolve_valuesets(spark, all_valuesets_in(data_dir), folder)
+    return codes.select("valueset_url", "outcome", "code_system", "code")
 
 
 def validate_bundles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -32,6 +46,27 @@ def validate_resource_schemas(
     return ingest.validate_schemas(spark, patient_files_in(data_dir), output_folder(spark, output))
 
 
+def validate_partner_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Everything in the partners' files that the agreed StructureDefinitions don't allow."""
+    folder, definitions = output_folder(spark, output), f"{data_dir}/structure_files.parquet"
+    return ingest.validate_schemas(spark, partner_files_in(data_dir), folder, definitions)
+
+
+def element_extensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every extension on any element of the patients' and partners' files, with its value."""
+    paths = {
+        "bundle_files": patient_files_in(data_dir),
+        "partner_files": partner_files_in(data_dir),
+    }
+    documents = union_all(
+        read_patient_files(spark, path).withColumn("source_table", F.lit(table))
+        for table, path in paths.items()
+    )
+    return extensions.element_extensions(documents, "source_table", "file_path").drop("element")
+
+
 def flatten_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every resource of every readable file, in document order, tagged with the file's patient."""
     parsed = parse_patient_files(read_patient_files(spark, patient_files_in(data_dir)))

@@ -22,6 +22,19 @@ def valuesets_in(data_dir: str) -> str:
     return f"{data_dir}/valueset_files.parquet"
 
 
+def partner_files_in(data_dir: str) -> str:
+    return f"{data_dir}/partner_files.parquet"
+
+
+def libraries_in(data_dir: str) -> str:
+    return f"{data_dir}/library_files.parquet"
+
+
+def all_valuesets_in(data_dir: str) -> list[str]:
+    """The common value sets, and those that come with the libraries."""
+    return [valuesets_in(data_dir), f"{data_dir}/library_valueset_files.parquet"]
+
+
 def observations_in(data_dir: str) -> str:
     return f"{data_dir}/observations.parquet"
 

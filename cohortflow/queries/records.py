@@ -81,7 +81,8 @@ def procedure_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def condition_prevalence_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each condition's onset and abatement, and the period during which it was present."""
-    return history.prevalence_periods(open_store(spark, data_dir)).drop("resource_key")
+    conditions = history.prevalence_periods(open_store(spark, data_dir))
+    return conditions.drop("resource_key", "prevalence")
 
 
 def encounter_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,8 @@ def principal_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 def medication_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prescription's drug code, whether written inline or held by a Medication."""
     store = open_store(spark, data_dir)
-    drugs = store.terminology.flag(prescribed_drugs(store), "drug", is_statin="statin")
+    prescribed = prescribed_drugs(store, store.retrieve("MedicationRequest"))
+    drugs = store.terminology.flag(prescribed, "drug", is_statin="statin")
     return drugs.select(*RESOURCE, "origin", *first_coding("drug").fields(), "is_statin")
 
 
@@ -150,3 +152,8 @@ def export_patient_bundles(
 ) -> DataFrame:
     """Each patient's record as collection Bundles of up to 1,000 resources, written as JSON."""
     return export_bundles(open_store(spark, data_dir), output_folder(spark, output))
+
+
+def results_with_related(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results that differ by over a quarter from one of the same test in the last 72 hours."""
+    return results.sudden_changes(open_store(spark, data_dir)).drop("resource_key")

@@ -1,6 +1,7 @@
 """The expected rows of each query and recipe, registered under its name."""
 
 EXPECTED = {}
+SAMPLES_ONLY = set()
 
 
 def whole(rows):
@@ -9,6 +10,12 @@ def whole(rows):
     return rows
 
 
+def on_samples(rows):
+    """Register a function of the data set that reads tables which the generated odd data lacks."""
+    SAMPLES_ONLY.add(rows.__name__)
+    return whole(rows)
+
+
 def per_subject(rows):
     """Register a function that lists one subject's rows, without the leading key."""
     EXPECTED[rows.__name__] = lambda data: [(r.key, *row) for r in data.subjects for row in rows(r)]

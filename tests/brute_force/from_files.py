@@ -4,7 +4,8 @@ from collections import defaultdict
 
 from tests.brute_force.expected import whole
 from tests.brute_force.from_tables import screening_measure
-from tests.brute_force.values import bounds, chosen, earliest, first_coding, read_time
+from tests.brute_force.record import YEAR_2019, merged, visit
+from tests.brute_force.values import bounds, chosen, earliest, first_coding, read_time, stamp
 
 
 def _newest(files):
@@ -87,6 +88,30 @@ def statin_measure_job(data):
     return [(f.file_path, f.patient_id, *f.record.statin_counts()) for f in data.charts]
 
 
+@whole
+def frailty_measure_job(data):
+    def text(millis):
+        return stamp(millis).isoformat(timespec="milliseconds").replace("+00:00", "Z")
+
+    for f in data.charts:
+        r, days = f.record, f.record.care_days()
+        places = [str(c["order"]) for c in r.find("Condition", "advanced-illness")]
+        stays = r.find("Encounter", "residential-care nursing-facility")
+        cut = {f"{text(a)}/{text(b)}" for e in stays for a, b, _ in merged([visit(e)], YEAR_2019)}
+        *counts, _, over_80, under_80 = r.frailty_exclusions()
+        lists = len(places), ",".join(places), ",".join(sorted(cut))
+        care = days, None if days is None else days > 90
+        yield f.file_path, f.patient_id, *lists, *counts, over_80, under_80, *care
+
+
+@whole
+def file_evaluation_errors(data):
+    for f in data.charts:
+        for row, problem in f.record.errors():
+            own = row["resource_type"], row["resource_id"]
+            yield f.file_path, row["order"], f.patient_id, *own, problem
+
+
 @whole
 def multi_measure_job(data):
     for f in data.charts:

@@ -10,6 +10,7 @@ from tests.brute_force.expected import per_patient, per_subject, whole
 from tests.brute_force.record import YEAR_2019, Record, visit
 from tests.brute_force.values import (
     DAY,
+    HOUR,
     SYSTEM,
     Days,
     Period,
@@ -631,24 +632,7 @@ def time_quality_profile(data):
 
 @per_subject
 def evaluation_errors(r):
-    found = {
-        (_id(stay), "Encounter", "encounters", "several_ed_visits")
-        for stay in r.inpatient_stays()
-        if len(r.ed_visits(stay)) > 1
-    }
-    for resource in r.resources:
-        problems = ["several_principal_diagnoses"] if r.principal(resource)[0] > 1 else []
-        for choice in ("effective", "onset", "abatement", "performed", "visit"):
-            form, value = chosen(resource, choice)
-            if form in ("timing", "string"):
-                problems.append(f"{form}_value")
-            if form == "period":
-                start, end = read_time(value["start"]), read_time(value["end"])
-                problems += ["reversed_period"] if start and end and start.lo > end.hi else []
-        found |= {
-            (_id(resource), resource["resource_type"], resource["table"], p) for p in problems
-        }
-    return [(table, kind, resource_id, problem) for resource_id, kind, table, problem in found]
+    return [(x["table"], x["resource_type"], _id(x), problem) for x, problem in r.errors()]
 
 
 @per_subject
@@ -677,3 +661,20 @@ def stream_daily_result_counts(data):
     for key, deliveries in groups.items():
         results = set(deliveries)
         yield *key, len(deliveries), len(results), sum(late for _, _, late in results)
+
+
+@per_subject
+def results_with_related(r):
+    candidates = [
+        (o, time.lo, {pair for pair in codings(o["code"]) if None not in pair}, *quantity.values())
+        for o in r.find("Observation", status="final amended corrected")
+        if (time := read_time(o["effective_date_time"])) and time.full
+        if (quantity := o["value_quantity"]) and None not in quantity.values()
+    ]
+    for observation, time, codes, amount, unit in candidates:
+        if any(
+            0 < time - before <= 72 * HOUR and 4 * abs(amount - earlier) > abs(earlier)
+            for _, before, its_codes, earlier, its_unit in candidates
+            if unit == its_unit and codes & its_codes
+        ):
+            yield _id(observation), stamp(time), amount, unit

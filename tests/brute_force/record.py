@@ -15,6 +15,7 @@ from tests.brute_force.values import (
     all_of,
     any_of,
     calendar_year,
+    chosen,
     codings,
     entries,
     first_coding,
@@ -193,7 +194,10 @@ class Record:
     def payers(self):
         groups = defaultdict(list)
         for coverage in self.find("Coverage", "payer"):
-            groups[repr((coverage["payer_type"], coverage["cover_period"]))].append(coverage)
+            payer = coverage["payer_type"]
+            structs = entries([*payer["coding"], coverage["cover_period"]])
+            given = [{k: v for k, v in each.items() if v is not None} for each in structs]
+            groups[repr((payer["text"], given))].append(coverage)
         listed = self.valuesets[VALUESET + "payer"]
         firsts = [min(group, key=lambda c: c["resource_id"] or "") for group in groups.values()]
         return [(c, next(p[1] for p in codings(c["payer_type"]) if p in listed)) for c in firsts]
@@ -442,6 +446,23 @@ class Record:
         under_80 = all_of(aged(self.birth, first_day, 65), frail, ill)
         return outpatient, inpatient, dispenses, frail, ill, over_80, under_80
 
+    def errors(self):
+        """Each resource that measures can't judge, with each of its problems."""
+        crowded = [stay["order"] for stay in self.inpatient_stays() if len(self.ed_visits(stay)) > 1]
+        for resource in self.resources:
+            problems = {"several_principal_diagnoses"} if self.principal(resource)[0] > 1 else set()
+            if resource["resource_type"] == "Encounter" and resource["order"] in crowded:
+                problems.add("several_ed_visits")
+            for choice in ("effective", "onset", "abatement", "performed", "visit"):
+                form, value = chosen(resource, choice)
+                if form in ("timing", "string"):
+                    problems.add(f"{form}_value")
+                if form == "period":
+                    start, end = read_time(value["start"]), read_time(value["end"])
+                    if start and end and start.lo > end.hi:
+                        problems.add("reversed_period")
+            yield from ((resource, problem) for problem in problems)
+
     def care_spells(self, days=YEAR_2019):
         return merged(map(visit, self.find("Encounter", "residential-care nursing-facility")), days)
 

@@ -90,19 +90,19 @@ def test_a_library_file_adds_measures_and_the_highest_version_is_the_default(spa
 
 
 @pytest.mark.parametrize(
-    ("command", "options", "table"),
+    ("command", "table"),
     [
-        ("validate", [], "files"),
-        ("normalize", [], "bundles"),
-        ("land", [], "resources"),
-        ("check-schemas", [], "schema_problems"),
-        ("merge-resources", ["--load", "first"], "resources"),
-        ("merge-results", ["--load", "first"], "results"),
-        ("stream-screening", [], "results"),
+        ("validate", "files"),
+        ("normalize", "bundles"),
+        ("land", "resources"),
+        ("check-schemas", "schema_problems"),
+        ("merge-resources", "resources"),
+        ("merge-results", "results"),
+        ("stream-screening", "results"),
     ],
 )
-def test_each_command_writes_its_table(spark, folders, command, options, table):
-    run(folders, command, *options, coded=table == "results")
+def test_each_command_writes_its_table(spark, folders, command, table):
+    run(folders, command, coded=table == "results")
     assert OutputTable(spark, f"{folders}/out/{table}").latest().count() > 0
 
 

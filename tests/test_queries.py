@@ -6,7 +6,8 @@ import pytest
 
 from cohortflow.queries.catalog import QUERIES
 from tests.brute_force import EXPECTED
-from tests.support import assert_same_rows, assert_scalable_plan
+from tests.brute_force.expected import SAMPLES_ONLY
+from tests.support import assert_same_rows, assert_scalable_plan, before_each_write
 
 # These have no single right answer as rows, and have tests of their own.
 TESTED_ELSEWHERE = {
@@ -18,6 +19,7 @@ TESTED_ELSEWHERE = {
     "screening_text_report",
     "statin_text_report",
     "user_supplied_measures",
+    "validate_partner_files",
     "validate_resource_schemas",
 }
 
@@ -40,14 +42,18 @@ def comparisons(spark, brute_force, request):
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in selected]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        (name, folder): pool.submit(compare, name, request.getfixturevalue(folder))
-        for name, folder in cases
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
-@pytest.mark.parametrize("name", EXPECTED)
+    with before_each_write(assert_scalable_plan):
+        yield {
+            (name, folder): pool.submit(compare, name, request.getfixturevalue(folder))
+            for name, folder in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    ("name", "folder"),
+    [(name, "sample_dir") for name in EXPECTED]
+    + [(name, "odd_dir") for name in EXPECTED if name not in SAMPLES_ONLY],
+)
 def test_query_matches_brute_force(comparisons, name, folder):
     comparisons[name, folder].result()
