@@ -12,7 +12,6 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,7 +21,7 @@ from cohortflow.llm.columns import spare_name
 from cohortflow.llm.warc_format import encode_record, read_records
 from cohortflow.operators.relational import join_summary
 from cohortflow.session import share_library, split_hot_keys
-from cohortflow.storage import matching_paths, materialize
+from cohortflow.storage import arrow_filesystem, matching_paths, materialize
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BUFFER_BYTES = 1 << 20
@@ -84,7 +83,7 @@ def write_archives(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = _open(location)
+        filesystem, root = arrow_filesystem(location)
         rows = (
             row
             for batch in batches
@@ -124,7 +123,7 @@ def read_archives(spark: SparkSession, path: str, strict: bool = False) -> DataF
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for archive in (name for batch in batches for name in batch[0].to_pylist()):
-            filesystem, name = _open(archive)
+            filesystem, name = arrow_filesystem(archive)
             with filesystem.open_input_stream(name, None, _BUFFER_BYTES) as stream:
                 for offset, headers, payload, problem in read_records(stream):
                     if strict and problem:
@@ -227,8 +226,3 @@ def _make_folder(spark: SparkSession, folder: str) -> str:
     filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
     filesystem.mkdirs(path)
     return filesystem.resolvePath(path).toString()
-
-
-def _open(location: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a location as Spark writes it."""
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
