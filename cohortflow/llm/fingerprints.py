@@ -161,7 +161,7 @@ def _subtract(before: np.ndarray, after: np.ndarray) -> np.ndarray:
 
 
 def _peel(tables: np.ndarray) -> tuple[_Entries, np.ndarray]:
-    """Empty the tables as far as possible. Gives the digests of those emptied, and which they are."""
+    """Peel the tables. Gives the digests of those that were emptied, and which tables they are."""
     cells, flat = tables.shape[1], tables.reshape(-1)
     suspects, peeled = np.arange(len(flat)), []
     # Each sweep empties a cell for good, so no table needs more sweeps than it has cells.

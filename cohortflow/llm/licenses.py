@@ -186,8 +186,8 @@ def fit_license_model(
     rng = random.Random(seed)
     examples = [(paragraph, 0) for paragraph in background]
     for label, originals in enumerate([LOOKALIKES, *templates.values()]):
-        copies = examples_per_family * (1 if label else 3)
-        examples += [(_damaged(rng.choice(originals), background, rng), label) for _ in range(copies)]
+        drawn = rng.choices(originals, k=examples_per_family * (1 if label else 3))
+        examples += [(_damaged(original, background, rng), label) for original in drawn]
     rng.shuffle(examples)
     features = space.feature_lists([example for example, _ in examples])
     labels = np.array([label for _, label in examples])
@@ -215,7 +215,8 @@ def fit_license_model(
 
 
 def _sample_paragraphs(docs: DataFrame, text: str, size: int, seed: int) -> list[str]:
-    texts = bounded_sample(docs.select(text_or_empty(text).alias("text")), size, F.lit(seed), "text")
+    texts = docs.select(text_or_empty(text).alias("text"))
+    texts = bounded_sample(texts, size, F.lit(seed), "text")
     paragraph = bind(
         F.split("text", "\n"), lambda own: own[F.pmod(F.hash("text"), F.size(own))]
     ).substr(1, _BACKGROUND_CHARS)

@@ -189,7 +189,9 @@ def _targets(
     while True:
         capped = level * F.col("weight") > cap
         corpus, spent, open_weight = sources.select(
-            F.sum("source_size"), F.sum(F.when(capped, cap)), F.sum(F.when(~capped, F.col("weight")))
+            F.sum("source_size"),
+            F.sum(F.when(capped, cap)),
+            F.sum(F.when(~capped, F.col("weight"))),
         ).first()
         left = ((corpus or 0) if budget is None else budget) - (spent or 0)
         if not open_weight or left / open_weight <= level:

@@ -218,5 +218,5 @@ def _splits_at_spaces(definition: dict) -> bool:
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not any(each["lstrip"] or each["rstrip"] or " " in each["content"] for each in added)
     )

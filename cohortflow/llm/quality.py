@@ -188,7 +188,8 @@ def _repeated_words(own_words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(3))))
+        fresh = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(3)))
+        return total(fresh)
 
     return bind(bind(F.sort_array(windows), repeated_starts), covered)
 
@@ -213,14 +214,14 @@ def _folded_words(text: Column) -> Column:
 def _with_distances(
     profile: Column, references: Mapping[str, LanguageReference], has_reference: Column
 ) -> Column:
+    def with_other_words(counts: Column) -> Column:
+        return F.array_append(counts, F.greatest(profile["n_words"] - total(counts), F.lit(0.0)))
+
     def word_distance(common: Column, shares: Mapping[str, float]) -> Column:
         listed = F.transform(
             F.lit(list(shares)), lambda word: F.size(common) - F.size(F.array_remove(common, word))
         ).cast("array<double>")
-        counts = bind(
-            listed,
-            lambda own: F.array_append(own, F.greatest(profile["n_words"] - total(own), F.lit(0.0))),
-        )
+        counts = bind(listed, with_other_words)
         return jensen_shannon(counts, [*shares.values(), max(1 - sum(shares.values()), 0.0)])
 
     known = references.values()

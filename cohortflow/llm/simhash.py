@@ -102,7 +102,8 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(each.as_py() or b"", shingle_words) for each in texts], "int64")
+        found = [_fingerprint(each.as_py() or b"", shingle_words) for each in texts]
+        return pa.array(found, pa.int64())
 
     return fingerprints(F.coalesce(text).cast("binary"))
 

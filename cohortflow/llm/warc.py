@@ -164,7 +164,9 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page's record id, payload and digest, and the `original` that it revisits, if any."""
     split_hot_keys(pages.sparkSession)
     name = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
-    as_uuid = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    as_uuid = F.regexp_replace(
+        name, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
     records = (
         pages.toDF("page_id", "url", "html")
         .selectExpr(

@@ -40,7 +40,7 @@ def encode_record(
     }
     fields = (f"{name}: {value}" for name, value in framed.items() if value is not None)
     head = "\r\n".join(["WARC/1.1", *fields]).encode()
-    return zlib.compress(b"".join([head, _BLANK_LINE, block, _BLANK_LINE]), compression_level, _GZIP)
+    return zlib.compress(_BLANK_LINE.join([head, block, b""]), compression_level, _GZIP)
 
 
 def read_records(stream: BinaryIO) -> Iterator[Record]:
@@ -110,7 +110,7 @@ def _framed(pieces: Iterable[bytes]) -> tuple[dict[str, str], bytes]:
 
 
 def _parse_headers(head: str) -> dict[str, str]:
-    """The named fields, or none at all unless they have a version before and a length among them."""
+    """The named fields, or none unless they have a version before and a length among them."""
     version, *lines = _FOLD.sub(" ", head).split("\r\n")
     fields = (line.partition(":") for line in lines)
     headers = {name.lower(): value.strip(" \t") for name, _, value in fields}

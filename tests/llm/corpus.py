@@ -69,4 +69,5 @@ def in_order(df):
 
 
 def table_rows(data_dir, name="documents"):
-    return [tuple(values.values()) for values in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
+    table = pq.read_table(f"{data_dir}/{name}.parquet")
+    return [tuple(values.values()) for values in table.to_pylist()]

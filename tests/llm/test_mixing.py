@@ -81,7 +81,7 @@ def test_the_subset_is_the_nearest_there_is(amounts, goal):
     chosen = nearest_subset(amounts, goal)
     sums = (sum(some) for n in range(len(amounts) + 1) for some in combinations(amounts, n))
     assert len(set(chosen)) == len(chosen)
-    assert sum(amounts[i] for i in chosen) == min(sums, key=lambda total: (abs(total - goal), total))
+    assert sum(amounts[i] for i in chosen) == min(sums, key=lambda own: (abs(own - goal), own))
 
 
 def test_a_budget_of_trillions_is_met_exactly_and_without_bias_by_length():

@@ -58,7 +58,7 @@ def test_counts_match_brute_force_on_odd_rows(spark):
 
 
 def test_the_query_matches_brute_force_and_the_labels(spark, sample_dir):
-    verdicts = {found.doc_id: found for found in queries.quality_verdicts(spark, sample_dir).collect()}
+    verdicts = {r.doc_id: r for r in queries.quality_verdicts(spark, sample_dir).collect()}
     for doc_id, text, *_ in table_rows(sample_dir):
         assert tuple(verdicts[doc_id][name] for name in BASE) == base_counts(text)
     judged = [
@@ -73,8 +73,8 @@ def test_the_query_matches_brute_force_and_the_labels(spark, sample_dir):
 def test_the_distance_is_that_of_jensen_and_shannon(spark):
     halves = math.sqrt((math.log2(4 / 3) + 0.5 * math.log2(2 / 3) + 0.5) / 2)
     cases = [([3, 1], [0.75, 0.25]), ([5, 0], [0, 1]), ([2, 0], [0.5, 0.5]), ([0, 0], [0.5, 0.5])]
-    found = spark.range(1).select(*(jensen_shannon(F.lit(c), shares) for c, shares in cases)).first()
-    assert list(found) == [0, 1, pytest.approx(halves), None]
+    found = spark.range(1).select(*(jensen_shannon(F.lit(c), shares) for c, shares in cases))
+    assert list(found.first()) == [0, 1, pytest.approx(halves), None]
 
 
 def test_each_kind_of_junk_diverges_and_prose_does_not(spark):

@@ -49,7 +49,8 @@ def test_the_composed_table_equals_running_one_transducer_after_another():
 
 def test_odd_rows_get_scores_and_long_texts_are_read_to_their_end(spark):
     rows = [*ODD_ROWS, row(99, prose("long", 500_000) + " You idiot")]
-    found = score_toxicity(with_clashes(frame(spark, rows), "score", "clauses")).drop("text").collect()
+    docs = with_clashes(frame(spark, rows), "score", "clauses")
+    found = score_toxicity(docs).drop("text").collect()
     assert len(found) == len(rows) and all(0 < each.score < 1 for each in found)
     assert [each.doc_id for each in found if each.score >= 0.5] == [99]
 
