@@ -16,7 +16,13 @@ from cohortflow.criteria.requests import AUTHORED, orders
 from cohortflow.criteria.results import EFFECTIVE, ISSUED, ldl_results
 from cohortflow.criteria.stays import inpatient_stays
 from cohortflow.functions.choices import Choice
-from cohortflow.functions.moments import CALENDAR_2019, MeasurementPeriod, Moment, Span, day_of_or_day_after
+from cohortflow.functions.moments import (
+    CALENDAR_2019,
+    MeasurementPeriod,
+    Moment,
+    Span,
+    day_of_or_day_after,
+)
 from cohortflow.operators.times import with_interval, with_moment
 from cohortflow.plans.definitions import age_at_start
 from cohortflow.queries.layout import RESOURCE, listing

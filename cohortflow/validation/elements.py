@@ -109,8 +109,8 @@ _STRUCTURE_DEFINITION = Record(
 def read_elements(spark: SparkSession, path: str) -> DataFrame:
     """The elements in StructureDefinition files, such as those that HL7 publishes for all of R4.
 
-    Profiles that only constrain a type are skipped. Of two definitions of one type, that of the last
-    path counts. A required binding allows the codes of its ValueSet, if the files list them all.
+    Profiles that only constrain a type are skipped. Of two definitions of one type, that of the
+    last path counts. A required binding allows the codes of its ValueSet, if the files list them.
     """
     # The few elements that are typed with a FHIRPath url, such as ids, are strings in JSON.
     own_types = "transform(type, code -> IF(contains(code, '/'), 'string', code))"

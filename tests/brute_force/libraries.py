@@ -48,7 +48,8 @@ def resolved_sets(resources):
     def selected(clause, trail):
         parts = [codes(url, trail) for url in listed(clause, "valueSet")]
         if concepts := listed(clause, "concept"):
-            parts.append({(member(clause, "system", str), member(c, "code", str)) for c in concepts})
+            system = member(clause, "system", str)
+            parts.append({(system, member(concept, "code", str)) for concept in concepts})
         if listed(clause, "filter") or not parts:
             raise Unresolved
         return set.intersection(*parts)

@@ -448,7 +448,7 @@ class Record:
 
     def errors(self):
         """Each resource that measures can't judge, with each of its problems."""
-        crowded = [stay["order"] for stay in self.inpatient_stays() if len(self.ed_visits(stay)) > 1]
+        crowded = [e["order"] for e in self.inpatient_stays() if len(self.ed_visits(e)) > 1]
         for resource in self.resources:
             problems = {"several_principal_diagnoses"} if self.principal(resource)[0] > 1 else set()
             if resource["resource_type"] == "Encounter" and resource["order"] in crowded:

@@ -20,6 +20,7 @@ from cohortflow.sources.folders import list_files
 from tests.support import assert_same_rows, documents_of, nested, written_as
 
 PATIENT = '{"resourceType":"Patient","id":"p"%s}'
+JSON_PARTS = [*'[]{},: \n"\\', '"a"', '"a":', "0", "-1.5e3", "null"]
 
 
 @pytest.mark.parametrize("depths", [[1, 7, 8, 9, 64, 65, 66, 332], [333, 400, 5000]])
@@ -53,7 +54,7 @@ def test_a_resource_too_large_for_a_variant_keeps_its_columns_and_its_text(monke
 
 
 def test_nothing_may_follow_the_one_object(spark):
-    tails = [',"end-of-document-7c1f4e0a"', ',"x"]', "]", ",1", "{}", " x", "\x00"]
+    tails = [',"end-of-document"', ',"x"]', "]", ",1", "{}", " x", "\x00"]
     texts = [root + tail for root in (PATIENT % "", nested(PATIENT % "", 1)) for tail in tails]
     outcomes = parse_patient_files(documents_of(spark, texts)).select("outcome")
     assert_same_rows(outcomes, [["unreadable"]] * len(texts))
@@ -73,7 +74,7 @@ def test_every_value_comes_back_as_it_was_written(spark):
 
 
 @settings(deadline=None, database=None, max_examples=2000)
-@given(st.lists(st.sampled_from([*'[]{},: \n"\\', '"a"', '"a":', "0", "-1.5e3", "null"]), max_size=12))
+@given(st.lists(st.sampled_from(JSON_PARTS), max_size=12))
 def test_the_exact_reader_accepts_just_what_is_json(parts):
     def read(load):
         try:

@@ -188,12 +188,15 @@ def test_plain_spark_finds_the_current_report_after_a_rerun(spark, run, tmp_path
     for title in ("Before", "After"):
         measure = replace(SEXES, definitions=(Value("sex", "gender", title=title),))
         replace(run, text_report=True).evaluate(measure)
-    current = spark.read.text(f"{tmp_path}/sexes/report/LATEST").first().value
-    text = "".join(row.value for row in spark.read.text(f"{tmp_path}/sexes/report/{current}").collect())
+    report = f"{tmp_path}/sexes/report"
+    current = spark.read.text(f"{report}/LATEST").first().value
+    text = "".join(row.value for row in spark.read.text(f"{report}/{current}").collect())
     assert "After: " in text and "Before: " not in text
 
 
-def test_a_strict_run_names_a_faulty_file_and_publishes_nothing(spark, odd_dir, brute_force, tmp_path):
+def test_a_strict_run_names_a_faulty_file_and_publishes_nothing(
+    spark, odd_dir, brute_force, tmp_path
+):
     inputs = patient_files_in(odd_dir), valuesets_in(odd_dir)
     errors = list(EXPECTED["file_evaluation_errors"](brute_force(odd_dir)))
     with pytest.raises(EvaluationError, match=min(path for path, *_ in errors)):

@@ -98,7 +98,8 @@ def test_a_broken_library_is_refused(spark, tiny_dir, version, message):
 
 
 def retrieve(kind, *names):
-    return {"op": "retrieve", "type": kind} | ({"sets": [VALUESET + n for n in names]} if names else {})
+    sets = {"sets": [VALUESET + name for name in names]} if names else {}
+    return {"op": "retrieve", "type": kind} | sets
 
 
 TYPES = "Encounter Condition Procedure ServiceRequest Coverage Location Patient".split()

@@ -194,7 +194,8 @@ def test_a_semi_join_keeps_the_same_rows_however_it_searches(spark, reach, decid
             return False
         return not reach or a[3] and b[3] and a[4] + reach[0] <= b[3] and b[4] <= a[3] + reach[1]
 
-    df = spark.createDataFrame(rows, "id int, subject_key int, kind string, lo long, hi long, value int")
+    schema = "id int, subject_key int, kind string, lo long, hi long, value int"
+    df = spark.createDataFrame(rows, schema).coalesce(1)
     band = reach and Band(Moment("lo", "hi"), Moment("lo", "hi"), *reach)
     kept = semi_join(df, df, lambda a, b: F.abs(a.value - b.value) > 12, ["kind"], band, decided_by)
     assert_same_rows(kept, [a for a in rows if any(related(a, b) for b in rows)])

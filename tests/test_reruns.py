@@ -33,7 +33,12 @@ AT_FIRST = {
 
 @pytest.mark.parametrize(
     "name",
-    ["upsert_resource_store", "upsert_screening_results", "multi_measure_job", "late_data_restatement"],
+    [
+        "upsert_resource_store",
+        "upsert_screening_results",
+        "multi_measure_job",
+        "late_data_restatement",
+    ],
 )
 def test_a_rerun_equals_a_fresh_run(spark, tiny_dir, brute_force, tmp_path, name):
     def run(changes):

@@ -122,7 +122,8 @@ def test_every_code_written_as_plain_text_is_found_in_the_sample(spark, sample_d
 
 
 def test_bundles_are_checked_around_their_resources(spark):
-    inner = {"resourceType": "Bundle", "id": "inner", "entry": [{"resource": SOUND}, {"resource": 7}]}
+    entries = [{"resource": SOUND}, {"resource": 7}]
+    inner = {"resourceType": "Bundle", "id": "inner", "entry": entries}
     outer = {"resourceType": "Bundle", "type": "pile", "entry": [{"url": "x", "resource": inner}]}
     with_repeat = json.dumps(outer).replace('"pile"', '"batch", "type": "pile"')
     found = schema_problems(documents_of(spark, [outer, with_repeat]), built_in_elements(spark))
