@@ -2,7 +2,6 @@
 
 import json
 import re
-import uuid
 from collections import Counter
 from contextlib import contextmanager
 from decimal import Decimal
@@ -92,24 +91,26 @@ def before_each_write(inspect):
         yield
 
 
-def largest_shuffle_read(spark, action):
-    """Run an action, and return the most rows that any one of its tasks read from a shuffle."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
+def largest_shuffle_read(spark, action, folder):
+    """The most rows that any task of an action reads from a shuffle, by an event log of it."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "action",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        conf.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    log.start()
+    context.addSparkListener(log)
     try:
         action()
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store, most = context.statusTracker(), context._jsc.sc().statusStore(), 0
-    for job in tracker.getJobIdsForGroup(group):
-        for stage in tracker.getJobInfo(job).stageIds:
-            tasks = store.taskList(stage, 0, 10_000)
-            for number in range(tasks.size()):
-                metrics = tasks.apply(number).taskMetrics()
-                if metrics.isDefined():
-                    most = max(most, metrics.get().shuffleReadMetrics().recordsRead())
-    return most
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    reads = re.findall(r'"Total Records Read":(\d+)', (folder / "action").read_text())
+    return max(map(int, reads))
 
 
 @contextmanager

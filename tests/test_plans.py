@@ -149,21 +149,21 @@ def ticks_with_a_greater(ticks):
 HOT = SMALL_SKEW | {
     "spark.sql.shuffle.partitions": 32,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.5,
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8KB",
 }
 
 
 @pytest.mark.parametrize("join", [latest_tick, ticks_within, ticks_with_a_greater])
-def test_no_task_gets_all_rows_of_a_subject_with_one_placeholder_time(spark, join):
+def test_no_task_gets_all_rows_of_a_subject_with_one_placeholder_time(spark, tmp_path, join):
     ticks = spark.range(30_000, numPartitions=8).selectExpr(
         "IF(id % 3 = 0, 0, id) AS subject_key", "IF(id % 3 = 0, 0, id) AS time", "id"
     )
     with settings(spark, HOT):
-        assert 0 < largest_shuffle_read(spark, lambda: join(ticks).toArrow()) < 10_000
+        assert 0 < largest_shuffle_read(spark, lambda: join(ticks).toArrow(), tmp_path) < 10_000
 
 
-def test_no_task_gets_all_references_to_one_id(spark, tiny_dir):
+def test_no_task_gets_all_references_to_one_id(spark, tiny_dir, tmp_path):
     def naming(kind):
         return f"array(named_struct('reference', concat('{kind}/', IF(id % 3 = 0, 1, id))))"
 
@@ -176,7 +176,8 @@ def test_no_task_gets_all_references_to_one_id(spark, tiny_dir):
         lambda rows: encounters if "diagnoses" in rows.columns else rows
     )
     with settings(spark, HOT):
-        assert 0 < largest_shuffle_read(spark, reference_integrity(store).collect) < 10_000
+        audit = reference_integrity(store)
+        assert 0 < largest_shuffle_read(spark, audit.collect, tmp_path) < 10_000
 
 
 @pytest.mark.parametrize("decided_by", [None, "value"])
