@@ -21,7 +21,10 @@ from cohortflow.plans.definitions import BIRTH
 from cohortflow.sources.store import IDENTITY, ClinicalStore
 from cohortflow.storage import materialize, publish
 
-_TRAIT_BUCKETS = 1 << 14
+_TRAIT_BUCKETS = 1 << 10
+# Errors in log days count squared up to here, and in proportion beyond.
+_HUBER_LIMIT = 0.25
+_REWEIGHTINGS = 2
 
 
 def run_length_of_stay_model(
@@ -45,11 +48,10 @@ def run_length_of_stay_model(
     stages = [
         HashingTF(inputCol="traits", outputCol="has_trait", numFeatures=_TRAIT_BUCKETS),
         VectorAssembler(inputCols=["has_trait", "age"], outputCol="features"),
-        LinearRegression(
-            loss="huber", weightCol="weight", regParam=0.01, standardization=False, maxIter=40
-        ),
+        LinearRegression(weightCol="weight", regParam=0.01, standardization=False, solver="normal"),
     ]
-    model = fit_and_save(Pipeline(stages=stages), training, output)
+    pipeline = Pipeline(stages=stages)
+    model = fit_and_save(pipeline, _with_robust_weights(pipeline, training), output)
 
     predicted = model.transform(stays.where("ends_in_period")).selectExpr(
         "subject_key",
@@ -67,6 +69,16 @@ def run_length_of_stay_model(
     return ModelRun(scores, publish(metrics, f"{output}/metrics"))
 
 
+def _with_robust_weights(pipeline: Pipeline, examples: DataFrame) -> DataFrame:
+    """Weigh examples down by their error in turn, which takes least squares to Huber's loss."""
+    factor = F.expr(f"{_HUBER_LIMIT} / greatest(abs(label - prediction), {_HUBER_LIMIT})")
+    weighted = examples
+    for _ in range(_REWEIGHTINGS):
+        predicted = pipeline.fit(weighted).transform(examples)
+        weighted = predicted.withColumn("weight", F.col("weight") * factor).select(examples.columns)
+    return weighted
+
+
 def _case_mix(store: ClinicalStore, period: MeasurementPeriod) -> DataFrame:
     """Each stay's `traits`, which are gender and the sets of type and diagnosis, and its `age`.
 
