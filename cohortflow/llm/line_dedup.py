@@ -11,7 +11,15 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.columns import bind, document_key, spare_name, stripped, with_fields
+from cohortflow.llm.columns import (
+    bind,
+    document_key,
+    probably_among,
+    spare_name,
+    stripped,
+    with_fields,
+)
+from cohortflow.session import split_hot_keys
 from cohortflow.storage import materialize
 
 _STANDARD_ERRORS = 6
@@ -36,6 +44,7 @@ def remove_boilerplate(
     lines always stay. A null text stays null and has no lines. All null sites are one site, and a
     null id sorts last. Repeated rows get equal results and add no site. No rows give no rows.
     """
+    split_hot_keys(docs.sparkSession)
     occurrences = materialize(_occurrences(docs, doc_id, text, site))
     hits = occurrences.join(_widespread(occurrences, min_sites, log2_registers), "line_hash")
     if keep_first:
@@ -98,8 +107,9 @@ def _widespread(occurrences: DataFrame, min_sites: int, log2_registers: int) ->
         .withColumn("exact", F.col("sites") <= min_sites + margin)
     )
     doubtful = estimates.where("exact").drop("sites")
+    # Counting comes before the join, so that no shuffle carries every copy of a common line.
     counted = (
-        occurrences.join(doubtful, "line_hash", "left_semi")
+        probably_among(occurrences, doubtful, "line_hash")
         .groupBy("line_hash")
         .agg(F.count_distinct("site").alias("sites"))
         .where(F.col("sites") >= min_sites)
