@@ -74,6 +74,11 @@ class Terminology:
         if unusable := sorted(url for url in urls if defined[url] is None):
             raise UnresolvedValueSetError(f"unresolved value sets: {', '.join(unusable)}")
 
+    @property
+    def is_small(self) -> bool:
+        """Whether all sets together are within the inline limit, and so are held in memory."""
+        return self._all_sets is not None
+
     @property
     def has_unresolved(self) -> bool:
         if self._all_sets is None:
@@ -83,7 +88,11 @@ class Terminology:
     @property
     def fingerprint(self) -> str:
         """A short text that changes with any code, with the vocabulary and with the aliases."""
-        settings = repr((fingerprint(self.codes), self.vocabulary, self.system_aliases))
+        if self._all_sets is None:
+            codes = fingerprint(self.codes)
+        else:
+            codes = sorted((url, c) for url, own in self._all_sets.items() for c in own or ())
+        settings = repr((codes, self.vocabulary, self.system_aliases))
         return hashlib.sha256(settings.encode()).hexdigest()[:16]
 
     def has_code(self, concept: Concept | str, *codes: str | Code) -> Column:

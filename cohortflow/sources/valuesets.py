@@ -15,7 +15,7 @@ from cohortflow.operators.terminology import INLINE_LIMIT, Terminology
 from cohortflow.sources.bundles import explode_resources, parse_documents
 from cohortflow.sources.datatypes import BOOLEAN, STRING, ListOf, Record
 from cohortflow.sources.documents import is_table, read_documents
-from cohortflow.storage import OutputTable, materialize, scratch_folder
+from cohortflow.storage import OutputTable, file_stamps, materialize, scratch_folder
 from cohortflow.vocabulary import EXAMPLE, Vocabulary
 
 _CLAUSES = ListOf(
@@ -31,6 +31,8 @@ _VALUESET = Record(
 )
 _CODE = ["valueset_url", "code_system", "code"]
 
+_last_read: dict[tuple, Terminology] = {}
+
 
 def read_terminology(
     spark: SparkSession,
@@ -43,9 +45,15 @@ def read_terminology(
 
     A clause that names neither codes nor sets is passed over. If `only` some sets will be asked
     for, no more imports are followed than those need. A single path may also be the output of a job
-    in `jobs.valuesets`, whose tables are then used.
+    in `jobs.valuesets`, whose tables are then used. The last small table of plain lists is kept, and
+    is read again only once its files have changed.
     """
-    if isinstance(paths, str) and not is_table(paths):
+    key = None
+    if isinstance(paths, str) and is_table(paths):
+        key = (spark, file_stamps(spark, paths), repr(vocabulary), inline_limit)
+        if known := _last_read.get(key):
+            return known
+    elif isinstance(paths, str):
         codes, sets = (OutputTable(spark, f"{paths}/{name}") for name in ("codes", "sets"))
         if codes.last():
             written = union_all(table.latest() for table in (codes, sets) if table.last())
@@ -58,10 +66,13 @@ def read_terminology(
     # Most terminologies only list codes, and need no more than this one pass.
     outcome = F.expr("IF(imports OR excludes OR fault IS NOT NULL, 'unresolved', NULL)")
     listed = Terminology(terms.withColumn("outcome", outcome), vocabulary, inline_limit)
-    if not listed.has_unresolved:
-        return listed
-    resolved = resolve(terms, until={vocabulary.valueset_url(name) for name in only})
-    return Terminology(resolved, vocabulary, inline_limit)
+    if listed.has_unresolved:
+        resolved = resolve(terms, until={vocabulary.valueset_url(name) for name in only})
+        return Terminology(resolved, vocabulary, inline_limit)
+    if key and listed.is_small:
+        _last_read.clear()
+        _last_read[key] = listed
+    return listed
 
 
 def read_valueset_files(

@@ -69,9 +69,15 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     filesystem, path = _hadoop_path(spark, pattern)
     if not (found := filesystem.globStatus(path)):
         return []
-    # Joined in the JVM, any number of paths takes one call to fetch.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
-    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
+    return _as_texts(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))
+
+
+def file_stamps(spark: SparkSession, pattern: str) -> tuple[str, ...]:
+    """The path, size and modification time of everything at or under a glob pattern."""
+    filesystem, path = _hadoop_path(spark, pattern)
+    if not (found := filesystem.globStatus(path)):
+        return ()
+    return *_as_texts(spark, found), *file_stamps(spark, f"{pattern}/*")
 
 
 def arrow_filesystem(location: str) -> tuple[FileSystem, str]:
@@ -224,6 +230,11 @@ def _as_commits(folders: list[str]) -> list[Commit]:
     return sorted(Commit(int(name[1]), name[2], folder) for folder, name in names if name)
 
 
+def _as_texts(spark: SparkSession, java_array) -> list[str]:
+    """Joined in the JVM, any number of elements takes one call to fetch."""
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(java_array).mkString("\0").split("\0"))
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     filesystem, file = _hadoop_path(spark, path)
     with closing(filesystem.create(file)) as stream:

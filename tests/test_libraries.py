@@ -80,6 +80,14 @@ def test_sets_are_resolved_or_reported_and_measures_can_tell(spark, set_files, t
             terminology.require("x:absent")
 
 
+def test_a_table_of_value_sets_is_read_again_only_after_a_change(spark, tmp_path):
+    path = f"{tmp_path}/sets.parquet"
+    documents_of(spark, [valueset("first", clause("a"))]).write.parquet(path)
+    assert read_terminology(spark, path) is read_terminology(spark, path)
+    documents_of(spark, [valueset("second", clause("b"))]).write.parquet(path, mode="append")
+    read_terminology(spark, path).require("x:first", "x:second")
+
+
 def test_a_plain_load_keeps_empty_sets_and_marks_those_it_cannot_give(spark, set_files, tmp_path):
     load_valuesets(spark, set_files, str(tmp_path))
     terminology = read_terminology(spark, str(tmp_path))
