@@ -18,6 +18,8 @@ _TOKEN = re.compile(
     )""",
     re.VERBOSE,
 )
+# No string can hold a raw line break, so dropping these changes only the layout.
+_LINE_BREAKS = re.compile(r"[\n\r][ \t\n\r]*")
 _LONGEST_NUMBER = 100
 _LONGEST_NAME = 10_000
 # A variant holds 128 MiB and 1,000 levels. These are the levels and the characters per string that
@@ -115,9 +117,9 @@ def string_of(value: JsonValue | None) -> str | None:
 def split_document(text: str, with_bundles: bool = False) -> dict | None:
     """A document's `root_type` and its `resources`, depth first; None if it is unreadable.
 
-    Each resource has its `depth` in Bundles, its `path`, its `source` text, and an `entry` around
-    it that fits into a variant. With `with_bundles`, Bundles are listed too, without their source
-    and with only the type of each of their resources.
+    Each resource has its `depth` in Bundles, its `path`, its `source` text on one line, and an
+    `entry` around it that fits into a variant. With `with_bundles`, Bundles are listed too, without
+    their source and with only the type of each of their resources.
     """
     try:
         root = load(text)
@@ -137,7 +139,7 @@ def split_document(text: str, with_bundles: bool = False) -> dict | None:
                     pending.append((own, depth + 1, f"{path}entry[{index}].resource."))
                     inner["resource"] = {"resourceType": inner["resource"]["resourceType"]}
         if with_bundles or not is_bundle:
-            source = "" if is_bundle else text[resource.start : resource.end]
+            source = "" if is_bundle else _LINE_BREAKS.sub("", text[resource.start : resource.end])
             found.append(dict(depth=depth, path=path, source=source, entry=_for_variant(entry)))
     return {"root_type": _type_of(root), "resources": found}
 

@@ -45,8 +45,8 @@ def read_terminology(
 
     A clause that names neither codes nor sets is passed over. If `only` some sets will be asked
     for, no more imports are followed than those need. A single path may also be the output of a job
-    in `jobs.valuesets`, whose tables are then used. The last small table of plain lists is kept, and
-    is read again only once its files have changed.
+    in `jobs.valuesets`, whose tables are then used. The last small table of plain lists is kept,
+    and is read again only once its files have changed.
     """
     key = None
     if isinstance(paths, str) and is_table(paths):

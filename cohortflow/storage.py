@@ -77,7 +77,8 @@ def file_stamps(spark: SparkSession, pattern: str) -> tuple[str, ...]:
     filesystem, path = _hadoop_path(spark, pattern)
     if not (found := filesystem.globStatus(path)):
         return ()
-    return *_as_texts(spark, found), *file_stamps(spark, f"{pattern}/*")
+    stamps = (re.sub(r"access_time=\d+", "", status) for status in _as_texts(spark, found))
+    return *stamps, *file_stamps(spark, f"{pattern}/*")
 
 
 def arrow_filesystem(location: str) -> tuple[FileSystem, str]:
