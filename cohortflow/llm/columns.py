@@ -55,6 +55,17 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return bind(values, scan)
 
 
+def count_below(ascending: Column, value: Column) -> Column:
+    """How many elements of a sorted array are less than a value, by binary search."""
+
+    def advance(count: Column, power: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(ascending, further - 1) < value, further).otherwise(count)
+
+    highest = F.log2(F.greatest(F.size(ascending), F.lit(1))).cast("int")
+    return F.aggregate(F.sequence(highest, F.lit(0)), F.lit(0), advance)
+
+
 def document_key(doc_id: str, text: str) -> Column:
     """A join key that is never null and sorts by id, nulls last. Only repeated rows share one."""
     return F.struct(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm.columns import (
     bind,
+    count_below,
     document_key,
     probably_among,
     running,
@@ -123,7 +124,7 @@ def sanitise(
         probably_among(postings, terms, "term")
         .join(terms, "term")
         .groupBy(key)
-        .agg(F.collect_set(F.struct(*terms.columns)).alias(flagged))
+        .agg(F.sort_array(F.collect_set(F.struct(*terms.columns))).alias(flagged))
     )
     marked = docs.withColumn(key, document_key(doc_id, text)).join(by_document, key, "left")
 
@@ -188,10 +189,11 @@ def _co_occurrences(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """Each term and entity with enough evidence: the documents `together` and `with_entity`."""
     reach = policy.context_chars
 
-    def mention(found: Column) -> Column:
+    def mention(found: Column, characters: Column) -> Column:
+        start, end = found["span"]["start"], found["span"]["end"]
         # The window's outermost characters may belong to a term that it cuts through.
-        before = F.right(F.concat(F.lit(" "), found["before"]), F.lit(reach + 1))
-        after = F.left(F.concat(found["after"], F.lit(" ")), F.lit(reach + 1))
+        before = _between(characters, start - reach - 1, start)
+        after = _between(characters, end, end + reach + 1)
         return F.struct(
             found["span"]["kind"].alias("entity_kind"),
             found["entity"].alias("entity"),
@@ -199,9 +201,15 @@ def _co_occurrences(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
             _terms(F.regexp_replace(after, rf"{_TERM}\z", "")).alias("after"),
         )
 
+    def in_context(entities: Column) -> Column:
+        def each(characters: Column) -> Column:
+            return F.transform(entities, lambda found: mention(found, characters))
+
+        return F.when(F.size(entities) > 0, bind(F.split("text", ""), each))
+
     mentions = materialize(
         texts.withColumn("row", F.monotonically_increasing_id())
-        .select("row", F.inline(F.transform(bind(F.col("text"), _entities), mention)))
+        .select("row", F.inline(bind(bind(F.col("text"), _entities), in_context)))
         .selectExpr(
             "row",
             "entity_kind",
@@ -237,18 +245,13 @@ def _distinct_terms(text: Column) -> Column:
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """Each match as `value`, with its `end` and the text `before` and `after`, up to the next."""
+    """Each match as `value`, with its `end`."""
 
     def located(values: Column, gaps: Column) -> Column:
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
         return F.transform(
             running(steps, operator.add),
-            lambda end, i: F.struct(
-                values[i].alias("value"),
-                end.alias("end"),
-                gaps[i].alias("before"),
-                gaps[i + 1].alias("after"),
-            ),
+            lambda end, i: F.struct(values[i].alias("value"), end.alias("end")),
         )
 
     return bind(
@@ -268,7 +271,7 @@ def _span(match: Column, order: int, kind: Column, replacement: Column) -> Colum
 
 
 def _entities(text: Column) -> Column:
-    """The valid matches in order: their `span`, the `entity` as a hash, `before` and `after`."""
+    """The valid matches in order: their `span`, and the `entity` as a hash."""
 
     def of_kind(order: int, name: str) -> Column:
         kind, tag = _KINDS[name], f"[{name.upper()}]"
@@ -277,8 +280,6 @@ def _entities(text: Column) -> Column:
             lambda match: F.struct(
                 _span(match, order, F.lit(name), F.lit(tag)).alias("span"),
                 F.xxhash64(kind.canonical(match["value"])).alias("entity"),
-                match["before"].alias("before"),
-                match["after"].alias("after"),
             ),
         )
 
@@ -287,14 +288,14 @@ def _entities(text: Column) -> Column:
 
 
 def _term_spans(text: Column, flagged: Column) -> Column:
-    """Where a document's flagged terms stand."""
+    """Where a document's flagged terms stand. They are sorted, and may be all of its terms."""
 
     def span(match: Column, terms: Column) -> Column:
-        place = F.array_position(terms, F.lower(match["value"])).cast("int")
+        folded = F.lower(match["value"])
         return bind(
-            F.get(flagged, place - 1),
+            F.get(flagged, count_below(terms, folded)),
             lambda term: F.when(
-                term.isNotNull(), _span(match, len(_KINDS), term["kind"], term["replacement"])
+                term["term"] == folded, _span(match, len(_KINDS), term["kind"], term["replacement"])
             ),
         )
 
@@ -324,17 +325,24 @@ def _reached(spans: Column) -> Column:
     return running(F.array_prepend(spans["end"], 0), F.greatest)
 
 
-def _masked(text: Column, spans: Column) -> Column:
-    """The text with its spans replaced.
+def _between(characters: Column, start: Column, end: Column) -> Column:
+    """The part of a text, given as its characters, that lies from `start` to before `end`.
 
-    A substring walks the text from its start each time, so it is cut into characters once instead.
+    Places outside the text read as spaces. Unlike a substring or a slice, this takes no longer for
+    a part of a long text than for one of a short text.
     """
+    places = F.sequence(start, end - 1)
+    picked = F.transform(places, lambda place: F.coalesce(F.get(characters, place), F.lit(" ")))
+    return F.concat_ws("", F.when(start < end, picked))
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """The text with its spans replaced."""
 
     def pieces(characters: Column, reached: Column) -> Column:
         def gap_and_tag(start: Column, i: Column) -> Column:
             span = F.get(spans, i)
-            length = F.coalesce(span["start"], F.size(characters)) - start
-            gap = F.slice(characters, start + 1, F.greatest(length, F.lit(0)))
+            gap = _between(characters, start, F.coalesce(span["start"], F.size(characters)))
             return F.concat_ws("", gap, F.when(span["end"] > start, span["replacement"]))
 
         return F.concat_ws("", F.transform(reached, gap_and_tag))

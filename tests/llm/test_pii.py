@@ -114,5 +114,21 @@ def test_terms_are_removed_or_generalised_and_copies_are_no_evidence(corpus):
     assert all(each.sanitised_text == each.text for each in found[52:])
 
 
+def test_context_reaches_past_other_numbers_and_ends_at_its_limit(spark):
+    def mention(i):
+        near = f"Quillon, aged 42, paid{i}: 4111 1111 1111 1111 then{i} in 2019 at Harbour"
+        return f"Earlier{' ' * 100}{near}{' ' * 100}later"
+
+    docs = texts(spark, *map(mention, range(5)), *(prose(seed, 20) for seed in range(40)))
+    found = {term.term for term in revealing_terms(docs).collect()}
+    assert found >= {"quillon", "harbour"} and not found & {"earlier", "later"}
+
+
+def test_a_text_of_nothing_but_identifiers_loses_them_all(spark):
+    keys = " ".join(f"k{number:020d}" for number in range(50_000))
+    found = sanitise(texts(spark, f"a {keys} zone")).selectExpr("size(spans)", "sanitised_text")
+    assert tuple(found.first()) == (50_000, f"a{' ' * 50_001}zone")
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert sanitise(frame(spark, [])).isEmpty()
