@@ -4,6 +4,7 @@ Tasks stream archives to and from shared storage, one record at a time. Folders
 system that both Spark and Arrow can open.
 """
 
+import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -124,7 +125,7 @@ def read_archives(spark: SparkSession, path: str, strict: bool = False) -> DataF
         rows, size = [], 0
         for archive in (name for batch in batches for name in batch[0].to_pylist()):
             filesystem, name = arrow_filesystem(archive)
-            with filesystem.open_input_stream(name, None, _BUFFER_BYTES) as stream:
+            with io.BufferedReader(filesystem.open_input_file(name), _BUFFER_BYTES) as stream:
                 for offset, headers, payload, problem in read_records(stream):
                     if strict and problem:
                         raise ValueError(f"{problem} at byte {offset} of {archive}")

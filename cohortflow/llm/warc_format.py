@@ -2,12 +2,15 @@
 
 import base64
 import hashlib
+import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 _GZIP = 16 + zlib.MAX_WBITS
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_RECORD_START = b"WARC/"
 _READ_BYTES = 1 << 14
 _INFLATE_BYTES = 1 << 20
 _MAX_HEADER_BYTES = 1 << 24
@@ -47,8 +50,9 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
     """Read an archive from front to back, holding one record at a time.
 
     A record with a bad header, length or digest has that as its `problem`, and reading goes on at
-    the next member. After broken compression nothing tells where that is, so a last record with
-    the problem "bad_gzip" or "truncated" stands for the rest of the archive.
+    the next member. After broken compression nothing tells where that is, so it is searched for,
+    which is the only time that the stream has to seek. One record with the problem "bad_gzip" or
+    "truncated" stands for the bytes in between.
     """
     members = _Members(stream)
     while members.has_more():
@@ -57,7 +61,7 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
             content = _framed(members.inflate())
         except (zlib.error, EOFError) as error:
             yield Record(offset, {}, None, "truncated" if type(error) is EOFError else "bad_gzip")
-            return
+            members.resume_after(offset)
         except _Malformed as error:
             yield Record(offset, {}, None, str(error))
         else:
@@ -90,6 +94,29 @@ class _Members:
             self._pending = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
             yield piece
 
+    def resume_after(self, offset: int) -> None:
+        """Go to the first member past an offset that starts like a record, or else to the end."""
+        start = offset + 1
+        while len(block := self._read_at(start)) >= len(_GZIP_MAGIC):
+            if _starts_record(block):
+                return
+            found = block.find(_GZIP_MAGIC, 1)
+            start += found if found > 0 else len(block) - len(_GZIP_MAGIC) + 1
+        self._pending = b""
+
+    def _read_at(self, offset: int) -> bytes:
+        self._stream.seek(offset - self._read, io.SEEK_CUR)
+        self._pending, self._read = b"", offset
+        self.has_more()
+        return self._pending
+
+
+def _starts_record(block: bytes) -> bool:
+    try:
+        return zlib.decompressobj(_GZIP).decompress(block, len(_RECORD_START)) == _RECORD_START
+    except zlib.error:
+        return False
+
 
 def _framed(pieces: Iterable[bytes]) -> tuple[dict[str, str], bytes]:
     """A member's headers and block. It is read to its end, but no more is kept than it declares."""

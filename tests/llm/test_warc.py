@@ -105,10 +105,30 @@ def test_a_bad_record_is_reported_and_the_next_one_read(damaged, problem):
     assert problems(record() + damaged + record()) == [None, problem, None]
 
 
-def test_broken_compression_ends_an_archive_with_a_report():
+def test_broken_compression_is_reported_and_the_next_member_found():
     assert problems(record() + record()[:-3]) == [None, "truncated"]
-    assert problems(record() + b"not gzip" + record()) == [None, "bad_gzip"]
+    assert problems(record() + b"not gzip" + record()) == [None, "bad_gzip", None]
+    assert problems(b"x" + gzip.compress(b"no record") + record()) == ["bad_gzip", None]
     assert problems(b"") == []
+    for junk in range(2**14 - 4, 2**14 + 4):
+        assert problems(bytes(junk) + record()) == ["bad_gzip", None]
+
+
+def test_damage_anywhere_in_a_member_costs_no_other_record():
+    member = record(random.Random(0).randbytes(200))
+    for place in range(len(member)):
+        flipped = member[:place] + bytes([member[place] ^ 0xFF]) + member[place + 1 :]
+        for damaged in (flipped, member[:place]):
+            archive = io.BytesIO(record(b"first") + damaged + record(b"next") + record(b"last"))
+            intact = [found.payload for found in read_records(archive) if not found.problem]
+            assert [intact[0], *intact[-2:]] == [b"first", b"next", b"last"]
+
+
+def test_a_task_reads_on_behind_a_damaged_stretch(spark, tmp_path):
+    cut = record(random.Random(0).randbytes(3_000_000))[:-1000]
+    (tmp_path / "damaged.warc.gz").write_bytes(cut + record(b"last"))
+    found = read_archives(spark, str(tmp_path)).select("offset", "payload", "problem")
+    assert_same_rows(found, [(0, None, "truncated"), (len(cut), b"last", None)])
 
 
 def test_other_writers_conventions_are_read_and_offsets_lead_to_records():
