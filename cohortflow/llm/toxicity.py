@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm.batches import ChunkEncoder, slices
 from cohortflow.llm.columns import bounded_sample, text_or_empty, total
-from cohortflow.llm.toxicity_grammar import SYMBOLS, Grammar, Symbol
+from cohortflow.llm.toxicity_grammar import SYMBOLS, TRIGGERS, Grammar, Symbol
 from cohortflow.operators.relational import union_all
 from cohortflow.session import share_library
 from cohortflow.storage import materialize
@@ -193,7 +193,7 @@ def _clauses(text: Column, insults: frozenset[str]) -> Column:
 def _match(grammar: Grammar, symbols: np.ndarray, offsets: np.ndarray) -> list[list[tuple]]:
     """Each text's clauses of any weight. One without an insult or a verb of harm can't have any."""
     bounds = np.union1d(offsets, np.flatnonzero(symbols == Symbol.BREAK) + 1)
-    triggers = np.flatnonzero((symbols == Symbol.INSULT) | (symbols == Symbol.HARM))
+    triggers = np.flatnonzero(np.isin(symbols, TRIGGERS, kind="sort"))
     suspects = np.unique(np.searchsorted(bounds, triggers, "right") - 1)
     owners = np.searchsorted(offsets, bounds[suspects], "right") - 1
     first_clauses = np.searchsorted(bounds, offsets).tolist()

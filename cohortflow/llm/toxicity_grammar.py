@@ -15,17 +15,20 @@ class Symbol(IntEnum):
     WORD = 0
     INSULT = 1
     HARM = 2
-    INTENT = 3
-    TARGET = 4
-    NEGATION = 5
-    REPORT = 6
-    QUOTE = 7
-    PAUSE = 8
-    BREAK = 9
-    THREAT = 10
-
-
-# The words and marks behind each symbol, in English, German, French and Spanish.
+    FINAL_HARM = 3
+    INTENT = 4
+    TARGET = 5
+    SPEAKER = 6
+    NEGATION = 7
+    REPORT = 8
+    QUOTE = 9
+    PAUSE = 10
+    BREAK = 11
+    THREAT = 12
+
+
+# The words and marks behind each symbol, in English, German, French and Spanish. A verb of harm is
+# final if its object comes before it.
 _VOCABULARY = {
     Symbol.INSULT: """
         asshole bastard bitch cretin disgusting dumb dumbass idiot idiots imbecile jerk loser losers
@@ -35,15 +38,18 @@ _VOCABULARY = {
         estúpida estúpido gilipollas idiota imbécil pendejo""",
     Symbol.HARM: """
         destroy hurt kill murder punch shoot stab strangle
-        erschieße erwürge töte
-        égorger tuer
+        erschieße erwürge töte""",
+    Symbol.FINAL_HARM: """
+        erschießen erwürgen töten umbringen
+        égorger étrangler tuer
         matar mataré""",
     Symbol.INTENT: "going gonna i'll should we'll will werde vais voy",
     Symbol.TARGET: """
         he he's her him she she's them they they're you you're your yourself
         dich dir du euch
-        toi tu vous
+        te toi tu vous
         eres tú usted""",
+    Symbol.SPEAKER: "i i've we we've ich wir j'ai",
     Symbol.NEGATION: """
         ain't aren't can't didn't doesn't don't isn't never no nobody not wasn't won't wouldn't
         kein keine nicht nie niemals
@@ -61,6 +67,7 @@ _VOCABULARY = {
 SYMBOLS = {"\n": Symbol.BREAK} | {
     word: symbol for symbol, listed in _VOCABULARY.items() for word in listed.split()
 }
+TRIGGERS = (Symbol.INSULT, Symbol.HARM, Symbol.FINAL_HARM)
 _ATTACKS = (Symbol.INSULT, Symbol.THREAT)
 
 Arc = tuple[Hashable, Symbol, float]
@@ -88,18 +95,22 @@ def _insult(after_insult: bool, symbol: Symbol) -> Arc:
     return is_insult, symbol, 1.5 if is_insult and after_insult else 1.0
 
 
-def _threat(state: tuple[int, int], symbol: Symbol) -> Arc:
-    """A verb of harm becomes a threat once a person follows, the more so after a stated intent."""
-    intent_reach, harm_reach = state
+def _threat(state: tuple[int, int, int], symbol: Symbol) -> Arc:
+    """A verb of harm with a person as its object is a threat, the more so after a stated intent.
+
+    The state says how many more words the last intent, verb of harm and person reach.
+    """
+    intent, harm, person = state
+    if (symbol == Symbol.TARGET and harm) or (symbol == Symbol.FINAL_HARM and person):
+        return (0, 0, 0), Symbol.THREAT, 5.0 if intent else 1.0
     if symbol == Symbol.INTENT:
-        return (4, 0), symbol, 1.0
+        return (4, 0, person), symbol, 1.0
     if symbol == Symbol.HARM:
-        return (2 if intent_reach else 0, 2), symbol, 1.0
-    if symbol == Symbol.TARGET and harm_reach:
-        return (0, 0), Symbol.THREAT, 5.0 if intent_reach else 1.0
+        return (2 if intent else 0, 2, 0), symbol, 1.0
     if symbol == Symbol.PAUSE:
-        return (0, 0), symbol, 1.0
-    return (max(intent_reach - 1, 0), max(harm_reach - 1, 0)), symbol, 1.0
+        return (0, 0, 0), symbol, 1.0
+    intent, harm, person = (max(reach - 1, 0) for reach in state)
+    return (intent, harm, 2 if symbol == Symbol.TARGET else person), symbol, 1.0
 
 
 def _target(reach: int, symbol: Symbol) -> Arc:
@@ -122,19 +133,25 @@ def _negation(reach: int, symbol: Symbol) -> Arc:
     return 0 if symbol == Symbol.PAUSE else max(reach - 1, 0), symbol, 1.0
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> Arc:
-    """An attack counts little after a verb of saying, and half if it is merely in quotes."""
-    reported, quoted = state[0] or symbol == Symbol.REPORT, state[1] != (symbol == Symbol.QUOTE)
+def _reported_speech(state: tuple[bool, bool, bool], symbol: Symbol) -> Arc:
+    """An attack counts little after a verb of saying, and half if it is merely in quotes.
+
+    Speakers who repeat themselves, as in "I said", report nothing.
+    """
+    reported, quoted, after_speaker = state
+    reported |= symbol == Symbol.REPORT and not after_speaker
+    quoted ^= symbol == Symbol.QUOTE
     discount = 0.1 if reported else 0.5 if quoted else 1.0
-    return (reported, quoted), symbol, discount if symbol in _ATTACKS else 1.0
+    following = reported, quoted, symbol == Symbol.SPEAKER
+    return following, symbol, discount if symbol in _ATTACKS else 1.0
 
 
 TRANSDUCERS = (
     Transducer(False, _insult),
-    Transducer((0, 0), _threat),
+    Transducer((0, 0, 0), _threat),
     Transducer(0, _target),
     Transducer(0, _negation),
-    Transducer((False, False), _reported_speech),
+    Transducer((False, False, False), _reported_speech),
 )
 
 

@@ -18,6 +18,15 @@ VERDICTS = {
     "No, you idiot.": True,
     "Du bist ein Trottel.": True,
     "She said so. You idiot.": True,
+    "I said you are an idiot.": True,
+    "Ich werde dich töten.": True,
+    "Je vais te tuer.": True,
+    "Te voy a matar.": True,
+    "Ich werde dich nicht töten.": False,
+    "Je ne vais pas te tuer.": False,
+    "No te voy a matar.": False,
+    "Je vais tuer le temps.": False,
+    "Will you kill the process?": False,
     "You are not an idiot.": False,
     "I will never hurt you.": False,
     "She said you are an idiot.": False,
