@@ -38,7 +38,7 @@ def tests_with_results(tests: DataFrame) -> DataFrame:
     return with_interval(valued, "effective").select(*IDENTITY, "effective", *TEST_KINDS)
 
 
-def pair_with_hpv(tests: DataFrame) -> DataFrame:
+def pair_with_hpv(tests: DataFrame, records_fit_a_task: bool = False) -> DataFrame:
     """The Pap tests among these, `cotested` if an HPV test starts within a day of their start."""
     return flag_nearby(
         tests,
@@ -47,6 +47,7 @@ def pair_with_hpv(tests: DataFrame) -> DataFrame:
         partner=F.col("is_hpv"),
         time=EFFECTIVE.start,
         tolerance=COTEST_TOLERANCE,
+        records_fit_a_task=records_fit_a_task,
     )
 
 
@@ -57,7 +58,7 @@ def pap_tests(store: ClinicalStore) -> DataFrame:
 
 def paired_pap_tests(store: ClinicalStore) -> DataFrame:
     """`pap_tests`, with `cotested`."""
-    return _with_age_test(store, pair_with_hpv(reported_tests(store)))
+    return _with_age_test(store, pair_with_hpv(reported_tests(store), store.records_fit_a_task))
 
 
 def reported_tests(store: ClinicalStore) -> DataFrame:

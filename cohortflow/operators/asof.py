@@ -183,15 +183,24 @@ def latest_before(
 
 
 def flag_nearby(
-    rows: DataFrame, name: str, *, keep: Column, partner: Column, time: Moment, tolerance: int
+    rows: DataFrame,
+    name: str,
+    *,
+    keep: Column,
+    partner: Column,
+    time: Moment,
+    tolerance: int,
+    records_fit_a_task: bool = False,
 ) -> DataFrame:
     """The rows that meet `keep`, flagged if a `partner` row lies within `tolerance` either way.
 
     Coarse times are near each other only if all their instants are. That holds when the partner
     ends by `time.lo + tolerance` and begins from `time.hi - tolerance`, so it is enough to look at
     the partner that begins last among those that have ended.
+
+    If every subject's rows are known to fit into one task, a single sort gives the same flags.
     """
-    found = look_back(
+    found = (sweep_back if records_fit_a_task else look_back)(
         rows,
         "_partner",
         keep=keep,

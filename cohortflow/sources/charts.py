@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cache, partial
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -212,6 +213,8 @@ class ChartStore(ClinicalStore):
     """A store of landed patient files. Nothing in it is shared between files, or repeated."""
 
     selection: Selection = WHOLE_FILES
+    # Each record was parsed from one row.
+    records_fit_a_task: ClassVar[bool] = True
 
     def retrieve(self, resource_type: str, *valuesets: str, **flags: SetNames) -> DataFrame:
         """Asking for what wasn't landed is an error; otherwise it would look like no evidence."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cache
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ class ClinicalStore:
     table: Callable[[str], DataFrame]
     load_terminology: Callable[[], Terminology]
     vocabulary: Vocabulary = EXAMPLE
+    records_fit_a_task: ClassVar[bool] = False
 
     @property
     def terminology(self) -> Terminology:

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from cohortflow import Moment, Span
 from cohortflow.functions.lists import only_element
-from cohortflow.functions.moments import HOUR, UNBOUNDED
-from cohortflow.operators.asof import asof_join
+from cohortflow.functions.moments import DAY, HOUR, UNBOUNDED
+from cohortflow.operators.asof import asof_join, flag_nearby
 from cohortflow.operators.graphs import link_groups, trace_roots
 from cohortflow.operators.intervals import collapse_intervals
 from cohortflow.operators.range_join import Within, aggregate_within
 from cohortflow.operators.ranking import with_row_index
 from cohortflow.operators.relational import only_row
 from cohortflow.operators.suffix_join import suffix_join
+from cohortflow.operators.times import with_moment
 from tests.support import assert_same_rows, settings
 
 INTERVALS = "subject_key int, id int, start bigint, end bigint"
@@ -182,3 +183,33 @@ def test_several_elements_give_null_or_fail_a_strict_run(spark):
     assert_same_rows(df.select(only_element("items")), [(None,), (None,), (1,), (None,)])
     with pytest.raises(PySparkException, match="at most one element"):
         df.select(only_element("items", strict=True)).collect()
+
+
+@pytest.mark.parametrize("records_fit_a_task", [False, True])
+def test_nearby_partners_are_flagged_with_or_without_a_join(spark, records_fit_a_task):
+    cases = [
+        ("2019-03-01T10:00:00Z", "2019-03-02T09:00:00Z", True),
+        ("2019-03-01T10:00:00Z", "2019-02-28T11:00:00Z", True),
+        ("2019-03-01T10:00:00Z", "2019-03-02T11:00:00Z", False),
+        ("2019-03-01", "2019-03-01", True),
+        ("2019-03-01", "2019-03", False),
+        ("2019-03-01", None, False),
+        (None, "2019-03-01", False),
+    ]
+    rows = [
+        (subject, asks, own if asks else other)
+        for subject, (own, other, _) in enumerate(cases)
+        for asks in (True, True, False, False)
+    ]
+    table = spark.createDataFrame(rows, "subject_key long, asks boolean, written string")
+    flagged = flag_nearby(
+        with_moment(table, "taken", "written"),
+        "paired",
+        keep=F.col("asks"),
+        partner=~F.col("asks"),
+        time=Moment.column("taken"),
+        tolerance=DAY,
+        records_fit_a_task=records_fit_a_task,
+    )
+    expected = [(subject, paired) for subject, (*_, paired) in enumerate(cases)]
+    assert_same_rows(flagged.select("subject_key", "paired"), expected * 2)
