@@ -78,11 +78,17 @@ class MeasureRun:
             selection |= quality.CHECKED
         landed = land_charts(spread(documents), selection, terminology)
         store = landed.as_store(terminology)
-        # The file reports come first, since a resumed run skips them once all results exist.
-        report_files(landed.files, self.output)
+        # The file reports come before any results, since a resumed run skips them once those exist.
+        planning = (partial(self._plan, store, measure) for measure in pending)
+        _, *planned = run_together(
+            self.spark, [partial(report_files, landed.files, self.output), *planning]
+        )
         if self.strict:
             self._write_errors(store)
-        writes = {m.name: partial(self._write, store, m, labels[m.name]) for m in pending}
+        writes = {
+            measure.name: partial(self._write, store, measure, rows, labels[measure.name])
+            for measure, rows in zip(pending, planned)
+        }
         return results | dict(zip(writes, run_together(self.spark, list(writes.values()))))
 
     def find_errors(self) -> DataFrame:
@@ -99,13 +105,15 @@ class MeasureRun:
             quality.require_no_errors(errors, "file_path")
         return errors
 
-    def _write(self, store: ChartStore, measure: Measure, label: str) -> DataFrame:
+    def _plan(self, store: ChartStore, measure: Measure) -> DataFrame:
+        return evaluate(store, measure.definitions, self.period, keep=FILE_COLUMNS, with_items=True)
+
+    def _write(
+        self, store: ChartStore, measure: Measure, results: DataFrame, label: str
+    ) -> DataFrame:
         for name, check in measure.checks.items():
             found = check(store, self.period).withColumnRenamed("subject_key", "file_path")
             self._table(measure, name).commit(found, label)
-        results = evaluate(
-            store, measure.definitions, self.period, keep=FILE_COLUMNS, with_items=True
-        )
         written = self._table(measure, "results").publish(results, label)
         if self.text_report:
             self._table(measure, "report", "text").commit(report_text(written, measure), label)
