@@ -23,8 +23,9 @@ class Symbol(IntEnum):
     REPORT = 8
     QUOTE = 9
     PAUSE = 10
-    BREAK = 11
-    THREAT = 12
+    CONTRAST = 11
+    BREAK = 12
+    THREAT = 13
 
 
 # The words and marks behind each symbol, in English, German, French and Spanish. A verb of harm is
@@ -61,7 +62,8 @@ _VOCABULARY = {
         déclaré dit traité
         dijo escribió llamó""",
     Symbol.QUOTE: '" “ ” „ « »',
-    Symbol.PAUSE: ", : but aber mais pero",
+    Symbol.PAUSE: ", :",
+    Symbol.CONTRAST: "but aber mais pero",
     Symbol.BREAK: ". ! ? ;",
 }
 SYMBOLS = {"\n": Symbol.BREAK} | {
@@ -69,6 +71,7 @@ SYMBOLS = {"\n": Symbol.BREAK} | {
 }
 TRIGGERS = (Symbol.INSULT, Symbol.HARM, Symbol.FINAL_HARM)
 _ATTACKS = (Symbol.INSULT, Symbol.THREAT)
+_PAUSES = (Symbol.PAUSE, Symbol.CONTRAST)
 
 Arc = tuple[Hashable, Symbol, float]
 
@@ -107,7 +110,7 @@ def _threat(state: tuple[int, int, int], symbol: Symbol) -> Arc:
         return (4, 0, person), symbol, 1.0
     if symbol == Symbol.HARM:
         return (2 if intent else 0, 2, 0), symbol, 1.0
-    if symbol == Symbol.PAUSE:
+    if symbol in _PAUSES:
         return (0, 0, 0), symbol, 1.0
     intent, harm, person = (max(reach - 1, 0) for reach in state)
     return (intent, harm, 2 if symbol == Symbol.TARGET else person), symbol, 1.0
@@ -130,17 +133,19 @@ def _negation(reach: int, symbol: Symbol) -> Arc:
         return reach, symbol, 0.05 if reach else 1.0
     if symbol in (Symbol.HARM, Symbol.INTENT):
         return reach, symbol, 1.0
-    return 0 if symbol == Symbol.PAUSE else max(reach - 1, 0), symbol, 1.0
+    return 0 if symbol in _PAUSES else max(reach - 1, 0), symbol, 1.0
 
 
 def _reported_speech(state: tuple[bool, bool, bool], symbol: Symbol) -> Arc:
     """An attack counts little after a verb of saying, and half if it is merely in quotes.
 
-    Speakers who repeat themselves, as in "I said", report nothing.
+    Speakers who repeat themselves, as in "I said", report nothing. A report ends with its
+    quotation, or at a "but" outside one.
     """
     reported, quoted, after_speaker = state
     reported |= symbol == Symbol.REPORT and not after_speaker
     quoted ^= symbol == Symbol.QUOTE
+    reported &= quoted or symbol not in (Symbol.QUOTE, Symbol.CONTRAST)
     discount = 0.1 if reported else 0.5 if quoted else 1.0
     following = reported, quoted, symbol == Symbol.SPEAKER
     return following, symbol, discount if symbol in _ATTACKS else 1.0

@@ -19,6 +19,10 @@ VERDICTS = {
     "Du bist ein Trottel.": True,
     "She said so. You idiot.": True,
     "I said you are an idiot.": True,
+    "She said “hello”, you idiot.": True,
+    "She said it was fine but I will kill you.": True,
+    "She said “fine, but you are an idiot”.": False,
+    "She called him “stupid” and “worthless”.": False,
     "Ich werde dich töten.": True,
     "Je vais te tuer.": True,
     "Te voy a matar.": True,
