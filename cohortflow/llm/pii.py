@@ -4,11 +4,10 @@ Patterns find the protected entities: e-mail and IP addresses, card and phone nu
 those is not enough if a name always stands beside the same address. Following C-sanitisation
 (Sánchez and Batet, 2016), the disclosure of an entity c by a term t is PMI(c; t) / IC(c): the
 share of the entity's information content that the term carries. It is 1 if the term never occurs
-without the entity. Probabilities are shares of all documents. Everything runs in built-in
+without the entity. Probabilities are shares of all distinct texts. Everything runs in built-in
 functions.
 """
 
-import math
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -26,6 +25,7 @@ from cohortflow.llm.columns import (
     text_or_empty,
     total,
     with_fields,
+    with_once,
 )
 from cohortflow.session import split_hot_keys
 from cohortflow.storage import materialize
@@ -40,8 +40,10 @@ class DisclosurePolicy:
 
     A term co-occurs with an entity if it stands within `context_chars` of it. It is generalised
     from a disclosure of `generalise_at`, and removed from `remove_at`. It must first have been seen
-    with the entity in `min_contexts` effectively different places: copies and near copies of one
-    passage are one observation, not thousands.
+    with the entity in `min_contexts` different contexts. Each text is one, however many copies it
+    has. A near copy, which shares `near_copy_share` of its word triples with shorter texts, joins
+    its original's group. A group is one context, or more as far as its texts have the entity
+    between different words. No group takes anything from the evidence of another.
 
     A run of 16 or more letters and digits, such as a key or an account number, identifies by
     itself. It is removed if its own information content reaches `identifier_bits`, or if just one
@@ -53,6 +55,7 @@ class DisclosurePolicy:
     min_contexts: float = 3.0
     context_chars: int = 100
     identifier_bits: float = 4.0
+    near_copy_share: float = 0.6
 
 
 def _digits(value: Column) -> Column:
@@ -152,10 +155,12 @@ def revealing_terms(
     """
     split_hot_keys(docs.sparkSession)
     texts = docs.select(text_or_empty(text).alias("text"))
-    corpus_size = max(texts.count(), 1)
+    texts = texts.withColumn("document", F.xxhash64("text"))
+    corpus_size = max(texts.select("document").distinct().count(), 1)
     pairs = materialize(_co_occurrences(texts, policy))
     frequencies = materialize(
-        texts.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
+        texts.distinct()
+        .select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
     )
@@ -208,10 +213,9 @@ def _co_occurrences(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         return F.when(F.size(entities) > 0, bind(F.split("text", ""), each))
 
     mentions = materialize(
-        texts.withColumn("row", F.monotonically_increasing_id())
-        .select("row", F.inline(bind(bind(F.col("text"), _entities), in_context)))
+        texts.select("document", F.inline(bind(bind(F.col("text"), _entities), in_context)))
         .selectExpr(
-            "row",
+            "document",
             "entity_kind",
             "entity",
             "xxhash64(try_element_at(before, -1), '|', get(after, 0)) AS place",
@@ -219,20 +223,66 @@ def _co_occurrences(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         )
     )
     entity = ["entity_kind", "entity"]
-    counts = mentions.groupBy(*entity).agg(F.count_distinct("row").alias("with_entity"))
-    frequent = materialize(counts.where(F.col("with_entity") >= math.floor(policy.min_contexts)))
-    # The effective number of places is their inverse Simpson index.
+    counts = mentions.groupBy(*entity).agg(F.count_distinct("document").alias("with_entity"))
+    frequent = materialize(counts.where(F.col("with_entity") >= policy.min_contexts))
+    holders = materialize(mentions.join(frequent, entity).select("document").distinct())
+    contexts = materialize(
+        probably_among(texts, holders, "document").distinct().join(holders, "document")
+    )
+    # A group's effective number of places is their inverse Simpson index, which is at least 1.
     places = F.pow(F.sum("count"), 2) / F.sum(F.pow("count", 2))
+    pair = [*entity, "with_entity", "term"]
     return (
         mentions.join(frequent, entity)
-        .select("row", *entity, "with_entity", "place", F.explode("terms").alias("term"))
-        .groupBy("row", *entity, "with_entity", "term")
+        .join(_originals(contexts, policy.near_copy_share), "document")
+        .withColumn("term", F.explode("terms"))
+        .groupBy("document", *pair, "original")
         .agg(F.min("place").alias("place"))
-        .groupBy(*entity, "with_entity", "term", "place")
+        .groupBy(*pair, "original", "place")
         .count()
-        .groupBy(*entity, "with_entity", "term")
+        .groupBy(*pair, "original")
         .agg(F.sum("count").alias("together"), places.alias("places"))
-        .where(F.col("places") >= policy.min_contexts)
+        .groupBy(*pair)
+        .agg(F.sum("together").alias("together"), F.sum("places").alias("contexts"))
+        .where(F.col("contexts") >= policy.min_contexts)
+    )
+
+
+def _originals(texts: DataFrame, near_copy_share: float) -> DataFrame:
+    """Each distinct `document` with its `original`, which is itself unless it is a near copy.
+
+    A word triple belongs to the shortest text that has it, on a tie to that of the lowest hash. A
+    near copy's original is the text from which it has the most triples.
+    """
+
+    def triples(terms: Column) -> Column:
+        def hashed(start: Column) -> Column:
+            return F.xxhash64(*(F.get(terms, start + step) for step in range(3)))
+
+        starts = F.sequence(F.lit(0), F.greatest(F.size(terms) - 3, F.lit(0)))
+        return F.array_distinct(F.transform(starts, hashed))
+
+    postings = with_once(texts, "triples", bind(_terms(F.col("text")), triples)).selectExpr(
+        "document", "size(triples) AS size", "triples"
+    )
+    postings = postings.select("document", "size", F.explode("triples").alias("triple"))
+    owners = materialize(
+        postings.groupBy("triple")
+        .agg(F.min(F.struct("size", "document")).alias("first"), F.count("*").alias("texts"))
+        .where("texts > 1")
+        .selectExpr("triple", "first.document AS owner")
+    )
+    near_copies = (
+        postings.join(owners, "triple")
+        .where("owner != document")
+        .groupBy("document", "size", "owner")
+        .count()
+        .groupBy("document", "size")
+        .agg(F.sum("count").alias("shared"), F.max(F.struct("count", "owner")).alias("most"))
+        .where(F.col("shared") >= near_copy_share * F.col("size"))
+    )
+    return texts.join(near_copies, "document", "left").selectExpr(
+        "document", "coalesce(most.owner, document) AS original"
     )
 
 

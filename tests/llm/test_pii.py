@@ -114,6 +114,30 @@ def test_terms_are_removed_or_generalised_and_copies_are_no_evidence(corpus):
     assert all(each.sanitised_text == each.text for each in found[52:])
 
 
+def disclosures(docs):
+    return {term.term: term.disclosure for term in revealing_terms(docs).collect()}
+
+
+def test_thousands_of_copies_change_no_disclosure(spark, corpus):
+    copied = ["Quillon of Harbour said0 quillon@x.example then0 the end", "Quillon was here."]
+    assert disclosures(corpus.union(texts(spark, *copied * 3000))) == disclosures(corpus)
+
+
+def test_near_copies_neither_give_evidence_nor_cancel_it(spark):
+    def letter(name, seed):
+        return f"{name} <{name}@x.example> wrote: {prose(seed, 40)}"
+
+    def edits(text):
+        words = text.split()
+        places = [(i, i % len(words)) for i in range(1000)]
+        return [" ".join([*words[:at], f"edit{i}", *words[at:]]) for i, at in places]
+
+    letters = [letter("Quillon", f"letter {i}") for i in range(3)]
+    others = [*edits(letter("Zebra", "once")), *(prose(seed, 20) for seed in range(40))]
+    found = disclosures(texts(spark, *letters, *edits(letters[0]), *others))
+    assert "quillon" in found and "zebra" not in found
+
+
 def test_context_reaches_past_other_numbers_and_ends_at_its_limit(spark):
     def mention(i):
         near = f"Quillon, aged 42, paid{i}: 4111 1111 1111 1111 then{i} in 2019 at Harbour"
