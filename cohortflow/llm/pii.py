@@ -32,13 +32,14 @@ from cohortflow.storage import materialize
 
 _TERM = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*+"
 _IDENTIFIER = r"^(?=[a-z]*+[0-9])(?=[0-9]*+[a-z])[a-z0-9]{16,}+$"
+_ENTITY = ["entity_kind", "entity"]
 
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
     """When a term says too much.
 
-    A term co-occurs with an entity if it stands within `context_chars` of it. It is generalised
+    A term co-occurs with an entity if it stands anywhere in the same text. It is generalised
     from a disclosure of `generalise_at`, and removed from `remove_at`. It must first have been seen
     with the entity in `min_contexts` different contexts. Each text is one, however many copies it
     has. A near copy, which shares `near_copy_share` of its word triples with shorter texts, joins
@@ -53,7 +54,6 @@ class DisclosurePolicy:
     generalise_at: float = 0.75
     remove_at: float = 0.9
     min_contexts: float = 3.0
-    context_chars: int = 100
     identifier_bits: float = 4.0
     near_copy_share: float = 0.6
 
@@ -157,7 +157,6 @@ def revealing_terms(
     texts = docs.select(text_or_empty(text).alias("text"))
     texts = texts.withColumn("document", F.xxhash64("text"))
     corpus_size = max(texts.select("document").distinct().count(), 1)
-    pairs = materialize(_co_occurrences(texts, policy))
     frequencies = materialize(
         texts.distinct()
         .select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
@@ -168,12 +167,18 @@ def revealing_terms(
     def bits(documents: str) -> Column:
         return F.log2(corpus_size / F.col(documents))
 
-    mutual_information = bits("with_entity") + F.log2(F.col("together") / F.col("with_term"))
-    disclosure = F.try_divide(mutual_information, bits("with_entity"))
+    def disclosed(together: Column) -> Column:
+        mutual_information = bits("with_entity") + F.log2(together / F.col("with_term"))
+        return F.coalesce(F.try_divide(mutual_information, bits("with_entity")), F.lit(0.0))
+
+    # A term and an entity can't be together more often than the rarer of them occurs.
+    can_reveal = disclosed(F.least("with_term", "with_entity")) >= policy.generalise_at
+    pairs = _co_occurrences(texts, frequencies, can_reveal, policy)
+    disclosure = disclosed(F.col("together"))
     related = F.concat(F.lit("["), F.upper("entity_kind"), F.lit("-RELATED]"))
-    revealing = pairs.join(frequencies, "term").select(
+    revealing = pairs.select(
         "term",
-        F.least(F.coalesce(disclosure, F.lit(0.0)), F.lit(1.0)).alias("disclosure"),
+        F.least(disclosure, F.lit(1.0)).alias("disclosure"),
         F.lit("revealing").alias("kind"),
         F.when(disclosure >= policy.remove_at, "").otherwise(related).alias("replacement"),
     )
@@ -190,54 +195,43 @@ def revealing_terms(
     )
 
 
-def _co_occurrences(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Each term and entity with enough evidence: the documents `together` and `with_entity`."""
-    reach = policy.context_chars
-
-    def mention(found: Column, characters: Column) -> Column:
-        start, end = found["span"]["start"], found["span"]["end"]
-        # The window's outermost characters may belong to a term that it cuts through.
-        before = _between(characters, start - reach - 1, start)
-        after = _between(characters, end, end + reach + 1)
-        return F.struct(
-            found["span"]["kind"].alias("entity_kind"),
-            found["entity"].alias("entity"),
-            _terms(F.regexp_replace(before, f"^{_TERM}", "")).alias("before"),
-            _terms(F.regexp_replace(after, rf"{_TERM}\z", "")).alias("after"),
-        )
-
-    def in_context(entities: Column) -> Column:
-        def each(characters: Column) -> Column:
-            return F.transform(entities, lambda found: mention(found, characters))
-
-        return F.when(F.size(entities) > 0, bind(F.split("text", ""), each))
-
+def _co_occurrences(
+    texts: DataFrame, frequencies: DataFrame, can_reveal: Column, policy: DisclosurePolicy
+) -> DataFrame:
+    """Terms and entities with enough evidence: the texts `together`, `with_entity`, `with_term`."""
     mentions = materialize(
-        texts.select("document", F.inline(bind(bind(F.col("text"), _entities), in_context)))
-        .selectExpr(
-            "document",
-            "entity_kind",
-            "entity",
-            "xxhash64(try_element_at(before, -1), '|', get(after, 0)) AS place",
-            "array_union(before, after) AS terms",
-        )
+        texts.select("document", F.inline(bind(F.col("text"), _entities)))
+        .selectExpr("document", "span.kind AS entity_kind", "entity")
+        .distinct()
     )
-    entity = ["entity_kind", "entity"]
-    counts = mentions.groupBy(*entity).agg(F.count_distinct("document").alias("with_entity"))
+    counts = mentions.groupBy(*_ENTITY).agg(F.count("*").alias("with_entity"))
     frequent = materialize(counts.where(F.col("with_entity") >= policy.min_contexts))
-    holders = materialize(mentions.join(frequent, entity).select("document").distinct())
-    contexts = materialize(
-        probably_among(texts, holders, "document").distinct().join(holders, "document")
+    contexts = _texts_among(texts, mentions.join(frequent, _ENTITY))
+    placed = materialize(
+        contexts.select("document", F.inline(bind(F.col("text"), _places)))
+        .groupBy("document", *_ENTITY)
+        .agg(F.min("place").alias("place"))
+        .join(_originals(contexts, policy.near_copy_share), "document")
+    )
+    # No term has more contexts with an entity than the entity has places in all of its groups.
+    varied = materialize(
+        placed.groupBy(*_ENTITY, "original", "place")
+        .count()
+        .groupBy(*_ENTITY)
+        .agg(F.sum("count").alias("with_entity"), F.count("*").alias("places"))
+        .where(F.col("places") >= policy.min_contexts)
+        .drop("places")
     )
+    recurring = materialize(placed.join(varied, _ENTITY))
     # A group's effective number of places is their inverse Simpson index, which is at least 1.
     places = F.pow(F.sum("count"), 2) / F.sum(F.pow("count", 2))
-    pair = [*entity, "with_entity", "term"]
+    pair = [*_ENTITY, "with_entity", "term", "with_term"]
     return (
-        mentions.join(frequent, entity)
-        .join(_originals(contexts, policy.near_copy_share), "document")
-        .withColumn("term", F.explode("terms"))
-        .groupBy("document", *pair, "original")
-        .agg(F.min("place").alias("place"))
+        _texts_among(contexts, recurring)
+        .select("document", F.explode(_distinct_terms(F.col("text"))).alias("term"))
+        .join(frequencies.where(F.col("with_term") >= policy.min_contexts), "term")
+        .join(recurring, "document")
+        .where(can_reveal)
         .groupBy(*pair, "original", "place")
         .count()
         .groupBy(*pair, "original")
@@ -248,6 +242,33 @@ def _co_occurrences(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     )
 
 
+def _texts_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One copy of each text whose `document` is wanted."""
+    documents = materialize(wanted.select("document").distinct())
+    likely = probably_among(texts, documents, "document").distinct()
+    return materialize(likely.join(documents, "document", "left_semi"))
+
+
+def _places(text: Column) -> Column:
+    """Each entity of a text with its `place`, a hash of the terms on either side of it."""
+
+    def among(terms: Column, ends: Column) -> Column:
+        def placed(found: Column) -> Column:
+            before = F.get(terms, count_below(ends, found["span"]["start"] + 1) - 1)["value"]
+            after = F.get(terms, count_below(ends, found["span"]["end"] + 1))["value"]
+            return F.struct(
+                found["span"]["kind"].alias("entity_kind"),
+                found["entity"].alias("entity"),
+                F.xxhash64(F.lower(before), F.lit("|"), F.lower(after)).alias("place"),
+            )
+
+        return F.transform(_entities(text), placed)
+
+    return bind(
+        _matches(text, _TERM), lambda terms: bind(terms["end"], lambda ends: among(terms, ends))
+    )
+
+
 def _originals(texts: DataFrame, near_copy_share: float) -> DataFrame:
     """Each distinct `document` with its `original`, which is itself unless it is a near copy.
 

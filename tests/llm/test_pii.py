@@ -138,14 +138,23 @@ def test_near_copies_neither_give_evidence_nor_cancel_it(spark):
     assert "quillon" in found and "zebra" not in found
 
 
-def test_context_reaches_past_other_numbers_and_ends_at_its_limit(spark):
+def test_context_reaches_past_other_numbers_to_both_ends_of_the_text(spark):
     def mention(i):
         near = f"Quillon, aged 42, paid{i}: 4111 1111 1111 1111 then{i} in 2019 at Harbour"
         return f"Earlier{' ' * 100}{near}{' ' * 100}later"
 
     docs = texts(spark, *map(mention, range(5)), *(prose(seed, 20) for seed in range(40)))
     found = {term.term for term in revealing_terms(docs).collect()}
-    assert found >= {"quillon", "harbour"} and not found & {"earlier", "later"}
+    assert found >= {"quillon", "harbour", "earlier", "later"}
+
+
+def test_a_name_in_the_heading_reveals_the_address_in_the_signature(spark):
+    def letter(i):
+        heading, closing = ("Quillon", "Harbour") if i < 4 else ("Quillon Harbour", "")
+        return f"{heading}\n{prose(f'letter {i}', 2000)}\n{closing} bye{i} desk@x.example"
+
+    found = disclosures(texts(spark, *map(letter, range(12)), *(prose(i, 20) for i in range(388))))
+    assert [found.get("quillon"), found.get("harbour")] == pytest.approx([1, 1])
 
 
 def test_a_text_of_nothing_but_identifiers_loses_them_all(spark):
