@@ -47,14 +47,12 @@ class DisclosurePolicy:
     between different words. No group takes anything from the evidence of another.
 
     A run of 16 or more letters and digits, such as a key or an account number, identifies by
-    itself. It is removed if its own information content reaches `identifier_bits`, or if just one
-    document has it.
+    itself. It is removed however many documents have it.
     """
 
     generalise_at: float = 0.75
     remove_at: float = 0.9
     min_contexts: float = 3.0
-    identifier_bits: float = 4.0
     near_copy_share: float = 0.6
 
 
@@ -164,12 +162,10 @@ def revealing_terms(
         .agg(F.count("*").alias("with_term"))
     )
 
-    def bits(documents: str) -> Column:
-        return F.log2(corpus_size / F.col(documents))
-
     def disclosed(together: Column) -> Column:
-        mutual_information = bits("with_entity") + F.log2(together / F.col("with_term"))
-        return F.coalesce(F.try_divide(mutual_information, bits("with_entity")), F.lit(0.0))
+        bits = F.log2(corpus_size / F.col("with_entity"))
+        mutual_information = bits + F.log2(together / F.col("with_term"))
+        return F.coalesce(F.try_divide(mutual_information, bits), F.lit(0.0))
 
     # A term and an entity can't be together more often than the rarer of them occurs.
     can_reveal = disclosed(F.least("with_term", "with_entity")) >= policy.generalise_at
@@ -182,8 +178,7 @@ def revealing_terms(
         F.lit("revealing").alias("kind"),
         F.when(disclosure >= policy.remove_at, "").otherwise(related).alias("replacement"),
     )
-    is_rare = (bits("with_term") >= policy.identifier_bits) | (F.col("with_term") == 1)
-    identifiers = frequencies.where(is_rare & F.col("term").rlike(_IDENTIFIER)).selectExpr(
+    identifiers = frequencies.where(F.col("term").rlike(_IDENTIFIER)).selectExpr(
         "term", "1D AS disclosure", "'identifier' AS kind", "'' AS replacement"
     )
     return (

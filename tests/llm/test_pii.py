@@ -157,6 +157,15 @@ def test_a_name_in_the_heading_reveals_the_address_in_the_signature(spark):
     assert [found.get("quillon"), found.get("harbour")] == pytest.approx([1, 1])
 
 
+@pytest.mark.parametrize("ending", ["", " copy {}"])
+def test_a_key_is_removed_from_copies_that_are_a_third_of_the_rows(spark, ending):
+    # The key is made up for the test.
+    copies = [f"key=0a1b2c3d4e5f6a7b8c9d{ending.format(i)}" for i in range(100)]
+    found = in_order(sanitise(texts(spark, *copies, *(prose(seed, 20) for seed in range(200)))))
+    assert sum("0a1b" in each.sanitised_text for each in found) == 0
+    assert [len(each.spans) for each in found] == [1] * 100 + [0] * 200
+
+
 def test_a_text_of_nothing_but_identifiers_loses_them_all(spark):
     keys = " ".join(f"k{number:020d}" for number in range(50_000))
     found = sanitise(texts(spark, f"a {keys} zone")).selectExpr("size(spans)", "sanitised_text")
