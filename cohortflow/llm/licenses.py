@@ -4,12 +4,16 @@ A multinomial logistic regression over sparse word unigrams and bigrams names a
 family, or "unknown". It learns from damaged copies of the templates, set into paragraphs of the
 corpus. Its probabilities are calibrated on held-out examples, and an unsure one means unknown. A
 prediction is confirmed only if the paragraph also holds most of a template of that family.
+
+A notice may be wrapped over many lines, or share its line with another. So each passage that holds
+most of a template is first classified by itself, and paragraphs are judged by what is left of them.
 """
 
 import random
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -56,10 +60,15 @@ class NgramSpace:
             for first, second in zip(own, own[1:])
         }
         self._keys = np.array([*self._ids.values(), *sorted(pairs)])
+        self._pairs = {key: slot for slot, key in enumerate(sorted(pairs), start=len(vocabulary))}
 
     def __len__(self) -> int:
         return len(self._keys)
 
+    def pair(self, first: int, second: int) -> int | None:
+        """The n-gram of two encoded words in a row, if it has a number."""
+        return self._pairs.get(first * self._base + second)
+
     def encoder(self) -> ChunkEncoder:
         known = self._ids.get
         return ChunkEncoder(lambda chunks: [[known(w, 0) for w in _words(c)] for c in chunks])
@@ -110,6 +119,98 @@ class LicenseModel:
             share = max(len(each & present) / len(each) for each in self.templates[best[i]])
             yield int(rows[i]), self.classes[best[i]], float(probabilities[i]), share
 
+    def scan(
+        self,
+        ids: np.ndarray,
+        offsets: np.ndarray,
+        firsts: np.ndarray,
+        min_probability: float,
+        min_share: float,
+    ) -> list[tuple[int, str, float, float]]:
+        """The notices of encoded paragraphs, which `firsts` divides by text, in order."""
+        ids, bounds, found, touched = ids.copy(), offsets[firsts], [], set()
+        for text, templates in self._templates_within(ids, bounds, min_share):
+            own = ids[bounds[text] : bounds[text + 1]]
+            for span, *notice in self._take_passages(own, templates, min_probability, min_share):
+                first, last = np.searchsorted(offsets, bounds[text] + span, "right") - 1
+                found.append((int(first), *notice))
+                touched.update(range(first, last + 1))
+        rest = self.notices(*self.space.features(ids, offsets), min_probability)
+        found += [notice for notice in rest if notice[0] not in touched or notice[3] >= min_share]
+        fullest = {notice[:2]: notice for notice in sorted(found, key=lambda notice: notice[3])}
+        return sorted(fullest.values())
+
+    def _templates_within(
+        self, ids: np.ndarray, bounds: np.ndarray, min_share: float
+    ) -> Iterator[tuple[int, list[tuple[str, frozenset[int]]]]]:
+        """Each text that as a whole holds enough of some templates, with those and their family."""
+        named = [(name, each) for name, own in zip(self.classes, self.templates) for each in own]
+        members = np.zeros((len(self.space), len(named)), bool)
+        for column, (_, template) in enumerate(named):
+            members[list(template), column] = True
+        features, offsets = self.space.features(ids, bounds)
+        rows = np.flatnonzero(np.diff(offsets))
+        held = np.add.reduceat(members[features], offsets[rows], dtype=np.int32)
+        enough = held / members.sum(axis=0) >= min_share
+        for i in np.flatnonzero(enough.any(axis=1)):
+            yield int(rows[i]), [named[column] for column in np.flatnonzero(enough[i])]
+
+    def _take_passages(
+        self,
+        ids: np.ndarray,
+        templates: Sequence[tuple[str, frozenset[int]]],
+        min_probability: float,
+        min_share: float,
+    ) -> Iterator[tuple[np.ndarray, str, float, float]]:
+        """Blank out a text's notices: their first and last word, family, probability and share.
+
+        The closest match goes first, since related licences have most of their wording in common.
+        """
+        has_changed = True
+        while has_changed:
+            has_changed = False
+            passages = [
+                (*passage, family)
+                for family, template in templates
+                for passage in self._passages(ids, template, min_share)
+            ]
+            taken = np.zeros(len(ids), bool)
+            for _, first, last, share, family in sorted(passages):
+                words = slice(first, last + 1)
+                if taken[words].any():
+                    continue
+                features = self.space.features(ids[words], np.array([0, last + 1 - first]))
+                for _, predicted, probability, _ in self.notices(*features, min_probability):
+                    if predicted == family:
+                        ids[words], taken[words], has_changed = 0, True, True
+                        yield np.array([first, last]), family, probability, share
+
+    def _passages(
+        self, ids: np.ndarray, template: frozenset[int], min_share: float
+    ) -> Iterator[tuple[int, int, int, float]]:
+        """The closest passage from each word on: its misfit, first and last word, and share.
+
+        A passage may have as many words as the template has n-grams: about twice its length.
+        """
+        size = len(template)
+        places = np.flatnonzero(np.isin(ids, [feature + 1 for feature in template]))
+        ends = np.searchsorted(places, places + size)
+        # A word adds at most itself and one pair.
+        starts = np.flatnonzero(2 * (ends - np.arange(len(places))) / size >= min_share)
+        words, places = ids[places].tolist(), places.tolist()
+        for start in starts:
+            held, fits = set(), []
+            for i in range(start, ends[start]):
+                held.add(words[i] - 1)
+                if i > start and places[i] == places[i - 1] + 1:
+                    held |= template & {self.space.pair(words[i - 1], words[i])}
+                if len(held) / size >= min_share:
+                    # Each word and missing n-gram costs one, and each n-gram held earns two.
+                    misfit = places[i] - places[start] + (size - len(held)) - 2 * len(held)
+                    fits.append((misfit, places[start], places[i], len(held) / size))
+            if fits:
+                yield min(fits)
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -122,7 +223,8 @@ def scan_licenses(
     """Classify every paragraph of every text, as split by the pattern `separator`.
 
     - `notices`: the paragraphs of a known family, with `paragraph`, their number from 0, `family`,
-      `probability`, `template_share` and whether that share has `confirmed` them.
+      `probability`, `template_share` and whether that share has `confirmed` them. A paragraph has
+      one per family, and a notice that runs over several paragraphs counts for the first.
     - `licenses`: the distinct confirmed families, in alphabetical order.
     - `license`: the most probable of them, the earliest on a tie, or "unknown".
 
@@ -137,13 +239,14 @@ def scan_licenses(
         encode = model.space.encoder()
         for batch in batches:
             firsts = offsets_of(pc.list_value_length(batch).to_numpy())
-            found, seen = [[] for _ in range(len(batch))], 0
-            for paragraphs in slices(batch.flatten()):
-                features = model.space.features(*encode(paragraphs))
-                for index, *notice in model.notices(*features, min_probability):
-                    owner = np.searchsorted(firsts, seen + index, "right") - 1
-                    found[owner].append((seen + index - int(firsts[owner]), *notice))
-                seen += len(paragraphs)
+            found = [[] for _ in range(len(batch))]
+            cuts = offsets_of([len(paragraphs) for paragraphs in slices(batch.flatten())])
+            for start, end in pairwise(np.unique(np.searchsorted(firsts, cuts)).tolist()):
+                own = firsts[start : end + 1] - firsts[start]
+                words = encode(batch[start:end].flatten())
+                for index, *notice in model.scan(*words, own, min_probability, min_template_share):
+                    owner = np.searchsorted(own, index, "right") - 1
+                    found[start + owner].append((index - int(own[owner]), *notice))
             yield pa.array(found, pa.list_(_NOTICE))
 
     notices = F.transform(

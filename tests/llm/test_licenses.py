@@ -1,3 +1,6 @@
+import textwrap
+from itertools import permutations
+
 import pytest
 
 from cohortflow.llm import queries
@@ -41,6 +44,27 @@ def test_every_template_is_found_inside_a_long_paragraph(spark, model):
     assert [each.license for each in found] == [family for family, _ in cases]
 
 
+@pytest.mark.parametrize("width, margin", [(80, ""), (40, " * "), (12, "# ")])
+def test_every_template_is_found_when_it_is_wrapped(spark, model, width, margin):
+    def wrapped(template):
+        lines = textwrap.wrap(template, width, break_long_words=False, break_on_hyphens=False)
+        return "\n".join([prose("above"), *(margin + line for line in lines), prose("below")])
+
+    cases = [(family, each) for family, listed in TEMPLATES.items() for each in listed]
+    found = in_order(scan_licenses(texts(spark, *(wrapped(each) for _, each in cases)), model))
+    wrong = [(*case, own.licenses) for case, own in zip(cases, found) if own.licenses != [case[0]]]
+    assert not wrong, f"{len(wrong)} of {len(cases)}: {wrong}"
+
+
+@pytest.mark.parametrize("between", [" ", "\n"])
+def test_both_of_two_notices_are_found(spark, model, between):
+    pairs = list(permutations(TEMPLATES, 2))
+    docs = texts(spark, *(between.join(TEMPLATES[family][0] for family in pair) for pair in pairs))
+    found = [each.licenses for each in in_order(scan_licenses(docs, model))]
+    wrong = [(pair, own) for pair, own in zip(pairs, found) if own != sorted(pair)]
+    assert not wrong, f"{len(wrong)} of {len(pairs)}: {wrong}"
+
+
 def test_a_prediction_needs_both_confidence_and_a_template(spark, model):
     docs = texts(spark, "Released under the MIT License.")
     assert scan_licenses(docs, model, min_probability=1.01).first().notices == []
