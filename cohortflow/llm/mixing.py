@@ -4,6 +4,9 @@ A source is first taken whole as often as its target allows. What remains is a s
 which is solved on the counts of documents by exact length, never on the documents themselves.
 Their number is small: n words can't make more than the root of 2n different lengths. The answer
 says how many documents of each length to take, and a seeded hash picks them.
+
+Most of the remainder is spent in proportion on all lengths, and a knapsack fits a reserve. While a
+nearer fit may exist, that is done again with a larger reserve, up to the whole remainder.
 """
 
 import zlib
@@ -39,7 +42,7 @@ def plan_mix(
     words by weight, by default as many as the corpus has. No target exceeds `max_repeats` times
     its source; the excess goes to the others by weight. Every row gains its `size` in words, its
     source's `source_size` and `target`, its `copies` in the mix, and `taken`, their words. A
-    source's taken words come as near to its target as whole documents let the last step get.
+    source's words come as near to its target as whole documents allow after the full passes.
 
     A null or blank text has size 0 and is never taken. A null source is a source of its own, and
     one without a weight gets nothing. Repeated rows are separate documents. Documents of one size
@@ -116,6 +119,19 @@ def fit_budget(
     for chosen in nearest_subset(words, rest - int(sizes @ extra)):
         index, lot = lots[chosen]
         extra[index] += lot
+
+    def miss(taken: np.ndarray) -> int:
+        return abs(rest - int(sizes @ taken))
+
+    # Every sum is a multiple of the sizes' common divisor, so none is nearer than the nearest one.
+    reserve, divisor = _KNAPSACK_WORDS, int(np.gcd.reduce(sizes))
+    while reserve < rest and 2 * miss(extra) > divisor:
+        reserve = 4 * max(reserve, int(sizes[-1]))
+        start = _in_proportion(sizes, counts, max(rest - reserve, 0), rng)
+        left = rest - int(sizes @ start)
+        for copies in sorted({1, max_repeats - passes}):
+            added = _nearest_counts(sizes, copies * counts - start, left, order)
+            extra = min(extra, start + added, key=miss)
     return passes * counts + extra
 
 
@@ -140,6 +156,36 @@ def nearest_subset(amounts: Sequence[int], goal: int) -> list[int]:
     return chosen
 
 
+def _nearest_counts(
+    sizes: np.ndarray, stock: np.ndarray, goal: int, order: np.ndarray
+) -> np.ndarray:
+    """How many of each size's stock to take for the sum that is nearest to a goal of any size.
+
+    Lots are powers of two, the largest first, and only sums that can still be the nearest are kept.
+    Their number is thus bounded by a few times the sum of the sizes, whatever the goal.
+    """
+    useful = np.minimum(stock, goal // sizes + 1)
+    lots = [(i, lot) for i in order for lot in _power_lots(int(useful[i]))]
+    sums, to_come, steps = np.zeros(1, np.int64), int(sizes @ useful), []
+    for i, lot in sorted(lots, key=lambda each: -each[1]):
+        if sums[-1] == goal:
+            break
+        words = int(sizes[i]) * lot
+        to_come -= words
+        merged = np.sort(np.concatenate([sums, sums + words]), kind="stable")
+        merged = merged[np.diff(merged, prepend=-1) > 0]
+        low, high = np.searchsorted(merged, [goal - to_come, goal])
+        kept = merged[max(low - 1, 0) : high + 1]
+        steps.append((i, lot, np.setdiff1d(kept, sums, assume_unique=True)))
+        sums = kept
+    left, taken = int(sums[np.argmin(np.abs(sums - goal))]), np.zeros_like(stock)
+    for i, lot, reached in reversed(steps):
+        if left in reached:
+            taken[i] += lot
+            left -= int(sizes[i]) * lot
+    return taken
+
+
 def _in_proportion(
     sizes: np.ndarray, counts: np.ndarray, budget: int, rng: np.random.Generator
 ) -> np.ndarray:
@@ -163,6 +209,15 @@ def _binary_lots(count: int) -> Iterator[int]:
         count, lot = count - lot, 2 * lot
 
 
+def _power_lots(count: int) -> Iterator[int]:
+    """Powers of two, each once or twice, some of which add up to any number up to the count."""
+    lot = 1
+    while count > 0:
+        times = 2 - count % 2
+        yield from [lot] * times
+        count, lot = (count - times) // 2, 2 * lot
+
+
 def _source_key(source: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
 

@@ -1,5 +1,5 @@
 from collections import Counter
-from itertools import combinations, cycle
+from itertools import combinations, cycle, product
 
 import numpy as np
 import pytest
@@ -84,6 +84,36 @@ def test_the_subset_is_the_nearest_there_is(amounts, goal):
     assert sum(amounts[i] for i in chosen) == min(sums, key=lambda own: (abs(own - goal), own))
 
 
+def test_a_few_long_documents_fit_exactly_for_every_seed():
+    sizes, counts = np.array([5000, 6000, 9000]), np.ones(3, int)
+    quotas = [fit_budget(sizes, counts, 14_000, 3, np.random.default_rng(s)) for s in range(100)]
+    assert Counter(int(sizes @ each) for each in quotas) == {14_000: 100}
+
+
+@settings(deadline=None, database=None)
+@given(
+    st.dictionaries(st.integers(1, 20_000), st.integers(1, 4), min_size=1, max_size=4),
+    st.floats(0, 0.99),
+)
+def test_the_fit_is_the_nearest_there_is(stock, share):
+    sizes, counts = np.array(sorted(stock.items())).T
+    budget = int(share * (sizes @ counts))
+    quotas = fit_budget(sizes, counts, budget, 3, np.random.default_rng(0))
+    sums = np.array(list(product(*(range(3 * count + 1) for count in counts)))) @ sizes
+    assert ((quotas >= 0) & (quotas <= 3 * counts)).all()
+    assert abs(sizes @ quotas - budget) == np.abs(sums - budget).min()
+
+
+@pytest.mark.parametrize(
+    "sizes, counts, missed",
+    [([19_999, 20_000], [10**6, 10**6], 0), ([7, 20_000], [1, 10**6], 7777 - 3 * 7)],
+)
+def test_millions_of_long_documents_get_the_nearest_fit(sizes, counts, missed):
+    budget = 10**10 + 7777
+    quotas = fit_budget(np.array(sizes), np.array(counts), budget, 3, np.random.default_rng(0))
+    assert budget - quotas @ sizes == missed
+
+
 def test_a_budget_of_trillions_is_met_exactly_and_without_bias_by_length():
     sizes = np.arange(1, 20_001)
     counts = 10**9 // sizes
