@@ -17,19 +17,28 @@ _ORDER = ["resource_type", "resource_id", "source_table"]
 _KEY = ["subject_key", *_ORDER]
 
 
-def export_bundles(store: ClinicalStore, output: str, page_size: int = PAGE_SIZE) -> DataFrame:
+def export_bundles(
+    store: ClinicalStore, output: str, page_size: int = PAGE_SIZE, compression: str = "gzip"
+) -> DataFrame:
     """Write each patient's record as collection Bundles of bounded size, and return them by page.
 
     Every page starts with the Patient, followed by resources in order of type and id. `bundles`
     has one Bundle per line of JSON. Resources whose subject has no patient row go to `orphans`.
+
+    The JSON is many times the size of the tables, so its files are compressed. For plain files,
+    give "none" as `compression`.
     """
     spark = store.spark
     keys = _resources(store).select(*_KEY)
-    pages = materialize(_pages(store, _later_pages(keys, page_size)))
+    sizes = keys.groupBy("subject_key").count()
+    long_records = materialize(sizes.where(f"count > {page_size}").select("subject_key"))
+    later_pages = _later_pages(keys, long_records, page_size)
+    pages = materialize(_pages(store, long_records, later_pages), compression="zstd")
     patientless = keys.select("subject_key").distinct().join(store.patients, "subject_key", "anti")
     orphans = keys.join(materialize(patientless), "subject_key", "semi").distinct()
+    bundles = OutputTable(spark, f"{output}/bundles", "text")
     writes = [
-        lambda: OutputTable(spark, f"{output}/bundles", "text").commit(pages.select("bundle_json")),
+        lambda: bundles.commit(pages.select("bundle_json"), compression=compression),
         lambda: OutputTable(spark, f"{output}/orphans").commit(orphans),
     ]
     run_together(spark, writes)
@@ -47,21 +56,25 @@ def _entry(table: str) -> str:
     return f"{entry_text(resource_json(table, 'subject_key'))} AS entry"
 
 
-def _later_pages(keys: DataFrame, page_size: int) -> DataFrame:
+def _later_pages(keys: DataFrame, long_records: DataFrame, page_size: int) -> DataFrame:
     """The page of each resource that isn't on the first. Only long records have to be sorted."""
-    long_records = materialize(keys.groupBy("subject_key").count().where(f"count > {page_size}"))
     theirs = keys.join(long_records, "subject_key", "semi").distinct()
     numbered = with_row_index(theirs, "place", "subject_key", _ORDER)
     pages = numbered.selectExpr(*_KEY, f"int(place div {page_size}) AS page")
     return materialize(pages.where("page > 0"))
 
 
-def _pages(store: ClinicalStore, later_pages: DataFrame) -> DataFrame:
+def _pages(store: ClinicalStore, long_records: DataFrame, later_pages: DataFrame) -> DataFrame:
     """The Patient joins each page as one more row, so whole pages are never shuffled by subject."""
-    resources = _resources(store).join(later_pages, _KEY, "left").fillna(0, ["page"])
+    resources = _resources(store)
+    # Looking up a page may cost a shuffle, which the records of one page are spared.
+    unpaged = resources.join(long_records, "subject_key", "anti")
+    paged = resources.join(long_records, "subject_key", "semi").join(later_pages, _KEY, "left")
     patients = store.patients.selectExpr("subject_key", _entry("patients"))
     continued = patients.join(later_pages.select("subject_key", "page").distinct(), "subject_key")
-    rows = union_all([resources, patients.withColumn("page", F.lit(0)), continued])
+    rows = union_all([unpaged, paged, patients, continued]).fillna(0, ["page"])
+    # Gathering entries before the shuffle makes them no smaller, and would sort and spill them all.
+    rows = rows.repartition("subject_key", "page")
 
     def named(place: int) -> Column:
         item = f"element_at(items, {place})"

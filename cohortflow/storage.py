@@ -54,13 +54,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.cancelDeleteOnExit(folder)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a frame once into shared storage, where it outlives the loss of any executor.
 
     Unlike a cache or checkpoint, Parquet also gives later plans column pruning and a true size.
+    Without a `compression`, the session's is used.
     """
     path = f"{scratch_folder(df.sparkSession)}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -145,13 +146,16 @@ class OutputTable:
         begun = self.begun()
         return f"{self.path}/{begun[-1].number + 1 if begun else 1:06d}-{label}"
 
-    def commit(self, df: DataFrame, label: str = "run", partition_by: Sequence[str] = ()) -> str:
-        """Write the rows as a new commit and return its folder."""
+    def commit(
+        self, df: DataFrame, label: str = "run", partition_by: Sequence[str] = (), **options: str
+    ) -> str:
+        """Write the rows as a new commit, with any options of the format, and return its folder."""
         path = self.next_folder(label)
         (
             df.write.format(self.file_format)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .option("ignoreNullFields", False)
+            .options(**options)
             .partitionBy(*partition_by)
             .save(path)
         )

@@ -93,6 +93,15 @@ def before_each_write(inspect):
 
 def largest_shuffle_read(spark, action, folder):
     """The most rows that any task of an action reads from a shuffle, by an event log of it."""
+    return max(_task_metrics(spark, action, folder, "Total Records Read"))
+
+
+def shuffled_bytes(spark, action, folder):
+    """The bytes that all tasks of an action write to shuffles, by an event log of it."""
+    return sum(_task_metrics(spark, action, folder, "Shuffle Bytes Written"))
+
+
+def _task_metrics(spark, action, folder, name):
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     conf = context.getConf().set("spark.eventLog.compress", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -109,8 +118,7 @@ def largest_shuffle_read(spark, action, folder):
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
         log.stop()
-    reads = re.findall(r'"Total Records Read":(\d+)', (folder / "action").read_text())
-    return max(map(int, reads))
+    return map(int, re.findall(rf'"{name}":(\d+)', (folder / "action").read_text()))
 
 
 @contextmanager

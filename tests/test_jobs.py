@@ -1,5 +1,6 @@
 """What the batch jobs write, and how they behave when they are run again."""
 
+import gzip
 import json
 from collections import Counter
 from dataclasses import replace
@@ -17,6 +18,7 @@ from cohortflow.jobs.measure_run import MeasureRun
 from cohortflow.jobs.restatement import restate_screening
 from cohortflow.jobs.valuesets import load_valuesets
 from cohortflow.measures import screening
+from cohortflow.operators.relational import union_all
 from cohortflow.operators.terminology import UndefinedValueSetError
 from cohortflow.queries.catalog import QUERIES
 from cohortflow.queries.layout import patient_files_in, terminology_in, valuesets_in
@@ -38,7 +40,7 @@ from tests.brute_force.dataset import as_columns
 from tests.brute_force.from_tables import cholesterol_flags
 from tests.brute_force.libraries import resources_in
 from tests.brute_force.record import YEAR_2019
-from tests.support import assert_same_rows, parsed, rows_of, settings
+from tests.support import assert_same_rows, parsed, rows_of, settings, shuffled_bytes
 
 SEXES = Measure("sexes", "1", (Value("sex", "gender", title="Sex"),))
 
@@ -325,6 +327,38 @@ def test_exported_bundles_read_back_as_the_tables(
     assert written(spark, tmp_path, "orphans").count() == orphans
 
 
+def test_exported_files_hold_the_bundles_in_a_fraction_of_their_size(spark, tiny_dir, tmp_path):
+    pages = export_bundles(open_store(spark, tiny_dir), str(tmp_path)).collect()
+    bundles = sorted(page.bundle_json.encode() for page in pages)
+    files = [file.read_bytes() for file in tmp_path.glob("bundles/*/part-*")]
+    assert sum(map(len, files)) < sum(map(len, bundles)) / 4
+    assert sorted(line for file in files for line in gzip.decompress(file).splitlines()) == bundles
+
+
+def test_records_of_one_page_are_shuffled_once_for_export(spark, tiny_dir, tmp_path):
+    # The notes are made up for the test: digests, which a shuffle can't compress.
+    note = "concat_ws('', transform(sequence(1, 100), i -> sha2(concat(subject_key, id, i), 512)))"
+    store = open_store(spark, tiny_dir)
+    subjects = store.patients.select("subject_key").distinct()
+    first, size = min(row.subject_key for row in subjects.collect()), subjects.count()
+    ids = ("string(id) AS resource_id", "'Observation' AS resource_type")
+    notes = subjects.selectExpr("subject_key", "explode(sequence(10, 29)) AS id").selectExpr(
+        "subject_key", *ids, f"{note} AS value_string"
+    )
+    long_record = spark.range(1001).selectExpr(f"{first}L AS subject_key", *ids)
+    store = store.with_resources(
+        lambda rows: union_all([rows, notes, long_record]) if "issued" in rows.columns else rows
+    )
+
+    def export():
+        export_bundles(store, str(tmp_path), compression="none")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        shuffled = shuffled_bytes(spark, export, tmp_path)
+    exported = sum(file.stat().st_size for file in tmp_path.glob("bundles/*/part-*.txt"))
+    assert size * 20 * 100 * 128 < exported and 0 < shuffled < 1.3 * exported
+
+
 def test_a_strict_audit_fails_after_writing_its_errors(spark, odd_dir, tmp_path):
     with pytest.raises(EvaluationError, match="reversed_period"):
         QUERIES["evaluation_errors"](spark, odd_dir, output=str(tmp_path), strict=True)
