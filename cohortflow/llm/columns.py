@@ -107,13 +107,23 @@ def bounded_sample(df: DataFrame, size: int, *keys: Column | str) -> DataFrame:
 def probably_among(rows: DataFrame, wanted: DataFrame, key: str, log2_bits: int = 26) -> DataFrame:
     """Without a shuffle, drop most rows whose key isn't wanted and none whose key is.
 
+    An exact join has to follow.
+    """
+    return split_by_bitmap(rows, wanted, key, log2_bits)[0]
+
+
+def split_by_bitmap(
+    rows: DataFrame, wanted: DataFrame, key: str, log2_bits: int = 26
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, part the rows whose key may be wanted from those whose key surely isn't.
+
     The wanted keys are hashed into a bitmap. Its 2 ** (log2_bits - 6) words are all that is
-    broadcast, however many keys there are. An exact join has to follow.
+    broadcast, however many keys there are. Each row is in exactly one of the two frames.
     """
     slot = F.shiftrightunsigned(F.xxhash64(key), 64 - log2_bits)
     word = F.shiftright(slot, 6)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
     index, bits = spare_name(rows, "word"), spare_name(rows, "bits")
-    bitmap = wanted.groupBy(word.alias(index)).agg(F.bit_or(bit).alias(bits))
+    bitmap = F.broadcast(wanted.groupBy(word.alias(index)).agg(F.bit_or(bit).alias(bits)))
     is_set = (word == F.col(index)) & (F.col(bits).bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")

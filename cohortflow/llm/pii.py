@@ -22,6 +22,7 @@ from cohortflow.llm.columns import (
     probably_among,
     running,
     spare_name,
+    split_by_bitmap,
     text_or_empty,
     total,
     with_fields,
@@ -31,7 +32,8 @@ from cohortflow.session import split_hot_keys
 from cohortflow.storage import materialize
 
 _TERM = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*+"
-_IDENTIFIER = r"^(?=[a-z]*+[0-9])(?=[0-9]*+[a-z])[a-z0-9]{16,}+$"
+_LONG_RUN = r"[a-z0-9]{16,}+"
+_IDENTIFIER = rf"^(?=[a-z]*+[0-9])(?=[0-9]*+[a-z]){_LONG_RUN}$"
 _ENTITY = ["entity_kind", "entity"]
 
 
@@ -116,7 +118,9 @@ def sanitise(
     overlap, and are then all masked. A null text is empty, and long ones are read whole. Null ids
     are fine. Repeated rows get equal results and count as copies. No rows give no rows.
     """
-    terms = materialize(revealing_terms(docs, policy, text).select("term", "kind", "replacement"))
+    # An identifier is known by its shape, so only revealing terms have to be joined to the texts.
+    revealing = revealing_terms(docs, policy, text).where("kind = 'revealing'")
+    terms = materialize(revealing.select("term", "kind", "replacement"))
     key, flagged = spare_name(docs, "document"), spare_name(docs, "flagged")
     postings = docs.select(document_key(doc_id, text).alias(key), text).select(
         key, F.explode(_distinct_terms(text_or_empty(text))).alias("term")
@@ -127,11 +131,17 @@ def sanitise(
         .groupBy(key)
         .agg(F.sort_array(F.collect_set(F.struct(*terms.columns))).alias(flagged))
     )
-    marked = docs.withColumn(key, document_key(doc_id, text)).join(by_document, key, "left")
+    # The join shuffles whole texts, so those that surely have no revealing term go past it.
+    keyed = docs.withColumn(key, document_key(doc_id, text))
+    suspects, others = split_by_bitmap(keyed, by_document, key)
+    marked = suspects.join(by_document, key, "left").unionByName(others, allowMissingColumns=True)
 
     def result(content: Column) -> Column:
         entities = F.transform(_entities(content), lambda found: found["span"])
-        revealed = F.when(F.isnotnull(flagged), _term_spans(content, F.col(flagged)))
+        revealed = bind(
+            _with_identifiers(F.coalesce(flagged, F.array()), content),
+            lambda found: F.when(F.size(found) > 0, _term_spans(content, found)),
+        )
         spans = bind(entities, lambda own: F.coalesce(_with_uncovered(own, revealed), own))
         return bind(
             spans,
@@ -154,9 +164,12 @@ def revealing_terms(
     split_hot_keys(docs.sparkSession)
     texts = docs.select(text_or_empty(text).alias("text"))
     texts = texts.withColumn("document", F.xxhash64("text"))
-    corpus_size = max(texts.select("document").distinct().count(), 1)
+    copies = materialize(texts.groupBy("document").count())
+    corpus_size = max(copies.count(), 1)
+    # Only texts that may have copies are shuffled to be counted once.
+    repeated, single = split_by_bitmap(texts, copies.where("count > 1"), "document")
     frequencies = materialize(
-        texts.distinct()
+        single.unionByName(repeated.distinct())
         .select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
@@ -353,6 +366,20 @@ def _entities(text: Column) -> Column:
     return F.when(text.rlike("[0-9@]"), found).otherwise(F.array())
 
 
+def _with_identifiers(flagged: Column, text: Column) -> Column:
+    """A text's revealing terms in order with those of its identifiers that aren't among them."""
+
+    def removed(term: Column) -> Column:
+        return F.struct(
+            term.alias("term"), F.lit("identifier").alias("kind"), F.lit("").alias("replacement")
+        )
+
+    identifiers = F.filter(_distinct_terms(text), lambda term: term.rlike(_IDENTIFIER))
+    added = F.transform(F.array_except(identifiers, flagged["term"]), removed)
+    may_have_any = F.lower(text).rlike(_LONG_RUN)
+    return F.when(may_have_any, F.sort_array(F.concat(flagged, added))).otherwise(flagged)
+
+
 def _term_spans(text: Column, flagged: Column) -> Column:
     """Where a document's flagged terms stand. They are sorted, and may be all of its terms."""
 

@@ -8,9 +8,10 @@ import re
 import pytest
 
 from cohortflow.llm import queries
+from cohortflow.llm.columns import split_by_bitmap
 from cohortflow.llm.pii import revealing_terms, sanitise
 from tests.llm.corpus import ODD_ROWS, frame, in_order, prose, row, table_rows, texts, with_clashes
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, rows_of, settings, shuffled_bytes
 
 
 def digits(value):
@@ -172,5 +173,30 @@ def test_a_text_of_nothing_but_identifiers_loses_them_all(spark):
     assert tuple(found.first()) == (50_000, f"a{' ' * 50_001}zone")
 
 
+def test_texts_without_copies_or_revealing_terms_are_never_shuffled(spark, tmp_path):
+    rng = random.Random(0)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(30)]
+    plain = [" ".join(rng.choices(vocabulary, k=3000)) for _ in range(200)]
+    # The keys are made up for the test. That in the letters also reveals their address.
+    keyed = [f"{text} k{i:020d}" for i, text in enumerate(plain[:100])]
+    letters = [f"0a1b2c3d4e5f6a7b8c9d a{i} desk@x.example b{i} m{i:020d}" for i in range(3)]
+    docs = texts(spark, *plain, plain[0], *keyed, *letters)
+    kinds = [[]] * 201 + [["identifier"]] * 100 + [["revealing", "email", "identifier"]] * 3
+
+    def run():
+        assert_same_rows(sanitise(docs).select("spans.kind"), zip(kinds))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert 0 < shuffled_bytes(spark, run, tmp_path) < sum(map(len, plain)) / 10
+
+
+def test_a_crowded_bitmap_puts_each_row_on_one_side_and_misses_no_wanted_key(spark):
+    rows = spark.range(500).selectExpr("nullif(id, 0) AS key")
+    parts = split_by_bitmap(rows, rows.where("key <= 50"), "key", log2_bits=7)
+    likely, others = ([each.key or 0 for each in part.collect()] for part in parts)
+    assert sorted(likely + others) == list(range(500))
+    assert others and set(likely) > set(range(1, 51))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert sanitise(frame(spark, [])).isEmpty()
