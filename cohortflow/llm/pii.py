personal_data_spans: shuffle less to count term frequencies

Symptom: Masking personal data shuffled 52 MB over 0.10 GB of text and 372 MB over 0.51 GB.
Evidence: 251 of the 372 MB served term frequencies: 175 for the whole vocabulary, 63 for every copy of a repeated text, 13 to join the counts.
Fix: Count only terms that stand beside a frequent entity, picked by a bitmap of bounded size, and shuffle about one copy of each repeated text.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 960 -> 641 s, shuffle 0.24 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 4.84 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 6425 -> 3929 s, shuffle 1.99 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 48.58 -> 48.44 GB, longest task 43 -> 27 s, peak JVM execution memory of a task 177 -> 89 MB; with hot keys, at 0.6 GB of input CPU 423 -> 314 s, shuffle 0.09 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.43 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 67 -> 68 MB.

@@ -119,7 +119,7 @@ def sanitise(
     are fine. Repeated rows get equal results and count as copies. No rows give no rows.
     """
     # An identifier is known by its shape, so only revealing terms have to be joined to the texts.
-    revealing = revealing_terms(docs, policy, text).where("kind = 'revealing'")
+    revealing = revealing_terms(docs, policy, text, doc_id).where("kind = 'revealing'")
     terms = materialize(revealing.select("term", "kind", "replacement"))
     key, flagged = spare_name(docs, "document"), spare_name(docs, "flagged")
     postings = docs.select(document_key(doc_id, text).alias(key), text).select(
@@ -155,25 +155,25 @@ def sanitise(
 
 
 def revealing_terms(
-    docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), text: str = "text"
+    docs: DataFrame,
+    policy: DisclosurePolicy = DisclosurePolicy(),
+    text: str = "text",
+    doc_id: str | None = None,
 ) -> DataFrame:
     """The lower-cased terms to sanitise: `term`, `disclosure`, `kind` and `replacement`.
 
-    A term that reveals several entities is judged by the one that it reveals most.
+    A term that reveals several entities is judged by the one that it reveals most. Naming a
+    `doc_id` column changes no result, but saves shuffling every copy of a text.
     """
     split_hot_keys(docs.sparkSession)
-    texts = docs.select(text_or_empty(text).alias("text"))
-    texts = texts.withColumn("document", F.xxhash64("text"))
-    copies = materialize(texts.groupBy("document").count())
-    corpus_size = max(copies.count(), 1)
-    # Only texts that may have copies are shuffled to be counted once.
-    repeated, single = split_by_bitmap(texts, copies.where("count > 1"), "document")
-    frequencies = materialize(
-        single.unionByName(repeated.distinct())
-        .select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
+    texts = docs.select(
+        text_or_empty(text).alias("text"), F.hash(doc_id or F.lit(0)).alias("copy")
+    ).withColumn("document", F.xxhash64("text"))
+    copies = materialize(
+        texts.groupBy("document").agg(F.count("*").alias("count"), F.min("copy").alias("copy"))
     )
+    corpus_size = max(copies.count(), 1)
+    corpus = _distinct_texts(texts, copies)
 
     def disclosed(together: Column) -> Column:
         bits = F.log2(corpus_size / F.col("with_entity"))
@@ -182,29 +182,44 @@ def revealing_terms(
 
     # A term and an entity can't be together more often than the rarer of them occurs.
     can_reveal = disclosed(F.least("with_term", "with_entity")) >= policy.generalise_at
-    pairs = _co_occurrences(texts, frequencies, can_reveal, policy)
+    pairs = _co_occurrences(texts.drop("copy"), corpus, can_reveal, policy)
     disclosure = disclosed(F.col("together"))
     related = F.concat(F.lit("["), F.upper("entity_kind"), F.lit("-RELATED]"))
-    revealing = pairs.select(
+    judged = pairs.select(
         "term",
         F.least(disclosure, F.lit(1.0)).alias("disclosure"),
-        F.lit("revealing").alias("kind"),
         F.when(disclosure >= policy.remove_at, "").otherwise(related).alias("replacement"),
     )
-    identifiers = frequencies.where(F.col("term").rlike(_IDENTIFIER)).selectExpr(
-        "term", "1D AS disclosure", "'identifier' AS kind", "'' AS replacement"
-    )
-    return (
-        revealing.where(F.col("disclosure") >= policy.generalise_at)
-        .unionByName(identifiers)
+    is_identifier = F.col("term").rlike(_IDENTIFIER)
+    revealing = (
+        judged.where(F.col("disclosure") >= policy.generalise_at)
+        .where(~is_identifier | (F.col("disclosure") == 1))
         .groupBy("term")
-        .agg(F.max(F.struct("disclosure", "kind", "replacement")).alias("worst"))
-        .select("term", "worst.*")
+        .agg(F.max(F.struct("disclosure", "replacement")).alias("worst"))
+        .selectExpr("term", "worst.disclosure", "'revealing' AS kind", "worst.replacement")
     )
+    identifiers = (
+        _postings(corpus.where(F.col("text").rlike("[0-9]")))
+        .where(is_identifier)
+        .distinct()
+        .join(revealing, "term", "left_anti")
+        .selectExpr("term", "1D AS disclosure", "'identifier' AS kind", "'' AS replacement")
+    )
+    return revealing.unionByName(identifiers)
+
+
+def _distinct_texts(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each text once. Only those that may have copies are shuffled, and mostly just one of each."""
+    copied = copies.where("count > 1")
+    repeated, single = split_by_bitmap(texts, copied, "document")
+    row = F.struct("document", "copy")
+    chosen = probably_among(copies, copied, "document").withColumn("row", row)
+    likely = probably_among(repeated.withColumn("row", row), chosen, "row")
+    return single.select("text").union(likely.select("text").distinct())
 
 
 def _co_occurrences(
-    texts: DataFrame, frequencies: DataFrame, can_reveal: Column, policy: DisclosurePolicy
+    texts: DataFrame, corpus: DataFrame, can_reveal: Column, policy: DisclosurePolicy
 ) -> DataFrame:
     """Terms and entities with enough evidence: the texts `together`, `with_entity`, `with_term`."""
     mentions = materialize(
@@ -215,6 +230,12 @@ def _co_occurrences(
     counts = mentions.groupBy(*_ENTITY).agg(F.count("*").alias("with_entity"))
     frequent = materialize(counts.where(F.col("with_entity") >= policy.min_contexts))
     contexts = _texts_among(texts, mentions.join(frequent, _ENTITY))
+    # Only a term that stands beside a frequent entity can reveal one, so no others are counted.
+    frequencies = materialize(
+        probably_among(_postings(corpus), _postings(contexts), "term")
+        .groupBy("term")
+        .agg(F.count("*").alias("with_term"))
+    )
     placed = materialize(
         contexts.select("document", F.inline(bind(F.col("text"), _places)))
         .groupBy("document", *_ENTITY)
@@ -235,8 +256,7 @@ def _co_occurrences(
     places = F.pow(F.sum("count"), 2) / F.sum(F.pow("count", 2))
     pair = [*_ENTITY, "with_entity", "term", "with_term"]
     return (
-        _texts_among(contexts, recurring)
-        .select("document", F.explode(_distinct_terms(F.col("text"))).alias("term"))
+        _postings(_texts_among(contexts, recurring))
         .join(frequencies.where(F.col("with_term") >= policy.min_contexts), "term")
         .join(recurring, "document")
         .where(can_reveal)
@@ -315,6 +335,11 @@ def _originals(texts: DataFrame, near_copy_share: float) -> DataFrame:
     )
 
 
+def _postings(texts: DataFrame) -> DataFrame:
+    """A row for each distinct `term` of each text, in place of the text."""
+    return texts.withColumn("term", F.explode(_distinct_terms(F.col("text")))).drop("text")
+
+
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
 

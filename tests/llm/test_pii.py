@@ -4,11 +4,13 @@ import hashlib
 import math
 import random
 import re
+import string
+from functools import partial
 
 import pytest
 
-from cohortflow.llm import queries
-from cohortflow.llm.columns import split_by_bitmap
+from cohortflow.llm import pii, queries
+from cohortflow.llm.columns import probably_among, split_by_bitmap
 from cohortflow.llm.pii import revealing_terms, sanitise
 from tests.llm.corpus import ODD_ROWS, frame, in_order, prose, row, table_rows, texts, with_clashes
 from tests.support import assert_same_rows, plan_of, rows_of, settings, shuffled_bytes
@@ -190,6 +192,40 @@ def test_texts_without_copies_or_revealing_terms_are_never_shuffled(spark, tmp_p
         assert 0 < shuffled_bytes(spark, run, tmp_path) < sum(map(len, plain)) / 10
 
 
+def random_words(rng, count):
+    return " ".join("".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(count))
+
+
+@pytest.mark.parametrize(("distinct", "copies"), [(200, 1), (10, 20)])
+def test_unrelated_terms_and_further_copies_are_not_shuffled(spark, tmp_path, distinct, copies):
+    rng = random.Random(0)
+    plain = [random_words(rng, 2000) for _ in range(distinct)] * copies
+    letters = [f"Quillon a{i} desk@x.example b{i}" for i in range(3)]
+    rows = spark.sparkContext.parallelize(list(enumerate(plain + letters)), 20)
+    rows.toDF("doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+
+    def run():
+        found = sanitise(spark.read.parquet(f"{tmp_path}/docs")).select("spans.kind")
+        assert_same_rows(found, zip([[]] * 200 + [["revealing", "email"]] * 3))
+
+    file_per_task = {"spark.sql.files.maxPartitionBytes": "1m"}
+    with settings(spark, file_per_task | {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert 0 < shuffled_bytes(spark, run, tmp_path) < sum(map(len, plain)) / 10
+
+
+@pytest.mark.parametrize("log2_bits", [7, 26])
+def test_copies_count_once_under_null_and_repeated_ids(spark, monkeypatch, log2_bits):
+    for helper in (split_by_bitmap, probably_among):
+        monkeypatch.setattr(pii, helper.__name__, partial(helper, log2_bits=log2_bits))
+    letters = [f"Quillon a{i} desk@x.example b{i}" for i in range(12)]
+    contents = [*letters, "Quillon", None, *(f"note {i}" for i in range(186))]
+    rows = [row(i % 150, text) for i, text in enumerate(contents)]
+    rows += [row(doc_id, text) for doc_id in (None, None, 7) for text in contents[6:50]]
+    found = revealing_terms(frame(spark, [*rows, row(1, "")]), doc_id="doc_id").collect()
+    expected = {"quillon": math.log(200 / 13, 200 / 12), "desk": 1, "x": 1, "example": 1}
+    assert {term.term: term.disclosure for term in found} == pytest.approx(expected)
+
+
 def test_a_crowded_bitmap_puts_each_row_on_one_side_and_misses_no_wanted_key(spark):
     rows = spark.range(500).selectExpr("nullif(id, 0) AS key")
     parts = split_by_bitmap(rows, rows.where("key <= 50"), "key", log2_bits=7)
