personal_data_spans: locate and cut out only what is masked

Symptom: Masking took 970 CPU seconds a GB over 0.51 GB, and a larger corpus has more long texts with a term to mask.
Evidence: The last stage took 225 JVM seconds. It ran an n log n prefix sum over all words of such a text, then rebuilt it character by character.
Fix: Work out offsets only for the matches that are kept, copy the text between spans in blocks, and skip searches that a text can't match.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 960 -> 641 s, shuffle 0.24 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 4.84 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 6425 -> 3929 s, shuffle 1.99 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 48.58 -> 48.44 GB, longest task 43 -> 27 s, peak JVM execution memory of a task 177 -> 89 MB; with hot keys, at 0.6 GB of input CPU 423 -> 314 s, shuffle 0.09 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.43 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 67 -> 68 MB.

@@ -35,6 +35,7 @@ _TERM = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*+"
 _LONG_RUN = r"[a-z0-9]{16,}+"
 _IDENTIFIER = rf"^(?=[a-z]*+[0-9])(?=[0-9]*+[a-z]){_LONG_RUN}$"
 _ENTITY = ["entity_kind", "entity"]
+_BLOCK_CHARS = 256
 
 
 @dataclass(frozen=True)
@@ -77,9 +78,12 @@ def _is_card(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class _Kind:
+    """Every match holds `sign`, so a text without that needn't be searched."""
+
     pattern: str
     is_valid: Callable[[Column], Column]
     canonical: Callable[[Column], Column]
+    sign: str = ""
 
 
 # Possessive repeats keep Java's matcher from recursing on long runs, and the look-behinds keep it
@@ -89,6 +93,7 @@ _KINDS = {
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         F.isnotnull,
         F.lower,
+        sign="@",
     ),
     "ip": _Kind(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_address, F.lower),
     "card": _Kind(r"[0-9](?:[\x20-]?[0-9])++", _is_card, _digits),
@@ -96,6 +101,7 @@ _KINDS = {
         r"\+[0-9][\x20().0-9-]+[0-9]",
         lambda value: F.length(_digits(value)).between(10, 15),
         _digits,
+        sign="+",
     ),
 }
 ENTITY_KINDS = tuple(_KINDS)
@@ -348,20 +354,30 @@ def _distinct_terms(text: Column) -> Column:
     return F.array_distinct(_terms(text))
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """Each match as `value`, with its `end`."""
+def _matches(text: Column, pattern: str, keep: Callable[[Column], Column] = F.isnotnull) -> Column:
+    """Each match to `keep` as `value`, with its `end`. The others are only stepped over."""
+
+    def located(values: Column, kept: Column, gaps: Column) -> Column:
+        def step(index: Column, i: Column) -> Column:
+            passed = F.sequence(F.coalesce(F.get(kept, i - 1) + 1, F.lit(0)), index)
+            return F.aggregate(
+                passed, F.lit(0), lambda size, at: size + F.length(gaps[at]) + F.length(values[at])
+            )
 
-    def located(values: Column, gaps: Column) -> Column:
-        steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
         return F.transform(
-            running(steps, operator.add),
-            lambda end, i: F.struct(values[i].alias("value"), end.alias("end")),
+            running(F.transform(kept, step), operator.add),
+            lambda end, i: F.struct(values[kept[i]].alias("value"), end.alias("end")),
         )
 
-    return bind(
-        F.regexp_extract_all(text, F.lit(pattern), 0),
-        lambda values: bind(F.split(text, pattern), lambda gaps: located(values, gaps)),
-    )
+    def among(values: Column) -> Column:
+        def if_any(kept: Column) -> Column:
+            found = bind(F.split(text, pattern), lambda gaps: located(values, kept, gaps))
+            return F.when(F.size(kept) > 0, found).otherwise(F.array())
+
+        indexes = F.transform(values, lambda value, index: F.when(keep(value), index))
+        return bind(F.array_compact(indexes), if_any)
+
+    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), among)
 
 
 def _span(match: Column, order: int, kind: Column, replacement: Column) -> Column:
@@ -379,8 +395,9 @@ def _entities(text: Column) -> Column:
 
     def of_kind(order: int, name: str) -> Column:
         kind, tag = _KINDS[name], f"[{name.upper()}]"
+        valid = F.when(text.contains(kind.sign), _matches(text, kind.pattern, kind.is_valid))
         return F.transform(
-            F.filter(_matches(text, kind.pattern), lambda match: kind.is_valid(match["value"])),
+            valid.otherwise(F.array()),
             lambda match: F.struct(
                 _span(match, order, F.lit(name), F.lit(tag)).alias("span"),
                 F.xxhash64(kind.canonical(match["value"])).alias("entity"),
@@ -401,26 +418,28 @@ def _with_identifiers(flagged: Column, text: Column) -> Column:
 
     identifiers = F.filter(_distinct_terms(text), lambda term: term.rlike(_IDENTIFIER))
     added = F.transform(F.array_except(identifiers, flagged["term"]), removed)
-    may_have_any = F.lower(text).rlike(_LONG_RUN)
+    may_have_any = text.rlike("[0-9]") & F.lower(text).rlike(_LONG_RUN)
     return F.when(may_have_any, F.sort_array(F.concat(flagged, added))).otherwise(flagged)
 
 
 def _term_spans(text: Column, flagged: Column) -> Column:
     """Where a document's flagged terms stand. They are sorted, and may be all of its terms."""
 
-    def span(match: Column, terms: Column) -> Column:
-        folded = F.lower(match["value"])
-        return bind(
-            F.get(flagged, count_below(terms, folded)),
-            lambda term: F.when(
-                term["term"] == folded, _span(match, len(_KINDS), term["kind"], term["replacement"])
-            ),
-        )
+    def among(terms: Column) -> Column:
+        def is_flagged(folded: Column) -> Column:
+            in_range = folded.between(F.get(terms, 0), F.get(terms, F.size(terms) - 1))
+            return in_range & (F.get(terms, count_below(terms, folded)) == folded)
 
-    return bind(
-        flagged["term"],
-        lambda terms: F.array_compact(F.transform(_matches(text, _TERM), lambda m: span(m, terms))),
-    )
+        def span(match: Column) -> Column:
+            return bind(
+                flagged[count_below(terms, F.lower(match["value"]))],
+                lambda term: _span(match, len(_KINDS), term["kind"], term["replacement"]),
+            )
+
+        found = _matches(text, _TERM, lambda value: bind(F.lower(value), is_flagged))
+        return F.transform(found, span)
+
+    return bind(flagged["term"], among)
 
 
 def _with_uncovered(entities: Column, terms: Column) -> Column:
@@ -443,27 +462,28 @@ def _reached(spans: Column) -> Column:
     return running(F.array_prepend(spans["end"], 0), F.greatest)
 
 
-def _between(characters: Column, start: Column, end: Column) -> Column:
-    """The part of a text, given as its characters, that lies from `start` to before `end`.
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """The part of a text, given in blocks, that lies from `start` to before `end`.
 
-    Places outside the text read as spaces. Unlike a substring or a slice, this takes no longer for
-    a part of a long text than for one of a short text.
+    Unlike a substring of the whole or a slice, this takes no longer for a part of a long text than
+    for one of a short text.
     """
-    places = F.sequence(start, end - 1)
-    picked = F.transform(places, lambda place: F.coalesce(F.get(characters, place), F.lit(" ")))
-    return F.concat_ws("", F.when(start < end, picked))
+    first, last = ((place / _BLOCK_CHARS).cast("int") for place in (start, end))
+    around = F.concat_ws("", F.transform(F.sequence(first, last), lambda i: F.get(blocks, i)))
+    return F.when(start < end, around.substr(start % _BLOCK_CHARS + 1, end - start)).otherwise("")
 
 
 def _masked(text: Column, spans: Column) -> Column:
     """The text with its spans replaced."""
 
-    def pieces(characters: Column, reached: Column) -> Column:
+    def pieces(blocks: Column, reached: Column) -> Column:
         def gap_and_tag(start: Column, i: Column) -> Column:
             span = F.get(spans, i)
-            gap = _between(characters, start, F.coalesce(span["start"], F.size(characters)))
+            gap = _between(blocks, start, F.coalesce(span["start"], F.length(text)))
             return F.concat_ws("", gap, F.when(span["end"] > start, span["replacement"]))
 
         return F.concat_ws("", F.transform(reached, gap_and_tag))
 
-    replaced = bind(F.split(text, ""), lambda characters: pieces(characters, _reached(spans)))
+    in_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
+    replaced = bind(in_blocks, lambda blocks: pieces(blocks, _reached(spans)))
     return F.when(F.size(spans) > 0, replaced).otherwise(text)

@@ -175,6 +175,18 @@ def test_a_text_of_nothing_but_identifiers_loses_them_all(spark):
     assert tuple(found.first()) == (50_000, f"a{' ' * 50_001}zone")
 
 
+def test_texts_are_masked_at_any_offset_without_being_split_into_characters(spark):
+    rng = random.Random(0)
+    hidden = {"me@x.example": "[EMAIL]", "K0a1b2c3d4e5f6a7b8": "", "z9" * 300: ""}
+    parts = [*hidden, "😀", "\r\n", "é", "İ", "apple", "m", "w" * 255, "😀" * 600]
+    pieces = [rng.choices(parts, k=size) for size in range(80)]
+    docs = frame(spark, [row(-1, None), *(row(i, " ".join(own)) for i, own in enumerate(pieces))])
+    found = sanitise(docs, pii.DisclosurePolicy(min_contexts=1000))
+    expected = ["", *(" ".join(hidden.get(part, part) for part in own) for own in pieces)]
+    assert [each.sanitised_text for each in in_order(found)] == expected
+    assert not re.search(r"split\([^,]*, , ", plan_of(found))
+
+
 def test_texts_without_copies_or_revealing_terms_are_never_shuffled(spark, tmp_path):
     rng = random.Random(0)
     vocabulary = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(30)]
