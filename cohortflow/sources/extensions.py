element_extensions: print only resources that may have an extension

Symptom: Listing extensions took 1,770 CPU seconds a GB: 1,457 in the JVM, 247 in Python and 62 in GC.
Evidence: Every resource was printed back to JSON only to search the text for "extension", and most have none. Timed step by step, printing was the costliest part of a stage of 53 JVM seconds.
Fix: Search the text of each file and of its Bundle entries first, and leave out the resources which that rules out once they are numbered.
Effect: at 1 GB of input CPU 894 -> 700 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.45 GB, longest task 60 -> 42 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4597 -> 3619 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.72 GB, longest task 144 -> 105 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 782 -> 836 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.45 GB, longest task 51 -> 54 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -44,7 +44,7 @@ def element_extensions(documents: DataFrame, *file_columns: str) -> DataFrame:
     def extensions_within(resources: pa.Array) -> pa.Array:
         return pa.array([list(_extensions(text.as_py())) for text in resources], _EXTENSIONS)
 
-    resources = explode_resources(parse_documents(documents), *file_columns)
+    resources = explode_resources(_likely_extended(documents), *file_columns)
     # A name may be written with escapes in source text, but Spark prints it without.
     extended = with_computed(resources, json=resource_text()).where(
         F.col("json").contains('"extension"') | F.col("source").contains("\\u")
@@ -80,6 +80,27 @@ def single_extensions(
     return checked.where("_single").drop("_single")
 
 
+def _likely_extended(documents: DataFrame) -> DataFrame:
+    """`parse_documents`, without most of the `resources` that have no extension.
+
+    Printing a resource costs several times as much as parsing it, so the text of a Bundle's own
+    entries is searched first. A resource stays unless that rules it out.
+    """
+
+    def names_extension(text: str) -> str:
+        return rf"""contains({text}, '"extension"') OR contains({text}, r'\u')"""
+
+    entries = "from_json(json_text, 'entry array<string>').entry"
+    searched = with_computed(
+        documents.where(names_extension("json_text")),
+        _likely=f"transform({entries}, entry -> {names_extension('entry')})",
+    )
+    entry_index = r"try_cast(regexp_extract(r.path, r'^entry\[(\d+)') AS int)"
+    stays = f"r.source IS NOT NULL OR coalesce(get(_likely, {entry_index}), true)"
+    parsed = parse_documents(searched)
+    return parsed.withColumn("resources", F.expr(f"filter(resources, r -> {stays})"))
+
+
 def _extensions(resource: str) -> Iterator[tuple]:
     pending = [("", exact_json.load(resource))]
     while pending:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortflow.queries.catalog import QUERIES
-from cohortflow.sources import exact_json
+from cohortflow.sources import exact_json, extensions
 from cohortflow.sources.bundles import (
     explode_resources,
     parse_documents,
@@ -121,3 +121,37 @@ def test_extensions_are_found_on_any_element_and_looked_up_by_url(spark):
     only = single_extensions(found, "a", "name._family", strict=True)
     assert only.collect() == single_extensions(found, "a").collect() != []
     found.unpersist()
+
+
+def bundle_of(*entries):
+    return '{"resourceType":"Bundle","entry":[%s]}' % ",".join(entries)
+
+
+PLAIN_ENTRY = '{"resource":{"resourceType":"Device"}}'
+EXTENDED = PATIENT % ',"extension":[{"url":"a"}]'
+EXTENDED_ENTRY = '{"resource":%s}' % EXTENDED
+
+
+def test_entries_without_extensions_are_never_printed(spark, monkeypatch):
+    guarded = f"IF(resource_type = 'Device', raise_error('printed'), {resource_text()})"
+    monkeypatch.setattr(extensions, "resource_text", lambda: guarded)
+    documents = documents_of(spark, [bundle_of(PLAIN_ENTRY, EXTENDED_ENTRY, PLAIN_ENTRY)])
+    assert_same_rows(element_extensions(documents).select("position", "url"), [(1, "a")])
+
+
+def test_extensions_keep_their_positions_among_odd_entries(spark):
+    inner = '{"resource":%s}' % bundle_of(PLAIN_ENTRY, EXTENDED_ENTRY)
+    odd = ["null", "7", '"x"', "[]", "{}", '{"resource":{"extension":[{}]}}']
+    positions = {
+        bundle_of(*odd, *[PLAIN_ENTRY] * 10, inner, EXTENDED_ENTRY): [11, 12],
+        bundle_of(PLAIN_ENTRY, EXTENDED_ENTRY.replace("ext", "\\u0065xt")): [1],
+        bundle_of(PLAIN_ENTRY)[:-1] + f',"entry":[{EXTENDED_ENTRY}]}}': [0],
+        bundle_of(EXTENDED_ENTRY)[:-1] + f',"Entry":[{PLAIN_ENTRY}]}}': [0],
+        EXTENDED[:-1] + f',"entry":[{PLAIN_ENTRY}]}}': [0],
+        bundle_of(EXTENDED_ENTRY)[:-1]: [],
+        "": [],
+    }
+    rows = [(str(text), "sender", None, text) for text in [*positions, None] * 2]
+    found = element_extensions(spark.createDataFrame(rows, DOCUMENT_SCHEMA), "file_path")
+    expected = [(text, position) for text, own in positions.items() for position in own]
+    assert_same_rows(found.select("file_path", "position"), expected * 2)
